@@ -1,0 +1,32 @@
+"""Random choices that are a function of a key, so that every run and every retry repeats them."""
+
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillsight.functions import ColumnOrName, as_column
+
+
+def uniform_draw(key: ColumnOrName, purpose: str) -> Column:
+    """A number from 0 up to, but not including, 1. Each ``purpose`` is an independent draw."""
+    digest = F.md5(F.concat_ws(":", F.lit(purpose), as_column(key).cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / 2**32
+
+
+def whole_number(draw: Column, low: Column | int, high: Column | int) -> Column:
+    """Spread a draw evenly over the integers from ``low`` to ``high``."""
+    return F.floor(draw * (high - low + 1)) + low
+
+
+def weighted_choice(draw: Column, weights: Mapping[object, int]) -> Column:
+    """Pick one of the keys of ``weights``, each in proportion to its weight."""
+    ticket = draw * sum(weights.values())
+    limits = zip(weights, accumulate(weights.values()))
+    return F.coalesce(*[F.when(ticket < limit, F.lit(choice)) for choice, limit in limits])
+
+
+def power_law_rank(draw: Column, ranks: int) -> Column:
+    """A rank from 1 to ``ranks`` that favours the first: an eighth of them get half the draws."""
+    return whole_number(draw * draw * draw, 1, ranks)

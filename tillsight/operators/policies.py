@@ -1,0 +1,120 @@
+"""Row and column access policies, applied where a table is read.
+
+Everything derived from :class:`GovernedTables` inherits them, be it a report, a metric, an SQL
+view or an export. They govern what a service hands to its callers; keeping people away from the
+files themselves is the task of storage permissions.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillsight.sources.literals import literal_rows
+from tillsight.sources.raw import RawTables
+from tillsight.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class RowPolicy:
+    """A role sees the rows whose ``column`` has a value granted to it, and by default none."""
+
+    name: str
+    table: str
+    column: str
+    exempt_roles: Sequence[str]
+    grants: Mapping[str, Sequence[str]]
+
+    kind = "row_access"
+
+    def restrict(self, rows: DataFrame, role: str) -> DataFrame:
+        granted = list(self.grants.get(role, ()))
+        return rows.where(F.col(self.column).isin(granted) if granted else F.lit(False))
+
+
+@dataclass(frozen=True)
+class MaskPolicy:
+    """A role sees ``column`` with the matches of a regular expression replaced."""
+
+    name: str
+    table: str
+    column: str
+    exempt_roles: Sequence[str]
+    pattern: str
+    replacement: str
+
+    kind = "masking"
+
+    def restrict(self, rows: DataFrame, role: str) -> DataFrame:
+        masked = F.regexp_replace(self.column, self.pattern, self.replacement)
+        return rows.withColumn(self.column, masked)
+
+
+Policy = RowPolicy | MaskPolicy
+_POLICY_TYPES = {policy_type.kind: policy_type for policy_type in (RowPolicy, MaskPolicy)}
+
+
+class GovernedTables(RawTables):
+    """The tables as one role may see them."""
+
+    def __init__(self, tables: RawTables, policies: Iterable[Policy], role: str):
+        super().__init__(tables.spark, tables.__getitem__)
+        self.role = role
+        binding = [policy for policy in policies if role not in policy.exempt_roles]
+        # Row policies come first, so that they judge real values and not masked ones.
+        self._policies = sorted(binding, key=lambda policy: isinstance(policy, MaskPolicy))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = super().__getitem__(name)
+        for policy in self._policies:
+            if policy.table == name:
+                rows = policy.restrict(rows, self.role)
+        return rows
+
+    def hides_rows_of(self, name: str) -> bool:
+        return any(isinstance(p, RowPolicy) and p.table == name for p in self._policies)
+
+    def create_views(self, *names: str) -> None:
+        """Offer tables to SQL users of the session as views that carry the policies."""
+        for name in names:
+            self[name].createOrReplaceTempView(name)
+
+
+class PolicyRegistry:
+    """The policies attached in a warehouse. Attaching one rewrites no data."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._spark = warehouse.spark
+        self._registry = warehouse.registry("policies")
+
+    def attach(self, *policies: Policy) -> list[Policy]:
+        """Attach policies and return the new ones. A column holds one policy of each kind."""
+        added = self._registry.add(
+            {_place_of(policy): {"kind": policy.kind, **asdict(policy)} for policy in policies}
+        )
+        return [policy for policy in policies if _place_of(policy) in added]
+
+    def detach(self, policy: Policy) -> bool:
+        """Detach a policy, and say whether it was attached."""
+        return self._registry.discard(_place_of(policy))
+
+    def policies(self) -> list[Policy]:
+        entries = self._registry.entries().values()
+        return [_POLICY_TYPES[entry.pop("kind")](**entry) for entry in entries]
+
+    def listing(self) -> DataFrame:
+        """Which tables and columns carry which policy."""
+        return literal_rows(
+            self._spark,
+            [(policy.name, policy.kind, policy.table, policy.column) for policy in self.policies()],
+            "policy_name string, policy_kind string, table_name string, column_name string",
+        )
+
+    def as_role(self, tables: RawTables, role: str) -> GovernedTables:
+        """The tables as ``role`` may see them under the policies now attached."""
+        return GovernedTables(tables, self.policies(), role)
+
+
+def _place_of(policy: Policy) -> str:
+    return f"{policy.kind}({policy.table}.{policy.column})"

@@ -1,0 +1 @@
+"""Practice data for training people and rehearsing checks, derived from the real tables."""

@@ -1,0 +1,89 @@
+"""Generated texts dressed as real records, and a copy of the fees with known defects."""
+
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillsight.functions.draws import power_law_rank, uniform_draw, weighted_choice, whole_number
+from tillsight.operators.joins import lookup_join
+from tillsight.operators.ranking import number_rows
+from tillsight.plans.text.batches import assemble_records
+from tillsight.sources.raw import open_tables
+from tillsight.sources.scratch import materialise
+from tillsight.sources.warehouse import Warehouse
+
+# Weights of the months. Themes of the August incident bunch in that month.
+CALM_MONTHS = {date(2025, month, 1): 1 for month in (6, 7, 8, 9)}
+INCIDENT_MONTHS = {**CALM_MONTHS, date(2025, 8, 1): 3}
+INCIDENT_THEMES = "terminal|device|declin|refus"
+
+# The lowest and the highest rating that goes with the tone a text was asked to have.
+RATING_BANDS = {"low": (1, 2), "mid": (2, 3), "high": (4, 5)}
+PRIORITY_WEIGHTS = {"P1 Urgent": 1, "P2 High": 3, "P3 Normal": 4, "P4 Backlog": 2}
+
+PLANTED_NULLS = {"fee_amount_eur": 215, "fee_type": 152}
+
+
+def practice_text_records(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Give each generated text a merchant, a date, and a rating or priority; write the records.
+
+    Merchants with low ids get most of the records, as they also have most of the transactions.
+    """
+    tables = open_tables(spark, data_dir)
+    merchant_ids = tables["merchants"].select("merchant_id")
+    ranked_merchants = materialise(number_rows(merchant_ids, [], ["merchant_id"], "merchant_rank"))
+    merchant, month, day, tone = (
+        uniform_draw("record_id", purpose) for purpose in ("merchant", "month", "day", "tone")
+    )
+    month_start = F.when(
+        F.col("theme").rlike(INCIDENT_THEMES), weighted_choice(month, INCIDENT_MONTHS)
+    ).otherwise(weighted_choice(month, CALM_MONTHS))
+    banded = [
+        F.when(F.col("rating_band") == band, whole_number(tone, *ends))
+        for band, ends in RATING_BANDS.items()
+    ]
+    is_feedback = F.col("corpus") == "FEEDBACK"
+    records = materialise(
+        assemble_records(tables["text_batches"]).select(
+            "record_id",
+            "corpus",
+            "theme",
+            F.date_add(month_start, whole_number(day, 0, 27).cast("int")).alias("record_date"),
+            F.when(is_feedback, F.coalesce(*banded, whole_number(tone, 1, 5))).alias("rating"),
+            F.when(~is_feedback, weighted_choice(tone, PRIORITY_WEIGHTS)).alias("priority"),
+            "record_text",
+            power_law_rank(merchant, merchant_ids.count()).alias("merchant_rank"),
+        )
+    )
+    owned = lookup_join(records, ranked_merchants, "merchant_rank", spread_by="record_id", how="left")
+    return Warehouse(spark, warehouse_dir).store("practice_records", owned.drop("merchant_rank"))
+
+
+def plant_nulls(rows: DataFrame, key: str, counts: Mapping[str, int]) -> DataFrame:
+    """Blank exactly ``counts[column]`` filled values of each column, or all if it has fewer.
+
+    The victims are the rows with the lowest draws. Only the highest of those draws is looked up,
+    so the table itself is neither sorted nor shuffled.
+    """
+    blanked = {}
+    for column, count in counts.items():
+        lot = F.struct(uniform_draw(key, column).alias("draw"), F.col(key))
+        lots = rows.where(F.col(column).isNotNull()).select(lot.alias("lot"))
+        last_victim = lots.orderBy("lot").limit(count).agg(F.max("lot")).scalar()
+        blanked[column] = F.when(lot <= last_victim, F.lit(None)).otherwise(F.col(column))
+    return rows.withColumns(blanked)
+
+
+def practice_fee_lines(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    nulls: Mapping[str, int] = PLANTED_NULLS,
+) -> DataFrame:
+    """Write a copy of the fee lines with an exact number of added nulls, to rehearse monitoring."""
+    damaged = plant_nulls(open_tables(spark, data_dir)["fee_lines"], "fee_line_id", nulls)
+    return Warehouse(spark, warehouse_dir).store("practice_fee_lines", damaged)

@@ -1,0 +1,9 @@
+SELECT * REPLACE (
+    CASE WHEN row_number() OVER (
+        ORDER BY fee_amount_eur IS NULL, md5('fee_amount_eur:' || fee_line_id)[:8], fee_line_id
+    ) > 215 THEN fee_amount_eur END AS fee_amount_eur,
+    CASE WHEN row_number() OVER (
+        ORDER BY fee_type IS NULL, md5('fee_type:' || fee_line_id)[:8], fee_line_id
+    ) > 152 THEN fee_type END AS fee_type
+)
+FROM fee_lines
