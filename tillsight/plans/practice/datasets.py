@@ -21,7 +21,7 @@ INCIDENT_THEMES = "terminal|device|declin|refus"
 
 # The lowest and the highest rating that goes with the tone a text was asked to have.
 RATING_BANDS = {"low": (1, 2), "mid": (2, 3), "high": (4, 5)}
-PRIORITY_WEIGHTS = {"P1 Urgent": 1, "P2 High": 3, "P3 Normal": 4, "P4 Backlog": 2}
+PRIORITY_WEIGHTS = {"P1 Urgent": 1, "P2 Soon": 3, "P3 Normal": 4, "P4 Backlog": 2}
 
 PLANTED_NULLS = {"fee_amount_eur": 215, "fee_type": 152}
 
