@@ -12,6 +12,7 @@ from decimal import Decimal
 MERCHANT_IDS = [1] * 8 + [2, 3, 4, 5, 6, 7, 8, 9, 10, -11, 2**40, 404, None, None]
 REGIONS = ["DACH", "dach", "Benelux", "Southern Europe", "Ireland & France", "Ωmega", "", None]
 PRIORITIES = ["P1 Urgent", "P4 Backlog", None]
+ADDRESSES = [None, "", "@x.example", "no address", " a\nb@x.example", "a@b@x.example"]
 TIMES = [
     datetime(2024, 8, 15, 12),
     datetime(2025, 6, 29, 23, 59, 59, 999_999),
@@ -108,7 +109,7 @@ def odd_tables() -> dict[str, list[dict]]:
             severity=["error", "ERROR", "info", None],
             latency_ms=[1, 2, -7, "12", "n/a", " 3", 1.5, True, None],
         )
-        device = {"model": dice.choice(["A", None]), "firmware_version": dice.choice(["1", 2, None])}
+        device = dict(model=dice.choice(["A", None]), firmware_version=dice.choice(["1", 2, None]))
         sender = dice.choice([*MERCHANT_IDS, "1", "02"])
         day = str(dice.choice(DAYS))
         return json.dumps(dict(events=events, device=device, merchant_id=sender, reported_at=day))
@@ -140,9 +141,14 @@ def odd_tables() -> dict[str, list[dict]]:
         bytes_scanned=[1, None],
     )
     question_ids = names("Q", 40)
-    figures = [None, "none", "EUR 1,000.00", "1,005", "1005.01 or 995", "0.001M", "0", "12,34", '"é"\\']
+    figures = [None, "none", "EUR 1,000.00", "1,005", "1005.01 or 995", "0.001M"]
+    figures += ["0", "12,34", '"é"\\']
     calls = rows(
-        "tool_name", ["a", "a", "b", "A", None], latency_ms=[5, None], tokens=[7, None], failed=[True, None]
+        "tool_name",
+        ["a", "a", "b", "A", None],
+        latency_ms=[5, None],
+        tokens=[7, None],
+        failed=[True, None],
     )
     return {
         "merchants": rows(
@@ -186,7 +192,7 @@ def odd_tables() -> dict[str, list[dict]]:
             rating=[None, 0, 1, 1, 2, 2, 3, 4, 5, 10],
             feedback_theme=["settlement_delay"] * 3 + ["general_positive", "", None],
             feedback_text=TEXTS,
-            contact_email=[None, "", "@x.example", "no address", " a\nb@x.example", "a@b@x.example"],
+            contact_email=ADDRESSES,
             text_vector=vectors,
         ),
         "support_cases": rows(

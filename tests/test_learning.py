@@ -4,7 +4,6 @@ from collections import Counter
 from datetime import date
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows, attempt, rows_of
@@ -54,7 +53,8 @@ def test_scores_depend_on_the_text_alone(spark, tables_of):
             comment("empty", LATER, ""),
         ]
     )
-    scores = dict(rows_of(feedback_sentiment_model(spark, data_dir), "feedback_id", "positive_score"))
+    scored = feedback_sentiment_model(spark, data_dir)
+    scores = dict(rows_of(scored, "feedback_id", "positive_score"))
     assert set(scores) == {"a", "b", "empty"}
     assert scores["a"] == scores["b"] > 0.5
 
@@ -73,7 +73,7 @@ def test_chargeback_risk_ranks_and_adds_up(spark, large_dir):
     assert scored.risk_score.between(0, 1).all() and scored.auth_id.is_unique
     known = scored.dropna()
     disputed = known.chargeback_flag.astype(bool)
-    ranks = pd.Series(known.risk_score).rank()[disputed]
+    ranks = known.risk_score.rank()[disputed]
     area_under_curve = (ranks.mean() - (disputed.sum() + 1) / 2) / (~disputed).sum()
     assert area_under_curve >= 0.72
     assert 0.7 <= known.risk_score.mean() / disputed.mean() <= 1.3

@@ -67,7 +67,7 @@ def run_assertions(tests: Mapping[tuple[str, ...], Assertion], names: Sequence[s
     schema = ", ".join(f"{name} string" for name in names) + ", failures bigint"
     clean_slate = literal_rows(spark, [(*key, 0) for key in tests], schema)
     findings = [
-        test.findings.select(*[F.lit(part).alias(name) for name, part in zip(names, key)], "failures")
+        test.findings.withColumns(dict(zip(names, map(F.lit, key))))
         for key, test in tests.items()
     ]
     return (

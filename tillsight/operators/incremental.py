@@ -7,23 +7,62 @@ in executor memory, so no row is ever dropped for being late.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import lookup_join, null_safe_join
+from tillsight.functions.dates import day_of, in_period
+from tillsight.operators.joins import lookup_join, null_safe_join, union_all
 from tillsight.sources.layouts import Layout
 from tillsight.sources.scratch import materialise
+from tillsight.sources.sizing import fits_broadcast
 from tillsight.sources.stored import Load, StoredTable, distinct_labels
+from tillsight.sources.warehouse import Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_EPOCH, _MICROSECOND = datetime(1970, 1, 1), timedelta(microseconds=1)
+
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The transform that does nothing."""
     return rows
 
 
+def due_loads(
+    sources: Sequence[DataFrame],
+    arrival: str,
+    followers: Sequence[StoredTable],
+    cut_offs: Sequence[date] = (),
+) -> list[tuple[Load, Column]]:
+    """The loads that ``followers`` still lack, each with the condition that selects its rows.
+
+    A load ends at one of the past ``cut_offs`` or just after the newest row, and that moment is
+    its number. The next run thus takes only what arrived since. A source must release its rows in
+    the order of their ``arrival`` time. A load that only some followers have is repeated as it was.
+    """
+    progress = [table.last_load for table in followers]
+    start = None if None in progress else min(progress)
+    planned = [_number_of(cut_off) for cut_off in cut_offs]
+    last = max([_number_after(sources, arrival), *(number + 1 for number in planned)])
+    reached = {number for number in progress if number is not None}
+    ahead = {number for number in (*planned, last) if all(number > done for done in reached)}
+    ends = sorted((reached | ahead) - {start})
+    return [
+        (Load(end), in_period(arrival, _moment_of(begin), _moment_of(end)))
+        for begin, end in zip([start, *ends], ends)
+    ]
+
+
+def full_load(
+    sources: Sequence[DataFrame], arrival: str, followers: Sequence[StoredTable], reason: str
+) -> Load:
+    """A load of all rows, numbered so that :func:`due_loads` carries on after it."""
+    passed = [table.last_load + 1 for table in followers if table.last_load is not None]
+    return Load(max([_number_after(sources, arrival), *passed]), full_reason=reason)
+
+
 def append_once(table: StoredTable, rows: DataFrame, load: Load) -> DataFrame:
     """Append the rows of a load unless that was done before, and return them as stored."""
     if not table.has_load(load):
@@ -36,21 +75,22 @@ def append_unseen(
     rows: DataFrame,
     keys: Sequence[str],
     load: Load,
-    day: Column | None = None,
+    dated_by: str | None = None,
     finish: Transform = unchanged,
 ) -> DataFrame:
     """Append the rows whose key is new to the table, once each, and return them as stored.
 
-    Rows with the same key must be copies. ``day`` is a date of the row; only stored rows of the
-    days in the load are then searched for copies, so the cost does not grow with the history.
+    Rows with the same key must be copies. If ``dated_by`` names a date or time that is never null,
+    only the load's own days are searched for copies, so the cost does not grow with the history.
     """
     if not table.has_load(load):
-        days = None if day is None else distinct_labels(rows, day)
+        days = distinct_labels(rows, day_of(dated_by)) if dated_by else None
         fresh = rows.distinct()
         if table.is_extended_by(load):
             seen = table.read(labels=days)
             if days:
-                seen = seen.where(day.isNull() | day.cast("string").between(days[0], days[-1]))
+                first, last = (F.lit(day).cast("date") for day in (days[0], days[-1]))
+                seen = seen.where((F.col(dated_by) >= first) & (F.col(dated_by) < last + 1))
             fresh = null_safe_join(fresh, seen.select(*keys), keys, "left_anti")
         table.append(finish(fresh), load, days)
     return table.read_load(load)
@@ -96,29 +136,62 @@ def merge_totals(
     return table.rewrite(labels, finish(add_up(stored.unionByName(totals), keys, combine)), load)
 
 
-def match_when_ready(
-    matched: StoredTable,
-    waiting: StoredTable,
-    children: DataFrame,
-    parents: DataFrame,
-    key: str,
-    child_id: str,
-    load: Load,
-    finish: Transform = unchanged,
-) -> DataFrame:
-    """Join new child rows to their parents, whichever side arrives first; return the new matches.
+class LateJoin:
+    """Joins child rows to their parents on ``key``, whichever side arrives first.
 
-    ``parents`` holds one row per key for everything that has arrived so far. A child whose parent
-    is not among them is kept in ``waiting`` and tried again with each later load.
+    Each load writes its outcome once, matched and waiting rows in folders of their own. The table
+    ``matched`` then takes over the first, and the next load tries the second again.
     """
-    if not waiting.has_load(load):
-        open_rows = children.where(F.col(key).isNotNull())
-        if waiting.is_extended_by(load):
-            open_rows = open_rows.unionByName(waiting.read())
-        known = parents.withColumn("_arrived", F.lit(True))
-        tried = materialise(lookup_join(open_rows, known, key, spread_by=child_id, how="left"))
-        # Matches go first: until the waiting rows are replaced, a retry sees the same input.
-        append_once(matched, finish(tried.where("_arrived").drop("_arrived")), load)
-        still_open = tried.where(F.col("_arrived").isNull()).select(*children.columns)
-        waiting.replace(still_open, load=load)
-    return matched.read_load(load)
+
+    _OUTCOMES = Layout("if(has_parent, 'matched', 'waiting')")
+
+    def __init__(self, warehouse: Warehouse, name: str, key: str, child_id: str):
+        self.matched = warehouse.table(name)
+        self._tried = warehouse.table(f"{name}_last_tried")
+        self._key, self._child_id = key, child_id
+
+    def waiting(self) -> DataFrame:
+        """The children whose parent has not arrived."""
+        return self._tried.read(labels=["waiting"])
+
+    def apply(
+        self,
+        children: DataFrame,
+        parents: DataFrame,
+        columns: Sequence[str],
+        load: Load,
+        made_from: DataFrame | None = None,
+    ) -> None:
+        """Append ``columns`` of the new matches. ``parents`` are all that have arrived so far.
+
+        ``made_from`` names a cheaper frame that holds at least the keys of ``children``.
+        """
+        if not self._tried.has_load(load):
+            keys = (children if made_from is None else made_from).select(self._key)
+            open_rows = children.where(F.col(self._key).isNotNull())
+            if self._tried.is_extended_by(load):
+                open_rows = open_rows.union(self.waiting().select(*children.columns))
+                keys = keys.union(self.waiting().select(self._key))
+            if fits_broadcast(keys):
+                # A small load then only scans the parents, where a left join would shuffle them.
+                parents = parents.join(keys, self._key, "left_semi")
+            known = parents.withColumn("has_parent", F.lit(True))
+            tried = lookup_join(
+                open_rows, known, self._key, spread_by=self._child_id, how="left", skew_like=keys
+            )
+            self._tried.replace(tried, self._OUTCOMES, load)
+        if not self.matched.has_load(load):
+            self.matched.adopt(self._tried, "matched", columns, load)
+
+
+def _number_of(moment: date) -> int:
+    return (datetime.fromisoformat(moment.isoformat()) - _EPOCH) // _MICROSECOND
+
+
+def _moment_of(number: int | None) -> datetime | None:
+    return None if number is None else _EPOCH + number * _MICROSECOND
+
+
+def _number_after(sources: Sequence[DataFrame], arrival: str) -> int:
+    newest = union_all(rows.select(arrival) for rows in sources).agg(F.max(arrival)).first()[0]
+    return _number_of(newest or _EPOCH) + 1

@@ -81,5 +81,10 @@ def null_safe_join(
     if how not in _FACT_PRESERVING_JOINS:
         raise ValueError(f"a null-safe join is one of {_FACT_PRESERVING_JOINS}, not {how!r}")
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
+    untyped = {name for name, kind in left.dtypes if kind == "void"}
+    # Spark's hash and merge joins never match a key whose type is that of a bare NULL.
+    equal = [
+        (F.col(key).cast("string") if key in untyped else F.col(key)).eqNullSafe(F.col(twin))
+        for key, twin in renamed.items()
+    ]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

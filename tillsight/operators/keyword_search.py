@@ -14,6 +14,7 @@ from tillsight.functions.text import term_total, terms
 from tillsight.operators.joins import union_all
 from tillsight.operators.ranking import top_per_group
 from tillsight.sources.scratch import materialise
+from tillsight.sources.sizing import on_all_cores
 
 # The usual parameters of BM25 and of reciprocal rank fusion.
 K1, B = 1.2, 0.75
@@ -40,15 +41,35 @@ class AttributeFilter:
 
 @dataclass(frozen=True)
 class KeywordIndex:
-    """Documents with their ``doc_length``, and one posting per document and distinct term."""
+    """Documents with their ``doc_length``, and their postings if those were stored.
+
+    A posting is a document and one of its terms. It repeats the document's ``attributes``, so
+    that filters need no join.
+    """
 
     documents: DataFrame
-    postings: DataFrame
+    attributes: Sequence[str]
+    postings: DataFrame | None = None
+
+    def postings_for(self, asked: DataFrame) -> DataFrame:
+        """The postings of the terms in ``asked``. No other term is ever counted or shuffled."""
+        vocabulary = asked.select("term")
+        if self.postings is not None:
+            return self.postings.join(vocabulary, "term", "left_semi")
+        return (
+            on_all_cores(self.documents.select("doc_id", "text", *self.attributes))
+            .withColumn("_words", terms("text"))
+            .withColumn("doc_length", F.array_size("_words"))
+            .withColumn("term", F.explode_outer("_words"))
+            .join(vocabulary, "term", "left_semi")
+            .groupBy("term", "doc_id", "doc_length", *self.attributes)
+            .agg(F.count("*").alias("term_count"))
+        )
 
 
-def build_index(documents: DataFrame, attributes: Sequence[str]) -> KeywordIndex:
-    """Index documents. Postings repeat ``attributes``, so that filters need no join."""
-    return KeywordIndex(with_lengths(documents), postings_of(documents, attributes))
+def index_on_the_fly(documents: DataFrame, attributes: Sequence[str]) -> KeywordIndex:
+    """An index that reads the texts whenever it is searched."""
+    return KeywordIndex(with_lengths(documents), attributes)
 
 
 def with_lengths(documents: DataFrame) -> DataFrame:
@@ -57,7 +78,7 @@ def with_lengths(documents: DataFrame) -> DataFrame:
 
 
 def postings_of(documents: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Count each document's terms inside its own row, as runs of the sorted terms: no shuffle."""
+    """All postings. Terms are counted inside each row, as runs of equal ones, not by a shuffle."""
     words, ends = F.col("_words"), F.col("_ends")
 
     def end_of_run(word: Column, place: Column) -> Column:
@@ -68,7 +89,8 @@ def postings_of(documents: DataFrame, attributes: Sequence[str]) -> DataFrame:
         return F.struct(F.get(words, end - 1).alias("term"), count.cast("long").alias("term_count"))
 
     return (
-        documents.select("doc_id", *attributes, F.sort_array(terms("text")).alias("_words"))
+        on_all_cores(documents)
+        .select("doc_id", *attributes, F.sort_array(terms("text")).alias("_words"))
         .withColumns(
             {
                 "_ends": F.array_remove(F.transform(words, end_of_run), 0),
@@ -93,12 +115,13 @@ def bm25(
     a query that sets it to ``EVERY_SCOPE`` searches everything.
     """
     asked = _query_terms(queries)
-    hits = materialise(index.postings.join(asked.select("term"), "term", "left_semi"))
+    hits = materialise(index.postings_for(asked))
     frequencies = hits.groupBy("term").agg(F.count("*").alias("doc_frequency"))
     length = F.nullif(F.col("doc_length"), F.lit(0))
     statistics = F.struct(F.count(length).alias("size"), F.avg(length).alias("mean_length"))
     holders = F.col("doc_frequency")
-    weighted = (
+    # With its true size known, Spark broadcasts this or splits the postings of a hot term.
+    weighted = materialise(
         asked.join(frequencies, "term")
         .withColumn("corpus", index.documents.agg(statistics).scalar())
         .withColumn("idf", F.log(1 + (F.col("corpus.size") - holders + 0.5) / (holders + 0.5)))
@@ -121,8 +144,9 @@ def holding_all_terms(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each pair of a query and a document that passes its filters and holds all of its terms."""
+    asked = _query_terms(queries)
     return (
-        _passing(index.postings.join(_query_terms(queries), "term"), filters)
+        _passing(index.postings_for(asked).join(asked, "term"), filters)
         .groupBy("query_id", "doc_id", "_term_total", *carry)
         .count()
         .where(F.col("count") == F.col("_term_total"))
@@ -132,7 +156,7 @@ def holding_all_terms(
 
 def best_per_query(matches: DataFrame, score: str, limit: int, places: int | None) -> DataFrame:
     """Rank by a score, ties by ``doc_id``. Rounding to ``places`` keeps float noise out of it."""
-    merit = F.col(score) if places is None else F.round(score, places)
+    merit = F.col(score) if places is None else F.rint(F.col(score) * 10.0**places)
     return top_per_group(matches, ["query_id"], [merit.desc(), "doc_id"], limit)
 
 

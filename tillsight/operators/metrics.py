@@ -159,7 +159,7 @@ class MetricModel:
     def answer(self, tables: RawTables, requests: Sequence[tuple[str, str]]) -> DataFrame:
         """Answer (metric, dimension) requests, numbered from 1; a refusal is one row of its own.
 
-        Requests that measure the same table share one pass over it.
+        Requests that measure the same table and need a join share one pass over it.
         """
         refusals, accepted = [], {}
         for number, (metric_word, dimension_word) in enumerate(requests, start=1):
@@ -169,7 +169,8 @@ class MetricModel:
             except RefusedRequest as refusal:
                 refusals.append((number, refusal.status, None, None))
             else:
-                accepted.setdefault(metric.fact.table, {})[number] = (metric, dimension)
+                route = (metric.fact.table, dimension.table == metric.fact.table)
+                accepted.setdefault(route, {})[number] = (metric, dimension)
         schema = "request_no int, status string, dimension_value string, metric_value double"
         answers = [self._answer_together(tables, batch) for batch in accepted.values()]
         return union_all([literal_rows(tables.spark, refusals, schema), *answers])

@@ -56,7 +56,8 @@ class MonitorRegistry:
         """Attach monitors and return the new ones. Repeats are logged and change nothing."""
         added = self._registry.add({monitor.name: asdict(monitor) for monitor in monitors})
         for monitor in monitors:
-            log.info("%s: %s", monitor.name, "attached" if monitor.name in added else "was attached")
+            outcome = "attached" if monitor.name in added else "already attached"
+            log.info("%s: %s", monitor.name, outcome)
         return [monitor for monitor in monitors if monitor.name in added]
 
     def detach(self, monitor: Monitor) -> bool:

@@ -61,6 +61,7 @@ class GovernedTables(RawTables):
     def __init__(self, tables: RawTables, policies: Iterable[Policy], role: str):
         super().__init__(tables.spark, tables.__getitem__)
         self.role = role
+        self._ungoverned = tables
         binding = [policy for policy in policies if role not in policy.exempt_roles]
         # Row policies come first, so that they judge real values and not masked ones.
         self._policies = sorted(binding, key=lambda policy: isinstance(policy, MaskPolicy))
@@ -72,6 +73,9 @@ class GovernedTables(RawTables):
                 rows = policy.restrict(rows, self.role)
         return rows
 
+    def replacing(self, **frames: DataFrame) -> "GovernedTables":
+        return GovernedTables(self._ungoverned.replacing(**frames), self._policies, self.role)
+
     def hides_rows_of(self, name: str) -> bool:
         return any(isinstance(p, RowPolicy) and p.table == name for p in self._policies)
 

@@ -27,7 +27,9 @@ def differing_tables(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> list[s
         )
 
     sides = [
-        signed(name, rows, sign) for name, pair in pairs.items() for rows, sign in zip(pair, (1, -1))
+        signed(name, rows, sign)
+        for name, pair in pairs.items()
+        for rows, sign in zip(pair, (1, -1))
     ]
     balanced = (F.sum("rows") == 0) & (F.sum("hashes") == 0)
     balances = union_all(sides).groupBy("name").agg(balanced.alias("balanced"))

@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.sources.sizing import on_all_cores
+
 _ROWS_PER_BLOCK = 10_000
 
 
@@ -51,4 +53,5 @@ def with_documents(rows: DataFrame, text: str, keep_rejected: bool = False) -> D
     # A filter would be pushed below the projection and parse every text a second time.
     unpack = F.explode_outer if keep_rejected else F.explode
     document = unpack(F.when(is_object, F.array(F.try_variant_get("_pair", "$[0]", "variant"))))
-    return rows.withColumn("_pair", pair).withColumn("document", document).drop("_pair")
+    parsed = on_all_cores(rows).withColumn("_pair", pair)
+    return parsed.withColumn("document", document).drop("_pair")

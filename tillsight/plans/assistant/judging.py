@@ -10,6 +10,7 @@ from tillsight.functions.arithmetic import ratio_or_zero
 from tillsight.functions.text import comma_list, mentions, term_total, terms
 from tillsight.plans.assistant.scoring import answers_with_questions, numbers_in, states_figure
 from tillsight.sources.raw import open_tables
+from tillsight.sources.sizing import on_all_cores
 
 ABSTENTIONS = ("found nothing", "nothing was recorded", "no data", "cannot answer")
 _ASKS_FOR_SHARE = r"(?i)\b(share|rate|percentage)\b"
@@ -70,7 +71,8 @@ def eval_judged_answers(
     spark: SparkSession, data_dir: str, judge: Callable[[DataFrame], DataFrame] = rule_judge
 ) -> DataFrame:
     """Score every answer for correctness and logical consistency, with a replaceable judge."""
-    return judge(answers_with_questions(open_tables(spark, data_dir))).select(
+    answers = on_all_cores(answers_with_questions(open_tables(spark, data_dir)))
+    return judge(answers).select(
         "answer_id",
         "run_name",
         "question_id",

@@ -13,7 +13,7 @@ from tillsight.operators.keyword_search import (
     AttributeFilter,
     best_per_query,
     bm25,
-    build_index,
+    index_on_the_fly,
 )
 from tillsight.operators.metrics import FanOut
 from tillsight.operators.ranking import top_per_group
@@ -128,7 +128,7 @@ def _search_answers(requests: DataFrame, tables: RawTables, tool: str) -> DataFr
         asked = asked.where(F.col("rating_below").isNull())
     group = F.expr(MERCHANT_GROUP_SQL)
     documents = search_documents(corpus, tables).withColumn("merchant_group", group)
-    index = build_index(documents, ["merchant_group", *(rule.attribute for rule in filters)])
+    index = index_on_the_fly(documents, ["merchant_group", *(rule.attribute for rule in filters)])
     scores = bm25(index, asked, filters, scope="merchant_group")
     best = best_per_query(scores, "score", MAX_RESULTS, places=6)
     return _listed(best.withColumnRenamed("query_id", "request"), F.col("doc_id"))

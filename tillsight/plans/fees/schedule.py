@@ -94,13 +94,9 @@ def fee_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     # Owed and billed rows meet in a single aggregation, in which copies also fall together.
     owed = fees_due(tables["authorisations"].where(is_billable()), tables["payment_products"])
+    billed = tables["fee_lines"].selectExpr("auth_id", "fee_type", "fee_amount_eur", "1 AS line")
     pairs = (
-        union_all(
-            [
-                owed.select("auth_id", "fee_type", "low_fee_eur", "high_fee_eur"),
-                tables["fee_lines"].selectExpr("auth_id", "fee_type", "fee_amount_eur", "1 AS line"),
-            ]
-        )
+        union_all([owed.select("auth_id", "fee_type", "low_fee_eur", "high_fee_eur"), billed])
         .groupBy("auth_id", "fee_type")
         .agg(
             F.min(F.least("low_fee_eur", "high_fee_eur")).alias("at_least"),
@@ -116,14 +112,16 @@ def fee_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("billed_eur").isNull(), "no_amount")
         .when(~F.col("billed_eur").between(F.col("at_least"), F.col("at_most")), "mispriced")
     )
-    audited = pairs.select("auth_id", "fee_type", finding.alias("finding"), "line_count", "billed_eur")
-    return audited.where(F.col("finding").isNotNull())
+    return pairs.where(finding.isNotNull()).select(
+        "auth_id", "fee_type", finding.alias("finding"), "line_count", "billed_eur"
+    )
 
 
 def fee_component_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each kind of fee contributes to all billing, and how much of it lacks an amount."""
     billed = F.col("total_fees_eur")
     priced_volume = F.when(F.col("fee_amount_eur").isNotNull(), F.col("calculated_on_amount"))
+    effective_rate = ratio(F.sum("fee_amount_eur"), F.sum(priced_volume), 10_000)
     return (
         open_tables(spark, data_dir)["fee_lines"]
         .groupBy("fee_category", "fee_type")
@@ -131,7 +129,7 @@ def fee_component_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("fee_line_count"),
             F.count_if(F.col("fee_amount_eur").isNull()).alias("missing_amounts"),
             F.sum("fee_amount_eur").alias("total_fees_eur"),
-            ratio(F.sum("fee_amount_eur"), F.sum(priced_volume), 10_000).alias("effective_rate_bps"),
+            effective_rate.alias("effective_rate_bps"),
         )
         .withColumn("fee_share_pct", percent(billed, F.sum(billed).over(whole_report())))
     )

@@ -12,7 +12,7 @@ from tillsight.sources.warehouse import Warehouse
 def table_delete_and_restore(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, region: str = "DACH"
 ) -> DataFrame:
-    """Clone a copy of merchants, delete a region, restore it from the clone, and show each state."""
+    """Clone a copy of merchants, delete a region, restore it from the clone; show each state."""
     in_region = F.col("acquiring_region") == region
     table = Warehouse(spark, warehouse_dir).table("rehearsal_merchants")
     before_delete = table.replace(open_tables(spark, data_dir)["merchants"]).version

@@ -1,9 +1,13 @@
 """Small, repeatable samples of feedback for analysis that is too costly to run on all of it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.operators.policies import PolicyRegistry
 from tillsight.operators.ranking import top_per_group
 from tillsight.operators.sampling import fixed_sample
+from tillsight.plans.governance.access import CONTACT_MASK
 from tillsight.sources.raw import open_tables
 from tillsight.sources.warehouse import Warehouse
 
@@ -11,10 +15,14 @@ from tillsight.sources.warehouse import Warehouse
 def governed_feedback_sample(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, size: int = 300
 ) -> DataFrame:
-    """Write a random sample of exactly ``size`` comments that is the same on every run."""
+    """Write a random sample of exactly ``size`` comments that is the same on every run.
+
+    The contact mask is attached to the sample before it holds a row.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    PolicyRegistry(warehouse).attach(replace(CONTACT_MASK, table="feedback_sample"))
     feedback = open_tables(spark, data_dir)["merchant_feedback"].drop("text_vector")
-    sample = fixed_sample(feedback, "feedback_id", size)
-    return Warehouse(spark, warehouse_dir).store("feedback_sample", sample)
+    return warehouse.store("feedback_sample", fixed_sample(feedback, "feedback_id", size))
 
 
 def feedback_stratified_sample(spark: SparkSession, data_dir: str, per_theme: int = 6) -> DataFrame:

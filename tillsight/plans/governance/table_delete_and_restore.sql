@@ -1,4 +1,5 @@
-SELECT version, acquiring_region, count(*) AS row_count, sum(terminal_count)::BIGINT AS terminal_total
+SELECT
+    version, acquiring_region, count(*) AS row_count, sum(terminal_count)::BIGINT AS terminal_total
 FROM (
     SELECT unnest(['clone', 'before_delete', 'restored']) AS version, * FROM merchants
     UNION ALL

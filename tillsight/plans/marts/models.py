@@ -20,7 +20,13 @@ MART_TABLES = (
 UNTYPED_FEE = "Unclassified"
 FEE_GRAIN = ("merchant_id", "auth_month", "fee_type", "fee_category")
 
-_MERCHANT = ("merchant_id", "merchant_name", "merchant_segment", "acquiring_region", "mcc_description")
+_MERCHANT = (
+    "merchant_id",
+    "merchant_name",
+    "merchant_segment",
+    "acquiring_region",
+    "mcc_description",
+)
 _COUNTS = ("auth_attempts", "approved_count", "declined_count", "chargeback_count")
 
 

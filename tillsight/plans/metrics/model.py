@@ -9,7 +9,10 @@ FEES, AUTHS, MERCHANTS, PRODUCTS = "fee_lines", "authorisations", "merchants", "
 ENTITIES = (
     Entity(FEES, "fee_line_id", {AUTHS: "auth_id"}),
     Entity(
-        AUTHS, "auth_id", {MERCHANTS: "merchant_id", PRODUCTS: "payment_product_id"}, has_copies=True
+        AUTHS,
+        "auth_id",
+        {MERCHANTS: "merchant_id", PRODUCTS: "payment_product_id"},
+        has_copies=True,
     ),
     Entity(MERCHANTS, "merchant_id"),
     Entity(PRODUCTS, "product_id"),

@@ -26,12 +26,16 @@ class VerifiedQuery:
 
 VERIFIED_QUERIES = {
     "net_revenue_by_month": VerifiedQuery(("net_fee_revenue",), ("auth_month",)),
-    "approval_rate_by_month": VerifiedQuery(("approval_rate", "auth_attempt_count"), ("auth_month",)),
+    "approval_rate_by_month": VerifiedQuery(
+        ("approval_rate", "auth_attempt_count"), ("auth_month",)
+    ),
     "volume_by_region": VerifiedQuery(("processed_volume",), ("acquiring_region",)),
     "decline_reasons_by_month": VerifiedQuery(
         ("auth_attempt_count",), ("auth_month", "decline_reason"), required=("decline_reason",)
     ),
-    "volume_by_segment": VerifiedQuery(("processed_volume", "average_ticket"), ("merchant_segment",)),
+    "volume_by_segment": VerifiedQuery(
+        ("processed_volume", "average_ticket"), ("merchant_segment",)
+    ),
 }
 
 HEADLINE_METRICS = (
@@ -97,7 +101,8 @@ def metric_volume_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_decline_reasons_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts by decline reason, ranked from the most frequent within each month."""
     reasons = VERIFIED_QUERIES["decline_reasons_by_month"].run(open_tables(spark, data_dir))
-    in_month = Window.partitionBy("auth_month").orderBy(F.desc("auth_attempt_count"), "decline_reason")
+    commonest_first = [F.desc("auth_attempt_count"), "decline_reason"]
+    in_month = Window.partitionBy("auth_month").orderBy(*commonest_first)
     return reasons.withColumn("position", F.row_number().over(in_month))
 
 

@@ -35,7 +35,7 @@ def practice_text_records(
     """
     tables = open_tables(spark, data_dir)
     merchant_ids = tables["merchants"].select("merchant_id")
-    ranked_merchants = materialise(number_rows(merchant_ids, [], ["merchant_id"], "merchant_rank"))
+    owners = materialise(number_rows(merchant_ids, [], ["merchant_id"], "merchant_rank"))
     merchant, month, day, tone = (
         uniform_draw("record_id", purpose) for purpose in ("merchant", "month", "day", "tone")
     )
@@ -59,7 +59,7 @@ def practice_text_records(
             power_law_rank(merchant, merchant_ids.count()).alias("merchant_rank"),
         )
     )
-    owned = lookup_join(records, ranked_merchants, "merchant_rank", spread_by="record_id", how="left")
+    owned = lookup_join(records, owners, "merchant_rank", spread_by="record_id", how="left")
     return Warehouse(spark, warehouse_dir).store("practice_records", owned.drop("merchant_rank"))
 
 

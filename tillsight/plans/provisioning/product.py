@@ -58,9 +58,11 @@ def register_metrics(warehouse: Warehouse) -> None:
 
 def build_serving(warehouse: Warehouse) -> None:
     """Write both serving tables from tier 1, clustered by their lookup keys."""
-    enriched = warehouse.table("enriched_authorisations").read()
+    tier_1 = warehouse.table("enriched_authorisations")
+    enriched = tier_1.read()
     merchants, summary = warehouse.table("merchants").read(), warehouse.table("merchant_summary")
-    everything = Load((summary.last_load or 0) + 1, full_reason="built from all of tier 1")
+    covered = max(tier_1.last_load or 0, (summary.last_load or 0) + 1)
+    everything = Load(covered, full_reason="built from all of tier 1")
     side_by_side(
         warehouse.spark,
         partial(refresh_merchant_summary, summary, enriched, merchants, everything),

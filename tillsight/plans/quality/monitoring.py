@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import day_of, month_of
 from tillsight.operators.assertions import missing_parents
+from tillsight.operators.incremental import append_once
 from tillsight.operators.joins import union_all
 from tillsight.operators.monitors import Monitor, MonitorRegistry, measure, null_profile
 from tillsight.sources.raw import RawTables, open_tables
 from tillsight.sources.schemas import LEDGER_TABLES, SOURCE_TABLES
+from tillsight.sources.stored import Load
 from tillsight.sources.warehouse import Warehouse
 
 NULL_MONITORS = (
@@ -55,7 +57,9 @@ def attached_monitors(warehouse: Warehouse) -> list[Monitor]:
     return registry.monitors() or registry.attach(*NULL_MONITORS)
 
 
-def null_coverage(tables: RawTables, names: Sequence[str], monitors: Iterable[Monitor]) -> DataFrame:
+def null_coverage(
+    tables: RawTables, names: Sequence[str], monitors: Iterable[Monitor]
+) -> DataFrame:
     """Nulls per column, marking as a gap those that are neither watched nor meant to be."""
     watched = [f"{m.table_name}.{m.column_name}" for m in monitors if m.metric_name == "null_count"]
     column = F.concat_ws(".", "table_name", "column_name")
@@ -106,8 +110,8 @@ def quality_monitor_results(
     monitors = attached_monitors(warehouse)
     monitors += MonitorRegistry(warehouse).attach(*DELIVERY_MONITORS)
     history = warehouse.table("monitor_results")
-    history.append(measure(open_tables(spark, data_dir), monitors, measured_at))
-    return history.read_appended(history.version - 1, history.version).drop("measured_at")
+    results = measure(open_tables(spark, data_dir), monitors, measured_at)
+    return append_once(history, results, Load((history.last_load or 0) + 1)).drop("measured_at")
 
 
 def monitor_coverage_gap(

@@ -84,7 +84,8 @@ def health_checks(tables: RawTables, warehouse: Warehouse) -> DataFrame:
         return warehouse.table(name).read()
 
     coverage = null_coverage(tables, list(DIRTY_COLUMNS), attached_monitors(warehouse))
-    dirty = [column for columns in DIRTY_COLUMNS.values() for column in columns]
+    dirty = [name for names in DIRTY_COLUMNS.values() for name in names]
+    column, nulls = F.col("column_name"), F.col("null_count")
     actual = [
         stored("enriched_authorisations").agg(F.count("*").alias("enriched_authorisations_rows")),
         stored("enriched_fee_lines").agg(F.count("*").alias("enriched_fee_lines_rows")),
@@ -92,10 +93,7 @@ def health_checks(tables: RawTables, warehouse: Warehouse) -> DataFrame:
             F.sum("processed_volume_eur").alias("volume_reconciles")
         ),
         coverage.agg(
-            *[
-                F.sum(F.when(F.col("column_name") == name, F.col("null_count"))).alias(f"{name}_nulls")
-                for name in dirty
-            ],
+            *[F.sum(F.when(column == name, nulls)).alias(f"{name}_nulls") for name in dirty],
             F.count_if("is_gap").alias("unmonitored_null_columns"),
         ),
     ]
@@ -166,7 +164,9 @@ def _incident_signals(authorisations: DataFrame, expectations: LoadExpectations)
         F.max("rate") == expectations.highest_approval_pct
     )
     spiked = F.sum("spike_rows") > expectations.spike_rows_above
-    return months.agg(_yes_or_no(dipped).alias("approval_dip"), _yes_or_no(spiked).alias("issuer_spike"))
+    return months.agg(
+        _yes_or_no(dipped).alias("approval_dip"), _yes_or_no(spiked).alias("issuer_spike")
+    )
 
 
 def _yes_or_no(holds: Column) -> Column:

@@ -24,15 +24,14 @@ def decline_reason_shift(
 ) -> DataFrame:
     """Compare the mix of decline reasons in one month with the mix in all the others."""
     in_focus = auth_month() == F.lit(focus_month)
+    sides = {"focus_count": in_focus, "baseline_count": ~in_focus}
     reasons = (
         open_tables(spark, data_dir)
         .attempts(F.col("decline_reason").isNotNull())
         .groupBy("decline_reason")
-        .agg(F.count_if(in_focus).alias("focus_count"), F.count_if(~in_focus).alias("baseline_count"))
-    )
-    focus, baseline = (
-        percent(side, F.sum(side).over(whole_report())) for side in ("focus_count", "baseline_count")
+        .agg(*[F.count_if(belongs).alias(side) for side, belongs in sides.items()])
     )
+    focus, baseline = (percent(side, F.sum(side).over(whole_report())) for side in sides)
     return reasons.withColumns(
         {"focus_share_pct": focus, "baseline_share_pct": baseline, "shift_points": focus - baseline}
     )

@@ -4,7 +4,7 @@ Authorisations are summed per merchant before they meet the merchants table. The
 to one and reuses the partitioning of the sum, however many rows the largest merchant holds.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import percent, ratio, rounded_ratio, sum_or_zero
@@ -172,10 +172,10 @@ def product_attempt_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         tables["payment_products"]
         .join(attempts, "product_id", "left")
-        .select("product_id", "product_name", "channel", F.zeroifnull("count").alias("auth_attempts"))
+        .selectExpr("product_id", "product_name", "channel", "zeroifnull(count) AS auth_attempts")
         .withColumn("attempt_share_pct", _share("auth_attempts"))
     )
 
 
-def _share(column: str):
+def _share(column: str) -> Column:
     return percent(column, F.sum(column).over(whole_report()))

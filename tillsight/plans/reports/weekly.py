@@ -59,7 +59,7 @@ def weekly_decline_alert(
         .agg(F.count("*").alias("decline_count"))
     )
     # Every reason gets every calendar week, so that a frame of rows is a frame of weeks.
-    calendar = counts.agg(F.sequence(F.min("week_start"), F.max("week_start"), F.expr("interval 7 days")))
+    calendar = counts.selectExpr("sequence(min(week_start), max(week_start), interval 7 days)")
     week_totals = counts.groupBy("week_start").agg(F.sum("decline_count").alias("week_total"))
     shares = (
         counts.select("decline_reason")
@@ -72,7 +72,8 @@ def weekly_decline_alert(
         .withColumn("share_pct", percent("decline_count", "week_total"))
         .drop("week_total")
     )
-    before = Window.partitionBy("decline_reason").orderBy("week_start").rowsBetween(-baseline_weeks, -1)
+    by_week = Window.partitionBy("decline_reason").orderBy("week_start")
+    before = by_week.rowsBetween(-baseline_weeks, -1)
     has_baseline = F.count("share_pct").over(before) == baseline_weeks
     move = F.abs(F.round(F.col("share_pct") - F.col("baseline_pct"), 6))
     return shares.withColumn(

@@ -76,7 +76,11 @@ class StoredIndex:
     def read(self) -> KeywordIndex:
         """The index as of its last complete load, ready to be searched."""
         complete = Load(self.terms.last_load)
-        return KeywordIndex(self.documents.read_after(complete), self.postings.read_after(complete))
+        return KeywordIndex(
+            self.documents.read_after(complete),
+            POSTING_ATTRIBUTES[self.corpus],
+            self.postings.read_after(complete),
+        )
 
 
 def rebuild_indexes(tables: RawTables, warehouse: Warehouse) -> list[StoredIndex]:

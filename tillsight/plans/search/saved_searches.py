@@ -16,9 +16,9 @@ from tillsight.operators.keyword_search import (
     AttributeFilter,
     best_per_query,
     bm25,
-    build_index,
     fuse_rankings,
     holding_all_terms,
+    index_on_the_fly,
 )
 from tillsight.operators.vector_search import approximate_neighbours, exact_neighbours
 from tillsight.plans.feedback.complaints import low_rated
@@ -72,7 +72,7 @@ class SavedSearches:
             self._index = stored.read()
         else:
             attributes = dict.fromkeys([*(rule.attribute for rule in self._filters), *carry])
-            self._index = build_index(search_documents(corpus, tables), list(attributes))
+            self._index = index_on_the_fly(search_documents(corpus, tables), list(attributes))
 
     def by_keywords(self, limit: int, places: int) -> DataFrame:
         """The best documents of each search by BM25 ``score``."""

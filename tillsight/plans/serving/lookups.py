@@ -52,9 +52,12 @@ def lookup_layout_comparison(
     clustered = write_auth_lookup(warehouse.table("auth_lookup"), plain.read())
     sample = fixed_sample(plain.read().select("auth_id"), "auth_id", lookups)
     keys = [row.auth_id for row in sample.collect()]
+    layouts = {"clustered": clustered, "unclustered": plain}
+    # The first lookup of a session compiles code, which must not count against either layout.
+    _time_lookups(clustered, keys[:1])
     return literal_rows(
         spark,
-        [("clustered", *_time_lookups(clustered, keys)), ("unclustered", *_time_lookups(plain, keys))],
+        [(name, *_time_lookups(table, keys)) for name, table in layouts.items()],
         "layout string, table_files bigint, lookups bigint, rows_found bigint,"
         " files_touched bigint, bytes_scanned bigint, elapsed_ms bigint",
     )

@@ -5,13 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import periods_between
 from tillsight.functions.payments import attempt_totals, auth_date
 from tillsight.operators.changes import upsert
-from tillsight.operators.incremental import merge_totals
+from tillsight.operators.incremental import due_loads, merge_totals
 from tillsight.plans.tiers.definitions import approval_columns, enrich_deliveries, named_products
 from tillsight.sources.layouts import clustered_by
-from tillsight.sources.raw import RawTables, open_tables
+from tillsight.sources.raw import open_tables
 from tillsight.sources.stored import Load, StoredTable
 from tillsight.sources.warehouse import Warehouse
 
@@ -98,10 +97,10 @@ def merchant_serving_table(
 ) -> DataFrame:
     """Keep a summary per merchant, clustered by merchant, refreshing it as rows are posted."""
     tables = open_tables(spark, data_dir)
-    summary = Warehouse(spark, warehouse_dir).table("merchant_serving_table")
-    for number, due in enumerate(periods_between("posted_at", *cut_offs), start=1):
+    summary = Warehouse(spark, warehouse_dir).table("merchant_summary")
+    for load, due in due_loads([tables["authorisations"]], "posted_at", [summary], cut_offs):
         attempts = tables.attempts(due).join(named_products(tables), "payment_product_id")
-        refresh_merchant_summary(summary, attempts, tables["merchants"], Load(number))
+        refresh_merchant_summary(summary, attempts, tables["merchants"], load)
     return summary.read()
 
 
@@ -127,7 +126,8 @@ class DisputeLookup:
     def build(self, authorisations: DataFrame) -> None:
         """Write the first state, clustered by ``auth_id``."""
         rows = authorisations.select(*DISPUTE_COLUMNS).distinct()
-        self.table.replace(rows.withColumn("last_action", F.lit("kept")), clustered_by("auth_id", rows))
+        layout = clustered_by("auth_id", rows)
+        self.table.replace(rows.withColumn("last_action", F.lit("kept")), layout)
 
     def merge(self, changes: DataFrame) -> None:
         """Merge new and disputed authorisations in one step, which is safe to repeat."""

@@ -9,6 +9,7 @@ from tillsight.functions.text import apply_rules, squeeze_spaces
 from tillsight.operators.joins import union_all
 from tillsight.sources.corpora import CORPORA
 from tillsight.sources.raw import open_tables
+from tillsight.sources.sizing import on_all_cores
 
 # Pattern and replacement, in order: months and quarters outside the trading period, then rival
 # terminals, then rival providers.
@@ -38,7 +39,8 @@ def text_rule_cleaning(
         for corpus in CORPORA
     )
     return (
-        texts.withColumn("clean_text", squeeze_spaces(apply_rules("text", rules)))
+        on_all_cores(texts)
+        .withColumn("clean_text", squeeze_spaces(apply_rules("text", rules)))
         .withColumn("changed", ~F.col("clean_text").eqNullSafe(F.col("text")))
         .drop("text")
     )

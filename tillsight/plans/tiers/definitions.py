@@ -1,5 +1,7 @@
 """What each of the five tier tables holds. Full builds, refreshes and streams all use these."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,7 +108,8 @@ def enrich_deliveries(deliveries: DataFrame, tables: RawTables) -> DataFrame:
 def with_billed_merchant(fee_lines: DataFrame, tables: RawTables) -> DataFrame:
     """Add the context of the merchant that a line itself names; drop lines without one."""
     merchants = tables["merchants"].select("merchant_id", *BILLED_MERCHANT_ATTRIBUTES)
-    return lookup_join(fee_lines.drop("posted_at"), merchants, "merchant_id", spread_by="fee_line_id")
+    lines = fee_lines.drop("posted_at")
+    return lookup_join(lines, merchants, "merchant_id", spread_by="fee_line_id")
 
 
 def card_details(attempts: DataFrame) -> DataFrame:
@@ -213,7 +216,7 @@ def _performance_columns() -> list[Column]:
     ]
 
 
-def _totals_with_reach(tables: RawTables, keys, totals: list[Column]) -> DataFrame:
+def _totals_with_reach(tables: RawTables, keys: Sequence[str], totals: list[Column]) -> DataFrame:
     """Totals and exact active merchants, by way of one row per merchant and key.
 
     That step shrinks a hot merchant before it meets the merchants table, and turns the distinct

@@ -47,7 +47,9 @@ class MerchantEnrichment:
         staying = changes.where(F.col("change_type") != "delete").drop("change_type")
 
         def of_changed_merchants(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, changed_ids, "merchant_id", spread_by="auth_id", how="left_semi")
+            return lookup_join(
+                rows, changed_ids, "merchant_id", spread_by="auth_id", how="left_semi"
+            )
 
         buckets = self.enriched.labels_of(changed_ids)
         before = self.enriched.read(labels=buckets)
@@ -60,14 +62,14 @@ class MerchantEnrichment:
         after = self.enriched.read(labels=buckets)
 
         old, new = F.col("old"), F.col("new")
-        change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+        effect = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
         return (
             pair_up(of_changed_merchants(before), of_changed_merchants(after), ["auth_id"])
             .where(~old.eqNullSafe(new))
             .select(
                 F.coalesce(new.auth_id, old.auth_id).alias("auth_id"),
                 F.coalesce(new.merchant_id, old.merchant_id).alias("merchant_id"),
-                change_type.alias("change_type"),
+                effect.alias("change_type"),
                 "old",
                 "new",
             )

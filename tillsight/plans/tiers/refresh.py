@@ -1,18 +1,23 @@
 """Keeping the tier tables current, load by load, without rebuilding them."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import rounded_percent, sum_or_zero
-from tillsight.functions.dates import moment, periods_between
+from tillsight.functions.dates import moment
 from tillsight.functions.payments import approved_amount, attempt_totals, auth_date, auth_month
 from tillsight.operators.incremental import (
+    LateJoin,
     add_up,
     append_once,
     append_unseen,
-    match_when_ready,
+    due_loads,
+    full_load,
     merge_totals,
 )
 from tillsight.operators.joins import union_all
@@ -38,8 +43,7 @@ TIER_TABLES = {
 
 def log_new_attempts(log: StoredTable, deliveries: DataFrame, load: Load) -> DataFrame:
     """Store and return the authorisations of a load that no earlier load delivered."""
-    posting_day = F.col("posted_at").cast("date")
-    return append_unseen(log, deliveries, ["auth_id"], load, day=posting_day)
+    return append_unseen(log, deliveries, ["auth_id"], load, dated_by="posted_at")
 
 
 class TierPipeline:
@@ -53,6 +57,14 @@ class TierPipeline:
         self._warehouse = warehouse
         self._table = warehouse.table
         self._tables = tables
+        self._fee_lines = LateJoin(warehouse, "enriched_fee_lines", "auth_id", "fee_line_id")
+
+    def refresh(self, cut_offs: Sequence[date] = (), through_tier: int = 3) -> None:
+        """Apply whatever was posted since the last refresh, and finish one that was stopped."""
+        sources = self._sources()
+        for load, due in due_loads(sources, "posted_at", self._tier_1_tables(), cut_offs):
+            self.apply(load, *[rows.where(due) for rows in sources], through_tier)
+        self.catch_up(through_tier)
 
     def apply(
         self, load: Load, authorisations: DataFrame, fee_lines: DataFrame, through_tier: int = 3
@@ -67,9 +79,9 @@ class TierPipeline:
 
     def rebuild(self, reason: str, through_tier: int = 3) -> None:
         """Replace the tables from all raw rows, in a way that later loads can build on."""
-        number = (self._table("arrived_authorisations").last_load or 0) + 1
-        everything = self._tables["authorisations"], self._tables["fee_lines"]
-        self.apply(Load(number, full_reason=reason), *everything, through_tier)
+        sources = self._sources()
+        load = full_load(sources, "posted_at", self._tier_1_tables(), reason)
+        self.apply(load, *sources, through_tier)
 
     def catch_up(self, through_tier: int = 3) -> None:
         """Apply to the upper tiers whatever loads tier 1 has and they lack."""
@@ -79,21 +91,16 @@ class TierPipeline:
             "payment_product_performance": (3, self._refresh_products),
         }
 
-        def follower(name: str, refresh):
-            def follow() -> None:
-                for load in self._loads_after(self._table(name).last_load):
-                    refresh(load)
-
-            return follow
+        def follow(name: str, refresh: Callable[[Load], None]) -> None:
+            for load in self._loads_after(self._table(name).last_load):
+                refresh(load)
 
-        side_by_side(
-            self._warehouse.spark,
-            *[
-                follower(name, refresh)
-                for name, (tier, refresh) in upper_tiers.items()
-                if tier <= through_tier
-            ],
-        )
+        followers = [
+            partial(follow, name, refresh)
+            for name, (tier, refresh) in upper_tiers.items()
+            if tier <= through_tier
+        ]
+        side_by_side(self._warehouse.spark, *followers)
 
     def refresh_log(self) -> DataFrame:
         """Every refresh of the five tables, with its mode and the reason for any full one."""
@@ -113,6 +120,13 @@ class TierPipeline:
             {name: (self._table(name).read(), rows) for name, rows in zip(TIER_TABLES, rebuilt)}
         )
 
+    def _sources(self) -> list[DataFrame]:
+        return [self._tables["authorisations"], self._tables["fee_lines"]]
+
+    def _tier_1_tables(self) -> list[StoredTable]:
+        names = ("arrived_authorisations", "enriched_authorisations", "enriched_fee_lines")
+        return [self._table(name) for name in names]
+
     def _loads_after(self, number: int | None) -> list[Load]:
         authorisations = self._table("enriched_authorisations")
         loads = self._table("enriched_fee_lines").loads_after(number)
@@ -128,29 +142,27 @@ class TierPipeline:
             append_once(self._table("enriched_authorisations"), rows, load)
 
         def enrich_fee_lines() -> None:
-            match_when_ready(
-                self._table("enriched_fee_lines"),
-                self._table("waiting_fee_lines"),
+            self._fee_lines.apply(
                 definitions.with_billed_merchant(fee_lines, self._tables),
                 definitions.card_details(arrived.read()),
-                "auth_id",
-                "fee_line_id",
+                definitions.ENRICHED_FEE_COLUMNS,
                 load,
-                finish=lambda lines: lines.select(*definitions.ENRICHED_FEE_COLUMNS),
+                made_from=fee_lines,
             )
 
         side_by_side(self._warehouse.spark, enrich_authorisations, enrich_fee_lines)
 
     def _refresh_fact(self, load: Load) -> None:
         new_lines = self._table("enriched_fee_lines").read_load(load)
-        rows = definitions.transaction_fact(new_lines, self._table("enriched_authorisations").read())
+        authorisations = self._table("enriched_authorisations").read()
+        rows = definitions.transaction_fact(new_lines, authorisations)
         self._table("fact_transactions").append(rows, load)
 
     def _refresh_days(self, load: Load) -> None:
         attempts = self._table("enriched_authorisations").read_load(load)
         partials = [
             attempts.groupBy("auth_date").agg(*definitions.daily_attempt_totals()),
-            self._newly_active("daily_active_merchants", attempts, ["auth_date"], load),
+            newly_active_merchants(self._table("daily_merchants"), attempts, ["auth_date"], load),
             definitions.daily_fee_totals(self._table("enriched_fee_lines").read_load(load)),
         ]
         # A day may have fees before it has an enriched authorisation. It is not published until
@@ -168,7 +180,7 @@ class TierPipeline:
         attempts = self._table("enriched_authorisations").read_load(load)
         partials = [
             attempts.groupBy(*PRODUCT_KEY).agg(*attempt_totals()),
-            self._newly_active("product_active_merchants", attempts, PRODUCT_KEY, load),
+            newly_active_merchants(self._table("product_merchants"), attempts, PRODUCT_KEY, load),
         ]
         merge_totals(
             self._table("payment_product_performance"),
@@ -178,18 +190,15 @@ class TierPipeline:
             finish=definitions.product_metrics,
         )
 
-    def _newly_active(self, name: str, attempts: DataFrame, keys, load: Load) -> DataFrame:
-        return newly_active_merchants(self._table(name), attempts, keys, load)
-
 
 def newly_active_merchants(
-    counted: StoredTable, attempts: DataFrame, keys, load: Load
+    counted: StoredTable, attempts: DataFrame, keys: Sequence[str], load: Load
 ) -> DataFrame:
     """Per key, the merchants that a load adds, which makes an exact distinct count additive."""
     pair = [*keys, "merchant_id"]
     pairs = attempts.where(F.col("merchant_id").isNotNull()).select(*pair)
-    day = F.col("auth_date") if "auth_date" in keys else None
-    new_pairs = append_unseen(counted, pairs, pair, load, day=day)
+    dated_by = "auth_date" if "auth_date" in keys else None
+    new_pairs = append_unseen(counted, pairs, pair, load, dated_by)
     return new_pairs.groupBy(*keys).agg(F.count("*").alias("active_merchants"))
 
 
@@ -201,29 +210,27 @@ def tiered_incremental_refresh(
 ) -> DataFrame:
     """Carry rows through all tiers in loads cut by posting time; show each table after each load.
 
-    The final tables are checked against a full rebuild.
+    The final tables are checked against a full rebuild. A later run on the same warehouse adds one
+    load with whatever was posted since.
     """
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     tiers = TierPipeline(warehouse, tables)
-    loads = {Load(no): due for no, due in enumerate(periods_between("posted_at", *cut_offs), 1)}
-    for load, due in loads.items():
-        tiers.apply(load, tables["authorisations"].where(due), tables["fee_lines"].where(due))
+    tiers.refresh(cut_offs)
     tiers.verify()
 
-    stops = [(load, name) for load in loads for name in TIER_TABLES]
-    empty_states = literal_rows(
-        spark, [(load.number, name) for load, name in stops], "load_no int, table_name string"
-    )
+    loads = dict(enumerate(warehouse.table("fact_transactions").loads_after(None), start=1))
+    stops = [(load_no, name) for load_no in loads for name in TIER_TABLES]
+    empty_states = literal_rows(spark, stops, "load_no int, table_name string")
     states = [
         warehouse.table(name)
-        .read_after(load)
+        .read_after(loads[load_no])
         .selectExpr(
-            f"{load.number} AS load_no",
+            f"{load_no} AS load_no",
             f"'{name}' AS table_name",
             "true AS is_row",
             f"{TIER_TABLES[name]} AS amount",
         )
-        for load, name in stops
+        for load_no, name in stops
     ]
     return (
         union_all([empty_states, *states])
@@ -236,14 +243,12 @@ def tiered_incremental_refresh(
 
 
 def refresh_chargeback_rates(
-    table: StoredTable, deliveries: DataFrame, tables: RawTables, load_number: int
+    table: StoredTable, deliveries: DataFrame, tables: RawTables, load: Load
 ) -> None:
     """Merge a period of postings into the chargeback table; late rows correct earlier months.
 
     Copies share their posting time, so loads that are cut by it never share an authorisation.
     """
-    if table.has_load(Load(load_number)):
-        return
     keys, counts = ["merchant_segment", "auth_month"], ["auth_attempts", "approved_count"]
     per_merchant = (
         deliveries.dropDuplicates(["auth_id"])
@@ -257,7 +262,7 @@ def refresh_chargeback_rates(
         table,
         add_up(per_merchant.select(*keys, *counts, "chargeback_count"), keys),
         keys,
-        Load(load_number, rows_read=deliveries.count()),
+        replace(load, rows_read=deliveries.count()),
         finish=lambda totals: totals.withColumn("chargeback_rate_pct", rate),
     )
 
@@ -274,8 +279,9 @@ def chargeback_by_segment_month(
     """
     tables = open_tables(spark, data_dir)
     table = Warehouse(spark, warehouse_dir).table("chargeback_by_segment_month")
-    for number, due in enumerate(periods_between("posted_at", *cut_offs), start=1):
-        refresh_chargeback_rates(table, tables["authorisations"].where(due), tables, number)
+    deliveries = tables["authorisations"]
+    for load, due in due_loads([deliveries], "posted_at", [table], cut_offs):
+        refresh_chargeback_rates(table, deliveries.where(due), tables, load)
     return table.read()
 
 

@@ -72,7 +72,10 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_queries_per_session(
-    spark: SparkSession, data_dir: str, starting_with: str = DISTINCT_COUNT_STATEMENT, limit: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    starting_with: str = DISTINCT_COUNT_STATEMENT,
+    limit: int = 3,
 ) -> DataFrame:
     """Read back the timings of each session's latest runs of one kind of statement."""
     runs = _runs_of(spark, data_dir, starting_with)
@@ -81,7 +84,10 @@ def recent_queries_per_session(
 
 
 def latest_statements(
-    spark: SparkSession, data_dir: str, starting_with: str = DISTINCT_COUNT_STATEMENT, limit: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    starting_with: str = DISTINCT_COUNT_STATEMENT,
+    limit: int = 3,
 ) -> DataFrame:
     """Read back the timings of the latest runs of one kind of statement, whoever ran them."""
     latest = _runs_of(spark, data_dir, starting_with).orderBy(*_latest_first()).limit(limit)

@@ -30,6 +30,8 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> D
             mode="FAILFAST",
             multiLine=True,
             escape='"',
+            # Left unset this is the NUL character, which the parser then drops from values.
+            charToEscapeQuoteEscaping='"',
             # Without a stated separator the parser rewrites line breaks inside quotes.
             lineSep="\n",
             dateFormat="yyyy-MM-dd",

@@ -38,6 +38,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._filesystem.listStatus(self._locate()))
         return sorted(name for name in names if name[0] not in "._")
 
+    def size_bytes(self) -> int:
+        """The size of all files in and below the folder."""
+        return self._filesystem.getContentSummary(self._locate()).getLength()
+
     def rename(self, old: str, new: str) -> None:
         """Rename an entry, refusing to replace another."""
         if self.holds(new) or not self._filesystem.rename(self._locate(old), self._locate(new)):

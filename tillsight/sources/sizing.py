@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 TARGET_FILE_BYTES = 128 * 2**20
+_WORTH_A_SHUFFLE_BYTES = 128 * 2**10
+_FILLS_A_CORE_BYTES = 8 * 2**20
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -31,6 +33,17 @@ def file_count_for(rows: DataFrame, at_least: int) -> int:
     return max(at_least, math.ceil(input_bytes(rows) / TARGET_FILE_BYTES))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows ahead of costly work per row, if their files are too few to keep all cores busy.
+
+    Large inputs are left alone, since their scan already has more tasks than there are cores.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _WORTH_A_SHUFFLE_BYTES < input_bytes(rows) < cores * _FILLS_A_CORE_BYTES:
+        return rows.repartition(cores)
+    return rows
+
+
 def _settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().conf()
 

@@ -5,7 +5,7 @@ make up the table. Nothing is overwritten or deleted: a stopped job leaves the e
 readable, a table can be rewritten from itself, and old versions can still be read.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
@@ -16,8 +16,10 @@ from tillsight.sources.folders import Folder
 from tillsight.sources.journal import Journal
 from tillsight.sources.layouts import LABEL_COLUMN, Layout
 from tillsight.sources.literals import literal_rows
+from tillsight.sources.sizing import TARGET_FILE_BYTES
 
 FIRST_LOAD = "first load"
+COMPACT_EVERY = 100
 
 
 @dataclass(frozen=True)
@@ -137,13 +139,14 @@ class StoredTable:
         self, rows: DataFrame, load: Load | None = None, labels: Sequence[str] | None = None
     ) -> "StoredTable":
         """Add rows. Without a layout, ``labels`` say which later reads can concern them."""
-        base = self._base()
-        kept, layout = {}, None
-        if self.is_extended_by(load):
-            kept, layout, rows = base.folders, base.layout, self._conform(rows, base)
-        added = self._write(rows, layout, labels)
-        operation = "append" if base is None or self.is_extended_by(load) else "replace"
-        return self._commit(base, operation, rows, layout, kept, added, load)
+        return self._add(rows, load, lambda fitted, layout: self._write(fitted, layout, labels))
+
+    def adopt(
+        self, source: "StoredTable", label: str, columns: Sequence[str], load: Load | None = None
+    ) -> "StoredTable":
+        """Append ``columns`` of the rows that ``source`` holds under a label, without copying."""
+        folders = dict.fromkeys(_matching(source._state().folders, [label]))
+        return self._add(source.read(labels=[]).select(*columns), load, lambda *_: folders)
 
     def rewrite(
         self, labels: Collection[str] | None, rows: DataFrame, load: Load | None = None
@@ -169,21 +172,21 @@ class StoredTable:
         return self._commit(base, "rewrite", rows, layout, kept, added, load)
 
     def compact(self) -> "StoredTable":
-        """Merge folders with equal labels, of which frequent small appends leave many."""
+        """Merge small folders with equal labels. Appends do so now and then by themselves."""
         base = self._state()
         alike: dict[tuple[str, ...] | None, list[str]] = {}
         for path, labels in base.folders.items():
-            alike.setdefault(None if labels is None else tuple(labels), []).append(path)
-        kept, added = {}, {}
+            if (self._root / path).size_bytes() < TARGET_FILE_BYTES:
+                alike.setdefault(None if labels is None else tuple(labels), []).append(path)
+        kept, added = dict(base.folders), {}
         for labels, paths in alike.items():
-            if len(paths) == 1:
-                kept[paths[0]] = labels
-            else:
-                added |= self._write(self._scan(paths, base), base.layout, labels)
+            if len(paths) > 1:
+                added |= self._write(self._scan(paths, base).hint("rebalance"), base.layout, labels)
+                kept = {path: held for path, held in kept.items() if path not in paths}
         return self._commit(base, "compact", self._scan([], base), base.layout, kept, added, None)
 
     def clone(self, name: str) -> "StoredTable":
-        """A table that starts with the same rows, without copying any, and then goes its own way."""
+        """A table that starts with the same rows, none of them copied, and goes its own way."""
         state = self._state()
         twin = StoredTable(self._root, name)
         shape = self._scan([], state)
@@ -211,9 +214,19 @@ class StoredTable:
             self.spark,
             entries,
             "table_name string, version int, operation string, refresh_mode string,"
-            " full_reason string, load_no bigint, rows_read bigint",
+            " full_reason string, load_number bigint, rows_read bigint",
         )
 
+    def _add(self, rows: DataFrame, load: Load | None, write: Callable[..., dict]) -> "StoredTable":
+        base = self._base()
+        if not self.is_extended_by(load):
+            operation = "replace" if base else "append"
+            return self._commit(base, operation, rows, None, {}, write(rows, None), load)
+        rows = self._conform(rows, base)
+        added = write(rows, base.layout)
+        self._commit(base, "append", rows, base.layout, base.folders, added, load)
+        return self.compact() if self.version % COMPACT_EVERY == 0 else self
+
     def _base(self) -> _Version | None:
         return self._state() if self.exists else None
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.arithmetic import rounded_percent
-from tillsight.functions.dates import day_of
 from tillsight.functions.payments import approved_amount, auth_date, is_approved
 from tillsight.operators.incremental import add_up, append_unseen, merge_totals
 from tillsight.operators.joins import union_all
@@ -59,7 +58,7 @@ def follow_enriched_authorisations(
             enriched = enrich_authorisations(fresh, tables, skew_like=batch)
             return enriched.select(*_ENRICHED_COLUMNS, "posted_at")
 
-        append_unseen(output, batch, ["auth_id"], load, day=day_of("posted_at"), finish=enrich)
+        append_unseen(output, batch, ["auth_id"], load, dated_by="posted_at", finish=enrich)
 
     stream = authorisations.select(*_DELIVERED_COLUMNS)
     return start_query(ENRICHED_TABLE, stream, warehouse, apply, interval)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.operators.incremental import match_when_ready
+from tillsight.operators.incremental import LateJoin
 from tillsight.operators.joins import union_all
 from tillsight.plans.tiers.definitions import CARD_DETAILS, card_details
 from tillsight.plans.tiers.refresh import log_new_attempts
@@ -16,12 +16,16 @@ from tillsight.sources.warehouse import Warehouse
 from tillsight.streaming.runtime import REPLAY_BATCHES, replay, start_query
 
 MATCHED_TABLE = "live_matched_fee_lines"
-WAITING_TABLE = "live_waiting_fee_lines"
 
 _LINE = ("fee_line_id", "auth_id", "merchant_id", "fee_type", "fee_category", "fee_amount_eur")
 _ATTEMPT = ("auth_id", "auth_timestamp", *CARD_DETAILS, "posted_at")
 
 
+def live_fee_matches(warehouse: Warehouse) -> LateJoin:
+    """The matched and the waiting lines that :func:`follow_fee_matches` maintains."""
+    return LateJoin(warehouse, MATCHED_TABLE, "auth_id", "fee_line_id")
+
+
 def follow_fee_matches(
     fee_lines: DataFrame,
     authorisations: DataFrame,
@@ -34,21 +38,13 @@ def follow_fee_matches(
     Here the two streams share their micro-batches, and only unmatched lines are kept.
     """
     arrived = warehouse.table(f"{MATCHED_TABLE}_attempts")
-    matched, waiting = warehouse.table(MATCHED_TABLE), warehouse.table(WAITING_TABLE)
+    matches = live_fee_matches(warehouse)
 
     def apply(batch: DataFrame, load: Load) -> None:
         is_line = F.col("fee_line_id").isNotNull()
         log_new_attempts(arrived, batch.where(~is_line).select(*_ATTEMPT), load)
-        match_when_ready(
-            matched,
-            waiting,
-            batch.where(is_line).select(*_LINE),
-            card_details(arrived.read()),
-            "auth_id",
-            "fee_line_id",
-            load,
-            finish=lambda lines: lines.select(*_LINE, "auth_date", *CARD_DETAILS),
-        )
+        lines, parents = batch.where(is_line).select(*_LINE), card_details(arrived.read())
+        matches.apply(lines, parents, [*_LINE, "auth_date", *CARD_DETAILS], load)
 
     both = union_all([fee_lines.select(*_LINE), authorisations.select(*_ATTEMPT)])
     return start_query(MATCHED_TABLE, both, warehouse, apply, interval)
