@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.catalogue import all_jobs
 from tillsight.operators.metrics import RefusedRequest
+from tillsight.operators.reconcile import ReconciliationError
 from tillsight.plans.governance.access import standard_policies
 from tillsight.plans.metrics.model import PAYMENTS
 from tillsight.plans.provisioning.product import STEPS, provision_data_product
 from tillsight.session import build_session
 from tillsight.sources.raw import open_tables
+from tillsight.sources.stored import MissingTable
 from tillsight.sources.warehouse import Warehouse
 
 
@@ -30,8 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master, dict(options.conf))
     try:
         result = options.action(spark, options)
-    except RefusedRequest as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
+    except (RefusedRequest, MissingTable, ReconciliationError) as problem:
+        print(f"error: {problem}", file=sys.stderr)
         return 1
     if options.output:
         result.write.parquet(options.output)

@@ -17,7 +17,7 @@ def text_at(document: ColumnOrName, path: str) -> Column:
     return F.try_variant_get(document, path, "string")
 
 
-def integer_at(document: ColumnOrName, path: str) -> Column:
+def integer_at(document: ColumnOrName, path: str = "$") -> Column:
     """A JSON integer or a string of digits. A plain cast would also take 1.5, true and ' 7'."""
     kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
     digits = F.regexp_extract(text_at(document, path), _DIGITS, 0)
@@ -26,7 +26,7 @@ def integer_at(document: ColumnOrName, path: str) -> Column:
     )
 
 
-def date_at(document: ColumnOrName, path: str) -> Column:
+def date_at(document: ColumnOrName, path: str = "$") -> Column:
     """A date that exists, written exactly as yyyy-MM-dd."""
     return F.regexp_extract(text_at(document, path), _ISO_DATE, 0).try_cast("date")
 

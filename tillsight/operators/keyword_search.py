@@ -14,7 +14,7 @@ from tillsight.functions.text import term_total, terms
 from tillsight.operators.joins import union_all
 from tillsight.operators.ranking import top_per_group
 from tillsight.sources.scratch import materialise
-from tillsight.sources.sizing import on_all_cores
+from tillsight.sources.sizing import broadcast_if_tiny, on_all_cores
 
 # The usual parameters of BM25 and of reciprocal rank fusion.
 K1, B = 1.2, 0.75
@@ -53,7 +53,7 @@ class KeywordIndex:
 
     def postings_for(self, asked: DataFrame) -> DataFrame:
         """The postings of the terms in ``asked``. No other term is ever counted or shuffled."""
-        vocabulary = asked.select("term")
+        vocabulary = broadcast_if_tiny(asked.select("term"))
         if self.postings is not None:
             return self.postings.join(vocabulary, "term", "left_semi")
         return (
@@ -128,10 +128,10 @@ def bm25(
     )
     if scope:
         hits = hits.withColumn(scope, F.explode(F.array(scope, F.lit(EVERY_SCOPE))))
-    count = F.col("term_count")
+    shared, count = ["term", scope] if scope else ["term"], F.col("term_count")
     damping = K1 * (1 - B + B * F.col("doc_length") / F.col("corpus.mean_length"))
     return (
-        _passing(hits.join(weighted, ["term", scope] if scope else "term"), filters)
+        _passing(hits.join(broadcast_if_tiny(weighted), shared), filters)
         .groupBy("query_id", "doc_id", *carry)
         .agg(F.sum(F.col("idf") * (K1 + 1) * count / (count + damping)).alias("score"))
     )
@@ -146,7 +146,7 @@ def holding_all_terms(
     """Each pair of a query and a document that passes its filters and holds all of its terms."""
     asked = _query_terms(queries)
     return (
-        _passing(index.postings_for(asked).join(asked, "term"), filters)
+        _passing(index.postings_for(asked).join(broadcast_if_tiny(asked), "term"), filters)
         .groupBy("query_id", "doc_id", "_term_total", *carry)
         .count()
         .where(F.col("count") == F.col("_term_total"))

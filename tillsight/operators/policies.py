@@ -5,6 +5,7 @@ view or an export. They govern what a service hands to its callers; keeping peop
 files themselves is the task of storage permissions.
 """
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -15,6 +16,8 @@ from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import RawTables
 from tillsight.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RowPolicy:
@@ -97,6 +100,9 @@ class PolicyRegistry:
         added = self._registry.add(
             {_place_of(policy): {"kind": policy.kind, **asdict(policy)} for policy in policies}
         )
+        for policy in policies:
+            outcome = "attached" if _place_of(policy) in added else "already attached"
+            log.info("%s as %s: %s", policy.name, _place_of(policy), outcome)
         return [policy for policy in policies if _place_of(policy) in added]
 
     def detach(self, policy: Policy) -> bool:

@@ -1,39 +1,33 @@
 """Proving that two ways of computing a table agree."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import union_all
+from tillsight.functions.arithmetic import wide_sum
+from tillsight.session import side_by_side
 
 
 class ReconciliationError(RuntimeError):
     """Stored rows disagree with what they were made from."""
 
 
-def differing_tables(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> list[str]:
-    """The names of the pairs whose two sides do not hold the same rows, repeats counted.
+def fingerprint(rows: DataFrame) -> tuple:
+    """The row count and the sum of 64-bit row hashes: order plays no role and nothing is shuffled.
 
-    Each side is reduced to its row count and the sum of its 64-bit row hashes, so no row is
-    shuffled. Null flags are hashed too, since the hash alone cannot tell which column is null.
+    Null flags are hashed too, since the hash alone cannot tell which column is null.
     """
+    values = ", ".join(f"`{column}`, isnull(`{column}`)" for column in sorted(rows.columns))
+    return tuple(rows.agg(F.count("*"), wide_sum(F.expr(f"xxhash64({values})"))).first())
+
 
-    def signed(name: str, rows: DataFrame, sign: int) -> DataFrame:
-        values = ", ".join(f"`{column}`, isnull(`{column}`)" for column in sorted(rows.columns))
-        row_hash = F.expr(f"xxhash64({values})").cast("decimal(20,0)")
-        return rows.select(
-            F.lit(name).alias("name"), F.lit(sign).alias("rows"), (row_hash * sign).alias("hashes")
-        )
-
-    sides = [
-        signed(name, rows, sign)
-        for name, pair in pairs.items()
-        for rows, sign in zip(pair, (1, -1))
-    ]
-    balanced = (F.sum("rows") == 0) & (F.sum("hashes") == 0)
-    balances = union_all(sides).groupBy("name").agg(balanced.alias("balanced"))
-    return sorted(row.name for row in balances.collect() if not row.balanced)
+def differing_tables(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> list[str]:
+    """The names of the pairs whose two sides do not hold the same rows, repeats counted."""
+    sides = [rows for pair in pairs.values() for rows in pair]
+    prints = side_by_side(sides[0].sparkSession, *[partial(fingerprint, rows) for rows in sides])
+    return sorted(name for name, a, b in zip(pairs, prints[::2], prints[1::2]) if a != b)
 
 
 def require_equal(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> None:

@@ -37,11 +37,15 @@ def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     )
 
 
-def with_documents(rows: DataFrame, text: str, keep_rejected: bool = False) -> DataFrame:
-    """Add a VARIANT column ``document`` to the rows whose ``text`` is exactly one JSON object.
-
-    Other rows are dropped, or get a null document with ``keep_rejected``. An object that repeats
-    a key counts as invalid unless ``spark.sql.variant.allowDuplicateKeys`` is set.
+def with_documents(
+    rows: DataFrame, text: str, shape: str = "variant", keep_rejected: bool = False
+) -> DataFrame:
+    """Add the column ``document`` to the rows whose ``text`` is exactly one JSON object.
+
+    ``shape`` is its type: the whole VARIANT, or more cheaply a struct of the wanted keys, in which
+    whatever is missing or does not fit is null. Other rows are dropped, or get a null document
+    with ``keep_rejected``. An object that repeats a key counts as invalid unless
+    ``spark.sql.variant.allowDuplicateKeys`` is set.
     """
     # Spark stops reading after the first JSON value. Parsing the text as the first half of a
     # pair, and finding the second half where it belongs, proves that nothing trails the object.
@@ -52,6 +56,6 @@ def with_documents(rows: DataFrame, text: str, keep_rejected: bool = False) -> D
     is_object = F.col(text).rlike(r"\A\s*\{") & (F.try_variant_get("_pair", "$[1]", "long") == seal)
     # A filter would be pushed below the projection and parse every text a second time.
     unpack = F.explode_outer if keep_rejected else F.explode
-    document = unpack(F.when(is_object, F.array(F.try_variant_get("_pair", "$[0]", "variant"))))
+    document = unpack(F.when(is_object, F.array(F.try_variant_get("_pair", "$[0]", shape))))
     parsed = on_all_cores(rows).withColumn("_pair", pair)
     return parsed.withColumn("document", document).drop("_pair")

@@ -12,6 +12,7 @@ from tillsight.functions.payments import ACQUIRER_REVENUE, PASS_THROUGH, is_appr
 from tillsight.operators.joins import union_all
 from tillsight.operators.ranking import whole_report
 from tillsight.operators.reshape import as_rows
+from tillsight.plans.tiers.definitions import named_products
 from tillsight.sources.raw import open_tables
 
 
@@ -63,7 +64,7 @@ def fees_due(
     billable: DataFrame, products: DataFrame, schedule: Sequence[FeeComponent] = FEE_SCHEDULE
 ) -> DataFrame:
     """Expand authorisations into the components they owe, in one pass and without a shuffle."""
-    amount, channel = F.col("auth_amount"), F.col("channel")
+    amount, channel = F.col("auth_amount"), F.col("payment_channel")
     components = as_rows(
         {
             "fee_type": component.fee_type,
@@ -76,7 +77,7 @@ def fees_due(
         for component in schedule
     )
     return (
-        billable.join(products, F.col("payment_product_id") == F.col("product_id"), "left")
+        billable.join(products, "payment_product_id", "left")
         .select("auth_id", "merchant_id", components)
         .where("is_due")
         .drop("is_due")
@@ -86,14 +87,14 @@ def fees_due(
 def expected_fee_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fee components that each approval owes, with the allowed range of each."""
     tables = open_tables(spark, data_dir)
-    return fees_due(tables.attempts(is_billable()), tables["payment_products"])
+    return fees_due(tables.attempts(is_billable()), named_products(tables))
 
 
 def fee_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List fee components that are not due, missing, repeated, without amount or mispriced."""
     tables = open_tables(spark, data_dir)
     # Owed and billed rows meet in a single aggregation, in which copies also fall together.
-    owed = fees_due(tables["authorisations"].where(is_billable()), tables["payment_products"])
+    owed = fees_due(tables["authorisations"].where(is_billable()), named_products(tables))
     billed = tables["fee_lines"].selectExpr("auth_id", "fee_type", "fee_amount_eur", "1 AS line")
     pairs = (
         union_all([owed.select("auth_id", "fee_type", "low_fee_eur", "high_fee_eur"), billed])

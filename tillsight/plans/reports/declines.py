@@ -13,7 +13,7 @@ from tillsight.functions.text import mentions
 from tillsight.operators.joins import union_all
 from tillsight.operators.ranking import whole_report
 from tillsight.operators.reshape import with_documents
-from tillsight.plans.telemetry.events import events_of, is_error
+from tillsight.plans.telemetry.events import SEVERITIES_SHAPE, error_count
 from tillsight.sources.raw import RawTables, open_tables
 
 DECLINE_CUES = ("issuer", "declin")
@@ -72,13 +72,14 @@ def approval_dip_investigation(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_errors_vs_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare approval rates on merchant days with terminal errors, without, and unreported."""
     tables = open_tables(spark, data_dir)
+    shape = f"struct<merchant_id: variant, reported_at: variant, events: {SEVERITIES_SHAPE}>"
     terminal_days = (
-        with_documents(tables["terminal_telemetry"], "payload")
+        with_documents(tables["terminal_telemetry"], "payload", shape)
         .groupBy(
-            integer_at("document", "$.merchant_id").alias("merchant_id"),
-            date_at("document", "$.reported_at").alias("auth_date"),
+            integer_at("document.merchant_id").alias("merchant_id"),
+            date_at("document.reported_at").alias("auth_date"),
         )
-        .agg(F.count_if(F.exists(events_of("document"), is_error)).alias("error_reports"))
+        .agg(F.count_if(error_count("document.events") > 0).alias("error_reports"))
     )
     trading_days = (
         tables.attempts()

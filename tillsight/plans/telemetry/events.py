@@ -5,44 +5,41 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import ColumnOrName
 from tillsight.functions.arithmetic import percent, rounded_ratio, wide_sum
-from tillsight.functions.documents import elements_at, integer_at, text_at
+from tillsight.functions.documents import integer_at
 from tillsight.operators.ranking import report_position
 from tillsight.operators.reshape import with_documents
 from tillsight.sources.raw import open_tables
 
+EVENTS_SHAPE = "array<struct<type: string, severity: string, latency_ms: variant>>"
+SEVERITIES_SHAPE = "array<struct<severity: string>>"
 EVENT_KIND = ("device_model", "event_type", "severity")
 SUMMARY_COLUMNS = (*EVENT_KIND, "event_count", "avg_latency_ms")
 
 
-def events_of(document: ColumnOrName) -> Column:
-    """The events of a report; null unless it has an array of them."""
-    return elements_at(document, "$.events")
-
-
-def is_error(event: Column) -> Column:
-    """Whether an event has the severity ``error``, spelt exactly so."""
-    return text_at(event, "$.severity") == "error"
+def error_count(events: ColumnOrName) -> Column:
+    """How many of the events have the severity ``error``, spelt exactly so."""
+    return F.array_size(F.filter(events, lambda event: event.severity == "error"))
 
 
 def flatten_events(reports: DataFrame) -> DataFrame:
     """One typed row per event, with the fields of its report."""
+    shape = f"struct<terminal_id: string, device: struct<model: string>, events: {EVENTS_SHAPE}>"
     return (
-        with_documents(reports, "payload")
+        with_documents(reports, "payload", shape)
         .select(
             "report_id",
-            "document",
-            text_at("document", "$.terminal_id").alias("terminal_id"),
-            text_at("document", "$.device.model").alias("device_model"),
+            "document.terminal_id",
+            "document.device.model",
+            F.posexplode("document.events").alias("event_position", "event"),
         )
-        .select("*", F.posexplode(events_of("document")).alias("event_position", "event"))
         .select(
             "report_id",
             "event_position",
             "terminal_id",
-            "device_model",
-            text_at("event", "$.type").alias("event_type"),
-            text_at("event", "$.severity").alias("severity"),
-            integer_at("event", "$.latency_ms").alias("latency_ms"),
+            F.col("model").alias("device_model"),
+            F.col("event.type").alias("event_type"),
+            "event.severity",
+            integer_at("event.latency_ms").alias("latency_ms"),
         )
     )
 
@@ -79,17 +76,16 @@ def terminal_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def firmware_error_rate(spark: SparkSession, data_dir: str, min_events: int = 50) -> DataFrame:
     """Rank firmware versions by their share of error events, if they have enough to judge by."""
-    reports = with_documents(open_tables(spark, data_dir)["terminal_telemetry"], "payload").select(
-        text_at("document", "$.device.firmware_version").alias("firmware_version"),
-        events_of("document").alias("events"),
-    )
+    shape = f"struct<device: struct<firmware_version: string>, events: {SEVERITIES_SHAPE}>"
+    events = F.col("document.events")
     worst_first = [F.desc("error_rate_pct"), F.asc_nulls_last("firmware_version")]
     return (
-        reports.groupBy("firmware_version")
+        with_documents(open_tables(spark, data_dir)["terminal_telemetry"], "payload", shape)
+        .groupBy("document.device.firmware_version")
         .agg(
-            F.count_if(F.array_size("events") > 0).alias("report_count"),
-            F.sum(F.array_size("events")).alias("total_events"),
-            F.sum(F.array_size(F.filter("events", is_error))).alias("error_events"),
+            F.count_if(F.array_size(events) > 0).alias("report_count"),
+            F.sum(F.array_size(events)).alias("total_events"),
+            F.sum(error_count(events)).alias("error_events"),
         )
         .where(F.col("total_events") >= min_events)
         .withColumn("error_rate_pct", percent("error_events", "total_events"))

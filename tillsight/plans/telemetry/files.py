@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import sum_or_zero
 from tillsight.functions.dates import day_of
-from tillsight.functions.documents import date_at, integer_at, text_at
+from tillsight.functions.documents import date_at, elements_at, integer_at, text_at
 from tillsight.operators.ranking import report_position
 from tillsight.operators.reconcile import ReconciliationError
 from tillsight.operators.reshape import with_documents
-from tillsight.plans.telemetry.events import events_of
+from tillsight.plans.telemetry.events import EVENTS_SHAPE
 from tillsight.session import side_by_side
 from tillsight.sources.folders import Folder
 from tillsight.sources.layouts import Layout
@@ -23,6 +23,14 @@ from tillsight.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_STANDARD_SHAPE = f"""struct<
+    terminal_id: string, merchant_id: variant, reported_at: string,
+    device: struct<
+        model: string, firmware_version: string, connectivity: string, battery_percent: variant
+    >,
+    events: {EVENTS_SHAPE}
+>"""
+
 
 class DocumentTable:
     """Whole JSON documents of any shape, with the lines that were none set aside."""
@@ -63,35 +71,36 @@ def report_fields(documents: DataFrame) -> DataFrame:
         text_at("document", "$.device.firmware_version").alias("firmware_version"),
         text_at("document", "$.device.connectivity").alias("connectivity"),
         integer_at("document", "$.device.battery_percent").alias("battery_percent"),
-        F.array_size(events_of("document")).alias("event_count"),
+        F.array_size(elements_at("document", "$.events")).alias("event_count"),
     )
 
 
-def standard_report(report_id: str, document: str) -> Column:
-    """A report as compact JSON in the standard shape, without unknown keys and null leaves."""
+def standard_reports(reports: DataFrame) -> DataFrame:
+    """Each valid report as compact JSON of the standard shape: no unknown keys, no null leaves."""
 
     def standard_event(event: Column) -> Column:
         return F.struct(
-            text_at(event, "$.type").alias("type"),
-            text_at(event, "$.severity").alias("severity"),
-            integer_at(event, "$.latency_ms").alias("latency_ms"),
+            event.type.alias("type"),
+            event.severity.alias("severity"),
+            integer_at(event.latency_ms).alias("latency_ms"),
         )
 
     device = F.struct(
-        text_at(document, "$.device.model").alias("model"),
-        text_at(document, "$.device.firmware_version").alias("firmware_version"),
-        text_at(document, "$.device.connectivity").alias("connectivity"),
-        integer_at(document, "$.device.battery_percent").alias("battery_percent"),
+        "document.device.model",
+        "document.device.firmware_version",
+        "document.device.connectivity",
+        integer_at("document.device.battery_percent").alias("battery_percent"),
     )
     report = F.struct(
-        F.col(report_id).alias("report_id"),
-        text_at(document, "$.terminal_id").alias("terminal_id"),
-        integer_at(document, "$.merchant_id").alias("merchant_id"),
-        text_at(document, "$.reported_at").alias("reported_at"),
+        "report_id",
+        "document.terminal_id",
+        integer_at("document.merchant_id").alias("merchant_id"),
+        "document.reported_at",
         device.alias("device"),
-        F.coalesce(F.transform(events_of(document), standard_event), F.array()).alias("events"),
+        F.coalesce(F.transform("document.events", standard_event), F.array()).alias("events"),
     )
-    return F.to_json(report, {"ignoreNullFields": "true"})
+    as_json = F.to_json(report, {"ignoreNullFields": "true"})
+    return with_documents(reports, "payload", _STANDARD_SHAPE).select(as_json.alias("document"))
 
 
 def telemetry_json_load(
@@ -110,8 +119,7 @@ def telemetry_json_unload(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Unload each valid report as one line of standard JSON, and return what the files hold."""
-    reports = with_documents(_payloads(spark, data_dir), "payload")
-    lines = reports.select(standard_report("report_id", "document"))
+    lines = standard_reports(_payloads(spark, data_dir))
     unload = Warehouse(spark, warehouse_dir).files("telemetry_unload")
     stage = unload.replace(partial(write_lines, lines))
     written = read_lines(stage)

@@ -14,8 +14,10 @@ from tillsight.functions.payments import (
     booked_revenue,
     has_result,
 )
+from tillsight.operators.incremental import add_up
 from tillsight.operators.joins import lookup_join
 from tillsight.sources.raw import RawTables
+from tillsight.sources.sizing import broadcast_if_tiny
 
 MERCHANT_ATTRIBUTES = (
     "dba_name",
@@ -76,7 +78,7 @@ _FACT_AUTH_DETAILS = (
 
 def named_products(tables: RawTables) -> DataFrame:
     """Payment products under the column names that authorisations know them by."""
-    return tables["payment_products"].selectExpr(
+    return broadcast_if_tiny(tables["payment_products"]).selectExpr(
         "product_id AS payment_product_id",
         "product_name AS payment_product_name",
         "channel AS payment_channel",
@@ -167,16 +169,21 @@ def daily_fee_totals(enriched_fee_lines: DataFrame) -> DataFrame:
     )
 
 
-def all_daily_metrics(tables: RawTables) -> DataFrame:
-    """Tier 3 per day, from the raw tables."""
-    attempts = _totals_with_reach(tables, ["auth_date"], daily_attempt_totals())
-    fees = daily_fee_totals(all_enriched_fee_lines(tables))
-    return daily_metrics(attempts.join(fees, "auth_date", "left"))
+def attempts_with_products(tables: RawTables) -> DataFrame:
+    """Enough of tier 1 for tier 3, which can check merchants after it has summed their rows."""
+    attempts = tables.attempts().join(named_products(tables), "payment_product_id")
+    return attempts.select("*", auth_date())
 
 
-def all_product_metrics(tables: RawTables) -> DataFrame:
-    """Tier 3 per product, from the raw tables."""
-    return product_metrics(_totals_with_reach(tables, PRODUCT_KEY, attempt_totals()))
+def all_daily_metrics(attempts: DataFrame, fee_lines: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Tier 3 per day, from all attempts and all enriched fee lines."""
+    totals = _totals_with_reach(attempts, merchants, ["auth_date"], daily_attempt_totals())
+    return daily_metrics(totals.join(daily_fee_totals(fee_lines), "auth_date", "left"))
+
+
+def all_product_metrics(attempts: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Tier 3 per product, from all attempts."""
+    return product_metrics(_totals_with_reach(attempts, merchants, PRODUCT_KEY, attempt_totals()))
 
 
 def daily_metrics(totals: DataFrame) -> DataFrame:
@@ -216,24 +223,17 @@ def _performance_columns() -> list[Column]:
     ]
 
 
-def _totals_with_reach(tables: RawTables, keys: Sequence[str], totals: list[Column]) -> DataFrame:
+def _totals_with_reach(
+    attempts: DataFrame, merchants: DataFrame, keys: Sequence[str], totals: list[Column]
+) -> DataFrame:
     """Totals and exact active merchants, by way of one row per merchant and key.
 
     That step shrinks a hot merchant before it meets the merchants table, and turns the distinct
     count into a plain one.
     """
     per_merchant = (
-        tables.attempts()
-        .join(named_products(tables), "payment_product_id")
-        .select("*", auth_date())
-        .groupBy("merchant_id", *keys)
-        .agg(*totals)
-    )
-    sums = [
-        F.sum(name).cast(kind).alias(name) for name, kind in per_merchant.dtypes[len(keys) + 1 :]
-    ]
-    return (
-        per_merchant.join(tables["merchants"], "merchant_id", "left_semi")
-        .groupBy(*keys)
-        .agg(*sums, F.count("*").alias("active_merchants"))
+        attempts.groupBy("merchant_id", *keys)
+        .agg(*totals, F.expr("1L AS active_merchants"))
+        .join(merchants, "merchant_id", "left_semi")
     )
+    return add_up(per_merchant.drop("merchant_id"), keys)

@@ -36,7 +36,12 @@ def daily_merchant_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Tier 3: write approvals, volume, chargebacks, active merchants and fees per day."""
-    rows = definitions.all_daily_metrics(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    rows = definitions.all_daily_metrics(
+        definitions.attempts_with_products(tables),
+        definitions.all_enriched_fee_lines(tables),
+        tables["merchants"],
+    )
     return Warehouse(spark, warehouse_dir).store("daily_merchant_metrics", rows)
 
 
@@ -44,5 +49,7 @@ def payment_product_performance(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Tier 3: write approvals, volume, chargebacks and reach per payment product."""
-    rows = definitions.all_product_metrics(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    attempts = definitions.attempts_with_products(tables)
+    rows = definitions.all_product_metrics(attempts, tables["merchants"])
     return Warehouse(spark, warehouse_dir).store("payment_product_performance", rows)

@@ -107,18 +107,22 @@ class TierPipeline:
         return union_all(self._table(name).history() for name in TIER_TABLES)
 
     def verify(self) -> None:
-        """Raise unless each stored table equals a full rebuild from all raw rows."""
-        tables = self._tables
+        """Raise unless each stored table equals a full rebuild from all raw rows.
+
+        Tier 1 is rebuilt from the raw tables. Once that holds, the tiers above need only equal
+        what follows from the stored tier 1.
+        """
+        tables, merchants = self._tables, self._tables["merchants"]
+        stored = [self._table(name).read() for name in TIER_TABLES]
+        attempts, fee_lines = stored[:2]
         rebuilt = (
             definitions.enrich_deliveries(tables["authorisations"], tables),
             definitions.all_enriched_fee_lines(tables),
-            definitions.all_transactions(tables),
-            definitions.all_daily_metrics(tables),
-            definitions.all_product_metrics(tables),
-        )
-        require_equal(
-            {name: (self._table(name).read(), rows) for name, rows in zip(TIER_TABLES, rebuilt)}
+            definitions.transaction_fact(fee_lines, attempts),
+            definitions.all_daily_metrics(attempts, fee_lines, merchants),
+            definitions.all_product_metrics(attempts, merchants),
         )
+        require_equal(dict(zip(TIER_TABLES, zip(stored, rebuilt))))
 
     def _sources(self) -> list[DataFrame]:
         return [self._tables["authorisations"], self._tables["fee_lines"]]

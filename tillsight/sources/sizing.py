@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 TARGET_FILE_BYTES = 128 * 2**20
+TINY_BYTES = 2**20
 _WORTH_A_SHUFFLE_BYTES = 128 * 2**10
-_FILLS_A_CORE_BYTES = 8 * 2**20
+_FILLS_A_CORE_BYTES = 4 * 2**20
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -20,6 +21,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _bytes_of(rows._jdf.queryExecution().optimizedPlan()) <= threshold
 
 
+def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
+    """Broadcast a side whose files are tiny, even where automatic broadcasts are switched off.
+
+    A shuffle on its few keys would put all rows into a few tasks. A larger side is left to Spark.
+    """
+    return rows.hint("broadcast") if 0 < input_bytes(rows) <= TINY_BYTES else rows
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest input behind ``rows``; 0 if no input knows its size."""
     unknown = _settings(rows.sparkSession).defaultSizeInBytes()

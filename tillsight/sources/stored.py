@@ -22,6 +22,10 @@ FIRST_LOAD = "first load"
 COMPACT_EVERY = 100
 
 
+class MissingTable(LookupError):
+    """A table, or a version of it, that was never written."""
+
+
 @dataclass(frozen=True)
 class Load:
     """One delivery of rows. Numbers must rise: a table skips any it has already passed.
@@ -237,14 +241,14 @@ class StoredTable:
         for state in self._newest_first():
             if state.load and state.load.number == load.number:
                 return state
-        raise LookupError(f"load {load.number} was never applied to {self.name}")
+        raise MissingTable(f"load {load.number} was never applied to {self.name}")
 
     def _state(self, version: int | None = None) -> _Version:
         newest = self.version
         number = newest if version is None else version
         if not 1 <= number <= newest:
             missing = f"has no version {number}" if newest else "does not exist"
-            raise LookupError(f"table {self.name} in {self._root.path} {missing}")
+            raise MissingTable(f"table {self.name} in {self._root.path} {missing}")
         state = self._last_read
         if state is None or state.number != number:
             entry = self._journal.read(number)

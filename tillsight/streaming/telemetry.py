@@ -17,6 +17,7 @@ from tillsight.sources.warehouse import Warehouse
 from tillsight.streaming.runtime import REPLAY_BATCHES, replay, start_query
 
 SUMMARY_TABLE = "live_terminal_event_summary"
+STATE_PARTITIONS = 4
 
 
 def follow_event_summary(
@@ -25,7 +26,8 @@ def follow_event_summary(
     """Count events as reports arrive, and upsert the kinds of event that changed.
 
     The state is one row per kind of event, so Spark's state store can hold it. Batches deliver
-    running totals, which makes it harmless to write one twice.
+    running totals, which makes it harmless to write one twice. Every shuffle partition of the
+    stream's session keeps state files of its own, so a session with few of them is much cheaper.
     """
     output = warehouse.table(SUMMARY_TABLE)
     return start_query(
@@ -45,7 +47,10 @@ def stream_terminal_event_summary(
     batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Maintain event counts and mean latency per model, type and severity from a stream."""
-    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
+    tables, stored = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
+    narrow_session = spark.newSession()
+    narrow_session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    warehouse = Warehouse(narrow_session, stored.folder.path)
     follow = partial(follow_event_summary, warehouse=warehouse)
     replay(SUMMARY_TABLE, tables, warehouse, ["terminal_telemetry"], follow, batches)
-    return warehouse.table(SUMMARY_TABLE).read()
+    return stored.table(SUMMARY_TABLE).read()
