@@ -25,7 +25,8 @@ QUESTIONS = {
     "How much did Olá Holdings take by card in July?": ("130.00", "100.00"),
     "How much did Olá Holdings take by card in July 2024?": ("no_data", "no_data"),
     "How much did Olá Holdings pay in fees in July?": ("3.00", "1.00"),
-    "How much did Nord Holdings lose to disputes in August?": ("7.00", "no_data"),
+    "How much did Nord Holdings lose to disputes in August?": ("7.00", "unknown_merchant"),
+    "How much did Sud Holdings take by card?": ("unknown_merchant", "unknown_merchant"),
     "What share of attempts went through at Olá Holdings in August?": ("0.00", "0.00"),
     "Order the regions of Olá Holdings by takings.": (
         "Southern Europe: 100.00; DACH: 30.00",
@@ -89,7 +90,7 @@ def test_questions_are_answered_within_the_callers_rights(spark, questions_dir,
 
 def test_all_sample_questions_are_routed_and_takings_match_sql(spark, large_dir):
     answers = natural_language_questions(spark, large_dir).collect()
-    assert {row.status for row in answers} == {"answered", "no_data"}
+    assert {row.status for row in answers} == {"answered", "no_data", "unknown_merchant"}
     _, expected = run_sql(
         large_dir,
         r"""

@@ -121,7 +121,8 @@ def test_a_later_run_takes_only_what_was_posted_since(spark, warehouse, warehous
     assert rows_of(log, "rows_read") == [(1,)] * 3
 
 
-def test_a_stopped_refresh_is_finished_before_newer_rows(spark, warehouse, tables_of):
+@pytest.mark.parametrize("full", [False, True])
+def test_a_stopped_refresh_is_finished_before_newer_rows(spark, warehouse, tables_of, full):
     def tiers_with(days):
         times = [LATE + timedelta(days=day) for day in range(days)]
         attempts = [attempt(str(time), posted_at=time) for time in times]
@@ -131,7 +132,10 @@ def test_a_stopped_refresh_is_finished_before_newer_rows(spark, warehouse, table
 
     tiers_with(1).rebuild("first load")
     with stopping_before_commit_of("enriched_authorisations"):
-        tiers_with(2).refresh()
+        if full:
+            tiers_with(2).rebuild("asked for")
+        else:
+            tiers_with(2).refresh()
     tiers = tiers_with(3)
     tiers.refresh()
     tiers.verify()

@@ -39,6 +39,15 @@ def test_versions_and_clones_never_change(spark, warehouse):
         warehouse.table("absent").read()
 
 
+def test_only_folders_that_nothing_reads_have_expired(spark, warehouse):
+    table = clustered_table(warehouse, spark.range(3))
+    table.clone("twin")
+    table.replace(spark.range(5, 6)).replace(spark.range(6, 7))
+    assert warehouse.expired_folders(keep_versions=2) == []
+    (expired,) = warehouse.expired_folders(keep_versions=1)
+    assert ids(spark.read.parquet(expired)) == [5]
+
+
 def test_a_failed_write_leaves_the_earlier_state(spark, warehouse):
     table = warehouse.table("items").replace(spark.range(2))
     with stopping_before_commit_of("items"):

@@ -43,16 +43,17 @@ def due_loads(
     the order of their ``arrival`` time. A load that only some followers have is repeated as it was.
     """
     progress = [table.last_load for table in followers]
-    start = None if None in progress else min(progress)
-    planned = [_number_of(cut_off) for cut_off in cut_offs]
-    last = max([_number_after(sources, arrival), *(number + 1 for number in planned)])
-    reached = {number for number in progress if number is not None}
-    ahead = {number for number in (*planned, last) if all(number > done for done in reached)}
-    ends = sorted((reached | ahead) - {start})
-    return [
-        (Load(end), in_period(arrival, _moment_of(begin), _moment_of(end)))
-        for begin, end in zip([start, *ends], ends)
-    ]
+    reached = None if None in progress else min(progress)
+    begun = {load.number: load for table in followers for load in table.loads_after(reached)}
+    ends = [_number_of(cut_off) for cut_off in cut_offs]
+    ends.append(max([_number_after(sources, arrival), *(end + 1 for end in ends)]))
+    ahead = {end: Load(end) for end in ends if not any(t.has_load(Load(end)) for t in followers)}
+    due = []
+    for end, load in sorted((begun | ahead).items()):
+        start = None if load.full_reason else _moment_of(reached)
+        due.append((load, in_period(arrival, start, _moment_of(end))))
+        reached = end
+    return due
 
 
 def full_load(
@@ -65,9 +66,7 @@ def full_load(
 
 def append_once(table: StoredTable, rows: DataFrame, load: Load) -> DataFrame:
     """Append the rows of a load unless that was done before, and return them as stored."""
-    if not table.has_load(load):
-        table.append(rows, load)
-    return table.read_load(load)
+    return table.append(rows, load).read_load(load)
 
 
 def append_unseen(
@@ -180,8 +179,7 @@ class LateJoin:
                 open_rows, known, self._key, spread_by=self._child_id, how="left", skew_like=keys
             )
             self._tried.replace(tried, self._OUTCOMES, load)
-        if not self.matched.has_load(load):
-            self.matched.adopt(self._tried, "matched", columns, load)
+        self.matched.adopt(self._tried, "matched", columns, load)
 
 
 def _number_of(moment: date) -> int:

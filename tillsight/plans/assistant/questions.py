@@ -4,6 +4,8 @@ Equal requests are answered once, and all requests of one shape share a single q
 number of Spark jobs depends on the size of the metric model and not on the number of questions.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +36,10 @@ _ANSWER_SCHEMA = "request string, answer_value double, answer_text string"
 def answer_questions(questions: DataFrame, tables: RawTables, default_year: int) -> DataFrame:
     """Answer each ``question`` from what ``tables`` let the reader see.
 
-    ``status`` is ``answered``, ``not_understood``, ``fan_out`` or ``no_data``. The last does not
-    tell a hidden merchant from an unknown one. ``answer_value`` is set for single figures;
-    ``answer_text`` also holds the leading groups of a breakdown, or the ids of the best texts.
+    ``status`` is ``answered``, ``not_understood``, ``fan_out``, ``no_data`` or
+    ``unknown_merchant``; the last is also what a hidden merchant gets. ``answer_value`` is set for
+    single figures. ``answer_text`` also holds the leading groups of a breakdown, or the ids of the
+    best texts.
     """
     routed = materialise(route(questions.select("question_id", "question"), default_year))
     requests = routed.select("request", *REQUEST_FIELDS).distinct()
@@ -56,11 +59,13 @@ def answer_questions(questions: DataFrame, tables: RawTables, default_year: int)
         F.when(F.col("tool_name").isNull(), "not_understood")
         .when(F.col("answer_text").isNotNull(), "answered")
         .when(_fans_out(), FanOut.status)
-        .otherwise("no_data")
+        .when(F.col("is_visible") | (F.col("merchant_group") == EVERY_SCOPE), "no_data")
+        .otherwise("unknown_merchant")
     )
-    return lookup_join(
-        routed, union_all(answers), "request", spread_by="question_id", how="left"
-    ).select(
+    groups = tables["merchants"].select(_merchant_group(), F.lit(True).alias("is_visible"))
+    add = partial(lookup_join, spread_by="question_id", how="left", skew_like=routed)
+    answered = add(routed, union_all(answers), "request")
+    return add(answered, groups.distinct(), "merchant_group").select(
         "question_id",
         "question",
         "tool_name",
@@ -126,14 +131,17 @@ def _search_answers(requests: DataFrame, tables: RawTables, tool: str) -> DataFr
         filters.append(AttributeFilter("rating_below", "rating", "less"))
     else:
         asked = asked.where(F.col("rating_below").isNull())
-    group = F.expr(MERCHANT_GROUP_SQL)
-    documents = search_documents(corpus, tables).withColumn("merchant_group", group)
+    documents = search_documents(corpus, tables).select("*", _merchant_group())
     index = index_on_the_fly(documents, ["merchant_group", *(rule.attribute for rule in filters)])
     scores = bm25(index, asked, filters, scope="merchant_group")
     best = best_per_query(scores, "score", MAX_RESULTS, places=6)
     return _listed(best.withColumnRenamed("query_id", "request"), F.col("doc_id"))
 
 
+def _merchant_group() -> Column:
+    return F.expr(MERCHANT_GROUP_SQL).alias("merchant_group")
+
+
 def _listed(ranked: DataFrame, entry: Column) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("position", entry.alias("entry"))))
     return ranked.groupBy("request").agg(F.array_join(in_order.entry, "; ").alias("answer_text"))

@@ -7,6 +7,7 @@ readable, a table can be rewritten from itself, and old versions can still be re
 
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -142,7 +143,10 @@ class StoredTable:
     def append(
         self, rows: DataFrame, load: Load | None = None, labels: Sequence[str] | None = None
     ) -> "StoredTable":
-        """Add rows. Without a layout, ``labels`` say which later reads can concern them."""
+        """Add rows, unless they are a load that the table has.
+
+        Without a layout, ``labels`` say which later reads can concern these rows.
+        """
         return self._add(rows, load, lambda fitted, layout: self._write(fitted, layout, labels))
 
     def adopt(
@@ -196,6 +200,10 @@ class StoredTable:
         shape = self._scan([], state)
         return twin._commit(twin._base(), "replace", shape, state.layout, state.folders, {}, None)
 
+    def folders_in_use(self, versions: int) -> set[str]:
+        """The folders, within the warehouse's tables, that the newest ``versions`` read."""
+        return {path for state in islice(self._newest_first(), versions) for path in state.folders}
+
     def last_full_reason(self) -> str | None:
         """Why the newest change rebuilt the whole table; None if it did not."""
         return _full_reason(self._state())
@@ -223,6 +231,8 @@ class StoredTable:
 
     def _add(self, rows: DataFrame, load: Load | None, write: Callable[..., dict]) -> "StoredTable":
         base = self._base()
+        if load and self.has_load(load):
+            return self
         if not self.is_extended_by(load):
             operation = "replace" if base else "append"
             return self._commit(base, operation, rows, None, {}, write(rows, None), load)

@@ -93,6 +93,18 @@ class Warehouse:
         """Create or replace a table, and return its rows as written."""
         return self.table(name).replace(rows, layout).read()
 
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """Paths of table data that the newest versions of no table, clones included, still read.
+
+        Ask only while no job runs or waits to be resumed. Removing them is left to the caller.
+        """
+        root = self.folder / "tables"
+        names = root.entries()
+        needed = {path for name in names for path in self.table(name).folders_in_use(keep_versions)}
+        needed |= {path.rpartition("/")[0] for path in needed}
+        writes = [f"{n}/data/{write}" for n in names for write in (root / n / "data").entries()]
+        return [(root / write).path for write in writes if write not in needed]
+
     def raw_tables(self) -> RawTables:
         """The raw tables as they were loaded into this warehouse."""
         return RawTables(self.spark, lambda name: self.table(name).read())
