@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import day_of, in_period
-from tillsight.operators.joins import lookup_join, null_safe_join, union_all
+from tillsight.operators.joins import lookup_join, narrowed_to, null_safe_join, union_all
 from tillsight.sources.layouts import Layout
 from tillsight.sources.scratch import materialise
-from tillsight.sources.sizing import fits_broadcast
 from tillsight.sources.stored import Load, StoredTable, distinct_labels
 from tillsight.sources.warehouse import Warehouse
 
@@ -171,10 +170,7 @@ class LateJoin:
             if self._tried.is_extended_by(load):
                 open_rows = open_rows.union(self.waiting().select(*children.columns))
                 keys = keys.union(self.waiting().select(self._key))
-            if fits_broadcast(keys):
-                # A small load then only scans the parents, where a left join would shuffle them.
-                parents = parents.join(keys, self._key, "left_semi")
-            known = parents.withColumn("has_parent", F.lit(True))
+            known = narrowed_to(parents, keys).withColumn("has_parent", F.lit(True))
             tried = lookup_join(
                 open_rows, known, self._key, spread_by=self._child_id, how="left", skew_like=keys
             )

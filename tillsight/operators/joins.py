@@ -74,6 +74,14 @@ def lookup_join(
     )
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that a later join on ``keys`` would, if the keys are few enough to broadcast.
+
+    That spares those rows every shuffle in between. With more keys the rows come back as they are.
+    """
+    return rows.join(keys, keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

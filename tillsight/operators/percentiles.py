@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import null_safe_join
+from tillsight.operators.joins import lookup_join
 from tillsight.operators.ranking import running_totals
 
 
@@ -22,10 +22,12 @@ def values_at_ranks(
     size of a group into the place wanted. Spark's exact ``percentile`` would instead hold all
     distinct values of a group in the memory of one task.
     """
-    sizes = histogram.groupBy(*groups).agg(F.sum(frequency).alias("_size"))
+    histogram = histogram.withColumn("_group", F.struct(*groups))
+    sizes = histogram.groupBy("_group").agg(F.sum(frequency).alias("_size"))
     reached = running_totals(histogram, groups, [value], {"_reached": F.col(frequency)})
     picks = [
         F.min(F.when(F.col("_reached") >= place(F.col("_size")), F.col(value))).alias(name)
         for name, place in ranks.items()
     ]
-    return null_safe_join(reached, sizes, groups).groupBy(*groups).agg(*picks)
+    sized = lookup_join(reached, sizes, "_group", spread_by=value, skew_like=histogram)
+    return sized.groupBy(*groups).agg(*picks)

@@ -74,7 +74,7 @@ def negative_feedback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sentences = F.split(squeeze_spaces(text), _SENTENCE_END)
     commonest_complaint = (
-        comments.join(costliest, "problem", "left_semi")
+        comments.join(F.broadcast(costliest), "problem", "left_semi")
         .select("problem", F.explode(sentences).alias("sentence"))
         .where(problem_of(F.col("sentence")) == F.col("problem"))
         .groupBy("problem", "sentence")

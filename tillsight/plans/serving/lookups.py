@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.changes import point_lookup
+from tillsight.operators.joins import narrowed_to
 from tillsight.operators.sampling import fixed_sample
 from tillsight.plans.serving.tables import LOOKUP_COLUMNS, write_auth_lookup
 from tillsight.plans.tiers.definitions import enrich_deliveries
 from tillsight.sources.layouts import MIN_BUCKETS
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import open_tables
+from tillsight.sources.scratch import materialise
 from tillsight.sources.sizing import file_count_for, input_bytes
 from tillsight.sources.stored import StoredTable
 from tillsight.sources.warehouse import Warehouse
@@ -22,14 +24,15 @@ LOOKUP_PATTERN = r"(?i)auth_id = '([^']+)'"
 def batch_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged lookup of an authorisation in one job; show hot and unknown keys."""
     tables = open_tables(spark, data_dir)
-    asked = (
+    asked = materialise(
         tables["query_history"]
         .select("query_id", F.regexp_extract("query_text", LOOKUP_PATTERN, 1).alias("auth_id"))
         .where(F.col("auth_id") != "")
         .groupBy("auth_id")
         .agg(F.count_distinct("query_id").alias("lookup_count"))
     )
-    known = tables.attempts().withColumn("found", F.lit(True))
+    deliveries = narrowed_to(tables["authorisations"], asked.select("auth_id"))
+    known = deliveries.dropDuplicates(["auth_id"]).withColumn("found", F.lit(True))
     return (
         asked.join(known, "auth_id", "left")
         .select("auth_id", "lookup_count", "found", "auth_amount", "merchant_id", "auth_result")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.changes import pair_up, replace_keys
-from tillsight.operators.joins import lookup_join
+from tillsight.operators.joins import lookup_join, narrowed_to
 from tillsight.plans.tiers.definitions import enrich_deliveries
 from tillsight.session import side_by_side
 from tillsight.sources.layouts import clustered_by
@@ -53,7 +53,7 @@ class MerchantEnrichment:
 
         buckets = self.enriched.labels_of(changed_ids)
         before = self.enriched.read(labels=buckets)
-        renewed = self._enrich(of_changed_merchants(self._tables["authorisations"]), staying)
+        renewed = self._enrich(narrowed_to(self._tables["authorisations"], changed_ids), staying)
         side_by_side(
             self._tables.spark,
             lambda: replace_keys(self.merchants, changed_ids, staying, spread_by="merchant_id"),
