@@ -7,6 +7,7 @@ from decimal import Decimal
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -75,6 +76,17 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def usable_directions(data_dir: str, sql: str) -> dict:
+    """The usable vectors among the (key, vector) rows of a statement, scaled to length 1."""
+    _, rows = run_sql(data_dir, sql)
+    vectors = {key: np.array(vector or [], dtype=float) for key, vector in rows}
+    return {
+        key: vector / np.linalg.norm(vector)
+        for key, vector in vectors.items()
+        if len(vector) == 32 and np.isfinite(vector).all() and vector.any()
+    }
+
+
 def rows_of(frame, *columns) -> list[tuple]:
     """The rows of a DataFrame as sorted tuples."""
     return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_sort_key)

@@ -4,15 +4,17 @@ The questions, answers and comments are made up for the tests.
 """
 
 import re
+from collections import defaultdict
 from datetime import date, datetime
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import attempt, fee_line, rows_of, run_sql, write_tables
-from tillsight.plans.assistant.judging import eval_judged_answers
+from tests.support import assert_same_rows, attempt, fee_line, rows_of, run_sql, write_tables
+from tillsight.plans.assistant.judging import eval_judged_answers, eval_run_scorecard
 from tillsight.plans.assistant.questions import natural_language_questions
+from tillsight.plans.assistant.scoring import tool_selection_accuracy
 from tillsight.plans.feedback.complaints import negative_feedback_summary
 from tillsight.plans.feedback.labels import (
     cue_classifier,
@@ -130,6 +132,21 @@ def test_the_judge_explains_its_scores(spark, tables_of):
     assert [row[4:] for row in rows_of(judged)] == [case[-1] for case in cases]
 
 
+def test_the_scorecard_sums_up_the_single_scores(spark, odd_dir):
+    scores = defaultdict(list)
+    for row in tool_selection_accuracy(spark, odd_dir).collect():
+        scores[row.run_name, "tool_selection_accuracy"].append(row.accuracy)
+    for row in eval_judged_answers(spark, odd_dir).collect():
+        for metric in ("answer_correctness", "logical_consistency"):
+            if row[metric] is not None:
+                scores[row.run_name, metric].append(row[metric])
+    expected = [
+        (*key, len(values), sum(values) / len(values), sum(value < 0.5 for value in values))
+        for key, values in scores.items()
+    ]
+    assert_same_rows(eval_run_scorecard(spark, odd_dir).collect(), expected)
+
+
 def test_the_summary_names_the_costliest_problem_not_the_commonest(spark, tables_of):
     late = "The payout is late! It cost EUR 1,200.50, or €3 a day. We may cancel."
     comments = [comment(f"T{no}", f"The reader froze, case {no}.") for no in range(5)]

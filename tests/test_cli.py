@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tillsight.catalogue import all_jobs
@@ -13,6 +16,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == sorted(all_jobs())
+
+
 def test_a_job_writes_to_the_named_places(spark, small_dir, warehouse, warehouse_dir, tmp_path):
     places = ["--data", small_dir, "--warehouse", warehouse_dir, "--output", str(tmp_path / "out")]
     assert main(["run", "governed_feedback_sample", *places]) == 0

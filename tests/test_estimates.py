@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.support import run_sql
+from tests.support import run_sql, usable_directions
 from tillsight.plans.reports.reach import approx_active_merchants
 from tillsight.plans.search.saved_searches import approx_related_cases
 from tillsight.plans.workload.latency import approx_latency_percentiles
@@ -17,16 +17,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def usable_directions(data_dir, sql) -> dict:
-    _, rows = run_sql(data_dir, sql)
-    vectors = {key: np.array(vector or [], dtype=float) for key, vector in rows}
-    return {
-        key: vector / np.linalg.norm(vector)
-        for key, vector in vectors.items()
-        if len(vector) == 32 and np.isfinite(vector).all() and vector.any()
-    }
-
-
 def test_active_merchants_are_within_five_percent(spark, data_dir, warehouse, warehouse_dir):
     _, rows = run_sql(
         data_dir,

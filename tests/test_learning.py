@@ -6,8 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, attempt, rows_of
-from tests.test_estimates import usable_directions
+from tests.support import assert_same_rows, attempt, rows_of, usable_directions
 from tillsight.operators.clustering import refine
 from tillsight.plans.learning.chargeback_risk import chargeback_risk_model
 from tillsight.plans.learning.feedback_models import feedback_sentiment_model, feedback_theme_model

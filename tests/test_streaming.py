@@ -65,6 +65,12 @@ def test_a_timed_query_keeps_running(warehouse, deliver, parents):
         query.stop()
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, warehouse, deliver):
+    warehouse.store(METRICS_TABLE, spark.range(1))
+    with pytest.raises(RuntimeError, match="has no checkpoint"):
+        follow_daily_metrics(deliver("authorisations"), warehouse)
+
+
 def test_active_merchants_stay_exact_across_batches(warehouse, deliver):
     def send(*rows):
         follow_daily_metrics(deliver("authorisations", *rows), warehouse).awaitTermination()

@@ -92,8 +92,8 @@ def approximate_neighbours(
     if cells < 2:
         return exact_neighbours(queries, documents, limit, _NOISE_PLACES, tile_rows=tile_rows)
 
-    training = thinned(documents, "doc_id", _TRAINING_ROWS_PER_CELL * cells, total)
-    seeds = sample_directions(documents, "doc_id", cells, total)
+    training = materialise(thinned(documents, "doc_id", _TRAINING_ROWS_PER_CELL * cells, total))
+    seeds = sample_directions(training, "doc_id", cells, total)
     clustering = refine(training, seeds, cells, max_passes=4)
     filed = materialise(
         clustering.assign(documents).select("doc_id", "vector", F.col("cluster_id").alias("cell"))

@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from tillsight.functions import evaluated_once
 from tillsight.functions.arithmetic import ratio_or_zero
 from tillsight.functions.text import comma_list, mentions, term_total, terms
-from tillsight.plans.assistant.scoring import answers_with_questions, numbers_in, states_figure
+from tillsight.operators.reshape import as_rows
+from tillsight.plans.assistant.scoring import (
+    answers_with_questions,
+    numbers_in,
+    states_figure,
+    with_tool_accuracy,
+)
 from tillsight.sources.raw import open_tables
 from tillsight.sources.sizing import on_all_cores
 
+Judge = Callable[[DataFrame], DataFrame]
+
+PASS_MARK = 0.5
 ABSTENTIONS = ("found nothing", "nothing was recorded", "no data", "cannot answer")
 _ASKS_FOR_SHARE = r"(?i)\b(share|rate|percentage)\b"
 
@@ -67,9 +76,7 @@ def rule_judge(answers: DataFrame) -> DataFrame:
     )
 
 
-def eval_judged_answers(
-    spark: SparkSession, data_dir: str, judge: Callable[[DataFrame], DataFrame] = rule_judge
-) -> DataFrame:
+def eval_judged_answers(spark: SparkSession, data_dir: str, judge: Judge = rule_judge) -> DataFrame:
     """Score every answer for correctness and logical consistency, with a replaceable judge."""
     answers = on_all_cores(answers_with_questions(open_tables(spark, data_dir)))
     return judge(answers).select(
@@ -83,6 +90,27 @@ def eval_judged_answers(
     )
 
 
+def eval_run_scorecard(spark: SparkSession, data_dir: str, judge: Judge = rule_judge) -> DataFrame:
+    """Give each evaluation run its mean score per metric, and the number of failing answers."""
+    answers = on_all_cores(answers_with_questions(open_tables(spark, data_dir)))
+    scores = {
+        "answer_correctness": F.col("answer_correctness"),
+        "logical_consistency": F.col("logical_consistency"),
+        "tool_selection_accuracy": F.col("accuracy"),
+    }
+    per_metric = as_rows({"metric_name": name, "score": score} for name, score in scores.items())
+    return (
+        with_tool_accuracy(judge(answers))
+        .select("run_name", per_metric)
+        .groupBy("run_name", "metric_name")
+        .agg(
+            F.count("score").alias("scored_answers"),
+            F.avg("score").alias("mean_score"),
+            F.count_if(F.col("score") < PASS_MARK).alias("failing_answers"),
+        )
+    )
+
+
 def _ranked_items(text: Column) -> Column:
     return comma_list(F.regexp_replace(F.lower(text), r"\bthen\b|[;.]", ","))
 

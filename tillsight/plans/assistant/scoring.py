@@ -44,8 +44,8 @@ def answers_with_questions(tables: RawTables) -> DataFrame:
     )
 
 
-def tool_selection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how well each answer's tool calls match those expected; extra calls cost too."""
+def with_tool_accuracy(answers: DataFrame) -> DataFrame:
+    """Add ``accuracy``: the matched calls over the larger of the expected and the actual ones."""
     expected, called = F.col("expected"), F.col("called")
 
     def times(names: Column, name: Column) -> Column:
@@ -57,13 +57,10 @@ def tool_selection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda total, name: total + F.least(times(expected, name), times(called, name)),
     )
     return (
-        answers_with_questions(open_tables(spark, data_dir))
-        .withColumn("expected", comma_list("expected_tools"))
+        answers.withColumn("expected", comma_list("expected_tools"))
         .withColumn("called", F.coalesce("tool_calls.tool_name", F.array()))
         .select(
-            "answer_id",
-            "run_name",
-            "question_id",
+            *answers.columns,
             F.array_size(expected).alias("expected_count"),
             F.array_size(called).alias("actual_count"),
             matched.alias("matched_count"),
@@ -74,6 +71,19 @@ def tool_selection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tool_selection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how well each answer's tool calls match those expected; extra calls cost too."""
+    return with_tool_accuracy(answers_with_questions(open_tables(spark, data_dir))).select(
+        "answer_id",
+        "run_name",
+        "question_id",
+        "expected_count",
+        "actual_count",
+        "matched_count",
+        "accuracy",
+    )
+
+
 def agent_tool_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per run which tools the assistant called, with their failures, tokens and latency."""
     return (

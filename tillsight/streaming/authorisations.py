@@ -61,7 +61,7 @@ def follow_enriched_authorisations(
         append_unseen(output, batch, ["auth_id"], load, dated_by="posted_at", finish=enrich)
 
     stream = authorisations.select(*_DELIVERED_COLUMNS)
-    return start_query(ENRICHED_TABLE, stream, warehouse, apply, interval)
+    return start_query(output, stream, warehouse, apply, interval)
 
 
 def follow_daily_metrics(
@@ -84,7 +84,7 @@ def follow_daily_metrics(
         merge_totals(output, partials, _METRIC_KEY, load, finish=_with_approval_rate)
 
     stream = authorisations.select(*_DELIVERED_COLUMNS)
-    return start_query(METRICS_TABLE, stream, warehouse, apply, interval)
+    return start_query(output, stream, warehouse, apply, interval)
 
 
 def stream_enriched_authorisations(

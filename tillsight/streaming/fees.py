@@ -47,7 +47,7 @@ def follow_fee_matches(
         matches.apply(lines, parents, [*_LINE, "auth_date", *CARD_DETAILS], load)
 
     both = union_all([fee_lines.select(*_LINE), authorisations.select(*_ATTEMPT)])
-    return start_query(MATCHED_TABLE, both, warehouse, apply, interval)
+    return start_query(matches.matched, both, warehouse, apply, interval)
 
 
 def stream_fee_authorisation_join(

@@ -13,7 +13,7 @@ from tillsight.functions.text import zero_padded
 from tillsight.session import side_by_side
 from tillsight.sources.raw import RawTables
 from tillsight.sources.schemas import SCHEMAS
-from tillsight.sources.stored import Load
+from tillsight.sources.stored import Load, StoredTable
 from tillsight.sources.warehouse import Warehouse
 
 ONE_MINUTE = "1 minute"
@@ -29,23 +29,26 @@ ARRIVAL_COLUMNS = {
 
 
 def start_query(
-    name: str,
+    output: StoredTable,
     stream: DataFrame,
     warehouse: Warehouse,
     apply: Callable[[DataFrame, Load], object],
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``apply`` as a load.
+    """Hand each micro-batch as a load to ``apply``, which carries it into ``output``.
 
     After a stop Spark repeats the unfinished batch under the same number, and tables skip a load
     that they have. Together that applies each row exactly once.
     """
+    checkpoints = warehouse.folder / "checkpoints"
+    if output.exists and not checkpoints.holds(output.name):
+        raise RuntimeError(f"{output.name} has no checkpoint, so new batches would pass for old")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(lambda batch, number: apply(batch, Load(number)))
-        .option("checkpointLocation", (warehouse.folder / "checkpoints" / name).path)
+        .option("checkpointLocation", (checkpoints / output.name).path)
         .trigger(**trigger)
         .start()
     )

@@ -12,8 +12,6 @@ from tillsight.sources.stored import Load
 from tillsight.sources.warehouse import Warehouse
 from tillsight.streaming.runtime import REPLAY_BATCHES, replay, start_query
 
-_QUERY = "live_case_index"
-
 
 def live_case_index(warehouse: Warehouse) -> StoredIndex:
     """The index that :func:`follow_case_index` maintains."""
@@ -29,7 +27,7 @@ def follow_case_index(
     def apply(batch: DataFrame, load: Load) -> None:
         index.add(tables.replacing(support_cases=batch), load)
 
-    return start_query(_QUERY, cases, warehouse, apply, interval)
+    return start_query(index.terms, cases, warehouse, apply, interval)
 
 
 def stream_search_index(
@@ -41,6 +39,6 @@ def stream_search_index(
     """Index a stream of support cases, and return the term statistics when it ends."""
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     follow = partial(follow_case_index, tables=tables, warehouse=warehouse)
-    replay(_QUERY, tables, warehouse, ["support_cases"], follow, batches)
+    replay("live_case_index", tables, warehouse, ["support_cases"], follow, batches)
     statistics = live_case_index(warehouse).terms.read()
     return statistics.withColumnRenamed("latest_date", "latest_opened_date")

@@ -31,7 +31,7 @@ def follow_event_summary(
     """
     output = warehouse.table(SUMMARY_TABLE)
     return start_query(
-        SUMMARY_TABLE,
+        output,
         with_mean_latency(event_totals(reports)).select(*SUMMARY_COLUMNS),
         warehouse,
         lambda changed, _: upsert(output, changed, EVENT_KIND),
