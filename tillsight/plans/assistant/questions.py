@@ -4,6 +4,7 @@ Equal requests are answered once, and all requests of one shape share a single q
 number of Spark jobs depends on the size of the metric model and not on the number of questions.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from tillsight.plans.governance.access import standard_policies
 from tillsight.plans.metrics.model import MERCHANT_GROUP_SQL, PAYMENTS
 from tillsight.plans.search.indexes import search_documents
 from tillsight.plans.search.saved_searches import MAX_RESULTS
+from tillsight.session import side_by_side
 from tillsight.sources.corpora import FEEDBACK
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import RawTables, open_tables
@@ -42,19 +44,6 @@ def answer_questions(questions: DataFrame, tables: RawTables, default_year: int)
     best texts.
     """
     routed = materialise(route(questions.select("question_id", "question"), default_year))
-    requests = routed.select("request", *REQUEST_FIELDS).distinct()
-    answers = [literal_rows(tables.spark, [], _ANSWER_SCHEMA)]
-    metrics_by_shape: dict[tuple[str, str | None], list[str]] = {}
-    # At most one row for each tool, metric and dimension that exists.
-    shapes = routed.select("tool_name", "metric", "dimension").distinct().collect()
-    for tool, metric, dimension in shapes:
-        if tool in SEARCH_TOOLS:
-            answers.append(_search_answers(requests, tables, tool))
-        elif tool == METRIC_TOOL and _can_group(metric, dimension):
-            table = PAYMENTS.metric(metric).fact.table
-            metrics_by_shape.setdefault((table, dimension), []).append(metric)
-    for (_, dimension), metrics in metrics_by_shape.items():
-        answers.append(_metric_answers(requests, tables, metrics, dimension))
     status = (
         F.when(F.col("tool_name").isNull(), "not_understood")
         .when(F.col("answer_text").isNotNull(), "answered")
@@ -64,7 +53,7 @@ def answer_questions(questions: DataFrame, tables: RawTables, default_year: int)
     )
     groups = tables["merchants"].select(_merchant_group(), F.lit(True).alias("is_visible"))
     add = partial(lookup_join, spread_by="question_id", how="left", skew_like=routed)
-    answered = add(routed, union_all(answers), "request")
+    answered = add(routed, _answer_requests(routed, tables), "request")
     return add(answered, groups.distinct(), "merchant_group").select(
         "question_id",
         "question",
@@ -90,6 +79,28 @@ def natural_language_questions(
     return answers.select(F.lit(role).alias("role_name"), "*")
 
 
+def _answer_requests(routed: DataFrame, tables: RawTables) -> DataFrame:
+    """One row for each distinct request that has an answer."""
+    requests = routed.select("request", *REQUEST_FIELDS).distinct()
+    # At most one row for each tool, metric and dimension that exists.
+    shapes = routed.select("tool_name", "metric", "dimension").distinct().collect()
+    tool_calls, metrics_by_shape = [], {}
+    for tool, metric, dimension in shapes:
+        if tool in SEARCH_TOOLS:
+            tool_calls.append(partial(_search_answers, requests, tables, tool))
+        elif tool == METRIC_TOOL and _can_group(metric, dimension):
+            table = PAYMENTS.metric(metric).fact.table
+            metrics_by_shape.setdefault((table, dimension), []).append(metric)
+    for (_, dimension), metrics in metrics_by_shape.items():
+        tool_calls.append(partial(_metric_answers, requests, tables, metrics, dimension))
+
+    def run(tool_call: Callable[[], DataFrame]) -> DataFrame:
+        return materialise(tool_call())
+
+    answers = side_by_side(tables.spark, *[partial(run, call) for call in tool_calls])
+    return union_all([literal_rows(tables.spark, [], _ANSWER_SCHEMA), *answers])
+
+
 def _metric_answers(
     requests: DataFrame, tables: RawTables, metric_names: list[str], dimension: str | None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What each approval should be charged, and where billing did otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -15,18 +15,20 @@ from tillsight.operators.reshape import as_rows
 from tillsight.plans.tiers.definitions import named_products
 from tillsight.sources.raw import open_tables
 
+# A price turns an amount into a fee.
+Price = Callable[[Column], Column]
 
-@dataclass(frozen=True)
-class Price:
-    """A share of the amount in basis points, plus a fixed sum in euros."""
+_FEE_DECIMAL = "decimal(18,4)"
+
+
+def basis_points(points: int) -> Price:
+    """A share of the amount, rounded half away from zero to a hundredth of a cent."""
+    return lambda amount: F.round(amount * F.lit(Decimal(points).scaleb(-4)), 4).cast(_FEE_DECIMAL)
 
-    basis_points: int = 0
-    fixed_eur: str = "0"
 
-    def on(self, amount: Column) -> Column:
-        """The fee on an amount, rounded half away from zero to a hundredth of a cent."""
-        share = amount * F.lit(Decimal(self.basis_points).scaleb(-4))
-        return F.round(share + F.lit(Decimal(self.fixed_eur)), 4).cast("decimal(18,4)")
+def fixed_euros(euros: str) -> Price:
+    """The same fee whatever the amount."""
+    return lambda amount: F.lit(Decimal(euros)).cast(_FEE_DECIMAL)
 
 
 @dataclass(frozen=True)
@@ -42,14 +44,14 @@ class FeeComponent:
 
 # The acquirer's price list: the allowed range of every fee component.
 FEE_SCHEDULE = (
-    FeeComponent("Interchange", PASS_THROUGH, Price(20), Price(30)),
-    FeeComponent("Scheme Fee", PASS_THROUGH, Price(2), Price(5)),
-    FeeComponent("Acquirer Margin", ACQUIRER_REVENUE, Price(30), Price(50)),
+    FeeComponent("Interchange", PASS_THROUGH, basis_points(20), basis_points(30)),
+    FeeComponent("Scheme Fee", PASS_THROUGH, basis_points(2), basis_points(5)),
+    FeeComponent("Acquirer Margin", ACQUIRER_REVENUE, basis_points(30), basis_points(50)),
     FeeComponent(
         "Gateway Fee",
         ACQUIRER_REVENUE,
-        Price(fixed_eur="0.02"),
-        Price(fixed_eur="0.05"),
+        fixed_euros("0.02"),
+        fixed_euros("0.05"),
         channels=("E-commerce", "MOTO"),
     ),
 )
@@ -70,8 +72,8 @@ def fees_due(
             "fee_type": component.fee_type,
             "fee_category": component.fee_category,
             "calculated_on_amount": amount,
-            "low_fee_eur": component.low.on(amount),
-            "high_fee_eur": component.high.on(amount),
+            "low_fee_eur": component.low(amount),
+            "high_fee_eur": component.high(amount),
             "is_due": channel.isin(*component.channels) if component.channels else True,
         }
         for component in schedule

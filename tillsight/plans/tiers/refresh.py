@@ -5,11 +5,11 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import rounded_percent, sum_or_zero
-from tillsight.functions.dates import moment
+from tillsight.functions.dates import moment, month_of
 from tillsight.functions.payments import approved_amount, attempt_totals, auth_date, auth_month
 from tillsight.operators.incremental import (
     LateJoin,
@@ -60,10 +60,17 @@ class TierPipeline:
         self._fee_lines = LateJoin(warehouse, "enriched_fee_lines", "auth_id", "fee_line_id")
 
     def refresh(self, cut_offs: Sequence[date] = (), through_tier: int = 3) -> None:
-        """Apply whatever was posted since the last refresh, and finish one that was stopped."""
+        """Apply whatever was posted since the last refresh, and finish one that was stopped.
+
+        While tier 1 takes in a load, the upper tiers work through the one before.
+        """
         sources = self._sources()
         for load, due in due_loads(sources, "posted_at", self._tier_1_tables(), cut_offs):
-            self.apply(load, *[rows.where(due) for rows in sources], through_tier)
+            side_by_side(
+                self._warehouse.spark,
+                partial(self._refresh_tier_1, load, *[rows.where(due) for rows in sources]),
+                partial(self.catch_up, through_tier),
+            )
         self.catch_up(through_tier)
 
     def apply(
@@ -169,15 +176,24 @@ class TierPipeline:
             newly_active_merchants(self._table("daily_merchants"), attempts, ["auth_date"], load),
             definitions.daily_fee_totals(self._table("enriched_fee_lines").read_load(load)),
         ]
+        this_load = F.lit(load.number).cast("long")
         # A day may have fees before it has an enriched authorisation. It is not published until
         # then, so its totals wait in a table of their own.
-        monthly = by_period("auth_date", "month")
-        totals = self._table("daily_totals")
-        new_totals = add_up(union_all(partials), ["auth_date"])
-        merge_totals(totals, new_totals, ["auth_date"], load, layout=monthly)
-        changed = totals.read_load(load).where(F.col("auth_attempts") > 0)
+        totals = merge_totals(
+            self._table("daily_totals"),
+            add_up(union_all(partials), ["auth_date"]).withColumn("changed_by", this_load),
+            ["auth_date"],
+            load,
+            combine={"changed_by": F.max},
+        )
+        month_changed_by = F.max("changed_by").over(Window.partitionBy(month_of("auth_date")))
+        changed_months = (
+            totals.read()
+            .withColumn("changed_by", month_changed_by)
+            .where((F.col("changed_by") == this_load) & (F.col("auth_attempts") > 0))
+        )
         self._table("daily_merchant_metrics").overwrite_labels(
-            definitions.daily_metrics(changed), monthly, load
+            definitions.daily_metrics(changed_months), by_period("auth_date", "month"), load
         )
 
     def _refresh_products(self, load: Load) -> None:
