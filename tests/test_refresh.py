@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, attempt, fee_line, rows_of, stopping_before_commit_of
 from tillsight.catalogue import sql_for
+from tillsight.operators.arrivals import due_loads
 from tillsight.operators.changes import delete_where
 from tillsight.operators.reconcile import ReconciliationError
 from tillsight.plans.provisioning.product import provision_data_product
@@ -19,6 +20,7 @@ from tillsight.plans.tiers.definitions import enrich_deliveries
 from tillsight.plans.tiers.merchant_changes import MerchantEnrichment
 from tillsight.plans.tiers.rebuild import payment_product_performance
 from tillsight.plans.tiers.refresh import TIER_TABLES, TierPipeline, chargeback_by_segment_month
+from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import open_tables
 from tillsight.sources.stored import Load
 
@@ -141,6 +143,25 @@ def test_a_stopped_refresh_is_finished_before_newer_rows(spark, warehouse, table
     tiers.verify()
 
 
+def test_no_row_is_missed_when_a_source_lags_or_ends_before_a_cut_off(spark, warehouse):
+    follower = warehouse.table("follower")
+
+    def newly_due(*days_per_source):
+        sources = [
+            literal_rows(spark, [(datetime(2025, 7, day),) for day in days], "at timestamp_ntz")
+            for days in days_per_source
+        ]
+        due = due_loads(sources, "at", [follower], cut_offs=[date(2025, 7, 20)])
+        for load, _ in due:
+            follower.append(sources[0].limit(0), load)
+        return [[[row.at.day for row in rows.collect()] for rows in parts] for _, parts in due]
+
+    assert newly_due([1, 9], []) == [[[1, 9], []], [[], []]]
+    assert newly_due([1, 9], []) == []
+    assert newly_due([1, 9, 10, 20], [2]) == [[[10], [2]], [[20], []]]
+    assert newly_due([1, 9, 10, 20], [2, 3]) == [[[], [3]]]
+
+
 def test_serving_refresh_rewrites_one_bucket(spark, warehouse, warehouse_dir, tables_of):
     attempts = [attempt(str(no), no) for no in range(1, 41)] + [attempt("new", posted_at=LATE)]
     data_dir = tables_of(**PARENTS, authorisations=attempts)
@@ -225,6 +246,8 @@ def test_provisioning_resumes_and_repeats(spark, small_dir, warehouse, warehouse
     assert warehouse.table("merchants").version == 1
     for listing in (resumed, provision_data_product(spark, small_dir, warehouse_dir)):
         assert_matches_sql(listing.collect(), small_dir, sql_for(provision_data_product))
+    continued = merchant_serving_table(spark, small_dir, warehouse_dir)
+    assert_matches_sql(continued.collect(), small_dir, sql_for(merchant_serving_table))
     assert len(warehouse.registry("monitors").entries()) == 3
     assert "verified query volume_by_region" in warehouse.registry("metric_model").entries()
     assert spark.table("verified_approval_rate_by_month").count() == 4

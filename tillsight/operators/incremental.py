@@ -7,13 +7,12 @@ in executor memory, so no row is ever dropped for being late.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import day_of, in_period
-from tillsight.operators.joins import lookup_join, narrowed_to, null_safe_join, union_all
+from tillsight.functions.dates import day_of
+from tillsight.operators.joins import lookup_join, narrowed_to, null_safe_join
 from tillsight.sources.layouts import Layout
 from tillsight.sources.scratch import materialise
 from tillsight.sources.stored import Load, StoredTable, distinct_labels
@@ -21,48 +20,12 @@ from tillsight.sources.warehouse import Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_EPOCH, _MICROSECOND = datetime(1970, 1, 1), timedelta(microseconds=1)
-
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The transform that does nothing."""
     return rows
 
 
-def due_loads(
-    sources: Sequence[DataFrame],
-    arrival: str,
-    followers: Sequence[StoredTable],
-    cut_offs: Sequence[date] = (),
-) -> list[tuple[Load, Column]]:
-    """The loads that ``followers`` still lack, each with the condition that selects its rows.
-
-    A load ends at one of the past ``cut_offs`` or just after the newest row, and that moment is
-    its number. The next run thus takes only what arrived since. A source must release its rows in
-    the order of their ``arrival`` time. A load that only some followers have is repeated as it was.
-    """
-    progress = [table.last_load for table in followers]
-    reached = None if None in progress else min(progress)
-    begun = {load.number: load for table in followers for load in table.loads_after(reached)}
-    ends = [_number_of(cut_off) for cut_off in cut_offs]
-    ends.append(max([_number_after(sources, arrival), *(end + 1 for end in ends)]))
-    ahead = {end: Load(end) for end in ends if not any(t.has_load(Load(end)) for t in followers)}
-    due = []
-    for end, load in sorted((begun | ahead).items()):
-        start = None if load.full_reason else _moment_of(reached)
-        due.append((load, in_period(arrival, start, _moment_of(end))))
-        reached = end
-    return due
-
-
-def full_load(
-    sources: Sequence[DataFrame], arrival: str, followers: Sequence[StoredTable], reason: str
-) -> Load:
-    """A load of all rows, numbered so that :func:`due_loads` carries on after it."""
-    passed = [table.last_load + 1 for table in followers if table.last_load is not None]
-    return Load(max([_number_after(sources, arrival), *passed]), full_reason=reason)
-
-
 def append_once(table: StoredTable, rows: DataFrame, load: Load) -> DataFrame:
     """Append the rows of a load unless that was done before, and return them as stored."""
     return table.append(rows, load).read_load(load)
@@ -176,16 +139,3 @@ class LateJoin:
             )
             self._tried.replace(tried, self._OUTCOMES, load)
         self.matched.adopt(self._tried, "matched", columns, load)
-
-
-def _number_of(moment: date) -> int:
-    return (datetime.fromisoformat(moment.isoformat()) - _EPOCH) // _MICROSECOND
-
-
-def _moment_of(number: int | None) -> datetime | None:
-    return None if number is None else _EPOCH + number * _MICROSECOND
-
-
-def _number_after(sources: Sequence[DataFrame], arrival: str) -> int:
-    newest = union_all(rows.select(arrival) for rows in sources).agg(F.max(arrival)).first()[0]
-    return _number_of(newest or _EPOCH) + 1

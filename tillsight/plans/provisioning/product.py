@@ -22,7 +22,7 @@ from tillsight.session import side_by_side
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import RawTables, open_tables
 from tillsight.sources.schemas import SOURCE_TABLES
-from tillsight.sources.stored import FIRST_LOAD, Load
+from tillsight.sources.stored import FIRST_LOAD
 from tillsight.sources.warehouse import Warehouse
 
 LAYERS = {
@@ -61,8 +61,8 @@ def build_serving(warehouse: Warehouse) -> None:
     tier_1 = warehouse.table("enriched_authorisations")
     enriched = tier_1.read()
     merchants, summary = warehouse.table("merchants").read(), warehouse.table("merchant_summary")
-    covered = max(tier_1.last_load or 0, (summary.last_load or 0) + 1)
-    everything = Load(covered, full_reason="built from all of tier 1")
+    covered = [load.ends[0] for load in tier_1.loads_after(None)[-1:] if load.ends]
+    everything = summary.next_load("built from all of tier 1", ends=covered)
     side_by_side(
         warehouse.spark,
         partial(refresh_merchant_summary, summary, enriched, merchants, everything),

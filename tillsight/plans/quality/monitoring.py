@@ -13,7 +13,6 @@ from tillsight.operators.joins import union_all
 from tillsight.operators.monitors import Monitor, MonitorRegistry, measure, null_profile
 from tillsight.sources.raw import RawTables, open_tables
 from tillsight.sources.schemas import LEDGER_TABLES, SOURCE_TABLES
-from tillsight.sources.stored import Load
 from tillsight.sources.warehouse import Warehouse
 
 NULL_MONITORS = (
@@ -111,7 +110,7 @@ def quality_monitor_results(
     monitors += MonitorRegistry(warehouse).attach(*DELIVERY_MONITORS)
     history = warehouse.table("monitor_results")
     results = measure(open_tables(spark, data_dir), monitors, measured_at)
-    return append_once(history, results, Load((history.last_load or 0) + 1)).drop("measured_at")
+    return append_once(history, results, history.next_load()).drop("measured_at")
 
 
 def monitor_coverage_gap(

@@ -71,7 +71,7 @@ class StoredIndex:
 
     def rebuild(self, tables: RawTables) -> None:
         """Create the index from all rows, or replace it."""
-        self.add(tables, Load((self.documents.last_load or 0) + 1, full_reason="index rebuilt"))
+        self.add(tables, self.documents.next_load(full_reason="index rebuilt"))
 
     def read(self) -> KeywordIndex:
         """The index as of its last complete load, ready to be searched."""

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.payments import attempt_totals, auth_date
+from tillsight.operators.arrivals import due_loads
 from tillsight.operators.changes import upsert
-from tillsight.operators.incremental import due_loads, merge_totals
-from tillsight.plans.tiers.definitions import approval_columns, enrich_deliveries, named_products
+from tillsight.operators.incremental import merge_totals
+from tillsight.plans.tiers.definitions import (
+    approval_columns,
+    attempts_with_products,
+    enrich_deliveries,
+)
 from tillsight.sources.layouts import clustered_by
 from tillsight.sources.raw import open_tables
 from tillsight.sources.stored import Load, StoredTable
@@ -98,8 +103,8 @@ def merchant_serving_table(
     """Keep a summary per merchant, clustered by merchant, refreshing it as rows are posted."""
     tables = open_tables(spark, data_dir)
     summary = Warehouse(spark, warehouse_dir).table("merchant_summary")
-    for load, due in due_loads([tables["authorisations"]], "posted_at", [summary], cut_offs):
-        attempts = tables.attempts(due).join(named_products(tables), "payment_product_id")
+    for load, (posted,) in due_loads([tables["authorisations"]], "posted_at", [summary], cut_offs):
+        attempts = attempts_with_products(tables.replacing(authorisations=posted))
         refresh_merchant_summary(summary, attempts, tables["merchants"], load)
     return summary.read()
 

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.arrivals import due_loads
 from tillsight.operators.changes import pair_up
-from tillsight.operators.incremental import due_loads, merge_totals
+from tillsight.operators.incremental import merge_totals
 from tillsight.plans.telemetry.events import EVENT_KIND, event_totals, with_mean_latency
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import open_tables
@@ -45,9 +46,9 @@ class MaintainedEventSummary:
             merge_totals(self.summary, totals, EVENT_KIND, load, finish=with_mean_latency)
             effect = _effect(before, self.summary.read())
         duration_ms = round(1000 * (time.perf_counter() - started))
-        refresh_no = (self.log.last_load or 0) + 1
-        entry = (refresh_no, trigger, action, new_reports, *effect, duration_ms)
-        self.log.append(literal_rows(self.log.spark, [entry], _LOG_SCHEMA), Load(refresh_no))
+        logged = self.log.next_load()
+        entry = (logged.number, trigger, action, new_reports, *effect, duration_ms)
+        self.log.append(literal_rows(self.log.spark, [entry], _LOG_SCHEMA), logged)
         return action
 
     def _unread_reports(self) -> tuple[DataFrame, Load]:
@@ -70,8 +71,8 @@ def refresh_history(
     warehouse = Warehouse(spark, warehouse_dir)
     reports = open_tables(spark, data_dir)["terminal_telemetry"]
     maintained = MaintainedEventSummary(warehouse)
-    for load, due in due_loads([reports], "received_at", [maintained.reports], [cut_off]):
-        maintained.reports.append(reports.where(due), load)
+    for load, (received,) in due_loads([reports], "received_at", [maintained.reports], [cut_off]):
+        maintained.reports.append(received, load)
         maintained.refresh("MANUAL" if maintained.summary.exists else "CREATION")
         # A scheduled run starts afresh, with nothing but what is stored.
         MaintainedEventSummary(warehouse).refresh("SCHEDULED")

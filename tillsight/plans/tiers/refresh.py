@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from tillsight.functions.arithmetic import rounded_percent, sum_or_zero
 from tillsight.functions.dates import moment, month_of
 from tillsight.functions.payments import approved_amount, attempt_totals, auth_date, auth_month
+from tillsight.operators.arrivals import due_loads, full_load
 from tillsight.operators.incremental import (
     LateJoin,
     add_up,
     append_once,
     append_unseen,
-    due_loads,
-    full_load,
     merge_totals,
 )
 from tillsight.operators.joins import union_all
@@ -64,11 +63,10 @@ class TierPipeline:
 
         While tier 1 takes in a load, the upper tiers work through the one before.
         """
-        sources = self._sources()
-        for load, due in due_loads(sources, "posted_at", self._tier_1_tables(), cut_offs):
+        for load, rows in due_loads(self._sources(), "posted_at", self._tier_1_tables(), cut_offs):
             side_by_side(
                 self._warehouse.spark,
-                partial(self._refresh_tier_1, load, *[rows.where(due) for rows in sources]),
+                partial(self._refresh_tier_1, load, *rows),
                 partial(self.catch_up, through_tier),
             )
         self.catch_up(through_tier)
@@ -299,9 +297,8 @@ def chargeback_by_segment_month(
     """
     tables = open_tables(spark, data_dir)
     table = Warehouse(spark, warehouse_dir).table("chargeback_by_segment_month")
-    deliveries = tables["authorisations"]
-    for load, due in due_loads([deliveries], "posted_at", [table], cut_offs):
-        refresh_chargeback_rates(table, deliveries.where(due), tables, load)
+    for load, (posted,) in due_loads([tables["authorisations"]], "posted_at", [table], cut_offs):
+        refresh_chargeback_rates(table, posted, tables, load)
     return table.read()
 
 

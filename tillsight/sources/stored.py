@@ -31,12 +31,14 @@ class MissingTable(LookupError):
 class Load:
     """One delivery of rows. Numbers must rise: a table skips any it has already passed.
 
-    A load with a ``full_reason`` holds all rows, and replaces what is stored.
+    A load with a ``full_reason`` holds all rows, and replaces what is stored. ``ends`` gives, per
+    source, the arrival time that the load reaches up to.
     """
 
     number: int
     full_reason: str | None = None
     rows_read: int | None = None
+    ends: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,10 @@ class StoredTable:
         """The newest load applied; None if the table is not maintained by loads."""
         return self._state().last_load if self.exists else None
 
+    def next_load(self, full_reason: str | None = None, ends: Sequence[str] = ()) -> Load:
+        """A load numbered after all that the table has."""
+        return Load((self.last_load or 0) + 1, full_reason, ends=ends)
+
     def has_load(self, load: Load) -> bool:
         """Whether the load was applied already, in which case a retry must skip it."""
         last = self.last_load
