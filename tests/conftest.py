@@ -15,6 +15,7 @@ from tillsight.sources.warehouse import Warehouse
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -16,10 +16,11 @@ from tillsight.plans.quality.suites import fully_refreshed_tables
 from tillsight.plans.reports.weekly import weekly_business_report
 from tillsight.plans.serving.tables import DisputeLookup, merchant_serving_table
 from tillsight.plans.telemetry.refresh import MaintainedEventSummary
+from tillsight.plans.tiers.chargebacks import chargeback_by_segment_month
 from tillsight.plans.tiers.definitions import enrich_deliveries
 from tillsight.plans.tiers.merchant_changes import MerchantEnrichment
 from tillsight.plans.tiers.rebuild import payment_product_performance
-from tillsight.plans.tiers.refresh import TIER_TABLES, TierPipeline, chargeback_by_segment_month
+from tillsight.plans.tiers.refresh import TIER_TABLES, TierPipeline
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import open_tables
 from tillsight.sources.stored import Load
@@ -162,6 +163,14 @@ def test_no_row_is_missed_when_a_source_lags_or_ends_before_a_cut_off(spark, war
     assert newly_due([1, 9, 10, 20], [2, 3]) == [[[], [3]]]
 
 
+def test_only_live_tables_see_files_that_are_added(spark, tables_of, tmp_path):
+    new_row = open_tables(spark, tables_of(authorisations=[attempt("a")]))["authorisations"]
+    pinned, live = (open_tables(spark, str(tmp_path), live=flag) for flag in (False, True))
+    for expected in ([1, 1], [1, 2]):
+        new_row.write.mode("append").parquet(str(tmp_path / "authorisations.parquet"))
+        assert [tables["authorisations"].count() for tables in (pinned, live)] == expected
+
+
 def test_serving_refresh_rewrites_one_bucket(spark, warehouse, warehouse_dir, tables_of):
     attempts = [attempt(str(no), no) for no in range(1, 41)] + [attempt("new", posted_at=LATE)]
     data_dir = tables_of(**PARENTS, authorisations=attempts)

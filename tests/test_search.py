@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tillsight.catalogue import sql_for
-from tillsight.operators.keyword_search import AttributeFilter
+from tillsight.operators.matches import AttributeFilter
 from tillsight.operators.vector_search import approximate_neighbours, exact_neighbours
 from tillsight.plans.search import saved_searches
 from tillsight.plans.search.indexes import search_index_build

@@ -11,34 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import term_total, terms
-from tillsight.operators.joins import union_all
-from tillsight.operators.ranking import top_per_group
+from tillsight.operators.matches import AttributeFilter
 from tillsight.sources.scratch import materialise
 from tillsight.sources.sizing import broadcast_if_tiny, on_all_cores
 
-# The usual parameters of BM25 and of reciprocal rank fusion.
+# The usual parameters of BM25.
 K1, B = 1.2, 0.75
-FUSION_OFFSET = 60
 EVERY_SCOPE = "*"
 
 
-@dataclass(frozen=True)
-class AttributeFilter:
-    """Compares a document's ``attribute`` with the query's ``wanted``: ``equal`` or ``less``.
-
-    A query that wants null sets no filter; a null attribute fails a filter that is set.
-    """
-
-    wanted: str
-    attribute: str
-    comparison: str = "equal"
-
-    def holds(self) -> Column:
-        wanted, attribute = F.col(self.wanted), F.col(self.attribute)
-        passes = {"equal": attribute == wanted, "less": attribute < wanted}[self.comparison]
-        return wanted.isNull() | passes
-
-
 @dataclass(frozen=True)
 class KeywordIndex:
     """Documents with their ``doc_length``, and their postings if those were stored.
@@ -154,26 +135,6 @@ def holding_all_terms(
     )
 
 
-def best_per_query(matches: DataFrame, score: str, limit: int, places: int | None) -> DataFrame:
-    """Rank by a score, ties by ``doc_id``. Rounding to ``places`` keeps float noise out of it."""
-    merit = F.col(score) if places is None else F.rint(F.col(score) * 10.0**places)
-    return top_per_group(matches, ["query_id"], [merit.desc(), "doc_id"], limit)
-
-
-def fuse_rankings(**rankings: DataFrame) -> DataFrame:
-    """Reciprocal rank fusion. Each ranking's ``position`` is kept under its keyword."""
-    stacked = union_all(
-        ranking.select("query_id", "doc_id", F.col("position").alias(name))
-        for name, ranking in rankings.items()
-    )
-    shares = [F.zeroifnull(1 / (FUSION_OFFSET + F.col(name))) for name in rankings]
-    return (
-        stacked.groupBy("query_id", "doc_id")
-        .agg(*[F.min(name).alias(name) for name in rankings])
-        .withColumn("score", sum(shares))
-    )
-
-
 def _query_terms(queries: DataFrame) -> DataFrame:
     distinct = F.array_distinct(terms("query_text"))
     counted = queries.withColumn("_term_total", F.array_size(distinct))

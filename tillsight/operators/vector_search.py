@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsight.operators.clustering import refine, sample_directions
-from tillsight.operators.keyword_search import AttributeFilter, best_per_query
+from tillsight.operators.matches import AttributeFilter, best_per_query
 from tillsight.operators.ranking import top_per_group
 from tillsight.operators.sampling import fixed_sample, thinned
 from tillsight.operators.vector_math import best_matches, closest_centres, regrouped, unit_rows

@@ -11,13 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup_join, null_safe_join, union_all
-from tillsight.operators.keyword_search import (
-    EVERY_SCOPE,
-    AttributeFilter,
-    best_per_query,
-    bm25,
-    index_on_the_fly,
-)
+from tillsight.operators.keyword_search import EVERY_SCOPE, bm25, index_on_the_fly
+from tillsight.operators.matches import AttributeFilter, best_per_query
 from tillsight.operators.metrics import FanOut
 from tillsight.operators.ranking import top_per_group
 from tillsight.plans.assistant.routing import METRIC_TOOL, REQUEST_FIELDS, SEARCH_TOOLS, route

@@ -1,6 +1,7 @@
 """Staging views: the raw tables with business rules worked out once, and no row removed."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ class StagingViews(RawTables):
     """The raw tables, each with the derived columns that the marts build on."""
 
     def __init__(self, raw: RawTables, as_of: date = AS_OF):
-        super().__init__(raw.spark, lambda name: _stage(name, raw[name], as_of))
+        super().__init__(raw.spark, cache(lambda name: _stage(name, raw[name], as_of)))
 
     def create_views(self) -> None:
         """Offer the four ledger tables to SQL as ``stg_<table>``."""

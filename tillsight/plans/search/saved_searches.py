@@ -12,14 +12,8 @@ from pyspark.sql import functions as F
 from tillsight.functions.arithmetic import percent
 from tillsight.functions.dates import month_of
 from tillsight.functions.vectors import is_usable
-from tillsight.operators.keyword_search import (
-    AttributeFilter,
-    best_per_query,
-    bm25,
-    fuse_rankings,
-    holding_all_terms,
-    index_on_the_fly,
-)
+from tillsight.operators.keyword_search import bm25, holding_all_terms, index_on_the_fly
+from tillsight.operators.matches import AttributeFilter, best_per_query, fuse_rankings
 from tillsight.operators.vector_search import approximate_neighbours, exact_neighbours
 from tillsight.plans.feedback.complaints import low_rated
 from tillsight.plans.search.indexes import StoredIndex, search_documents

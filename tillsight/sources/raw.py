@@ -1,6 +1,7 @@
 """Access to the raw tables of the acquirer."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -41,8 +42,14 @@ class RawTables:
         return rows.dropDuplicates([key])
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> RawTables:
-    """The tables stored as ``<data_dir>/<name>.parquet``, read under their declared schemas."""
-    return RawTables(
-        spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    )
+def open_tables(spark: SparkSession, data_dir: str, live: bool = False) -> RawTables:
+    """The tables stored as ``<data_dir>/<name>.parquet``, read under their declared schemas.
+
+    The files of a table are listed once, so that all steps of a job see the same rows. With
+    ``live`` they are listed at every read, as a process that keeps running needs.
+    """
+
+    def read(name: str) -> DataFrame:
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+    return RawTables(spark, read if live else cache(read))

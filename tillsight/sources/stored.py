@@ -81,7 +81,8 @@ class StoredTable:
     @property
     def last_load(self) -> int | None:
         """The newest load applied; None if the table is not maintained by loads."""
-        return self._state().last_load if self.exists else None
+        base = self._base()
+        return base.last_load if base else None
 
     def next_load(self, full_reason: str | None = None, ends: Sequence[str] = ()) -> Load:
         """A load numbered after all that the table has."""
@@ -94,9 +95,10 @@ class StoredTable:
 
     def is_extended_by(self, load: Load | None) -> bool:
         """Whether the load adds to stored rows, as opposed to starting the table afresh."""
-        if not self.exists or (load and load.full_reason):
+        base = self._base()
+        if base is None or (load and load.full_reason):
             return False
-        if load and self.last_load is None:
+        if load and base.last_load is None:
             raise ValueError(f"{self.name} was written whole, so only a full load can follow")
         return True
 
@@ -137,7 +139,8 @@ class StoredTable:
 
     def labels_of(self, rows: DataFrame) -> list[str] | None:
         """The labels under which ``rows`` belong; None, for "all", without a layout."""
-        return distinct_labels(rows, self.layout.label()) if self.layout else None
+        layout = self.layout
+        return distinct_labels(rows, layout.label()) if layout else None
 
     def replace(
         self, rows: DataFrame, layout: Layout | None = None, load: Load | None = None
@@ -226,7 +229,7 @@ class StoredTable:
                 state.load and state.load.number,
                 state.load and state.load.rows_read,
             )
-            for state in map(self._state, range(1, self.version + 1))
+            for state in map(self._entry, range(1, self.version + 1))
         ]
         return literal_rows(
             self.spark,
@@ -248,10 +251,11 @@ class StoredTable:
         return self.compact() if self.version % COMPACT_EVERY == 0 else self
 
     def _base(self) -> _Version | None:
-        return self._state() if self.exists else None
+        newest = self.version
+        return self._entry(newest) if newest else None
 
     def _newest_first(self) -> Iterable[_Version]:
-        return map(self._state, range(self.version, 0, -1))
+        return map(self._entry, range(self.version, 0, -1))
 
     def _state_after(self, load: Load) -> _Version:
         for state in self._newest_first():
@@ -265,6 +269,9 @@ class StoredTable:
         if not 1 <= number <= newest:
             missing = f"has no version {number}" if newest else "does not exist"
             raise MissingTable(f"table {self.name} in {self._root.path} {missing}")
+        return self._entry(number)
+
+    def _entry(self, number: int) -> _Version:
         state = self._last_read
         if state is None or state.number != number:
             entry = self._journal.read(number)

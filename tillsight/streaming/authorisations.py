@@ -50,7 +50,7 @@ _METRIC_KEY = ("auth_date", "payment_product_id")
 def follow_enriched_authorisations(
     authorisations: DataFrame, tables: RawTables, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each new authorisation once, with its merchant and product as they are just then."""
+    """Append each new authorisation once, with the merchant and product in ``tables``."""
     output = warehouse.table(ENRICHED_TABLE)
 
     def apply(batch: DataFrame, load: Load) -> None:
