@@ -37,6 +37,21 @@ def test_metrics_follow_the_role_and_refuse_a_fan_out(spark, small_dir, capsys):
     assert "more than once" in capsys.readouterr().err
 
 
-def test_an_unknown_job_is_a_usage_error():
+def test_parameters_can_be_set(spark, small_dir, tmp_path):
+    command = ["run", "top_merchants_by_volume", "--data", small_dir, "--set", "limit=2"]
+    assert main([*command, "--output", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
+
+@pytest.mark.parametrize(
+    "command, hint",
+    [
+        (["orphan_key"], "try orphan_keys"),
+        (["top_merchants_by_volume", "--set", "size=2"], "takes limit"),
+        (["late_row_restatement", "--set", "last_refresh=soon"], "soon"),
+    ],
+)
+def test_mistakes_are_usage_errors(capsys, command, hint):
     with pytest.raises(SystemExit, match="2"):
-        main(["run", "nonsense", "--data", "anywhere"])
+        main(["run", *command, "--data", "anywhere"])
+    assert hint in capsys.readouterr().err

@@ -1,14 +1,16 @@
 """The command line: list jobs, run one, or ask the metric model."""
 
 import argparse
+import difflib
 import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.catalogue import all_jobs
+from tillsight.catalogue import Job, all_jobs
 from tillsight.operators.metrics import RefusedRequest
 from tillsight.operators.reconcile import ReconciliationError
 from tillsight.plans.governance.access import standard_policies
@@ -19,14 +21,32 @@ from tillsight.sources.raw import open_tables
 from tillsight.sources.stored import MissingTable
 from tillsight.sources.warehouse import Warehouse
 
+# How the text of ``--set`` becomes a job's parameter, by the parameter's annotation.
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    datetime: datetime.fromisoformat,
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    tuple[date, ...]: lambda text: tuple(map(date.fromisoformat, filter(None, text.split(",")))),
+    Sequence[str]: lambda text: text.split(","),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "jobs":
         for name, job in sorted(all_jobs().items()):
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
         return 0
+    if options.command == "run":
+        try:
+            options.parameters = _parameters(options.job, dict(options.set), options.warehouse)
+        except ValueError as problem:
+            parser.error(str(problem))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillsight").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
@@ -42,11 +62,27 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _job(name: str) -> Job:
+    jobs = all_jobs()
+    if name not in jobs:
+        alike = ", ".join(difflib.get_close_matches(name, jobs)) or "one listed by the command jobs"
+        raise argparse.ArgumentTypeError(f"no job is called {name!r}; try {alike}")
+    return jobs[name]
+
+
+def _parameters(job: Job, texts: dict[str, str], warehouse_dir: str | None) -> dict:
+    declared = inspect.signature(job).parameters
+    readers = {n: _READERS[p.annotation] for n, p in declared.items() if p.annotation in _READERS}
+    del readers["data_dir"]
+    if unknown := texts.keys() - readers.keys():
+        settable = ", ".join(readers) or "nothing"
+        raise ValueError(f"cannot set {', '.join(unknown)}; {job.__name__} takes {settable}")
+    values = {name: readers[name](text) for name, text in texts.items()}
+    return values | ({"warehouse_dir": warehouse_dir} if "warehouse_dir" in declared else {})
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job = all_jobs()[options.job]
-    if "warehouse_dir" in inspect.signature(job).parameters:
-        return job(spark, options.data, warehouse_dir=options.warehouse)
-    return job(spark, options.data)
+    return options.job(spark, options.data, **options.parameters)
 
 
 def _provision(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -83,7 +119,15 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list all jobs")
 
     run = commands.add_parser("run", parents=[shared], help="run one job")
-    run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
+    run.add_argument("job", type=_job, metavar="JOB")
+    run.add_argument(
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job; dates in ISO form, lists with commas",
+    )
     run.set_defaults(action=_run)
 
     provision = commands.add_parser("provision", parents=[shared], help="build the data product")

@@ -23,7 +23,7 @@ def decline_reason_shift(
     spark: SparkSession, data_dir: str, focus_month: date = date(2025, 8, 1)
 ) -> DataFrame:
     """Compare the mix of decline reasons in one month with the mix in all the others."""
-    in_focus = auth_month() == F.lit(focus_month)
+    in_focus = auth_month() == F.lit(focus_month.replace(day=1))
     sides = {"focus_count": in_focus, "baseline_count": ~in_focus}
     reasons = (
         open_tables(spark, data_dir)
