@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
+from tillsight.operators.changes import point_lookup
 from tillsight.operators.joins import hot_keys, lookup_join
 from tillsight.operators.percentiles import values_at_ranks
 from tillsight.operators.ranking import number_rows, running_totals, top_per_group
 from tillsight.operators.reshape import repeat_rows
+from tillsight.sources.layouts import clustered_by
 from tillsight.sources.literals import literal_rows
+from tillsight.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +103,16 @@ def test_values_at_ranks_equal_sorting(unassisted):
     assert rows_of(found) == [(None, values[0], values[299], values[1499])]
 
 
+def test_a_hot_bucket_is_written_by_several_tasks(spark, warehouse_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = session.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    layout = clustered_by("key", rows, unique=False)
+    table = Warehouse(session, warehouse_dir).table("facts").replace(rows, layout)
+    hot_rows = point_lookup(table, "key", [7])
+    assert len(hot_rows.inputFiles()) > 2 and hot_rows.count() == 10_001
+
+
 def test_one_huge_count_is_expanded_by_many_tasks(unassisted):
     counts = literal_rows(unassisted, [(200_001,), (2,), (0,), (-3,), (None,)], "times long")
     repeated = repeat_rows(counts, F.col("times"), "no")
