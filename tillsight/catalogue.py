@@ -4,7 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -32,5 +32,5 @@ def all_jobs() -> dict[str, Job]:
 
 def sql_for(job: Job) -> str | None:
     """The DuckDB statement beside a job's code; None if plain SQL cannot state its result."""
-    statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
