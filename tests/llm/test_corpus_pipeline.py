@@ -25,7 +25,8 @@ def corpus_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     rows = [(n, x, lang, f"site{n % 4}", len(x)) for n, (x, lang) in (CLEAN | PLANTED).items()]
     literal_rows(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    numbered(spark, [ITEM], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = numbered(spark, [ITEM], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -17,7 +17,8 @@ few_words = st.lists(st.sampled_from("abc"), max_size=25)
 @given(st.text("abc", min_size=1, max_size=90), st.text("abc", max_size=120))
 def test_bit_parallel_distance_equals_the_table(pattern, text):
     distance, end = closest_passage(pattern, text)
-    assert distance == edit_distance(pattern, text, True) == edit_distance(pattern, text[:end], True)
+    assert distance == edit_distance(pattern, text, True)
+    assert distance == edit_distance(pattern, text[:end], True)
 
 
 @given(st.lists(few_words, max_size=4), st.lists(few_words, max_size=4), st.integers(0, 60))
@@ -26,7 +27,7 @@ def test_pieces_miss_no_copy_within_the_budget(items, texts, percent):
     lines = [" ".join(text) for text in texts]
     for text, line, leaks in zip(texts, lines, index.search(lines), strict=True):
         distances = {n: edit_distance(item, text, True) for n, item in enumerate(items) if item}
-        close = {n: edits for n, edits in distances.items() if 100 * edits <= percent * len(items[n])}
+        close = {n: d for n, d in distances.items() if 100 * d <= percent * len(items[n])}
         assert {leak[0]: leak[1] for leak in leaks} == close
         for number, edits, _, start, end in leaks:
             assert edit_distance(items[number], line[start:end].split()) == edits

@@ -114,7 +114,8 @@ def test_odd_texts_and_the_threshold_itself(spark):
 
 
 def test_dropping_keeps_one_row_of_each_group(spark):
-    rows = [(5, "a b"), (5, "a b"), (3, "A b"), (7, None), (8, None), (9, "c"), (9, "c"), (None, "d")]
+    rows = [(5, "a b"), (5, "a b"), (3, "A b"), (7, None), (8, None)]
+    rows += [(9, "c"), (9, "c"), (None, "d")]
     documents = with_clashes(literal_rows(spark, rows, TEXTS), "component_id", "greatest")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

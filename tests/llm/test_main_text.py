@@ -29,7 +29,8 @@ LAYOUTS = {
     "named": f"""<div class="page has-sidebar"><div id="cookieNotice"><p>{prose(0, 40)}</div>
         <div class="post"><h1>Title</h1>{FIRST}<div class="ad-slot">Buy, now</div>{SECOND}
         <div class="post-comments">{CHATTER}</div></div><div class=sidebar>{FIRST}</div></div>""",
-    "unnamed": f"""<div class=a><ul>{LINKS}</ul></div><div class=b>{BODY}<ul>{LINKS[:300]}</ul></div>
+    "unnamed": f"""<div class=a><ul>{LINKS}</ul></div>
+        <div class=b>{BODY}<ul>{LINKS[:300]}</ul></div>
         <div class=c><p>All rights reserved by the site, since 2001.</div>""",
     "siblings": f"""<div><h1>Title</h1><div class=part>{FIRST}</div><div class=x>Buy it</div>
         <div class=part>{SECOND}</div></div><div><ul>{LINKS}</ul></div>""",

@@ -47,7 +47,8 @@ def test_an_untrained_model_gives_the_corpus_frequencies(spark):
 def test_shuffled_and_foreign_texts_score_worse(spark, model):
     fluent = phrases("new")
     shuffled = " ".join(random.Random(0).sample(fluent.split(), 60))
-    found = by_id(score_pseudo_likelihood(numbered(spark, [fluent, shuffled, "so odd " * 30]), model))
+    documents = numbered(spark, [fluent, shuffled, "so odd " * 30])
+    found = by_id(score_pseudo_likelihood(documents, model))
     assert 10 * found[0].pseudo_perplexity < found[1].pseudo_perplexity < found[2].pseudo_perplexity
     ((_, alone),) = model.score([shuffled])
     assert found[1].pseudo_log_likelihood == pytest.approx(alone, rel=1e-4)

@@ -70,8 +70,8 @@ def test_texts_with_the_same_vocabulary_share_a_topic(spark):
 
 
 def test_odd_rows_and_columns(spark):
-    rows = [(1, None, "en", "a", None), (2, " \n", "en", "a", 2), (3, "x " * 300_000, None, None, 0)]
-    rows += [(None, "one two", "en", "a", 7)] * 2
+    rows = [(1, None, "en", "a", None), (2, " \n", "en", "a", 2)]
+    rows += [(3, "x " * 300_000, None, None, 0)] + [(None, "one two", "en", "a", 7)] * 2
     names = "topic", "n_tokens", "probability", "selected", "margin_error", "cell", "document"
     documents = with_clashes(literal_rows(spark, rows, DOCUMENTS), *names)
     found = rake_and_sample(with_tokens_and_topic(documents), STANDARD_MIX)
@@ -91,4 +91,5 @@ def test_the_job_meets_its_targets_without_python(spark, sample_dir):
         after[row.lang] += row.n_tokens * row.probability
     assert len(rows) == 1000 and max(row.margin_error for row in rows) < 1e-3
     assert after.total() == pytest.approx(before.total() / 3, rel=2e-3)
-    assert after["en"] / after["de"] == pytest.approx((before["en"] / before["de"]) ** 0.5, rel=3e-3)
+    tempered = (before["en"] / before["de"]) ** 0.5
+    assert after["en"] / after["de"] == pytest.approx(tempered, rel=3e-3)

@@ -15,9 +15,10 @@ from tillsight.sources.scratch import materialise
 
 
 def spelt(tokens, texts):
+    places = zip(texts, tokens.origins, tokens.offsets, tokens.offsets[1:])
     return [
         [text[tokens.starts[at] - origin : tokens.ends[at] - origin] for at in range(first, end)]
-        for text, origin, first, end in zip(texts, tokens.origins, tokens.offsets, tokens.offsets[1:])
+        for text, origin, first, end in places
     ]
 
 

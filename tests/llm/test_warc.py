@@ -38,7 +38,8 @@ def sha1_of(html):
 
 @pytest.mark.parametrize("pack", [bytes, zstandard.compress])
 def test_the_leading_dictionary_decodes_the_frames(pack):
-    dictionary = zstandard.train_dictionary(2000, [RECORD + prose(n, 9).encode() for n in range(99)])
+    samples = [RECORD + prose(n, 9).encode() for n in range(99)]
+    dictionary = zstandard.train_dictionary(2000, samples)
     frame = zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD)
     head = skippable(pack(dictionary.as_bytes()))
     first, second = records_in(head + frame + skippable(b"index", kind=1) + frame)

@@ -6,7 +6,8 @@ WITH usable AS (
     SELECT
         query.vec_id AS query_id,
         candidate.vec_id,
-        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(query.steps, candidate.steps)]), 0) AS score
+        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(query.steps, candidate.steps)]), 0)
+            AS score
     FROM usable AS query
     JOIN usable AS candidate ON candidate.vec_id <> query.vec_id
     WHERE query.vec_id % 50 = 0

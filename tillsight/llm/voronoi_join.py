@@ -166,7 +166,7 @@ def _with_cells(side: DataFrame, space: Space, pivots: Shared, of_queries: bool)
 
 
 def _summaries(placed: DataFrame, nearest: int) -> list[Row]:
-    """Per cell: its ``rows``, its ``radius`` and the distances of the rows ``nearest`` its pivot."""
+    """Per cell: its ``rows``, its ``radius`` and the ``nearest`` distances from its pivot."""
     sizes = placed.groupBy("cell").agg(
         F.count("*").alias("rows"), F.max("distance").alias("radius")
     )
