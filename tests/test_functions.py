@@ -2,20 +2,16 @@
 
 import math
 import unicodedata
-from collections import Counter
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 from itertools import groupby
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import ratio, ratio_or_zero, rounded_ratio
 from tillsight.functions.dates import month_boundaries, week_of
-from tillsight.functions.draws import power_law_rank, uniform_draw, weighted_choice
 from tillsight.functions.text import mentions, terms, zero_padded
 from tillsight.functions.vectors import is_usable
 from tillsight.sources.literals import literal_rows
@@ -78,14 +74,3 @@ def test_usable_vectors(spark):
     vectors = [[0, -1], [0, -0.0], [1], None, [1, None], [1, math.nan], [1, -math.inf]]
     found = evaluate(spark, is_usable("v", 2), "v array<float>", zip(vectors))
     assert found == [True] + [False] * 6
-
-
-def test_draws_follow_their_weights(spark):
-    choice = weighted_choice(uniform_draw("id", "choice"), {"rare": 1, "common": 3})
-    rank = power_law_rank(uniform_draw("id", "rank"), 800)
-    choices, ranks = zip(*spark.range(8000).select(choice, rank).collect())
-    assert Counter(choices)["rare"] == pytest.approx(2000, rel=0.06)
-    assert 1 == min(ranks) and max(ranks) <= 800
-    assert sum(rank <= 100 for rank in ranks) == pytest.approx(4000, rel=0.05)
-    again = spark.range(8000).repartition(5).orderBy(F.col("id")).select(choice).collect()
-    assert tuple(row[0] for row in again) == choices

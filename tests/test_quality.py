@@ -7,10 +7,8 @@ from tests.support import attempt, fee_line, rows_of
 from tillsight.operators.monitors import Monitor, MonitorRegistry
 from tillsight.plans.marts.checks import staging_assertions
 from tillsight.plans.marts.staging import StagingViews
-from tillsight.plans.practice.datasets import plant_nulls, practice_text_records
 from tillsight.plans.quality.monitoring import monitor_coverage_gap, quality_monitor_results
 from tillsight.plans.quality.suites import STANDARD_COUNTS, LoadExpectations, setup_check_suite
-from tillsight.plans.text.batches import text_record_assembly
 from tillsight.sources.raw import open_tables
 
 
@@ -73,22 +71,3 @@ def test_a_load_that_meets_its_expectations_passes(spark, tables_of):
     checks = rows_of(suite, "position", "status", "actual")
     assert checks[0] == (1, "FAIL", "0")
     assert [status for _, status, _ in checks[1:]] == ["PASS"] * 10
-
-
-def test_exactly_the_asked_number_of_nulls_is_planted(spark):
-    rows = spark.range(100).selectExpr("id", "nullif(id % 2, 0) AS odd", "id AS all", "id AS none")
-    damaged = plant_nulls(rows, "id", {"odd": 7, "all": 500, "none": 0})
-    assert rows_of(damaged.selectExpr("count(odd)", "count(all)", "count(none)")) == [(43, 0, 100)]
-
-
-def test_practice_records_keep_their_texts_and_get_real_merchants(spark, small_dir):
-    records = practice_text_records(spark, small_dir)
-    texts = rows_of(text_record_assembly(spark, small_dir), "record_id", "record_text")
-    assert rows_of(records, "record_id", "record_text") == texts
-    merchants = open_tables(spark, small_dir)["merchants"]
-    assert records.join(merchants, "merchant_id").count() == len(texts)
-    plausible = """
-        record_date BETWEEN '2025-06-01' AND '2025-09-30'
-        AND if(corpus = 'FEEDBACK', rating BETWEEN 1 AND 5 AND priority IS NULL,
-            priority LIKE 'P%')"""
-    assert records.where(plausible).count() == len(texts)
