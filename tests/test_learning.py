@@ -67,6 +67,16 @@ def test_models_cope_with_one_label_or_none(spark, tables_of):
         assert rows_of(feedback_sentiment_model(spark, data_dir), "positive_score") == [(score,)]
 
 
+def test_any_number_of_themes_can_be_learnt(spark, tables_of):
+    comments = [
+        comment(f"{day} {no}", day, f"the part{no} broke", feedback_theme=f"theme {no}")
+        for no in range(501)
+        for day in (EARLIER, LATER)
+    ]
+    labelled = feedback_theme_model(spark, tables_of(merchant_feedback=comments)).collect()
+    assert len(labelled) == 501 and all(row.model_theme == row.recorded_theme for row in labelled)
+
+
 def test_chargeback_risk_ranks_and_adds_up(spark, large_dir):
     scored = chargeback_risk_model(spark, large_dir).toArrow().to_pandas()
     assert scored.risk_score.between(0, 1).all() and scored.auth_id.is_unique
@@ -109,7 +119,7 @@ def test_topics_are_a_settled_k_means_grouping(spark, request, tables, tightness
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     own = distances[np.arange(len(rows)), clusters]
     assert np.allclose([row.distance for row in rows], own, atol=1e-6)
-    assert (distances.argmin(axis=1) == clusters).mean() >= 0.99
+    assert (distances.argmin(axis=1) == clusters).all()
     assert own.sum() <= tightness * ((points - points.mean(axis=0)) ** 2).sum()
     assert sorted(feedback_topic_clusters(spark, data_dir).collect()) == sorted(rows)
 
@@ -118,7 +128,7 @@ def test_topics_are_a_settled_k_means_grouping(spark, request, tables, tightness
 def test_empty_clusters_are_refilled_while_points_differ(spark, distinct, used):
     axes = np.eye(8)[[0] * 500 + list(range(distinct))]
     points = literal_rows(spark, zip(axes.tolist()), "vector array<float>")
-    clustering = refine(points, axes[:2], clusters=7, max_passes=20)
+    clustering = refine(points, axes[:2], clusters=7)
     assigned = clustering.assign(points).collect()
     assert {row.cluster_id for row in assigned} == set(range(used))
     assert max(row.distance for row in assigned) == 0

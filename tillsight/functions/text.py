@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillsight.functions import ColumnOrName, as_column
+from tillsight.functions import ColumnOrName, as_column, evaluated_once
 
 _BETWEEN_TERMS = r"[^\p{L}\p{Nd}]+"
 _TERM = r"[\p{L}\p{Nd}]+"
@@ -21,6 +21,16 @@ def terms(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def terms_and_pairs(text: ColumnOrName) -> Column:
+    """The terms of a text, and each of them joined to the one before it."""
+
+    def with_pairs(words: Column) -> Column:
+        pairs = F.transform(words, lambda word, no: F.concat_ws(" ", F.get(words, no - 1), word))
+        return F.concat(words, pairs)
+
+    return evaluated_once(terms(text), with_pairs)
+
+
 def term_total(text: ColumnOrName) -> Column:
     """The number of terms in a text, repeats included; 0 for a null text."""
     return F.coalesce(F.regexp_count(text, F.lit(_TERM)), F.lit(0)).cast("long")

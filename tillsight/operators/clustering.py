@@ -1,25 +1,30 @@
 """k-means over the directions of a ``vector`` column.
 
-Each pass is one Spark job that reduces the rows to a sum per cluster. Unlike MLlib's k-means it
-can start from centres fitted to a small sample, which leaves only a few passes over all rows,
-and it refills a cluster that runs empty.
+Each pass is one Spark job that reduces the rows to a sum per cluster. MLlib's k-means finds good
+centres; the passes here add what it lacks: they start from any centres, refill a cluster that
+runs empty, and go on until the grouping is stable.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.operators.sampling import fixed_sample, thinned
+from tillsight.functions import evaluated_once
 from tillsight.operators.vector_math import closest_centres, regrouped, unit_rows
+from tillsight.sources.scratch import materialise
 
 _BATCH_ROWS = 32_768
 _SAME_POINT = 1e-12
 _TALLY_SCHEMA = """
-    cluster int, size long, moved long, sums array<double>, gap double, farthest array<double>"""
+    cluster int, size long, moved long, sums array<double>, cost double, gap double,
+    farthest array<double>"""
 
 
 @dataclass(frozen=True)
@@ -28,6 +33,7 @@ class Clustering:
 
     anchors: np.ndarray
     centres: np.ndarray
+    sizes: np.ndarray
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and the squared ``distance`` to the cluster's centre."""
@@ -36,7 +42,7 @@ class Clustering:
         def label(batches):
             for rows in regrouped(batches, _BATCH_ROWS):
                 units = unit_rows(rows["vector"])
-                cluster = closest_centres(units, anchors)[:, 0]
+                cluster = closest_centres(units, anchors)
                 distance = ((units - centres[cluster]) ** 2).sum(axis=1)
                 labelled = rows.append_column("cluster_id", pa.array(cluster))
                 yield from labelled.append_column("distance", pa.array(distance)).to_batches()
@@ -45,59 +51,46 @@ class Clustering:
         return points.mapInArrow(label, StructType(points.schema.fields + added.fields))
 
 
-def sample_directions(points: DataFrame, key: str, size: int, total: int) -> np.ndarray:
-    """Collect at most ``size`` of ``total`` vectors, the same ones on every run."""
-    sample = fixed_sample(thinned(points, key, 2 * size + 100, total), key, size)
-    return unit_rows(pa.array([row.vector for row in sample.select("vector").collect()]))
-
-
-def starting_centres(sample: np.ndarray, clusters: int, attempts: int = 4) -> np.ndarray:
-    """The best of several k-means++ fits to a sample; fewer centres if it has too few points."""
-    random = np.random.default_rng(0)
-    fits = []
-    for _ in range(attempts):
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < clusters and (gaps := _gaps(sample, centres)).max() > _SAME_POINT:
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(30):
-            nearest = closest_centres(sample, centres)[:, 0]
-            centres = np.array([sample[nearest == no].mean(axis=0) for no in np.unique(nearest)])
-        fits.append(centres)
-    return min(fits, key=lambda centres: _gaps(sample, centres).sum())
-
-
-def refine(
-    points: DataFrame, centres: np.ndarray, clusters: int, max_passes: int, settled: float = 0.0
-) -> Clustering:
-    """Run Lloyd's passes until no more than the share ``settled`` of rows changes cluster."""
-    result = None
-    for _ in range(max_passes):
+def fitted_centres(points: DataFrame, clusters: int) -> np.ndarray:
+    """The centres that MLlib's k-means finds among all rows; fewer if the rows are too alike."""
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    unit = evaluated_once(length, lambda own: F.transform("vector", lambda x: x / own))
+    features = materialise(points.select(array_to_vector(unit).alias("features")))
+    model = KMeans(k=clusters, seed=0, maxIter=100, tol=1e-9).fit(features)
+    return np.array(sorted(np.round(model.clusterCenters(), 9).tolist()))
+
+
+def refine(points: DataFrame, centres: np.ndarray, clusters: int, gain: float = 0.0) -> Clustering:
+    """Run Lloyd's passes over all rows until the grouping is stable.
+
+    That is when no row moves, or when a pass shortens the total distance by no more than the
+    share ``gain``. Every other pass shortens it, so the passes end without a limit on their number.
+    """
+    result, cost = None, math.inf
+    while True:
         tallies = _tally(points, centres, centres if result is None else result.anchors)
-        moved, total = (sum(row[name] for row in tallies) for name in ("moved", "size"))
+        before, cost = cost, sum(row.cost for row in tallies)
         spread_out = sorted((row for row in tallies if row.gap > _SAME_POINT), key=lambda r: -r.gap)
         refills = [row.farthest for row in spread_out[: clusters - len(tallies)]]
         same_clusters = result is not None and len(result.centres) == len(centres) == len(tallies)
-        if same_clusters and not refills and moved <= settled * total:
-            break
+        is_stable = before - cost <= gain * cost or not any(row.moved for row in tallies)
+        if same_clusters and not refills and is_stable:
+            return result
         # Rounding hides the order in which tasks happened to add up, so a rerun is identical.
         means = np.array([np.array(row.sums) / row.size for row in tallies]).round(9)
-        result = Clustering(centres[[row.cluster for row in tallies]], means)
+        sizes = np.array([row.size for row in tallies])
+        result = Clustering(centres[[row.cluster for row in tallies]], means, sizes)
         centres = np.vstack([means, *refills])
-    return result
-
-
-def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points - centres[closest_centres(points, centres)[:, 0]]) ** 2).sum(axis=1)
 
 
 def _tally(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> list[Row]:
-    """One row per used cluster: its size, vector sum, newcomers and farthest point."""
+    """One row per used cluster: its size, vector sum, cost, newcomers and farthest point."""
 
     def tally(batches):
         for rows in regrouped(batches, _BATCH_ROWS):
             units = unit_rows(rows["vector"])
-            cluster = closest_centres(units, centres)[:, 0]
-            moved = cluster != closest_centres(units, earlier)[:, 0]
+            cluster = closest_centres(units, centres)
+            moved = cluster != closest_centres(units, earlier)
             gap = ((units - centres[cluster]) ** 2).sum(axis=1)
             order = np.lexsort((-gap, cluster))
             used, starts, sizes = np.unique(cluster[order], return_index=True, return_counts=True)
@@ -107,6 +100,7 @@ def _tally(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> list[
                     "size": sizes,
                     "moved": np.add.reduceat(moved[order].astype(np.int64), starts),
                     "sums": list(np.add.reduceat(units[order], starts)),
+                    "cost": np.add.reduceat(gap[order], starts),
                     "gap": gap[order[starts]],
                     "farthest": list(units[order[starts]]),
                 }
@@ -121,6 +115,7 @@ def _tally(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> list[
             F.sum("size").alias("size"),
             F.sum("moved").alias("moved"),
             F.expr(f"array({sums}) AS sums"),
+            F.sum("cost").alias("cost"),
             F.max("gap").alias("gap"),
             F.max_by("farthest", F.struct("gap", "farthest")).alias("farthest"),
         )

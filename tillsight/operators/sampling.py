@@ -7,8 +7,3 @@ from pyspark.sql import functions as F
 def fixed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer: those whose key has the smallest MD5."""
     return rows.orderBy(F.md5(F.col(key).cast("string")), key).limit(size)
-
-
-def thinned(rows: DataFrame, key: str, about: int, out_of: int) -> DataFrame:
-    """About ``about`` of ``out_of`` rows, chosen without a shuffle, for fitting and tuning."""
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(max(out_of, 1))) < about)

@@ -1,4 +1,4 @@
-"""Learning labels from the words of a text, with MLlib."""
+"""Learning a few given labels from the words of a text, with MLlib."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,13 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions import evaluated_once
-from tillsight.functions.text import terms
+from tillsight.functions.text import terms_and_pairs
 from tillsight.sources.scratch import materialise
 
 # Hashing fixes the size of the model, however large the vocabulary grows.
 FEATURES = 2**14
-MAX_LABELS = 500
 
 
 @dataclass(frozen=True)
@@ -36,12 +34,11 @@ class TextClassifier:
         return scored.select(*rows.columns, chances.alias("chances"))
 
 
-def train_classifier(examples: DataFrame, text: str, label: Column) -> TextClassifier:
-    """Learn ``label`` from ``text``, using the rows that have both."""
+def train_classifier(examples: DataFrame, text: str, **conditions: Column) -> TextClassifier:
+    """Learn from ``text`` which named condition a row meets, using the rows that meet one."""
+    label = F.coalesce(*[F.when(holds, name) for name, holds in conditions.items()])
     examples = examples.select(text, label.alias("name")).dropna()
-    labels = sorted(row.name for row in examples.select("name").distinct().take(MAX_LABELS + 1))
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} labels are free text, not a vocabulary")
+    labels = sorted(row.name for row in examples.select("name").distinct().collect())
     if len(labels) < 2:
         return TextClassifier(labels, None)
     number = F.array_position(F.lit(labels), F.col("name")) - 1
@@ -51,9 +48,5 @@ def train_classifier(examples: DataFrame, text: str, label: Column) -> TextClass
 
 
 def _with_features(rows: DataFrame, text: str) -> DataFrame:
-    def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, no: F.concat_ws(" ", F.get(words, no - 1), word))
-        return F.concat(words, pairs)
-
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(rows.withColumn("tokens", evaluated_once(terms(text), with_pairs)))
+    return hashing.transform(rows.withColumn("tokens", terms_and_pairs(text)))

@@ -21,19 +21,36 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def closest_centres(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """For each point, the numbers of its ``count`` nearest centres, the nearest first."""
+def closest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each point, the number of its nearest centre."""
     half_lengths = 0.5 * (centres * centres).sum(axis=1)
-    found = []
-    for block in _blocks(len(points), len(centres)):
-        remoteness = half_lengths - points[block] @ centres.T
-        if count == 1:
-            found.append(remoteness.argmin(axis=1)[:, None])
-        else:
-            found.append(remoteness.argsort(axis=1)[:, :count])
+    blocks = _blocks(len(points), len(centres))
+    found = [(half_lengths - points[block] @ centres.T).argmin(axis=1) for block in blocks]
     return np.concatenate(found).astype(np.int32)
 
 
+def cells_to_visit(
+    points: np.ndarray, centres: np.ndarray, sizes: np.ndarray, reach: float, least_rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of (point, cell) for the cells whose border is close to the point.
+
+    Close is ``reach`` times the point's distance from its own centre. The nearest cells that
+    together hold ``least_rows`` are visited in any case.
+    """
+    lengths, few = (centres * centres).sum(axis=1), min(least_rows, len(centres))
+    for block in _blocks(len(points), len(centres)):
+        squares = np.maximum(1 + lengths - 2 * points[block] @ centres.T, 0)
+        rows = np.arange(len(squares))[:, None]
+        nearest = squares.argpartition(few - 1, axis=1)[:, :few]
+        nearest = nearest[rows, squares[rows, nearest].argsort(axis=1)]
+        own, home = squares[rows, nearest[:, :1]], nearest[:, 0]
+        apart = np.maximum(lengths[home, None] + lengths - 2 * centres[home] @ centres.T, 0)
+        visit = squares - own <= 2 * reach * np.sqrt(own * apart)
+        visit[rows, nearest] |= sizes[nearest].cumsum(axis=1) - sizes[nearest] < least_rows
+        point, cell = visit.nonzero()
+        yield point + block.start, cell.astype(np.int32)
+
+
 def best_matches(
     queries: pa.Table,
     documents: pa.Table,

@@ -9,26 +9,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import astuple
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillsight.operators.clustering import refine, sample_directions
+from tillsight.operators.clustering import Clustering, refine
 from tillsight.operators.matches import AttributeFilter, best_per_query
 from tillsight.operators.ranking import top_per_group
-from tillsight.operators.sampling import fixed_sample, thinned
-from tillsight.operators.vector_math import best_matches, closest_centres, regrouped, unit_rows
+from tillsight.operators.sampling import fixed_sample
+from tillsight.operators.vector_math import best_matches, cells_to_visit, regrouped, unit_rows
+from tillsight.sources.literals import literal_rows
 from tillsight.sources.scratch import materialise
 
 MAX_BROADCAST_QUERIES = 4096
-MAX_CELLS = 32_768
 TILE_ROWS = 16_384
 _SCAN_ROWS = 65_536
-_TRAINING_ROWS_PER_CELL = 64
-_TUNING_QUERIES = 256
+_WORTHWHILE_GAIN = 0.02
+_ROWS_PER_RESULT = 6
 _NOISE_PLACES = 12
 
 
@@ -73,63 +72,44 @@ def approximate_neighbours(
     queries: DataFrame,
     documents: DataFrame,
     limit: int,
-    recall: float = 0.95,
+    reach: float = 0.25,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Most of each query's ``limit`` best documents, with their true similarities.
 
-    Documents are divided into k-means cells, and a query visits only the cells nearest to it. How
-    many it takes to find the share ``recall`` of the true neighbours is measured, by searching
-    exactly for a sample of the queries.
+    All documents are divided into k-means cells, whose number grows with their square root. A
+    query visits its own cell and those whose border is near, so one at the edge of a cell looks
+    further than one in the middle. A greater ``reach`` finds more and costs more.
     """
     queries = queries.select("query_id", "vector")
     # Ties go to the lowest ids, so further copies of a vector could never be returned.
     documents = materialise(
         top_per_group(documents, ["vector"], ["doc_id"], limit).select("doc_id", "vector")
     )
-    total = documents.count()
-    cells = min(MAX_CELLS, max(math.isqrt(total) // 4, 4 * total // TILE_ROWS))
-    if cells < 2:
-        return exact_neighbours(queries, documents, limit, _NOISE_PLACES, tile_rows=tile_rows)
-
-    training = materialise(thinned(documents, "doc_id", _TRAINING_ROWS_PER_CELL * cells, total))
-    seeds = sample_directions(training, "doc_id", cells, total)
-    clustering = refine(training, seeds, cells, max_passes=4)
-    filed = materialise(
-        clustering.assign(documents).select("doc_id", "vector", F.col("cluster_id").alias("cell"))
-    )
-    visits = _visits_needed(queries, filed, clustering.anchors, limit, recall)
-    routes = materialise(_choose_cells(queries, clustering.anchors, visits))
-    visitors = routes.select("query_id", "vector", F.explode("cells").alias("cell"))
-    match = partial(best_matches, limit=limit, places=_NOISE_PLACES)
-    matches = _match_within_cells(visitors, filed, match, _match_schema(queries, filed), tile_rows)
+    schema = _match_schema(queries, documents)
+    matches = literal_rows(queries.sparkSession, [], schema)
+    if cells := math.ceil(math.sqrt(documents.count()) / 2):
+        seeds = unit_rows(fixed_sample(documents, "doc_id", cells).toArrow()["vector"])
+        clustering = refine(documents, seeds, cells, _WORTHWHILE_GAIN)
+        filed = materialise(clustering.assign(documents).withColumnRenamed("cluster_id", "cell"))
+        visitors = materialise(_visitors(queries, clustering, reach, _ROWS_PER_RESULT * limit))
+        match = partial(best_matches, limit=limit, places=_NOISE_PLACES)
+        matches = _match_within_cells(visitors, filed.drop("distance"), match, schema, tile_rows)
     return best_per_query(matches, "similarity", limit, places=None)
 
 
-def _visits_needed(
-    queries: DataFrame, filed: DataFrame, anchors: np.ndarray, limit: int, recall: float
-) -> int:
-    sample = fixed_sample(queries, "query_id", _TUNING_QUERIES)
-    vectors = dict(sample.collect())
-    if not vectors:
-        return 1
-    visiting_order = closest_centres(unit_rows(pa.array(vectors.values())), anchors, len(anchors))
-    turn_of_cell = dict(zip(vectors, visiting_order.argsort(axis=1)))
-    truth = exact_neighbours(sample, filed, limit, _NOISE_PLACES, carry=["cell"])
-    turns = [turn_of_cell[row.query_id][row.cell] for row in truth.collect()]
-    return 1 + int(np.quantile(turns, recall, method="higher"))
-
+def _visitors(queries: DataFrame, cells: Clustering, reach: float, least_rows: int) -> DataFrame:
+    """Each query once for every ``cell`` that it visits."""
+    anchors, sizes = cells.anchors, cells.sizes
 
-def _choose_cells(queries: DataFrame, anchors: np.ndarray, visits: int) -> DataFrame:
-    def choose(batches):
+    def route(batches):
         for rows in regrouped(batches, _SCAN_ROWS):
-            cells = closest_centres(unit_rows(rows["vector"]), anchors, visits)
-            starts = np.arange(0, cells.size + 1, visits, dtype=np.int32)
-            chosen = pa.ListArray.from_arrays(starts, cells.ravel())
-            yield from rows.append_column("cells", chosen).to_batches()
+            points = unit_rows(rows["vector"])
+            for query, cell in cells_to_visit(points, anchors, sizes, reach, least_rows):
+                yield from rows.take(query).append_column("cell", pa.array(cell)).to_batches()
 
-    added = StructType.fromDDL("cells array<int>")
-    return queries.mapInArrow(choose, StructType(queries.schema.fields + added.fields))
+    added = StructType.fromDDL("cell int")
+    return queries.mapInArrow(route, StructType(queries.schema.fields + added.fields))
 
 
 def _match_within_cells(
@@ -140,7 +120,7 @@ def _match_within_cells(
     def strips(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
 
-    # One row per cell, so at most MAX_CELLS.
+    # One row per cell: half a million for a trillion documents.
     grid = F.broadcast(strips(queries, "query_strip").join(strips(documents, "doc_strip"), "cell"))
 
     def tiled(side: DataFrame, key: str, own: str, other: str) -> GroupedData:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.naive_bayes import label_with_confidence
 from tillsight.operators.text_classifier import train_classifier
 from tillsight.plans.feedback.labels import confusion_matrix
 from tillsight.plans.learning import SCORING_START
@@ -21,7 +22,7 @@ def feedback_sentiment_model(
     """Learn sentiment from the stars of earlier comments, and write scores for the later ones."""
     earlier, later = _split_feedback(spark, data_dir, scoring_start)
     rating, chances = F.col("rating"), F.col("chances")
-    mood = F.when(rating.isin(1, 2), "negative").when(rating.isin(4, 5), "positive")
+    moods = {"negative": rating.isin(1, 2), "positive": rating.isin(4, 5)}
     score = F.coalesce(
         F.try_element_at(chances, F.lit("positive")),
         1 - F.try_element_at(chances, F.lit("negative")),
@@ -29,7 +30,7 @@ def feedback_sentiment_model(
     )
     sentiment = F.when(F.col("positive_score") >= 0.5, "positive").otherwise("negative")
     scored = (
-        train_classifier(earlier, "feedback_text", mood)
+        train_classifier(earlier, "feedback_text", **moods)
         .score(later, "feedback_text")
         .select("feedback_id", "rating", score.alias("positive_score"))
         .withColumn("sentiment", sentiment)
@@ -48,14 +49,9 @@ def feedback_theme_model(
     The confusion matrix of recorded and model themes is stored as ``feedback_theme_confusion``.
     """
     earlier, later = _split_feedback(spark, data_dir, scoring_start)
-    likeliest = F.array_max(F.arrays_zip(F.map_values("chances"), F.map_keys("chances")))
-    labelled = (
-        train_classifier(earlier, "feedback_text", F.col("feedback_theme"))
-        .score(later, "feedback_text")
-        .withColumn("best", likeliest.cast("struct<confidence: double, model_theme: string>"))
-        .selectExpr(
-            "feedback_id", "feedback_theme AS recorded_theme", "best.model_theme", "best.confidence"
-        )
+    found = label_with_confidence(earlier, later, "feedback_id", "feedback_text", "feedback_theme")
+    labelled = later.join(found, "feedback_id", "left").selectExpr(
+        "feedback_id", "feedback_theme AS recorded_theme", "label AS model_theme", "confidence"
     )
     warehouse = Warehouse(spark, warehouse_dir)
     written = warehouse.store("feedback_theme_labels", labelled)

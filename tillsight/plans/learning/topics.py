@@ -4,13 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.vectors import is_usable
-from tillsight.operators.clustering import refine, sample_directions, starting_centres
+from tillsight.operators.clustering import fitted_centres, refine
 from tillsight.sources.raw import open_tables
 
-_STARTING_SAMPLE = 2048
-_MAX_PASSES = 100
-_SETTLED_SHARE = 0.002
-
 
 def feedback_topic_clusters(spark: SparkSession, data_dir: str, topics: int = 7) -> DataFrame:
     """Group comments into topics by k-means on their vectors, beside their recorded themes."""
@@ -19,10 +15,7 @@ def feedback_topic_clusters(spark: SparkSession, data_dir: str, topics: int = 7)
         .where(is_usable("text_vector"))
         .selectExpr("feedback_id", "feedback_theme AS recorded_theme", "text_vector AS vector")
     )
-    total = comments.count()
-    if not total:
+    if comments.isEmpty():
         return comments.drop("vector").withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    sample = sample_directions(comments, "feedback_id", _STARTING_SAMPLE, total)
-    centres = starting_centres(sample, topics)
-    clustering = refine(comments, centres, topics, _MAX_PASSES, _SETTLED_SHARE)
+    clustering = refine(comments, fitted_centres(comments, topics), topics)
     return clustering.assign(comments).drop("vector")
