@@ -20,13 +20,14 @@ from tillsight.plans.exchange.corpus_files import (
     loaded_records,
     text_csv_export,
 )
+from tillsight.plans.telemetry.events import telemetry_flatten_events
 from tillsight.plans.telemetry.files import DocumentTable, report_fields
 from tillsight.sources.corpora import CASES, CORPORA, FEEDBACK
 from tillsight.sources.csv_files import read_csv
 from tillsight.sources.folders import Folder
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import open_tables
-from tillsight.sources.stage import list_files
+from tillsight.sources.stage import copy_files, list_files
 
 
 def csv_file(folder: Path, corpus, *records) -> list[str]:
@@ -97,6 +98,23 @@ def test_every_line_is_loaded_whole_or_set_aside(spark, warehouse, tmp_path):
     assert report_fields(table.documents()).where("battery_percent = 7").count() == 1
 
 
+def test_a_report_that_repeats_a_key_is_kept_with_the_last_value(spark, tables_of):
+    payload = '{"events": [], "events": [{"type": "boot", "type": "jam"}]}'
+    data_dir = tables_of(terminal_telemetry=[{"report_id": 1, "payload": payload}])
+    events = telemetry_flatten_events(spark.newSession(), data_dir)
+    assert rows_of(events, "event_type") == [("jam",)]
+
+
+def test_files_are_copied_byte_for_byte(spark, tmp_path):
+    contents = [random.Random(0).randbytes(3_000_000), b"no line feed"]
+    for folder, content in zip("ab", contents):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "same name.csv").write_bytes(content)
+    landing = tmp_path / "landing"
+    copy_files([f"{tmp_path}/a", f"{tmp_path}/b/same name.csv"], Folder(spark, str(landing)))
+    assert sorted(path.read_bytes() for path in landing.iterdir()) == sorted(contents)
+
+
 def test_listing_matches_whole_paths_and_skips_hidden_files(spark, tmp_path):
     stage = tmp_path / "a stage"
     for name in ("day=1/a.txt", "day=1/.hidden", "day=1/_SUCCESS", "day=2/deep/b", "old/day=1/c"):

@@ -44,9 +44,10 @@ def with_documents(
 
     ``shape`` is its type: the whole VARIANT, or more cheaply a struct of the wanted keys, in which
     whatever is missing or does not fit is null. Other rows are dropped, or get a null document
-    with ``keep_rejected``. An object that repeats a key counts as invalid unless
-    ``spark.sql.variant.allowDuplicateKeys`` is set.
+    with ``keep_rejected``. Where an object repeats a key the last value wins; Spark offers that
+    only as a setting of the session, which is switched on here.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # Spark stops reading after the first JSON value. Parsing the text as the first half of a
     # pair, and finding the second half where it belongs, proves that nothing trails the object.
     seal = F.crc32(F.col(text).cast("binary"))

@@ -16,7 +16,7 @@ from tillsight.sources.corpora import CORPORA, Corpus
 from tillsight.sources.csv_files import read_csv
 from tillsight.sources.raw import RawTables, open_tables
 from tillsight.sources.schemas import SCHEMAS
-from tillsight.sources.stage import copy_text_files, list_files
+from tillsight.sources.stage import copy_files, list_files
 from tillsight.sources.stored import StoredTable
 from tillsight.sources.warehouse import FileSet, Warehouse
 
@@ -37,12 +37,11 @@ def exported_files(warehouse: Warehouse, corpus: Corpus) -> FileSet:
 
 
 def export_corpus(tables: RawTables, warehouse: Warehouse, corpus: Corpus) -> DataFrame:
-    """Replace the export of a corpus, log its files, and return its records."""
+    """Replace the export of a corpus, store the list of its files, and return its records."""
     rows = tables[corpus.table].select(*exchange_schema(corpus).names)
     export = exported_files(warehouse, corpus)
     records = export_csv(rows, corpus.id, export)
-    for file in list_files(export.current()).collect():
-        log.info("exported %s: %s, %d bytes", corpus.table, file.path, file.size_bytes)
+    warehouse.store(f"{corpus.table}_export_files", list_files(export.current()))
     return records.select(
         F.lit(corpus.name).alias("corpus"),
         F.col(corpus.id).alias("record_id"),
@@ -72,7 +71,7 @@ def load_corpora(
     """
 
     def try_load(corpus: Corpus) -> StoredTable:
-        copy = partial(copy_text_files, files[corpus])
+        copy = partial(copy_files, files[corpus])
         landing = warehouse.files(f"{corpus.table}_landing").replace(copy)
         rows = read_csv(warehouse.spark, [landing.path], exchange_schema(corpus))
         trial = warehouse.table(f"trial_{corpus.table}").replace(rows)

@@ -1,12 +1,24 @@
 """Folders of plain files through which data enters and leaves."""
 
-from collections.abc import Sequence
+import shutil
+import sys
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.sources.folders import Folder
 
+# Tasks carry these functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The stores that tasks can stream from and to: Spark's scheme for each, and Arrow's.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
+
 
 def list_files(stage: Folder, pattern: str = ".*") -> DataFrame:
     """``path`` within the stage and ``size_bytes`` of the data files that wholly match a pattern.
@@ -31,14 +43,30 @@ def write_lines(lines: DataFrame, stage: Folder, subfolders: Sequence[str] = ())
     lines.write.partitionBy(*subfolders).text(stage.path, compression="none")
 
 
-def copy_text_files(paths: Sequence[str], landing: Folder) -> None:
-    """Copy UTF-8 files into a new folder, file by file on the executors.
+def open_store(location: str) -> tuple[fs.FileSystem, str]:
+    """For use in tasks: the file system of a path as Spark spells it, and the path within it."""
+    scheme, _, path = location.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + path.lstrip("/")
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, '/:@')}")
+
 
-    Each file is held in memory whole, so it should be of the size that the exports have. A copy
-    has a new name and always ends in a line feed.
+def copy_files(paths: Sequence[str], landing: Folder) -> None:
+    """Copy files, and the files in folders, into a new folder. Tasks stream them byte for byte.
+
+    A copy is named after a digest of its source path, so a retried task writes the same file.
     """
-    content = F.col("value")
-    without_last_break = F.when(content.endswith("\n"), F.left(content, F.length(content) - 1))
-    files = landing.spark.read.text(list(paths), wholetext=True)
-    copies = files.select(without_last_break.otherwise(content))
-    copies.write.option("maxRecordsPerFile", 1).text(landing.path, compression="none")
+    target = landing.create().uri
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                (source, old), (sink, new) = open_store(file["path"]), open_store(file["copy"])
+                with source.open_input_stream(old, None) as reader:
+                    with sink.open_output_stream(new, None) as writer:
+                        shutil.copyfileobj(reader, writer)
+            yield batch
+
+    files = landing.spark.read.load(list(paths), format="binaryFile")
+    planned = files.select("path", F.concat(F.lit(f"{target}/"), F.md5("path")).alias("copy"))
+    planned.mapInArrow(copy, planned.schema).write.format("noop").mode("append").save()
