@@ -5,15 +5,21 @@ The questions, answers and comments are made up for the tests.
 
 import re
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from itertools import product
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, attempt, fee_line, rows_of, run_sql, write_tables
-from tillsight.plans.assistant.judging import eval_judged_answers, eval_run_scorecard
-from tillsight.plans.assistant.questions import natural_language_questions
+from tests.support import assert_same_rows, attempt, fee_line, rows_of, run_sql
+from tillsight.plans.assistant.claims import sentence_scores
+from tillsight.plans.assistant.judging import (
+    eval_judged_answers,
+    eval_run_scorecard,
+    judge_agreement,
+)
+from tillsight.plans.assistant.questions import assistant_answers, natural_language_questions
 from tillsight.plans.assistant.scoring import tool_selection_accuracy
 from tillsight.plans.feedback.complaints import negative_feedback_summary
 from tillsight.plans.feedback.labels import (
@@ -22,32 +28,56 @@ from tillsight.plans.feedback.labels import (
     theme_zero_shot_confusion,
 )
 
+MANAGER = "SOUTHERN_EUROPE_MANAGER"
+MONTHS = {"May": 5, "June": 6, "July": 7, "August": 8}
+GLOSSARY = [
+    *((name, "filter", "month", [f"2025-{number:02d}"]) for name, number in MONTHS.items()),
+    *((name, "filter", "acquiring_region", [name]) for name in ("DACH", "Southern Europe")),
+    ("Nuvrand", "filter", "card_scheme", ["Nuvrand"]),
+    ("rated below 3", "filter", "rating", ["0", "1", "2"]),
+    ("segment", "dimension", "merchant_segment", []),
+    ("date", "dimension", "date", []),
+    ("take by card", "metric", "processed_volume", []),
+    ("pay in fees", "metric", "total_fees", []),
+]
 # Each question with its answer, or its status, for an administrator and for the regional manager.
 QUESTIONS = {
-    "How much did Olá Holdings take by card in July?": ("130.00", "100.00"),
-    "How much did Olá Holdings take by card in July 2024?": ("no_data", "no_data"),
-    "How much did Olá Holdings pay in fees in July?": ("3.00", "1.00"),
-    "How much did Nord Holdings lose to disputes in August?": ("7.00", "unknown_merchant"),
-    "How much did Sud Holdings take by card?": ("unknown_merchant", "unknown_merchant"),
-    "What share of attempts went through at Olá Holdings in August?": ("0.00", "0.00"),
-    "Order the regions of Olá Holdings by takings.": (
-        "Southern Europe: 100.00; DACH: 30.00",
-        "Southern Europe: 100.00",
+    "May I see the processed volume?": ("177", "140"),
+    "What was processed volume in DACH?": ("37", "no_data"),
+    "what was processed volume in august?": ("7", "0"),
+    "What was processed volume from June to August?": ("177", "140"),
+    "What was processed volume in June and August?": ("47", "40"),
+    "Volume for DACH or Southern Europe, for Nuvrand, please.": ("107", "100"),
+    "Show volume by region and segment.": (
+        "Southern Europe / SMB 140; DACH / SMB 30; DACH / (none) 7",
+        "Southern Europe / SMB 140",
     ),
-    "What was our net fee revenue across the whole period?": ("1.00", "1.00"),
+    "Give me total fees and merchant count.": ("3; 3", "1; 1"),
+    "How much did Olá Holdings take by card in July?": ("130", "100"),
+    "How much did Olá Holdings pay in fees in July?": ("3", "1"),
+    "How much did Nord Holdings lose to disputes in August?": ("7", "not_understood"),
+    "What was our net fee revenue across the whole period?": ("1", "1"),
     "Which month had the lowest approval rate?": (
-        "2025-08-01: 50.00; 2025-07-01: 100.00",
-        "2025-08-01: 0.00; 2025-07-01: 100.00",
+        "2025-08-01 50; 2025-06-01 100; 2025-07-01 100",
+        "2025-08-01 0; 2025-06-01 100; 2025-07-01 100",
+    ),
+    "The most common decline reason in August, compared with the other months?": (
+        "named months Expired 1; named months (none) 1; other months (none) 3",
+        "named months Expired 1; other months (none) 2",
     ),
-    "What was the most common decline reason in August?": ("Expired: 1.00", "Expired: 1.00"),
-    "How many merchants are there?": ("3.00", "1.00"),
+    "Approval rates dipped in August. What happened, and why?": ("C2; 50", "C2; 0"),
     "What did Olá Holdings tell us about the late payout in July?": ("F2; F1", "F1"),
-    "Find feedback mentioning payout where the rating is below 3.": ("F3; F1", "F1"),
+    "Find feedback rated below 3 mentioning payout.": ("F3; F1", "F1"),
     "Show support cases about the printer.": ("C1", "no_data"),
-    "Show volume by fee type.": ("fan_out", "fan_out"),
-    "How many merchants in July?": ("fan_out", "fan_out"),
-    "Will it rain?": ("not_understood", "not_understood"),
-    None: ("not_understood", "not_understood"),
+    "What was the volume in May?": ("outside_period",) * 2,
+    "What was the approval rate for Visa?": ("not_understood",) * 2,
+    "Show volume except for DACH.": ("not_understood",) * 2,
+    "Show cases about the printer in Narnia.": ("not_understood",) * 2,
+    "Find cases rated below 3 about the printer.": ("not_applicable",) * 2,
+    "Show volume by fee type.": ("fan_out",) * 2,
+    "How many merchants in July?": ("fan_out",) * 2,
+    "Will it rain?": ("not_understood",) * 2,
+    None: ("not_understood",) * 2,
 }
 
 
@@ -56,22 +86,39 @@ def comment(feedback_id, text, rating=1, merchant_id=1, **others):
     return {**own, "merchant_id": merchant_id, **others}
 
 
-@pytest.fixture(scope="module")
-def questions_dir(tmp_path_factory):
-    july = date(2025, 7, 9)
-    return write_tables(
-        tmp_path_factory.mktemp("questions"),
-        eval_questions=[{"question_id": str(no), "question": q} for no, q in enumerate(QUESTIONS)],
+def asked(questions, roles):
+    pairs = enumerate(product(questions, roles))
+    rows = [dict(question_id=no, question=text, role_name=role) for no, (text, role) in pairs]
+    names = "phrase", "kind", "target", "allowed_values"
+    return {
+        "assistant_questions": rows,
+        "glossary": [dict(zip(names, entry)) for entry in GLOSSARY],
+    }
+
+
+def in_short(row):
+    figure = f"{row.answer_value:g}" if row.tool_name == "metric_lookup" else None
+    return " ".join(filter(None, (row.period, row.label, figure))) or row.status
+
+
+def test_questions_are_answered_rightly_or_refused_within_the_callers_rights(spark, tables_of):
+    july, august = date(2025, 7, 9), date(2025, 8, 2)
+    profiles = [(1, "Southern Europe", "SMB"), (2, "DACH", "SMB"), (3, "DACH", None)]
+    members = [("Olá Holdings", 1), ("Olá Holdings", 1), (" olá holdings", 2), ("Nord Holdings", 3)]
+    cases = [(3, july, "Printer jams"), (1, august, "Issuer down"), (1, july, "Issuer down")]
+    data_dir = tables_of(
+        **asked(QUESTIONS, ["SYSADMIN", MANAGER, None]),
         merchants=[
-            {"merchant_id": 1, "dba_name": "Olá Bakery", "acquiring_region": "Southern Europe"},
-            {"merchant_id": 2, "dba_name": " OLÁ Café", "acquiring_region": "DACH"},
-            {"merchant_id": 3, "dba_name": "Nord Vets", "acquiring_region": "DACH"},
+            dict(merchant_id=no, acquiring_region=region, merchant_segment=segment)
+            for no, region, segment in profiles
         ],
+        merchant_groups=[dict(group_name=name, merchant_id=no) for name, no in members],
         authorisations=[
-            attempt("a", 1, amount="100"),
+            attempt("a", 1, amount="100", card_scheme="Nuvrand"),
             attempt("b", 2, amount="30"),
             attempt("c", 1, "2025-08-01", result="Declined", decline_reason="Expired"),
-            attempt("d", 3, "2025-08-01", "7", chargeback_flag=True),
+            attempt("d", 3, "2025-08-01", "7", chargeback_flag=True, card_scheme="Nuvrand"),
+            attempt("e", 1, "2025-06-30", "40"),
         ],
         fee_lines=[fee_line("1", "a", "1"), fee_line("2", "b", "2", "Pass-through")],
         merchant_feedback=[
@@ -79,31 +126,44 @@ def questions_dir(tmp_path_factory):
             comment("F2", "Late payout", 4, 2, feedback_date=july),
             comment("F3", "Late payout", 1, 3, feedback_date=july),
         ],
-        support_cases=[{"case_id": "C1", "merchant_id": 3, "case_text": "Printer jams"}],
+        support_cases=[
+            dict(case_id=f"C{no}", merchant_id=merchant, opened_date=day, case_text=text)
+            for no, (merchant, day, text) in enumerate(cases, 1)
+        ],
     )
+    answers, found = assistant_answers(spark, data_dir), defaultdict(list)
+    for row in answers.orderBy("subject", "period", "position").collect():
+        found[row.question, row.role_name].append(in_short(row))
+    for question, expected in QUESTIONS.items():
+        replies = ["; ".join(found[question, role]) for role in ("SYSADMIN", MANAGER, None)]
+        assert replies == [*expected, "no_access"], question
 
 
-@pytest.mark.parametrize("side, role", [(0, "ACCOUNTADMIN"), (1, "SOUTHERN_EUROPE_MANAGER")])
-def test_questions_are_answered_within_the_callers_rights(spark, questions_dir, side, role):
-    answers = natural_language_questions(spark, questions_dir, role=role).collect()
-    found = {row.question: row.answer_text or row.status for row in answers}
-    assert found == {question: expected[side] for question, expected in QUESTIONS.items()}
+def test_a_breakdown_has_all_its_groups(spark, tables_of):
+    days = [str(date(2025, 6, 1) + timedelta(days=no)) for no in range(120)]
+    attempts = [attempt(day, day=day, amount=str(200 - no)) for no, day in enumerate(days)]
+    data_dir = tables_of(**asked(["Show volume by date."], ["SYSADMIN"]), authorisations=attempts)
+    answer = rows_of(assistant_answers(spark, data_dir), "position", "label", "answer_value")
+    assert answer == [(no + 1, day, 200 - no) for no, day in enumerate(days)]
 
 
-def test_all_sample_questions_are_routed_and_takings_match_sql(spark, large_dir):
+def test_sample_questions_are_answered_and_takings_match_sql(spark, large_dir):
     answers = natural_language_questions(spark, large_dir).collect()
-    assert {row.status for row in answers} == {"answered", "no_data", "unknown_merchant"}
+    refused = [row for row in answers if row.status not in ("answered", "no_data")]
+    assert len(refused) < 0.1 * len({row.question_id for row in answers})
+    assert all(re.match(r"unknown words: \w+ holdings", row.detail) for row in refused)
     _, expected = run_sql(
         large_dir,
-        r"""
-        SELECT question_id, sum(auth_amount * if(auth_result = 'Approved', 1, 0))::DOUBLE AS volume
+        """
+        SELECT question_id, sum(auth_amount * if(auth_result = 'Approved', 1, 0))::DOUBLE
         FROM (SELECT DISTINCT * FROM authorisations) JOIN merchants USING (merchant_id)
-        JOIN eval_questions ON lower(question) = lower(printf(
-            'How much did %s Holdings take by card in %s?',
-            regexp_extract(dba_name, '\p{L}+'), monthname(auth_timestamp)))
-        GROUP BY ALL HAVING volume IS NOT NULL""",
+        JOIN (SELECT DISTINCT lower(trim(group_name)) AS name, merchant_id FROM merchant_groups)
+            USING (merchant_id)
+        JOIN eval_questions ON lower(question) = lower(
+            printf('How much did %s take by card in %s?', name, monthname(auth_timestamp)))
+        GROUP BY ALL""",
     )
-    takings = [row for row in answers if "take by card" in row.question and row.answer_text]
+    takings = [row for row in answers if "take by card" in row.question and row.position]
     assert expected and {row.question_id: row.answer_value for row in takings} == dict(expected)
 
 
@@ -112,12 +172,13 @@ def test_the_judge_explains_its_scores(spark, tables_of):
     two_flaws = "no tool call supports it; gives no figure"
     cases = [
         ("exact_numeric", "90% of them", "In 2025: 90.4", worked, (1, 1, "")),
-        ("exact_numeric", "90% of them", "137", worked, (0, 0.75, "gives a share above 100%")),
-        ("exact_numeric", "90% of them", "Most", failed, (0, 0.5, two_flaws)),
+        ("exact_numeric", "90% of them", "137", worked, (0, 0.25, "gives a share above 100%")),
+        ("exact_numeric", "90% of them", "Most", failed, (0, 0.0625, two_flaws)),
+        ("exact_numeric", "90% of them", "90%. Or 80%.", worked, (0, 0.25, "contradicts itself")),
         ("exact_numeric", "Nothing was recorded.", "I found nothing.", None, (1, 1, "")),
-        ("ranked_list", "A, then B, then C, then D.", "a, b, d, c", worked, (0.5, 1, "")),
-        ("ranked_list", "A, then B.", "A, then A.", worked, (0.5, 0.75, "ranks an item twice")),
-        ("qualitative", "the reader froze", "The printer froze.", worked, (2 / 3, 1, "")),
+        ("ranked_list", "A, then B, then C, then D.", "a, b, d, c", worked, (0.25, 1, "")),
+        ("ranked_list", "A, then B.", "A, then A.", worked, (0.25, 0.25, "ranks an item twice")),
+        ("qualitative", "the reader froze", "The printer froze.", worked, (0.25, 1, "")),
         ("qualitative", "the reader froze", "I found nothing on the reader.", worked, (0, 1, "")),
         ("qualitative", "the reader froze", None, worked, (0, 0, "says nothing")),
         ("qualitative", None, "Anything", worked, (None, 1, "")),
@@ -132,6 +193,34 @@ def test_the_judge_explains_its_scores(spark, tables_of):
     assert [row[4:] for row in rows_of(judged)] == [case[-1] for case in cases]
 
 
+@pytest.mark.parametrize(
+    "key, right, wrong",
+    [
+        ("August 2025, at 88.02%.", "August, at 88.02%.", "June 2024, at 12%."),
+        ("August 2025, at 88.02%.", "August, not June, at 88 percent.", "June 2025, at 88.02%."),
+        ("August 2025, at 88.02%.", "In 2025 it was August: 88.0%", "August 2024, at 88.02%."),
+        ("EUR 1,250,000 over 3 sites.", "We kept €1.25M.", "It comes to 1,250,000 payments."),
+        ("EUR 1,250,000 over 3 sites.", "1,250,000 euros, not 2M.", "2M, not EUR 1,250,000."),
+        ("EUR 900", "It is 900 euros.", "It is not 900 euros."),
+        ("EUR 900", "900", "$900"),
+        ("It fell from 94% to 88%.", "It went down to 88% from 94%.", "It went from 88% to 94%."),
+        ("It fell from 94% to 88%.", "It dropped from 94% to 88%.", "It rose: 94%, then 88%."),
+        ("Caller says the fee is high.", "No doubt the fee is high.", "The fee isn't high."),
+        ("Complaints rose sharply.", "Complaints rose sharply, yes.", "Complaints fell sharply."),
+        ("The reader froze 3 times.", "Our reader froze 3 times.", "The reader froze 9 times."),
+        ("X, then Y, then Z.", "From lowest to highest: Z, Y, X.", "Z leads, followed by Y and X."),
+    ],
+)
+def test_the_judge_passes_the_right_answer_and_fails_the_wrong_one(key, right, wrong):
+    good, bad = (min(sentence_scores(None, key, text, None), default=0) for text in (right, wrong))
+    assert (good, bad < 0.5) == (1, True)
+
+
+def test_the_judge_agrees_with_the_hand_grades(spark, large_dir):
+    agreement = dict(rows_of(judge_agreement(spark, large_dir), "metric_name", "agreement_pct"))
+    assert agreement["answer_correctness"] > 95 and agreement["logical_consistency"] > 95
+
+
 def test_the_scorecard_sums_up_the_single_scores(spark, odd_dir):
     scores = defaultdict(list)
     for row in tool_selection_accuracy(spark, odd_dir).collect():

@@ -2,52 +2,54 @@
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from tillsight.functions import evaluated_once
-from tillsight.functions.arithmetic import ratio_or_zero
-from tillsight.functions.text import comma_list, mentions, term_total, terms
+from tillsight.functions.text import comma_list, mentions, term_total
 from tillsight.operators.reshape import as_rows
-from tillsight.plans.assistant.scoring import (
-    answers_with_questions,
-    numbers_in,
-    states_figure,
-    with_tool_accuracy,
-)
+from tillsight.plans.assistant.claims import sentence_scores
+from tillsight.plans.assistant.scoring import answers_with_questions, numbers_in, with_tool_accuracy
 from tillsight.sources.raw import open_tables
 from tillsight.sources.sizing import on_all_cores
 
 Judge = Callable[[DataFrame], DataFrame]
 
 PASS_MARK = 0.5
-ABSTENTIONS = ("found nothing", "nothing was recorded", "no data", "cannot answer")
+PASSING_GRADE = 2
+ABSTENTIONS = ("found nothing", "nothing was recorded", "no data", "cannot answer", "i could not")
+_LEFT_BY_A_FLAW = 0.25
 _ASKS_FOR_SHARE = r"(?i)\b(share|rate|percentage)\b"
 
 
-def correctness(text: Column, expected: Column, answer_type: Column) -> Column:
+@F.pandas_udf(ArrayType(DoubleType()))
+def _claim_scores(
+    questions: pd.Series, keys: pd.Series, answers: pd.Series, kinds: pd.Series
+) -> pd.Series:
+    return pd.Series(map(sentence_scores, questions, keys.fillna(""), answers.fillna(""), kinds))
+
+
+def correctness(text: Column, expected: Column, claim_scores: Column) -> Column:
     """From 0 to 1, or null without an expected answer.
 
-    A figure must be within tolerance, and "nothing found" is right only where it is expected. A
-    ranked list scores the share of items in the right place, and prose the overlap of terms.
+    An answer is as good as the worst of its claims, and "nothing found" is right only where it is
+    expected. A figure must be within tolerance and of the right unit, month and direction. A list
+    must have the key's order, and prose must repeat the key without denying or misquoting it.
     """
-    figure = F.get(numbers_in(expected), 0)
-    gives_figure = evaluated_once(figure, lambda numeral: states_figure(text, numeral))
     abstains, should_abstain = (mentions(side, *ABSTENTIONS) for side in (text, expected))
     return (
         F.when(expected.isNull(), F.lit(None))
         .when(text.isNull(), 0.0)
-        .when((answer_type == "exact_numeric") & figure.isNotNull(), gives_figure.cast("double"))
         .when(abstains | should_abstain, (abstains & should_abstain).cast("double"))
-        .when(answer_type == "ranked_list", _share_in_place(text, expected))
-        .otherwise(_term_overlap(text, expected))
+        .otherwise(F.zeroifnull(F.array_min(claim_scores)))
     )
 
 
 def consistency_checks(
-    question: Column, text: Column, answer_type: Column, tool_calls: Column
+    question: Column, text: Column, answer_type: Column, tool_calls: Column, claim_scores: Column
 ) -> dict[str, Column]:
-    """Ways in which an answer can fail to make sense, whatever the true answer is."""
+    """Ways in which an answer can fail to make sense, even if part of it is right."""
     claims = ~mentions(text, *ABSTENTIONS)
     has_source = F.exists(tool_calls, lambda call: ~call.failed.eqNullSafe(True)).eqNullSafe(True)
     wants_figure, wants_list = answer_type == "exact_numeric", answer_type == "ranked_list"
@@ -59,18 +61,21 @@ def consistency_checks(
         "gives no figure": wants_figure & claims & smallest.isNull(),
         "gives a share above 100%": wants_share & (smallest > 100),
         "ranks an item twice": wants_list & (ranked != F.array_distinct(ranked)),
+        "contradicts itself": F.array_max(claim_scores) - F.array_min(claim_scores) >= PASS_MARK,
     }
 
 
 def rule_judge(answers: DataFrame) -> DataFrame:
-    """Add ``answer_correctness``, the ``flaws`` found, and the share of checks without one."""
-    text, answer_type = F.col("answer_text"), F.col("answer_type")
-    checks = consistency_checks(F.col("question"), text, answer_type, F.col("tool_calls"))
+    """Add ``answer_correctness``, the ``flaws`` found, and a consistency that each flaw cuts."""
+    text, kind, scores = F.col("answer_text"), F.col("answer_type"), F.col("claim_scores")
+    checks = consistency_checks(F.col("question"), text, kind, F.col("tool_calls"), scores)
     failed = F.array_compact(F.array(*[F.when(fails, flaw) for flaw, fails in checks.items()]))
-    return answers.withColumn("flaws", F.when(term_total(text) > 0, failed)).withColumns(
+    claims = _claim_scores("question", "expected_answer", text, kind)
+    scored = answers.withColumn("claim_scores", claims)
+    return scored.withColumn("flaws", F.when(term_total(text) > 0, failed)).withColumns(
         {
-            "answer_correctness": correctness(text, F.col("expected_answer"), answer_type),
-            "logical_consistency": F.zeroifnull(1 - F.array_size("flaws") / len(checks)),
+            "answer_correctness": correctness(text, F.col("expected_answer"), scores),
+            "logical_consistency": F.zeroifnull(F.pow(_LEFT_BY_A_FLAW, F.array_size("flaws"))),
             "flaws": F.coalesce(F.array_join("flaws", "; "), F.lit("says nothing")),
         }
     )
@@ -111,23 +116,37 @@ def eval_run_scorecard(spark: SparkSession, data_dir: str, judge: Judge = rule_j
     )
 
 
-def _ranked_items(text: Column) -> Column:
-    return comma_list(F.regexp_replace(F.lower(text), r"\bthen\b|[;.]", ","))
-
-
-def _share_in_place(text: Column, expected: Column) -> Column:
-    same = F.zip_with(_ranked_items(text), _ranked_items(expected), lambda a, b: a.eqNullSafe(b))
-    return evaluated_once(
-        same, lambda places: ratio_or_zero(F.size(F.array_remove(places, False)), F.size(places))
+def judge_agreement(spark: SparkSession, data_dir: str, judge: Judge = rule_judge) -> DataFrame:
+    """Measure a judge against hand grades: how often both pass or both fail an answer."""
+    # Reviews record neither of these, so the kind is told from the key and a source is assumed.
+    unrecorded = {
+        "answer_type": F.lit(None).cast("string"),
+        "tool_calls": F.array(F.struct(F.lit(False).alias("failed"))),
+    }
+    reviews = on_all_cores(open_tables(spark, data_dir)["reviewed_answers"]).withColumns(unrecorded)
+    grades = {"answer_correctness": "hand_correctness", "logical_consistency": "hand_consistency"}
+    verdicts = as_rows(
+        {
+            "metric_name": name,
+            "by_judge": F.col(name) >= PASS_MARK,
+            "by_hand": F.col(grade) >= PASSING_GRADE,
+        }
+        for name, grade in grades.items()
+    )
+    by_judge, by_hand = F.col("by_judge"), F.col("by_hand")
+    return (
+        judge(reviews)
+        .select(verdicts)
+        .dropna()
+        .groupBy("metric_name")
+        .agg(
+            F.count("*").alias("graded_answers"),
+            F.count_if(by_judge & ~by_hand).alias("passed_by_judge_only"),
+            F.count_if(by_hand & ~by_judge).alias("passed_by_hand_only"),
+            (100 * F.avg((by_judge == by_hand).cast("int"))).alias("agreement_pct"),
+        )
     )
 
 
-def _term_overlap(text: Column, expected: Column) -> Column:
-    """The Dice coefficient of the two sets of terms."""
-
-    def dice(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets[0], sets[1]))
-        return ratio_or_zero(shared, F.size(sets[0]) + F.size(sets[1]), 2)
-
-    both_sets = F.array(*[F.array_distinct(terms(side)) for side in (text, expected)])
-    return evaluated_once(both_sets, dice)
+def _ranked_items(text: Column) -> Column:
+    return comma_list(F.regexp_replace(F.lower(text), r"\bthen\b|[;.]", ","))

@@ -1,8 +1,4 @@
-"""Answering a whole table of questions at once, within the rights of the caller.
-
-Equal requests are answered once, and all requests of one shape share a single query, so the
-number of Spark jobs depends on the size of the metric model and not on the number of questions.
-"""
+"""Answering a whole table of questions at once, each within the rights of its caller."""
 
 from collections.abc import Callable
 from functools import partial
@@ -10,162 +6,128 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import lookup_join, null_safe_join, union_all
-from tillsight.operators.keyword_search import EVERY_SCOPE, bm25, index_on_the_fly
-from tillsight.operators.matches import AttributeFilter, best_per_query
-from tillsight.operators.metrics import FanOut
-from tillsight.operators.ranking import top_per_group
-from tillsight.plans.assistant.routing import METRIC_TOOL, REQUEST_FIELDS, SEARCH_TOOLS, route
+from tillsight.functions.payments import auth_month
+from tillsight.functions.text import terms
+from tillsight.operators.joins import lookup_join, union_all
+from tillsight.operators.keyword_search import EVERY_SCOPE
+from tillsight.operators.ranking import number_rows
+from tillsight.plans.assistant.routing import MONTH, NOT_UNDERSTOOD, REQUEST_SCHEMA, with_requests
+from tillsight.plans.assistant.tools import ANSWER_SCHEMA, tool_calls
+from tillsight.plans.assistant.vocabulary import read_vocabulary
 from tillsight.plans.governance.access import standard_policies
-from tillsight.plans.metrics.model import MERCHANT_GROUP_SQL, PAYMENTS
-from tillsight.plans.search.indexes import search_documents
-from tillsight.plans.search.saved_searches import MAX_RESULTS
 from tillsight.session import side_by_side
-from tillsight.sources.corpora import FEEDBACK
 from tillsight.sources.literals import literal_rows
+from tillsight.sources.policies import PUBLIC, PolicyRegistry
 from tillsight.sources.raw import RawTables, open_tables
 from tillsight.sources.scratch import materialise
 from tillsight.sources.warehouse import Warehouse
 
-_ANSWER_SCHEMA = "request string, answer_value double, answer_text string"
 
+def answer_questions(
+    questions: DataFrame, tables: RawTables, policies: PolicyRegistry
+) -> DataFrame:
+    """Answer each ``question`` from what its ``role_name`` may see, or say why not.
 
-def answer_questions(questions: DataFrame, tables: RawTables, default_year: int) -> DataFrame:
-    """Answer each ``question`` from what ``tables`` let the reader see.
+    An answer has a row for each figure, with every group of a breakdown, and for each of the best
+    texts. ``subject`` is the metric or the body of texts, ``label`` the group or the text's id,
+    and ``position`` the rank. A comparison has two values of ``period``.
 
-    ``status`` is ``answered``, ``not_understood``, ``fan_out``, ``no_data`` or
-    ``unknown_merchant``; the last is also what a hidden merchant gets. ``answer_value`` is set for
-    single figures. ``answer_text`` also holds the leading groups of a breakdown, or the ids of the
-    best texts.
+    Any other question has one row, whose ``status`` is ``not_understood`` (words are left over
+    that name no merchant group the caller may see), ``fan_out``, ``not_applicable``,
+    ``outside_period``, ``no_data`` or ``no_access``. ``detail`` explains it, or gives a caveat.
     """
-    routed = materialise(route(questions.select("question_id", "question"), default_year))
-    status = (
-        F.when(F.col("tool_name").isNull(), "not_understood")
-        .when(F.col("answer_text").isNotNull(), "answered")
-        .when(_fans_out(), FanOut.status)
-        .when(F.col("is_visible") | (F.col("merchant_group") == EVERY_SCOPE), "no_data")
-        .otherwise("unknown_merchant")
-    )
-    groups = tables["merchants"].select(_merchant_group(), F.lit(True).alias("is_visible"))
-    add = partial(lookup_join, spread_by="question_id", how="left", skew_like=routed)
-    answered = add(routed, _answer_requests(routed, tables), "request")
-    return add(answered, groups.distinct(), "merchant_group").select(
-        "question_id",
-        "question",
-        "tool_name",
-        "request",
-        status.alias("status"),
-        "answer_value",
-        "answer_text",
+    audience = F.lit(PUBLIC)
+    for role, stand_in in policies.stand_ins().items():
+        audience = F.when(F.col("role_name") == role, stand_in).otherwise(audience)
+    vocabulary = read_vocabulary(tables["glossary"])
+    routed = materialise(with_requests(questions, vocabulary).withColumn("audience", audience))
+    span = tables["authorisations"].agg(F.min(auth_month()), F.max(auth_month())).first()
+
+    def serve(role: str) -> DataFrame:
+        own = routed.where(F.col("audience") == role)
+        replies = _replies(own.select("request").distinct(), policies.as_role(tables, role), span)
+        return lookup_join(own, replies, "request", spread_by="question_id")
+
+    roles = [role for (role,) in routed.select("audience").distinct().collect()] or [PUBLIC]
+    return union_all(side_by_side(tables.spark, *[partial(serve, role) for role in roles])).select(
+        *("question_id", "role_name", "question", "status", "detail", "tool_name", "subject"),
+        *("period", "label", "position", "answer_value", "answer_text"),
     )
 
 
 def natural_language_questions(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    role: str = "ACCOUNTADMIN",
-    default_year: int = 2025,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, role: str = "ACCOUNTADMIN"
 ) -> DataFrame:
-    """Route plain-language questions to the metrics or a search, and answer them as ``role``."""
-    policies = standard_policies(Warehouse(spark, warehouse_dir))
-    tables = policies.as_role(open_tables(spark, data_dir), role)
-    answers = answer_questions(tables["eval_questions"], tables, default_year)
-    return answers.select(F.lit(role).alias("role_name"), "*")
-
-
-def _answer_requests(routed: DataFrame, tables: RawTables) -> DataFrame:
-    """One row for each distinct request that has an answer."""
-    requests = routed.select("request", *REQUEST_FIELDS).distinct()
-    # At most one row for each tool, metric and dimension that exists.
-    shapes = routed.select("tool_name", "metric", "dimension").distinct().collect()
-    tool_calls, metrics_by_shape = [], {}
-    for tool, metric, dimension in shapes:
-        if tool in SEARCH_TOOLS:
-            tool_calls.append(partial(_search_answers, requests, tables, tool))
-        elif tool == METRIC_TOOL and _can_group(metric, dimension):
-            table = PAYMENTS.metric(metric).fact.table
-            metrics_by_shape.setdefault((table, dimension), []).append(metric)
-    for (_, dimension), metrics in metrics_by_shape.items():
-        tool_calls.append(partial(_metric_answers, requests, tables, metrics, dimension))
-
-    def run(tool_call: Callable[[], DataFrame]) -> DataFrame:
-        return materialise(tool_call())
-
-    answers = side_by_side(tables.spark, *[partial(run, call) for call in tool_calls])
-    return union_all([literal_rows(tables.spark, [], _ANSWER_SCHEMA), *answers])
-
-
-def _metric_answers(
-    requests: DataFrame, tables: RawTables, metric_names: list[str], dimension: str | None
+    """Answer the evaluation questions from the metrics, the texts or both, as ``role``."""
+    tables = open_tables(spark, data_dir)
+    wants_figure = F.col("answer_type").eqNullSafe("cross_modal").alias("wants_figure")
+    questions = tables["eval_questions"].select(
+        "question_id", F.lit(role).alias("role_name"), "question", wants_figure
+    )
+    return answer_questions(questions, tables, standard_policies(Warehouse(spark, warehouse_dir)))
+
+
+def assistant_answers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Answer all requests for metrics of one table that share a breakdown, or have none."""
-    metrics = [PAYMENTS.metric(name) for name in metric_names]
-    facts = dict.fromkeys(fact for metric in metrics for fact in metric.facts)
-    months = ["auth_month"] if _can_group(metric_names[0], "auth_month") else []
-    breakdown = [dimension] if dimension else []
-    # Each cell counts for its own group and month, and also for "any group" and "any period".
-    totals = (
-        PAYMENTS.totals(tables, metric_names, ["merchant_group", *months, *breakdown])
-        .withColumn("label", F.col(dimension).cast("string") if dimension else F.lit(""))
-        .withColumn("merchant_group", F.explode(F.array("merchant_group", F.lit(EVERY_SCOPE))))
-        .withColumn("period", F.explode(F.array(*months, F.expr("date(NULL)"))))
-        .groupBy("merchant_group", "period", "label")
-        .agg(*[fact.total() for fact in facts])
+    """Answer the questions that users put to the assistant, each under its caller's role."""
+    tables = open_tables(spark, data_dir)
+    questions = tables["assistant_questions"].withColumn("wants_figure", F.lit(False))
+    return answer_questions(questions, tables, standard_policies(Warehouse(spark, warehouse_dir)))
+
+
+def _replies(distinct: DataFrame, tables: RawTables, span: tuple) -> DataFrame:
+    """The rows of the reply to each distinct request, for a reader of ``tables``."""
+    requests = (
+        distinct.withColumn("parts", F.from_json("request", REQUEST_SCHEMA))
+        .select("request", "parts.*")
+        .withColumn("scope", F.coalesce("name", F.lit(EVERY_SCOPE)))
     )
-    metric = F.col("metric")
-    asked = requests.where(metric.isin(metric_names) & F.col("dimension").eqNullSafe(dimension))
-    value = F.coalesce(*[F.when(metric == m.name, m.value().cast("double")) for m in metrics])
-    figures = (
-        null_safe_join(asked, totals, ["merchant_group", "period"])
-        .select("request", "lowest_first", "label", value.alias("answer_value"))
-        .dropna(subset=["label", "answer_value"])
+    members = materialise(
+        tables["merchant_groups"]
+        .select(F.array_join(terms("group_name"), " ").alias("scope"), "merchant_id")
+        .join(requests, "scope", "left_semi")
+        .distinct()
+        .join(tables["merchants"], "merchant_id", "left_semi")
     )
-    written = F.format_number("answer_value", 2)
-    if dimension is None:
-        return figures.select("request", "answer_value", written.alias("answer_text"))
-    leading = F.when(F.col("lowest_first"), 1).otherwise(-1) * F.col("answer_value")
-    leaders = top_per_group(figures, ["request"], [leading, "label"], MAX_RESULTS)
-    return _listed(leaders, F.concat_ws(": ", "label", written))
-
-
-def _search_answers(requests: DataFrame, tables: RawTables, tool: str) -> DataFrame:
-    corpus = SEARCH_TOOLS[tool]
-    filters = [AttributeFilter("period", "month")]
-    asked = requests.where(F.col("tool_name") == tool).withColumnRenamed("request", "query_id")
-    if corpus is FEEDBACK:
-        filters.append(AttributeFilter("rating_below", "rating", "less"))
-    else:
-        asked = asked.where(F.col("rating_below").isNull())
-    documents = search_documents(corpus, tables).select("*", _merchant_group())
-    index = index_on_the_fly(documents, ["merchant_group", *(rule.attribute for rule in filters)])
-    scores = bm25(index, asked, filters, scope="merchant_group")
-    best = best_per_query(scores, "score", MAX_RESULTS, places=6)
-    return _listed(best.withColumnRenamed("query_id", "request"), F.col("doc_id"))
-
-
-def _merchant_group() -> Column:
-    return F.expr(MERCHANT_GROUP_SQL).alias("merchant_group")
-
-
-def _listed(ranked: DataFrame, entry: Column) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("position", entry.alias("entry"))))
-    return ranked.groupBy("request").agg(F.array_join(in_order.entry, "; ").alias("answer_text"))
-
-
-def _can_group(metric: str, dimension: str | None) -> bool:
-    if dimension is None:
-        return True
-    return PAYMENTS.can_group(PAYMENTS.metric(metric), PAYMENTS.dimension(dimension))
-
-
-def _fans_out() -> Column:
-    refused = [
-        f"{metric.name} {dimension.name}"
-        for metric in PAYMENTS.metrics
-        for dimension in PAYMENTS.dimensions
-        if not PAYMENTS.can_group(metric, dimension)
-    ]
-    month = F.when(F.col("period").isNotNull(), "auth_month")
-    asked = F.array(*[F.concat_ws(" ", "metric", by) for by in (F.col("dimension"), month)])
-    return F.arrays_overlap(asked, F.split(F.lit(",".join(refused)), ","))
+    groups = members.select("scope", F.lit(True).alias("is_group")).distinct()
+    left_over = F.col("name").isNotNull() & F.col("is_group").isNull()
+    shut_out = F.lit(tables.hides_rows_of("merchants") and tables["merchants"].isEmpty())
+    objection = {
+        "refusal": F.when(shut_out, "no_access").when(left_over, NOT_UNDERSTOOD),
+        "detail": F.when(shut_out, "the role may see no merchant").when(
+            left_over, F.concat(F.lit("unknown words: "), "name")
+        ),
+    }
+    objection = {name: first.otherwise(F.col(name)) for name, first in objection.items()}
+    requests = materialise(requests.join(groups, "scope", "left").withColumns(objection))
+
+    answers = _ranked_answers(requests.where("refusal IS NULL"), tables, members)
+    months = F.try_element_at("filters", F.lit(MONTH))
+    outside = _months_outside(months, *span)
+    status = F.coalesce(
+        "refusal",
+        F.when(F.col("position").isNotNull(), "answered"),
+        F.when(F.size(outside) == F.size(months), "outside_period").otherwise("no_data"),
+    )
+    caveat = F.concat(F.lit("no data for "), F.array_join(outside, ", "))
+    detail = F.nullif(F.concat_ws("; ", "detail", F.when(F.size(outside) > 0, caveat)), F.lit(""))
+    verdict = status.alias("status"), detail.alias("detail")
+    return materialise(requests.join(answers, "request", "left").select(*verdict, *answers.columns))
+
+
+def _ranked_answers(requests: DataFrame, tables: RawTables, members: DataFrame) -> DataFrame:
+    def run(call: Callable[[], DataFrame]) -> DataFrame:
+        return materialise(call())
+
+    calls = [partial(run, call) for call in tool_calls(requests, tables, members)]
+    nothing = literal_rows(tables.spark, [], ANSWER_SCHEMA)
+    answers = union_all([nothing, *side_by_side(tables.spark, *calls)])
+    order = ["is_blank", "merit", "label"]
+    return number_rows(answers, ["request", "subject", "period"], order, "position")
+
+
+def _months_outside(months: Column, first, last) -> Column:
+    """Those of the months, as yyyy-MM, that lie outside the time span of the authorisations."""
+    outside = F.filter(months, lambda month: ~month.between(str(first), str(last)))
+    return F.transform(outside, lambda month: F.left(month, F.lit(7)))

@@ -36,42 +36,33 @@ BILLED_EUR = Fact("billed_eur", FEES, "fee_amount_eur", _FEE_TOTAL)
 EARNED_EUR = Fact("earned_eur", FEES, f"if({_IS_EARNED}, fee_amount_eur, 0)", _FEE_TOTAL)
 ACCOUNTS = Fact("accounts", MERCHANTS, "1")
 
-# The words that people in the business use for each dimension and metric.
+# Other words for dimensions and metrics: those of the standing requests, and those that users put
+# to the assistant.
 SYNONYMS = {
-    "auth_date": ("date", "transaction date", "processing date"),
-    "auth_month": ("month", "monthly"),
-    "auth_result": ("result", "status", "outcome"),
-    "decline_reason": ("reason for decline", "failure reason"),
-    "entry_mode": ("how the card was presented",),
-    "card_scheme": ("scheme", "card network", "network"),
-    "chargeback_reason": ("dispute reason",),
-    "merchant_name": ("merchant", "business name", "trading name"),
-    "merchant_group": ("group", "holding"),
-    "merchant_segment": ("segment", "merchant size", "tier"),
-    "risk_tier": ("risk", "risk rating"),
-    "acquiring_region": ("region", "area"),
-    "country_code": ("country", "market"),
-    "mcc": ("merchant category code",),
-    "merchant_category": ("category", "vertical", "industry"),
-    "payment_product": ("product", "device", "terminal"),
-    "payment_channel": ("channel", "acceptance channel"),
+    "auth_date": ("calendar day", "day"),
+    "auth_month": ("calendar month", "month"),
+    "decline_reason": ("cause of refusal",),
+    "card_scheme": ("card brand", "network", "scheme"),
+    "merchant_name": ("shop name",),
+    "merchant_segment": ("size class",),
+    "risk_tier": ("risk",),
+    "acquiring_region": ("region",),
+    "merchant_category": ("line of business",),
+    "payment_channel": ("channel",),
     "fee_type": ("charge type",),
-    "processed_volume": ("volume", "TPV", "total payment volume", "revenue", "sales", "takings"),
-    "transaction_count": ("approved transactions", "number of transactions"),
-    "auth_attempt_count": ("authorisation attempts", "attempts", "total authorisations"),
-    "approval_rate": ("acceptance rate", "auth rate", "approval percentage"),
-    "average_ticket": ("average transaction value", "ATV", "average basket"),
-    "chargeback_count": ("chargebacks", "disputes"),
-    "chargeback_rate": ("dispute rate",),
-    "disputed_volume": ("chargeback volume",),
-    "merchant_count": ("number of merchants", "how many merchants"),
-    "total_fees": ("all fees", "gross fees"),
-    "net_fee_revenue": ("acquirer revenue", "net revenue", "retained revenue", "our revenue"),
+    "processed_volume": ("card turnover", "TPV", "volume"),
+    "transaction_count": ("successful payments",),
+    "auth_attempt_count": ("attempt count", "payments tried"),
+    "approval_rate": ("pass rate",),
+    "average_ticket": ("mean payment size",),
+    "chargeback_count": ("payments charged back",),
+    "chargeback_rate": ("dispute rate", "share charged back"),
+    "disputed_volume": ("money charged back",),
+    "merchant_count": ("number of merchants", "shops on our books"),
+    "total_fees": ("fees billed", "gross fees"),
+    "net_fee_revenue": ("fees we kept", "our revenue"),
 }
 
-# Merchants of one group trade under names that begin with the same word.
-MERCHANT_GROUP_SQL = r"lower(regexp_extract(dba_name, r'[\p{L}\p{Nd}]+', 0))"
-
 
 def _dimension(name: str, table: str, sql: str | None = None) -> Dimension:
     return Dimension(name, table, sql or name, SYNONYMS.get(name, ()))
@@ -89,8 +80,8 @@ DIMENSIONS = (
     _dimension("entry_mode", AUTHS),
     _dimension("card_scheme", AUTHS),
     _dimension("chargeback_reason", AUTHS),
+    _dimension("merchant_id", MERCHANTS),
     _dimension("merchant_name", MERCHANTS, "dba_name"),
-    _dimension("merchant_group", MERCHANTS, MERCHANT_GROUP_SQL),
     _dimension("merchant_segment", MERCHANTS),
     _dimension("risk_tier", MERCHANTS),
     _dimension("acquiring_region", MERCHANTS),
