@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from tillsight.operators.joins import lookup_join
 from tillsight.operators.ranking import running_totals
 
+# The two middle places of a group, which are the same one if its size is odd.
+MIDDLES = {
+    "lower_middle": lambda size: F.shiftright(size + 1, 1),
+    "upper_middle": lambda size: F.shiftright(size + 2, 1),
+}
+
+
+def median() -> Column:
+    """The mean of the values at the ``MIDDLES``."""
+    return F.col("lower_middle") / 2 + F.col("upper_middle") / 2
+
 
 def values_at_ranks(
     histogram: DataFrame,
@@ -15,12 +26,13 @@ def values_at_ranks(
     value: str,
     frequency: str,
     ranks: dict[str, Callable[[Column], Column]],
+    others: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group, the values at given places in ascending order, counted from 1.
 
     ``histogram`` has one row per group and distinct value. Each entry of ``ranks`` turns the
     size of a group into the place wanted. Spark's exact ``percentile`` would instead hold all
-    distinct values of a group in the memory of one task.
+    distinct values of a group in the memory of one task. ``others`` are further aggregates.
     """
     histogram = histogram.withColumn("_group", F.struct(*groups))
     sizes = histogram.groupBy("_group").agg(F.sum(frequency).alias("_size"))
@@ -30,4 +42,18 @@ def values_at_ranks(
         for name, place in ranks.items()
     ]
     sized = lookup_join(reached, sizes, "_group", spread_by=value, skew_like=histogram)
-    return sized.groupBy(*groups).agg(*picks)
+    return sized.groupBy(*groups).agg(*picks, *others)
+
+
+def medians(
+    histogram: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    frequency: str,
+    others: Sequence[Column] = (),
+) -> DataFrame:
+    """Per group: its size under the name ``frequency``, its exact ``median``, and ``others``."""
+    size = F.sum(frequency).alias("_size")
+    picked = values_at_ranks(histogram, groups, value, frequency, MIDDLES, [size, *others])
+    rest = picked.drop(*groups, *MIDDLES, "_size").columns
+    return picked.select(*groups, F.col("_size").alias(frequency), median().alias("median"), *rest)

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import week_of
-from tillsight.operators.joins import null_safe_join
-from tillsight.operators.percentiles import values_at_ranks
+from tillsight.operators.percentiles import MIDDLES, median, values_at_ranks
 from tillsight.operators.ranking import report_position, top_per_group
 from tillsight.sources.raw import open_tables
 from tillsight.sources.scratch import materialise
@@ -28,27 +27,20 @@ def query_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("queued_overload_time").alias("queued_max"),
         )
     )
-    picked = values_at_ranks(
-        histogram,
-        ["warehouse_name"],
-        "execution_time",
-        "statements",
-        {
-            "lower_middle": lambda size: _whole_quotient(size + 1, 2),
-            "upper_middle": lambda size: _whole_quotient(size + 2, 2),
-            "exec_p95": lambda size: _whole_quotient(size * 95, 100),
-        },
-    )
-    totals = histogram.groupBy("warehouse_name").agg(
+    ranks = {**MIDDLES, "exec_p95": lambda size: _whole_quotient(size * 95, 100)}
+    totals = (
         F.sum("statements").alias("queries_seen"),
         F.max("execution_time").alias("exec_max"),
         F.sum("queued_total").alias("queued_total"),
         F.max("queued_max").alias("queued_max"),
     )
-    return null_safe_join(totals, picked, ["warehouse_name"]).select(
+    found = values_at_ranks(
+        histogram, ["warehouse_name"], "execution_time", "statements", ranks, totals
+    )
+    return found.select(
         "warehouse_name",
         "queries_seen",
-        (F.col("lower_middle") / 2 + F.col("upper_middle") / 2).alias("exec_p50"),
+        median().alias("exec_p50"),
         "exec_p95",
         "exec_max",
         "queued_total",
