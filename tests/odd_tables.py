@@ -39,6 +39,15 @@ TEXTS = [
     "fee report agent, easy",
     "terminal " * 3000 + "printer broken",
 ]
+GLOSSARY = [
+    ("pay in fees", "metric", "total_fees", []),
+    ("July", "filter", "month", ["2025-07", None]),
+    ("never", "filter", "month", []),
+    ("profit", "metric", "no such metric", []),
+    ("shoe size", "dimension", "no such column", []),
+    ("", "filler", "none", []),
+]
+QUESTIONS = ["volume by shoe size", "volume in never", "cases of Twin Holdings about the reader"]
 PAYLOADS = [
     None,
     "",
@@ -251,4 +260,30 @@ def odd_tables() -> dict[str, list[dict]]:
             tool_calls=[None, [], [None], calls, calls[:1], calls[:2], calls[2:]],
         ),
         "query_history": statements + statements[:1] * 75,
+        "glossary": [
+            {"phrase": phrase, "kind": kind, "target": target, "allowed_values": values}
+            for phrase, kind, target, values in GLOSSARY
+        ],
+        "merchant_groups": rows(
+            "membership_id",
+            range(30),
+            group_name=["Twin Holdings", " twin holdings", "", None],
+            merchant_id=MERCHANT_IDS,
+        ),
+        "assistant_questions": rows(
+            "question_id",
+            range(60),
+            role_name=["SYSADMIN", "sysadmin", None],
+            question=[None, "?", *(f"{phrase} by region" for phrase, *_ in GLOSSARY), *QUESTIONS],
+        ),
+        "reviewed_answers": rows(
+            "answer_id",
+            range(100),
+            reviewed_date=DAYS[:1],
+            question=[None, "Why?"],
+            expected_answer=figures + TEXTS,
+            answer_text=figures + TEXTS,
+            hand_correctness=[0, 3, None],
+            hand_consistency=[0, 3, None],
+        ),
     }

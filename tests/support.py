@@ -1,9 +1,12 @@
 """Writing small tables, comparing results, and making a job stop half way."""
 
 import math
+import shutil
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
+from tempfile import mkdtemp
 from unittest import mock
 
 import duckdb
@@ -11,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tillsight.sources.journal import Journal
 from tillsight.sources.schemas import SCHEMAS
@@ -18,6 +22,7 @@ from tillsight.sources.schemas import SCHEMAS
 _DUCKDB_TYPES = {
     "timestamp_ntz": "timestamp",
     "array<float>": "float[]",
+    "array<string>": "string[]",
     "array< struct<": "struct(",
     "> >": ")[]",
     ":": "",
@@ -111,6 +116,30 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(observe):
+    """Hand ``observe`` every frame that is written as Parquet within the block."""
+    write = DataFrameWriter.parquet
+
+    def observed(writer, *arguments, **options):
+        observe(writer._df)
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", observed):
+        yield
+
+
+def deliver_files(data_dir: Path, **rows) -> str:
+    """Add one file to each named table in a folder of tables that grow. The others start empty."""
+    batch = Path(write_tables(mkdtemp(dir=data_dir), **rows))
+    for name in SCHEMAS:
+        folder = data_dir / f"{name}.parquet"
+        if name in rows or not folder.exists():
+            folder.mkdir(exist_ok=True)
+            shutil.copy(batch / folder.name, folder / f"{batch.name}.parquet")
+    return str(data_dir)
+
+
 @contextmanager
 def stopping_before_commit_of(table: str):
     """Expect the block to die after it wrote the files of a table but before it published them."""

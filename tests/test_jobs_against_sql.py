@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, watching_writes
 from tillsight.catalogue import all_jobs, sql_for
 
 JOBS = all_jobs()
@@ -15,27 +15,36 @@ SETTINGS = {
 }
 
 
+def refuse_slow_steps(frame):
+    plan = plan_of(frame)
+    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert slow_step not in plan
+
+
 @pytest.fixture(scope="module", params=SETTINGS)
 def outcomes(request):
-    """The data folder, and the pending plan and rows of each selected job. Jobs share the cores."""
+    """The data folder, and the pending rows of each selected job. Jobs share the cores.
+
+    The plans that a job writes are checked as well as the one that it returns.
+    """
     session, data_dir = map(request.getfixturevalue, SETTINGS[request.param])
 
     def run(name):
         result = JOBS[name](session, data_dir)
-        return plan_of(result), result.collect()
+        refuse_slow_steps(result)
+        return result.collect()
 
     chosen = [getattr(item, "callspec", None) for item in request.session.items]
     names = [c.params["name"] for c in chosen if c and c.params.get("outcomes") == request.param]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield data_dir, {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(refuse_slow_steps):
+        yield data_dir, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job(outcomes, name):
     data_dir, pending = outcomes
-    plan, rows = pending[name].result()
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan
+    rows = pending[name].result()
     if sql := sql_for(JOBS[name]):
         assert_matches_sql(rows, data_dir, sql)

@@ -14,14 +14,14 @@ from tillsight.operators.metrics import (
     MetricModel,
     UnknownName,
 )
-from tillsight.operators.policies import MaskPolicy, PolicyRegistry
 from tillsight.plans.fees.fanout import fanout_audit
 from tillsight.plans.governance.access import CONTACT_MASK, REGION_POLICY, standard_policies
 from tillsight.plans.governance.samples import governed_feedback_sample
 from tillsight.plans.metrics.model import PAYMENTS
+from tillsight.sources.policies import MaskPolicy
 from tillsight.sources.raw import open_tables
 
-TOTALS = ["merchant_count", "attempts", "TPV", "total_fees", "our revenue"]
+TOTALS = ["merchant_count", "attempt count", "TPV", "total_fees", "our revenue"]
 
 
 @pytest.fixture(scope="module")
@@ -120,18 +120,18 @@ def test_even_a_grand_total_keeps_to_the_callers_rows(tables, warehouse):
     manager, analyst = (policies.as_role(tables, r) for r in ("SOUTHERN_EUROPE_MANAGER", "ANALYST"))
     assert rows_of(PAYMENTS.query(manager, TOTALS)) == [(2, 2, 100, Decimal("0.6"), Decimal("0.3"))]
     assert rows_of(PAYMENTS.query(manager, ["total_fees"], ["channel"])) == [(None, Decimal("0.6"))]
-    assert rows_of(PAYMENTS.query(analyst, ["attempts", "total_fees"])) == [(0, None)]
+    assert rows_of(PAYMENTS.query(analyst, ["attempt count", "total_fees"])) == [(0, None)]
     assert manager.replacing(fee_lines=tables["fee_lines"]).hides_rows_of("merchants")
     assert manager.replacing(merchants=tables["merchants"])["merchants"].count() == 2
 
 
 def test_policies_are_attached_once_and_can_be_listed(warehouse):
-    assert PolicyRegistry(warehouse).attach(REGION_POLICY) == [REGION_POLICY]
-    registry = PolicyRegistry(warehouse)
+    assert warehouse.policies.attach(REGION_POLICY) == [REGION_POLICY]
+    registry = warehouse.policies
     assert registry.attach(REGION_POLICY, CONTACT_MASK) == [CONTACT_MASK]
     assert rows_of(registry.listing(), "policy_kind", "table_name", "column_name") == [
-        ("masking", "merchant_feedback", "contact_email"),
-        ("row_access", "merchants", "acquiring_region"),
+        ("column_mask", "merchant_feedback", "contact_email"),
+        ("row_policy", "merchants", "acquiring_region"),
     ]
     assert [registry.detach(CONTACT_MASK) for _ in range(2)] == [True, False]
 
@@ -148,12 +148,12 @@ def test_views_and_exports_inherit_the_mask(spark, ledger_dir, warehouse):
 
 def test_the_stored_sample_is_masked_too(spark, ledger_dir, warehouse, warehouse_dir):
     governed_feedback_sample(spark, ledger_dir, warehouse_dir)
-    analyst = PolicyRegistry(warehouse).as_role(warehouse.raw_tables(), "ANALYST")
+    analyst = warehouse.policies.as_role(warehouse.raw_tables(), "ANALYST")
     assert rows_of(analyst["feedback_sample"], "contact_email") == [("****@x.example",)]
 
 
 def test_a_row_policy_judges_real_values_not_masked_ones(tables, warehouse):
-    registry = PolicyRegistry(warehouse)
+    registry = warehouse.policies
     blur = MaskPolicy("blur", "merchants", "acquiring_region", (), ".+", "?")
     registry.attach(blur, REGION_POLICY)
     merchants = registry.as_role(tables, "SOUTHERN_EUROPE_MANAGER")["merchants"]

@@ -1,15 +1,26 @@
 """Incremental refreshes equal full rebuilds, also when they are stopped or repeated."""
 
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, attempt, fee_line, rows_of, stopping_before_commit_of
-from tillsight.catalogue import sql_for
-from tillsight.operators.arrivals import due_loads
-from tillsight.operators.changes import delete_where
+from tests.support import (
+    assert_matches_sql,
+    attempt,
+    deliver_files,
+    fee_line,
+    rows_of,
+    stopping_before_commit_of,
+    watching_writes,
+)
+from tillsight.catalogue import all_jobs, sql_for
+from tillsight.operators.arrivals import INPUTS_CHANGED, Intake
+from tillsight.operators.changes import delete_where, point_lookup
 from tillsight.operators.reconcile import ReconciliationError
 from tillsight.plans.provisioning.product import provision_data_product
 from tillsight.plans.quality.suites import fully_refreshed_tables
@@ -21,9 +32,11 @@ from tillsight.plans.tiers.definitions import enrich_deliveries
 from tillsight.plans.tiers.merchant_changes import MerchantEnrichment
 from tillsight.plans.tiers.rebuild import payment_product_performance
 from tillsight.plans.tiers.refresh import TIER_TABLES, TierPipeline
-from tillsight.sources.literals import literal_rows
+from tillsight.session import side_by_side
 from tillsight.sources.raw import open_tables
+from tillsight.sources.schemas import FEEDS
 from tillsight.sources.stored import Load
+from tillsight.sources.warehouse import Warehouse
 
 PARENTS = {
     "merchants": [{"merchant_id": no, "risk_tier": "Low"} for no in range(1, 41)],
@@ -110,7 +123,7 @@ def test_repeating_the_loads_of_a_maintained_table_changes_nothing(
         rates = chargeback_by_segment_month(spark, data_dir, warehouse_dir)
         assert rows_of(rates) == [(None, date(2025, 7, 1), 2, 2, 1, Decimal(50))]
     log = warehouse.table("chargeback_by_segment_month").history()
-    assert rows_of(log, "refresh_mode", "rows_read") == [("FULL", 1), ("INCREMENTAL", 2)]
+    assert rows_of(log, "refresh_mode", "rows_read") == [("FULL", 1), ("INCREMENTAL", 1)]
 
 
 def test_a_later_run_takes_only_what_was_posted_since(spark, warehouse, warehouse_dir, tables_of):
@@ -144,23 +157,122 @@ def test_a_stopped_refresh_is_finished_before_newer_rows(spark, warehouse, table
     tiers.verify()
 
 
-def test_no_row_is_missed_when_a_source_lags_or_ends_before_a_cut_off(spark, warehouse):
-    follower = warehouse.table("follower")
+def test_no_row_is_missed_when_a_source_lags_or_ends_before_a_cut_off(spark, warehouse, tmp_path):
+    intake = Intake(warehouse, "authorisations", "fee_lines")
 
-    def newly_due(*days_per_source):
-        sources = [
-            literal_rows(spark, [(datetime(2025, 7, day),) for day in days], "at timestamp_ntz")
-            for days in days_per_source
-        ]
-        due = due_loads(sources, "at", [follower], cut_offs=[date(2025, 7, 20)])
-        for load, _ in due:
-            follower.append(sources[0].limit(0), load)
-        return [[[row.at.day for row in rows.collect()] for rows in parts] for _, parts in due]
+    def newly_landed(**days):
+        rows = {
+            name: [{FEEDS[name].key: str(day), "posted_at": datetime(2025, 7, day)} for day in own]
+            for name, own in days.items()
+        }
+        tables = open_tables(spark, deliver_files(tmp_path, **rows))
+        loads = intake.take(tables, cut_offs=[date(2025, 7, 20)])
+        parts = [[log.read_load(load).collect() for log in intake.logs.values()] for load in loads]
+        return [[sorted(row.posted_at.day for row in rows) for rows in part] for part in parts]
+
+    assert newly_landed(authorisations=[1, 9]) == [[[1, 9], []], [[], []]]
+    assert newly_landed() == []
+    assert newly_landed(authorisations=[9, 10, 20], fee_lines=[2]) == [[[10, 20], [2]]]
+    with stopping_before_commit_of("arrived_fee_lines"):
+        newly_landed(authorisations=[3], fee_lines=[2, 3])
+    assert newly_landed(authorisations=[4]) == [[[3], [3]], [[4], []]]
+
+
+def test_rows_of_any_posting_time_reach_every_maintained_table(spark, warehouse_dir, tmp_path):
+    def delivery(**times):
+        # The report is made up for the test.
+        report = {"payload": '{"events": [{"type": "boot"}]}'}
+        return {
+            "authorisations": [attempt(key, posted_at=time) for key, time in times.items()],
+            "fee_lines": [fee_line(key, key, posted_at=time) for key, time in times.items()],
+            "terminal_telemetry": [
+                report | {"report_id": len(key), "received_at": time} for key, time in times.items()
+            ],
+            "support_cases": [
+                {"case_id": key, "merchant_id": 1, "opened_date": time, "case_text": f"{key} jam"}
+                for key, time in times.items()
+            ],
+        }
 
-    assert newly_due([1, 9], []) == [[[1, 9], []], [[], []]]
-    assert newly_due([1, 9], []) == []
-    assert newly_due([1, 9, 10, 20], [2]) == [[[10], [2]], [[20], []]]
-    assert newly_due([1, 9, 10, 20], [2, 3]) == [[[], [3]]]
+    def run_all(data_dir):
+        def run(*jobs):
+            for job in jobs:
+                rows = job(spark, data_dir, warehouse_dir, **settings[job]).collect()
+                assert_matches_sql(rows, data_dir, sql_for(job))
+
+        def run_batches():
+            tiers = TierPipeline(Warehouse(spark, warehouse_dir), open_tables(spark, data_dir))
+            run(chargeback_by_segment_month)
+            tiers.refresh()
+            tiers.verify()
+            run(merchant_serving_table)
+
+        streams = [job for name, job in all_jobs().items() if name.startswith("stream_")]
+        settings = defaultdict(lambda: {"cut_offs": ()}, dict.fromkeys(streams, {"batches": 1}))
+        side_by_side(spark, run_batches, *[partial(run, job) for job in streams])
+
+    run_all(deliver_files(tmp_path, **PARENTS, **delivery(a=LATE, future=datetime(2999, 1, 1))))
+    deliver_files(tmp_path, authorisations=delivery(a=LATE)["authorisations"])
+    run_all(deliver_files(tmp_path, **delivery(equal=LATE, earlier=datetime(2025, 7, 1))))
+
+
+def test_the_cost_of_a_load_does_not_grow_with_the_history(spark, warehouse, tables_of):
+    def tables_on(day, *more_lines):
+        made = datetime(2025, 1, 1) + timedelta(days=day)
+        lines = [fee_line(f"{day} {x}", x, posted_at=made) for x in (str(day), *more_lines)]
+        attempts = [attempt(str(day), day=str(made))]
+        return open_tables(spark, tables_of(**PARENTS, authorisations=attempts, fee_lines=lines))
+
+    def files_moved_by(number, tables):
+        read, before = [], set(Path(warehouse.folder.path).rglob("*.parquet"))
+        with watching_writes(lambda frame: read.extend(frame.inputFiles())):
+            new_rows = tables["authorisations"], tables["fee_lines"]
+            TierPipeline(warehouse, tables).apply(Load(number), *new_rows, through_tier=2)
+        return len(read), len(set(Path(warehouse.folder.path).rglob("*.parquet")) - before)
+
+    costs = [files_moved_by(number, tables_on(7 * number)) for number in range(1, 12)]
+    assert costs[-1] == costs[1]
+    files_moved_by(12, tables_on(100, "7"))
+    late_line = warehouse.table("fact_transactions").read().where("fee_line_id = '100 7'")
+    assert rows_of(late_line, "auth_date") == [(date(2025, 1, 8),)]
+
+
+def test_merchant_changes_reach_all_five_tables_despite_stops(spark, warehouse, tables_of):
+    attempts = [attempt(str(no), no, f"2025-0{4 + no}-01") for no in range(1, 5)]
+    lines = [fee_line(f"{no}", str(no), merchant_id=no) for no in range(1, 5)]
+    lines += [fee_line(f"{no} elsewhere", "4", merchant_id=no) for no in range(1, 4)]
+    lines += [fee_line("early", "later", merchant_id=1), fee_line("gone", "3", merchant_id=4)]
+    tables = open_tables(spark, tables_of(**PARENTS, authorisations=attempts, fee_lines=lines))
+    merchants = tables["merchants"]
+    at_first = tables.replacing(merchants=merchants.where("merchant_id > 1"))
+    TierPipeline(warehouse, at_first).refresh()
+
+    renamed = F.when(F.col("merchant_id") == 2, "SMB")
+    merchants = merchants.where("merchant_id != 3").withColumn("merchant_segment", renamed)
+    tables = tables.replacing(merchants=merchants)
+    with stopping_before_commit_of("daily_totals"):
+        TierPipeline(warehouse, tables).refresh()
+    more = tables_of(authorisations=[*attempts, attempt("later", 1, "2025-05-01")])
+    tables = tables.replacing(authorisations=open_tables(spark, more)["authorisations"])
+    tiers = TierPipeline(warehouse, tables)
+    tiers.refresh()
+    tiers.verify()
+    log = rows_of(tiers.refresh_log())
+    tiers.refresh()
+    assert rows_of(tiers.refresh_log()) == log and rows_of(fully_refreshed_tables(warehouse)) == []
+
+
+def test_totals_are_rebuilt_when_a_table_that_they_join_changes(
+    spark, warehouse, warehouse_dir, tmp_path
+):
+    data_dir = deliver_files(tmp_path, **PARENTS, authorisations=[attempt("a"), attempt("b", 404)])
+    TierPipeline(warehouse, open_tables(spark, data_dir)).refresh(through_tier=1)
+    assert merchant_serving_table(spark, data_dir, warehouse_dir).count() == 1
+    deliver_files(tmp_path, merchants=[{"merchant_id": 404}], payment_products=[{"product_id": 2}])
+    assert merchant_serving_table(spark, data_dir, warehouse_dir).count() == 2
+    TierPipeline(warehouse, open_tables(spark, data_dir)).refresh(through_tier=1)
+    for name in ("merchant_summary", "enriched_authorisations"):
+        assert warehouse.table(name).last_full_reason() == INPUTS_CHANGED
 
 
 def test_only_live_tables_see_files_that_are_added(spark, tables_of, tmp_path):
@@ -212,13 +324,18 @@ def test_disputes_update_known_rows_and_insert_new_ones(spark, warehouse, tables
         return open_tables(spark, tables_of(authorisations=[*rows, *rows]))["authorisations"]
 
     lookup = DisputeLookup(warehouse)
-    lookup.build(authorisations(attempt("a"), attempt("b")))
+    lookup.build(authorisations(attempt("a", day="2025-01-01"), attempt("b")))
+    january = {path for path in files_of(lookup.table) if "2025-01" in path}
     lookup.merge(authorisations(attempt("b", chargeback_flag=True), attempt("c")))
     assert rows_of(lookup.table.read(), "auth_id", "chargeback_flag", "last_action") == [
         ("a", None, "kept"),
         ("b", True, "updated"),
         ("c", None, "inserted"),
     ]
+    lookup.merge(authorisations(*[attempt(str(no)) for no in range(100)]))
+    assert january and january < files_of(lookup.table)
+    found = point_lookup(lookup.table, "auth_id", ["a"])
+    assert found.count() == 1 and len(found.inputFiles()) == 2
 
 
 def test_rerunning_a_week_replaces_only_that_week(spark, warehouse_dir, tables_of):

@@ -1,15 +1,28 @@
 """Search gives the same results by every route."""
 
+import math
+import time
+from datetime import date
+
 import numpy as np
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    stopping_before_commit_of,
+)
 from tillsight.catalogue import sql_for
 from tillsight.operators.matches import AttributeFilter
 from tillsight.operators.vector_search import approximate_neighbours, exact_neighbours
-from tillsight.plans.search import saved_searches
-from tillsight.plans.search.indexes import search_index_build
+from tillsight.plans.search import indexes, saved_searches
+from tillsight.plans.search.indexes import StoredIndex, search_index_build
+from tillsight.sources.corpora import FEEDBACK
 from tillsight.sources.literals import literal_rows
+from tillsight.sources.raw import open_tables
+from tillsight.streaming.search import refresh_on_schedule
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +89,51 @@ def test_splitting_crowded_cells_loses_no_neighbour(crowded):
     assert whole == tiled
     fifth_best = np.sort(similarity)[:, -5]
     assert sum(found >= fifth_best[query] - 1e-9 for query, _, found, _ in tiled) >= 0.9 * 300
+
+
+def commented(texts: dict, segment: str = "SMB") -> dict:
+    """Comment number n is written on day n, by merchant n."""
+    merchants = [{"merchant_id": no, "merchant_segment": segment * (no == 1)} for no in range(9)]
+    feedback = [
+        dict(feedback_id=str(n), merchant_id=n, feedback_text=text, feedback_date=date(2025, 7, n))
+        for n, text in texts.items()
+    ]
+    return {"merchants": merchants, "merchant_feedback": feedback}
+
+
+def test_bm25_worked_by_hand(spark, tables_of):
+    texts = {1: "late late payout", 2: "late", 3: "all is well, truly fine", 4: "?"}
+    request = {"request_id": 1, "corpus": "FEEDBACK", "query_text": "LATE payout late"}
+    data_dir = tables_of(**commented(texts), search_requests=[request])
+    # Three documents of mean length 3; "late" is in two of them and "payout" in one.
+    late, payout = math.log(1 + 1.5 / 2.5), math.log(1 + 2.5 / 1.5)
+    expected = [("1", late * 4.4 / 3.2 + payout), ("2", late * 2.2 / 1.6)]
+    found = saved_searches.feedback_keyword_search(spark, data_dir)
+    assert_same_rows(rows_of(found, "feedback_id", "score"), expected)
+
+
+def test_a_refreshed_index_equals_a_rebuilt_one(spark, warehouse, tables_of, monkeypatch):
+    monkeypatch.setattr(indexes, "FOLD_EVERY", 3)
+    states = [
+        commented({1: "late", 2: "fine", 3: "slow", 5: "late late"}),
+        commented({1: "late", 2: "fine", 3: "quick", 4: "new"}, "Enterprise"),
+        commented({1: "late", 2: "fine", 3: "slow", 4: None}, "Enterprise"),
+    ]
+    first, second, third = (open_tables(spark, tables_of(**state)) for state in states)
+    index, rebuilt = StoredIndex(warehouse, FEEDBACK), StoredIndex(warehouse, FEEDBACK, "new_")
+    timed = refresh_on_schedule(index, first)
+    while timed.isActive and not timed.lastProgress:
+        time.sleep(0.1)
+    timed.stop()
+    with stopping_before_commit_of(index.terms.name):
+        index.refresh(second)
+    assert rows_of(index.search("late"), "feedback_id") == [("1",), ("5",)]
+    for _ in range(2):
+        index.refresh(third)
+    rebuilt.rebuild(third)
+    refreshed, expected = (rows_of(one.entries().drop("indexed_by")) for one in (index, rebuilt))
+    assert refreshed == expected
+    assert rows_of(index.statistics()) == rows_of(rebuilt.statistics())
+    assert rows_of(index.search("late")) == rows_of(rebuilt.search("late"))
+    assert index.terms.version == 3
+    assert rows_of(index.read().documents, "doc_id", "indexed_by")[:2] == [("1", 2), ("2", 1)]

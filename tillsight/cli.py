@@ -1,4 +1,4 @@
-"""The command line: list jobs, run one, or ask the metric model."""
+"""The command line: run jobs, read stored tables, search texts, or ask the metric model."""
 
 import argparse
 import difflib
@@ -16,10 +16,16 @@ from tillsight.operators.reconcile import ReconciliationError
 from tillsight.plans.governance.access import standard_policies
 from tillsight.plans.metrics.model import PAYMENTS
 from tillsight.plans.provisioning.product import STEPS, provision_data_product
+from tillsight.plans.search.indexes import StoredIndex, UnknownAttribute
 from tillsight.session import build_session
+from tillsight.sources.corpora import CORPORA
+from tillsight.sources.policies import GovernedTables
 from tillsight.sources.raw import open_tables
 from tillsight.sources.stored import MissingTable
-from tillsight.sources.warehouse import Warehouse
+from tillsight.sources.warehouse import ROLE_SETTING, Warehouse
+
+_REFUSALS = (RefusedRequest, MissingTable, ReconciliationError, UnknownAttribute, PermissionError)
+_CORPORA = {corpus.name.lower(): corpus for corpus in CORPORA}
 
 # How the text of ``--set`` becomes a job's parameter, by the parameter's annotation.
 _READERS = {
@@ -49,10 +55,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
             parser.error(str(problem))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillsight").setLevel(logging.INFO)
-    spark = build_session(options.master, dict(options.conf))
+    spark = build_session(options.master, dict(options.conf)).newSession()
+    if options.role:
+        spark.conf.set(ROLE_SETTING, options.role)
     try:
         result = options.action(spark, options)
-    except (RefusedRequest, MissingTable, ReconciliationError) as problem:
+    except _REFUSALS as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
     if options.output:
@@ -81,23 +89,43 @@ def _parameters(job: Job, texts: dict[str, str], warehouse_dir: str | None) -> d
     return values | ({"warehouse_dir": warehouse_dir} if "warehouse_dir" in declared else {})
 
 
+def _require_full_access(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Jobs read and write all rows, so they are not for a role that some policy restricts."""
+    if _visible_tables(spark, options).is_restricted:
+        raise PermissionError("jobs need a --role that no policy restricts")
+
+
+def _visible_tables(spark: SparkSession, options: argparse.Namespace) -> GovernedTables:
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.role and not options.warehouse:
+        standard_policies(warehouse)
+    return warehouse.visible(open_tables(spark, options.data))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    _require_full_access(spark, options)
     return options.job(spark, options.data, **options.parameters)
 
 
 def _provision(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    _require_full_access(spark, options)
     return provision_data_product(spark, options.data, options.warehouse, options.steps)
 
 
 def _metrics(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    tables = open_tables(spark, options.data)
-    if options.role:
-        policies = standard_policies(Warehouse(spark, options.warehouse))
-        tables = policies.as_role(tables, options.role)
-    answer = PAYMENTS.query(tables, options.metrics, options.by)
+    answer = PAYMENTS.query(_visible_tables(spark, options), options.metrics, options.by)
     return answer.orderBy(answer.columns)
 
 
+def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return Warehouse(spark, options.warehouse).read(options.table)
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    index = StoredIndex(Warehouse(spark, options.warehouse), _CORPORA[options.corpus])
+    return index.search(options.text, dict(options.where)).orderBy("position")
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -107,18 +135,22 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="folder that holds <table>.parquet")
-    shared.add_argument("--warehouse", help="folder for stored tables (default: a scratch folder)")
+    shared.add_argument("--role", help="who is asking; without one, protected rows are hidden")
     shared.add_argument("--output", help="new folder to write the result to, instead of showing it")
     shared.add_argument("--rows", type=int, default=40, help="number of rows to show")
     shared.add_argument("--master", help="Spark master, if spark-submit does not supply it")
     shared.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    raw = argparse.ArgumentParser(add_help=False, parents=[shared])
+    raw.add_argument("--data", required=True, help="folder that holds <table>.parquet")
+    raw.add_argument("--warehouse", help="folder for stored tables (default: a scratch folder)")
+    stored = argparse.ArgumentParser(add_help=False, parents=[shared])
+    stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
 
     parser = argparse.ArgumentParser(prog="tillsight", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list all jobs")
 
-    run = commands.add_parser("run", parents=[shared], help="run one job")
+    run = commands.add_parser("run", parents=[raw], help="run one job")
     run.add_argument("job", type=_job, metavar="JOB")
     run.add_argument(
         "--set",
@@ -130,13 +162,22 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.set_defaults(action=_run)
 
-    provision = commands.add_parser("provision", parents=[shared], help="build the data product")
+    provision = commands.add_parser("provision", parents=[raw], help="build the data product")
     provision.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS)
     provision.set_defaults(action=_provision)
 
-    metrics = commands.add_parser("metrics", parents=[shared], help="ask the metric model")
+    metrics = commands.add_parser("metrics", parents=[raw], help="ask the metric model")
     metrics.add_argument("metrics", nargs="+", metavar="METRIC", help="names or synonyms")
     metrics.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
-    metrics.add_argument("--role", help="answer only from the rows that this role may see")
     metrics.set_defaults(action=_metrics)
+
+    show = commands.add_parser("show", parents=[stored], help="read a stored table")
+    show.add_argument("table", metavar="TABLE")
+    show.set_defaults(action=_show)
+
+    search = commands.add_parser("search", parents=[stored], help="search a stored index")
+    search.add_argument("corpus", choices=_CORPORA)
+    search.add_argument("text", metavar="TEXT")
+    search.add_argument("--where", type=_setting, nargs="+", default=[], metavar="NAME=VALUE")
+    search.set_defaults(action=_search)
     return parser

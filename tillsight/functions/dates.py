@@ -1,5 +1,6 @@
 """Calendar arithmetic on dates and on timestamps without a zone."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -43,6 +44,11 @@ def in_period(time: ColumnOrName, start: date | None, end: date | None) -> Colum
     return inside
 
 
+def on_days(time: ColumnOrName, days: Sequence[str]) -> Column:
+    """Whether the date is one of ``days``, which are written as yyyy-MM-dd."""
+    return day_of(time).isin([date.fromisoformat(day) for day in days]) if days else F.lit(False)
+
+
 def periods_between(time: ColumnOrName, *cut_offs: date) -> list[Column]:
     """One condition for each period into which ascending ``cut_offs`` divide all time."""
     return [in_period(time, *ends) for ends in zip((None, *cut_offs), (*cut_offs, None))]

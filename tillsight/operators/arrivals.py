@@ -1,74 +1,153 @@
-"""Cutting tables that keep growing into loads, by the time at which their rows arrived.
+"""Taking what is new from tables that keep growing, in numbered loads.
 
-Each load records how far it reaches in each source, so the next run takes only what came since,
-even if one source lags behind another. A source must release its rows in order of arrival.
+Progress is tracked by file and never by a time in the data. Only files that were not read before
+are opened, and of their rows only those with a new key are kept. A row is therefore taken exactly
+once, whatever time it carries and however often files are delivered again, merged or rewritten.
 """
 
-from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
+from datetime import date
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import in_period
+from tillsight.operators.incremental import append_unseen
+from tillsight.operators.reconcile import fingerprint_of_all
+from tillsight.session import side_by_side
+from tillsight.sources.raw import RawTables
+from tillsight.sources.schemas import FEEDS
 from tillsight.sources.stored import Load, StoredTable
+from tillsight.sources.warehouse import Warehouse
 
-_BEFORE_ANY_ROW = datetime(1900, 1, 1)
+INPUTS_CHANGED = "a table that it joins has changed"
+
+_FILE = ["file_path", "file_size", "file_modification_time"]
+
+
+class NewFiles:
+    """The files behind ``rows`` that the table ``ledger`` does not list as read."""
+
+    def __init__(self, ledger: StoredTable, rows: DataFrame):
+        self._ledger, self._rows = ledger, rows
+        self._listing = _listing(rows)
+        self._is_recorded = False
+
+    def rows(self) -> DataFrame | None:
+        """Their rows, or None if there is no such file. A derived frame is new as a whole."""
+        if self._listing is None or not self._ledger.exists:
+            return self._rows
+        unread = self._listing.join(self._ledger.read(), _FILE, "left_anti")
+        paths = [file.file_path for file in unread.collect()]
+        self._is_recorded = not paths
+        return self._rows.where(F.col("_metadata.file_path").isin(paths)) if paths else None
+
+    def mark_read(self) -> None:
+        """Record the files, once all of their rows are stored."""
+        if self._listing is not None and not self._is_recorded:
+            self._ledger.replace(self._listing)
+
+
+class Intake:
+    """The logs ``arrived_<name>``, which hold each row of a source once, under its load.
+
+    All maintained tables of a warehouse follow these logs, each at its own pace.
+    """
+
+    def __init__(self, warehouse: Warehouse, *names: str):
+        self._warehouse = warehouse
+        self.logs = {name: warehouse.table(f"arrived_{name}") for name in names}
+
+    def take(self, tables: RawTables, cut_offs: Sequence[date] = ()) -> list[Load]:
+        """Land all new rows, and return the loads that this made.
+
+        A warehouse's first loads end at the ``cut_offs``, by arrival time, and one more takes the
+        rest. A load that only some logs have is completed first.
+        """
+        return list(self.take_stepwise(tables, cut_offs))
+
+    def take_stepwise(self, tables: RawTables, cut_offs: Sequence[date] = ()) -> Iterator[Load]:
+        """Like :meth:`take`, but pausing after each load."""
+        files = self._new_files(tables)
+        unread = {name: new.rows() for name, new in files.items()}
+        while load := self._next_load(any(rows is not None for rows in unread.values())):
+            cut_off = None if load.full_reason else dict(enumerate(cut_offs, 1)).get(load.number)
+            due = {}
+            for name in (name for name, log in self.logs.items() if not log.has_load(load)):
+                rows, arrival = tables[name], FEEDS[name].arrival
+                if not load.full_reason:
+                    rows = rows.limit(0) if unread[name] is None else unread[name]
+                due[name] = rows.where(in_period(arrival, None, cut_off))
+                unread[name] = rows.where(in_period(arrival, cut_off, None)) if cut_off else None
+            self.land(load, due)
+            yield load
+        side_by_side(tables.spark, *[new.mark_read for new in files.values()])
+
+    def take_all(self, tables: RawTables, reason: str) -> None:
+        """Start the logs afresh from all rows, with a full load."""
+        files = self._new_files(tables)
+        self.land(Load(max(self._progress()) + 1, reason), {name: tables[name] for name in files})
+        side_by_side(tables.spark, *[new.mark_read for new in files.values()])
+
+    def land(self, load: Load, deliveries: Mapping[str, DataFrame]) -> None:
+        """Add to each named log the delivered rows that it lacks."""
+
+        def log(name: str, rows: DataFrame) -> None:
+            key, arrival, has_copies = FEEDS[name]
+            append_unseen(self.logs[name], rows, [key], load, arrival, has_copies=has_copies)
+
+        side_by_side(self._warehouse.spark, *[partial(log, *entry) for entry in deliveries.items()])
+
+    def loads_after(self, number: int | None) -> list[Load]:
+        """The complete loads that a follower needs, if it has those up to ``number``."""
+        first, *others = self.logs.values()
+        return [x for x in first.loads_after(number) if all(log.has_load(x) for log in others)]
+
+    def _progress(self) -> list[int]:
+        return [log.last_load or 0 for log in self.logs.values()]
+
+    def _next_load(self, has_unread_rows: bool) -> Load | None:
+        done = min(self._progress())
+        begun = [load for log in self.logs.values() for load in log.loads_after(done)[:1]]
+        if begun:
+            return max(begun, key=lambda load: load.number)
+        return Load(done + 1) if has_unread_rows else None
+
+    def _new_files(self, tables: RawTables) -> dict[str, NewFiles]:
+        return {
+            name: NewFiles(self._warehouse.table(f"{log.name}_files"), tables[name])
+            for name, log in self.logs.items()
+        }
 
 
 def due_loads(
-    sources: Sequence[DataFrame],
-    arrival: str,
-    followers: Sequence[StoredTable],
-    cut_offs: Sequence[date] = (),
-) -> list[tuple[Load, list[DataFrame]]]:
-    """The loads that ``followers`` still lack, each with its rows from every source.
-
-    A load ends at each of the ``cut_offs``, and a last one after the newest rows. A load that
-    only some followers have was stopped, and comes again exactly as it was.
+    warehouse: Warehouse, follower: StoredTable, source: str, joined: Sequence[DataFrame]
+) -> list[tuple[Load, DataFrame]]:
+    """The landed loads of ``source`` that a table of totals lacks, each with its rows.
+
+    Totals cannot be corrected when a ``joined`` table has changed since they were made. In that
+    case there is one full load instead, which states this reason.
     """
-    done = min(table.last_load or 0 for table in followers)
-    recorded = {load.number: load for table in followers for load in table.loads_after(done - 1)}
-    loads = [recorded[number] for number in sorted(recorded)]
-    if any(len(load.ends) != len(sources) for load in loads):
-        raise ValueError("earlier loads were not cut by arrival, so only a full load can follow")
-
-    newest = _ends_of(sources, arrival)
-    planned = [[min(_stamp(cut_off), end) for end in newest] for cut_off in cut_offs]
-    for place, ends in enumerate([*planned, newest], start=1):
-        last = loads[-1] if loads else Load(0, ends=ends)
-        further = list(map(max, ends, last.ends))
-        if place > last.number or further != list(last.ends):
-            loads.append(Load(last.number + 1, ends=further))
-
-    return [
-        (load, _rows_between(sources, arrival, None if load.full_reason else before, load))
-        for before, load in zip([None, *loads], loads)
-        if load.number > done
-    ]
-
-
-def full_load(
-    sources: Sequence[DataFrame], arrival: str, followers: Sequence[StoredTable], reason: str
-) -> Load:
-    """A load of all rows, from which :func:`due_loads` can carry on."""
-    number = 1 + max(table.last_load or 0 for table in followers)
-    return Load(number, full_reason=reason, ends=_ends_of(sources, arrival))
-
-
-def _stamp(moment: date) -> str:
-    """A moment as text that sorts in the order of time."""
-    return datetime.fromisoformat(moment.isoformat()).isoformat(timespec="microseconds")
-
-
-def _ends_of(sources: Sequence[DataFrame], arrival: str) -> list[str]:
-    newest = [rows.agg(F.max(arrival)).first()[0] or _BEFORE_ANY_ROW for rows in sources]
-    return [_stamp(moment + timedelta(microseconds=1)) for moment in newest]
-
-
-def _rows_between(
-    sources: Sequence[DataFrame], arrival: str, before: Load | None, load: Load
-) -> list[DataFrame]:
-    starts = map(datetime.fromisoformat, before.ends) if before else [None] * len(sources)
-    periods = zip(starts, map(datetime.fromisoformat, load.ends))
-    return [rows.where(in_period(arrival, *period)) for rows, period in zip(sources, periods)]
+    log = Intake(warehouse, source).logs[source]
+    inputs = fingerprint_of_all(joined)
+    if follower.last_inputs in (None, inputs):
+        loads = log.loads_after(follower.last_load)
+        return [(replace(load, inputs=inputs), log.read_load(load)) for load in loads]
+    if log.last_load == follower.last_load:
+        log.append(log.read(labels=[]).limit(0), log.next_load(), labels=[])
+    return [(Load(log.last_load, INPUTS_CHANGED, inputs=inputs), log.read())]
+
+
+def _listing(rows: DataFrame) -> DataFrame | None:
+    """Path, size and age of each file that ``rows`` are read from; None unless they just are."""
+    is_scan = rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    files = rows.inputFiles() if is_scan else []
+    if not files:
+        return None
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files]
+    listed = rows.sparkSession.read.format("binaryFile").load(literal)
+    return listed.select(*[f"_metadata.{field}" for field in _FILE])

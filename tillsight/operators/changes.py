@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.operators.joins import lookup_join
+from tillsight.operators.joins import lookup_join, null_safe_join
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.scratch import materialise
 from tillsight.sources.stored import StoredTable
@@ -17,7 +17,8 @@ def point_lookup(table: StoredTable, key: str, values: Sequence) -> DataFrame:
     labels = None
     if table.layout and table.layout.sort_key == key:
         key_only = StructType([table.read(labels=[]).schema[key]])
-        labels = table.labels_of(literal_rows(table.spark, zip(values), key_only))
+        keys = literal_rows(table.spark, zip(values), key_only)
+        labels = {str(row[0]) for row in keys.selectExpr(table.layout.label_sql).collect()}
     return table.read(labels=labels).where(F.col(key).isin(list(values)))
 
 
@@ -28,15 +29,49 @@ def delete_where(table: StoredTable, condition: Column) -> StoredTable:
 
 
 def replace_keys(
-    table: StoredTable, keys: DataFrame, rows: DataFrame, spread_by: str
+    table: StoredTable,
+    keys: DataFrame,
+    rows: DataFrame,
+    spread_by: str,
+    labels: Sequence[str] | None = None,
 ) -> StoredTable:
-    """In one step, delete all rows with a key in the one-column ``keys`` and insert ``rows``."""
+    """In one step, delete all rows with a key in the one-column ``keys`` and insert ``rows``.
+
+    ``labels`` say where those rows lie, if the table's layout cannot tell from the keys.
+    """
     (key,) = keys.columns
-    labels = table.labels_of(keys)
+    labels = table.labels_of(keys) if labels is None else labels
     others = lookup_join(table.read(labels=labels), keys, key, spread_by=spread_by, how="left_anti")
     return table.rewrite(labels, others.unionByName(rows))
 
 
+def with_keys(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+    """The rows whose key is in the one-column ``keys``."""
+    return lookup_join(rows, keys, *keys.columns, spread_by=spread_by, how="left_semi")
+
+
+def changes_between(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The change set that turns ``old`` into ``new``: whole rows with a ``change_type``."""
+    before, after = F.col("old"), F.col("new")
+    kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
+    return (
+        pair_up(old, new, [key])
+        .where(~before.eqNullSafe(after))
+        .select(F.coalesce(after, before).alias("row"), kind.alias("change_type"))
+        .select("row.*", "change_type")
+    )
+
+
+def surviving_rows(changes: DataFrame) -> DataFrame:
+    """The rows that a change set inserts or updates, in their new form."""
+    return changes.where(F.col("change_type") != "delete").drop("change_type")
+
+
+def merge_changes(table: StoredTable, changes: DataFrame, key: str) -> StoredTable:
+    """Apply a change set in one step. Applying it again changes nothing."""
+    return replace_keys(table, changes.select(key), surviving_rows(changes), spread_by=key)
+
+
 def pair_up(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with the structs ``old`` and ``new``, null where a side lacks the key."""
 
@@ -58,15 +93,16 @@ def upsert(
     if not table.exists:
         marked = changes.withColumn(action_column, F.lit("inserted")) if action_column else changes
         return table.replace(marked)
-    if table.layout:
-        changes = materialise(changes)
+    changes = materialise(changes)
     labels = table.labels_of(changes)
-    old, new = F.col("old"), F.col("new")
-    old_values = F.struct(*[old[name].alias(name) for name in changes.columns])
-    merged = [F.coalesce(new, old_values).alias("row")]
+    stored = table.read(labels=labels)
+    untouched = null_safe_join(stored, changes.select(*keys), keys, "left_anti")
     if action_column:
-        unchanged = new.isNull() | (new == old_values)
-        action = F.when(old.isNull(), "inserted").when(unchanged, old[action_column])
-        merged.append(action.otherwise("updated").alias(action_column))
-    rows = pair_up(table.read(labels=labels), changes, keys).select(*merged)
-    return table.rewrite(labels, rows.select("row.*", *rows.columns[1:]))
+        values = F.struct(*changes.columns)
+        known = null_safe_join(stored, changes.select(*keys), keys, "left_semi")
+        known = known.select(*keys, values.alias("_old"), action_column)
+        old = F.col("_old")
+        action = F.when(old.isNull(), "inserted").when(old == values, F.col(action_column))
+        paired = null_safe_join(changes, known, keys, "left")
+        changes = paired.select(*changes.columns, action.otherwise("updated").alias(action_column))
+    return table.rewrite(labels, untouched.unionByName(changes))

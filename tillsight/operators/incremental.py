@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import day_of
+from tillsight.functions.dates import day_of, on_days
 from tillsight.operators.joins import lookup_join, narrowed_to, null_safe_join
 from tillsight.sources.layouts import Layout
 from tillsight.sources.scratch import materialise
@@ -20,6 +20,9 @@ from tillsight.sources.warehouse import Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Nearly all children arrive within this many days after their parent.
+USUAL_DELAY_DAYS = 3
+
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The transform that does nothing."""
@@ -38,20 +41,21 @@ def append_unseen(
     load: Load,
     dated_by: str | None = None,
     finish: Transform = unchanged,
+    has_copies: bool = True,
 ) -> DataFrame:
     """Append the rows whose key is new to the table, once each, and return them as stored.
 
     Rows with the same key must be copies. If ``dated_by`` names a date or time that is never null,
     only the load's own days are searched for copies, so the cost does not grow with the history.
+    Rows that cannot repeat within a load need no ``has_copies``, which saves a shuffle.
     """
     if not table.has_load(load):
         days = distinct_labels(rows, day_of(dated_by)) if dated_by else None
-        fresh = rows.distinct()
+        fresh = rows.distinct() if has_copies else rows
         if table.is_extended_by(load):
             seen = table.read(labels=days)
-            if days:
-                first, last = (F.lit(day).cast("date") for day in (days[0], days[-1]))
-                seen = seen.where((F.col(dated_by) >= first) & (F.col(dated_by) < last + 1))
+            if dated_by:
+                seen = seen.where(on_days(dated_by, days))
             fresh = null_safe_join(fresh, seen.select(*keys), keys, "left_anti")
         table.append(finish(fresh), load, days)
     return table.read_load(load)
@@ -83,59 +87,92 @@ def merge_totals(
 ) -> StoredTable:
     """Add the totals of a load, one row per key, to those stored.
 
-    Only the folders that hold the load's keys are rewritten. ``finish`` derives columns that
-    cannot be added, such as rates, from the merged totals and must keep those totals.
+    Only the folders that hold the load's keys are rewritten, and their other rows are just copied.
+    ``finish`` derives columns that cannot be added, such as rates, and must keep the totals.
     """
     if table.has_load(load):
         return table
     if not table.is_extended_by(load):
         return table.replace(finish(totals), layout, load)
-    if table.layout:
-        totals = materialise(totals)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return finish(add_up(stored.select(*totals.columns).unionByName(totals), keys, combine))
+
+    if not table.layout:
+        return table.rewrite(None, merged(table.read()), load)
+    totals = materialise(totals)
     labels = table.labels_of(totals)
-    stored = table.read(labels=labels).select(*totals.columns)
-    return table.rewrite(labels, finish(add_up(stored.unionByName(totals), keys, combine)), load)
+    touched, untouched = (
+        null_safe_join(table.read(labels=labels), totals.select(*keys), keys, how)
+        for how in ("left_semi", "left_anti")
+    )
+    return table.rewrite(labels, untouched.unionByName(merged(touched)), load)
 
 
 class LateJoin:
-    """Joins child rows to their parents on ``key``, whichever side arrives first.
+    """Joins child rows to the parents in a log, whichever side arrives first.
 
-    Each load writes its outcome once, matched and waiting rows in folders of their own. The table
-    ``matched`` then takes over the first, and the next load tries the second again.
+    Both sides arrive by ``posted_at``, and the log is labelled with its days. New children look
+    for their parent in the last few days; only those that find none there look through the rest.
+    A child without a parent is held and is never rewritten: it is tried again exactly once, in
+    the load that brings its parent.
     """
 
     _OUTCOMES = Layout("if(has_parent, 'matched', 'waiting')")
 
-    def __init__(self, warehouse: Warehouse, name: str, key: str, child_id: str):
+    def __init__(
+        self, warehouse: Warehouse, name: str, parents: StoredTable, key: str, child_id: str
+    ):
         self.matched = warehouse.table(name)
+        self.parents = parents
+        self._held = warehouse.table(f"{name}_held")
         self._tried = warehouse.table(f"{name}_last_tried")
         self._key, self._child_id = key, child_id
 
     def waiting(self) -> DataFrame:
         """The children whose parent has not arrived."""
-        return self._tried.read(labels=["waiting"])
+        return self._held.read().join(self.parents.read(), self._key, "left_anti")
 
     def apply(
         self,
         children: DataFrame,
-        parents: DataFrame,
-        columns: Sequence[str],
         load: Load,
-        made_from: DataFrame | None = None,
+        details: Transform,
+        columns: Sequence[str],
+        finish: Transform = unchanged,
+        dated_by: str | None = None,
     ) -> None:
-        """Append ``columns`` of the new matches. ``parents`` are all that have arrived so far.
+        """Append ``columns`` of the matches that a load makes, once the log has that load.
 
-        ``made_from`` names a cheaper frame that holds at least the keys of ``children``.
+        ``details`` picks what a child takes from its parent. ``finish`` may add columns, and may
+        drop rows whose ``has_parent`` is true. Matches are labelled with their ``dated_by`` days.
         """
+        if self.matched.has_load(load):
+            return
         if not self._tried.has_load(load):
-            keys = (children if made_from is None else made_from).select(self._key)
             open_rows = children.where(F.col(self._key).isNotNull())
-            if self._tried.is_extended_by(load):
-                open_rows = open_rows.union(self.waiting().select(*children.columns))
-                keys = keys.union(self.waiting().select(self._key))
-            known = narrowed_to(parents, keys).withColumn("has_parent", F.lit(True))
-            tried = lookup_join(
-                open_rows, known, self._key, spread_by=self._child_id, how="left", skew_like=keys
-            )
-            self._tried.replace(tried, self._OUTCOMES, load)
-        self.matched.adopt(self._tried, "matched", columns, load)
+            parents = self.parents.read_load(load)
+            if self._held.is_extended_by(load):
+                woken = self._held.read().join(parents, self._key, "left_semi")
+                open_rows = open_rows.unionByName(woken)
+                parents = self._parents_of(open_rows, load)
+            known = details(parents).withColumn("has_parent", F.lit(True))
+            spread = {"spread_by": self._child_id, "skew_like": children}
+            tried = lookup_join(open_rows, known, self._key, how="left", **spread)
+            self._tried.replace(finish(tried), self._OUTCOMES, load)
+        self._held.adopt(self._tried, "waiting", children.columns, load)
+        days = dated_by and distinct_labels(self._tried.read(labels=["matched"]), day_of(dated_by))
+        self.matched.adopt(self._tried, "matched", columns, load, days)
+
+    def _parents_of(self, children: DataFrame, load: Load) -> DataFrame:
+        day = day_of("posted_at")
+        arrivals = children.select(day.alias("posted_at")).distinct()
+        days = distinct_labels(arrivals, F.explode(F.sequence(day - USUAL_DELAY_DAYS, day)))
+        days = sorted({*days, *self.parents.labels_of_load(load)})
+        recent = self.parents.read_after(load, days).where(on_days("posted_at", days))
+        keys = children.select(self._key).distinct()
+        stragglers = materialise(keys.join(recent, self._key, "left_anti"))
+        if stragglers.isEmpty():
+            return recent
+        older = self.parents.read_after(load).where(~on_days("posted_at", days))
+        return recent.unionByName(narrowed_to(older, stragglers))

@@ -1,15 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.sources.literals import literal_rows
 from tillsight.sources.sizing import fits_broadcast, input_bytes, shuffle_width
 
-MAX_HOT_KEYS = 256
-_SAMPLE_BYTES = 4 * 2**20
+_SAMPLE_BYTES_PER_PARTITION = 2**19
 _MIN_SIGHTINGS = 16
 _FACT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -19,20 +19,35 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
+    """The ``row_count`` of each ``table_name``, from one query. None stands for no rows."""
+    marks = [
+        rows.select(F.lit(name).alias("table_name"), F.lit(1).alias("rows"))
+        for name, rows in tables.items()
+        if rows is not None
+    ]
+    listed = literal_rows(spark, [(name, 0) for name in tables], "table_name string, rows int")
+    return union_all([listed, *marks]).groupBy("table_name").agg(F.sum("rows").alias("row_count"))
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the keys that would each fill half a shuffle partition, judged from a sample."""
-    fraction = min(1.0, _SAMPLE_BYTES / max(input_bytes(rows), 1))
+    """Hashes of all keys that would each fill half a shuffle partition, judged from a sample.
+
+    There can be two such keys per partition at most, and the sample grows with the partitions.
+    """
+    width = shuffle_width(rows.sparkSession)
+    fraction = min(1.0, width * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(rows), 1))
     sample = rows.select(F.xxhash64(key).alias("key_hash")).sample(fraction, seed=0)
     commonest = (
         sample.rollup("key_hash")
         .count()
         .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(2 * width + 1)
     )
     if not commonest:
         return []
     total, *keys = commonest
-    threshold = max(_MIN_SIGHTINGS, total["count"] / (2 * shuffle_width(rows.sparkSession)))
+    threshold = max(_MIN_SIGHTINGS, total["count"] / (2 * width))
     return [row["key_hash"] for row in keys if row["count"] >= threshold]
 
 

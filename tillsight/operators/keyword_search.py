@@ -18,6 +18,7 @@ from tillsight.sources.sizing import broadcast_if_tiny, on_all_cores
 # The usual parameters of BM25.
 K1, B = 1.2, 0.75
 EVERY_SCOPE = "*"
+MAX_RESULTS = 15
 
 
 @dataclass(frozen=True)
@@ -92,8 +93,8 @@ def bm25(
     """The ``score`` of each document that passes a query's filters and holds one of its terms.
 
     Statistics cover the whole index, whatever the filters. ``scope`` names a column of both
-    sides that is joined on rather than filtered by, which pays when queries are many and narrow;
-    a query that sets it to ``EVERY_SCOPE`` searches everything.
+    sides that is joined on rather than filtered by, which pays when queries are many and narrow.
+    A document lists its scopes; a query names one, or ``EVERY_SCOPE`` to search everything.
     """
     asked = _query_terms(queries)
     hits = materialise(index.postings_for(asked))
@@ -108,7 +109,8 @@ def bm25(
         .withColumn("idf", F.log(1 + (F.col("corpus.size") - holders + 0.5) / (holders + 0.5)))
     )
     if scope:
-        hits = hits.withColumn(scope, F.explode(F.array(scope, F.lit(EVERY_SCOPE))))
+        scopes = F.array_append(F.coalesce(scope, F.array()), EVERY_SCOPE)
+        hits = hits.withColumn(scope, F.explode(scopes))
     shared, count = ["term", scope] if scope else ["term"], F.col("term_count")
     damping = K1 * (1 - B + B * F.col("doc_length") / F.col("corpus.mean_length"))
     return (

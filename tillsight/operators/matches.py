@@ -14,8 +14,9 @@ FUSION_OFFSET = 60
 
 @dataclass(frozen=True)
 class AttributeFilter:
-    """Compares a document's ``attribute`` with the query's ``wanted``: ``equal`` or ``less``.
+    """Compares a document's ``attribute`` with the query's ``wanted``.
 
+    The ``comparison`` is ``equal``, ``less``, or for keyword search ``among`` a list of texts.
     A query that wants null sets no filter; a null attribute fails a filter that is set.
     """
 
@@ -25,8 +26,12 @@ class AttributeFilter:
 
     def holds(self) -> Column:
         wanted, attribute = F.col(self.wanted), F.col(self.attribute)
-        passes = {"equal": attribute == wanted, "less": attribute < wanted}[self.comparison]
-        return wanted.isNull() | passes
+        passes = {
+            "equal": attribute == wanted,
+            "less": attribute < wanted,
+            "among": F.array_contains(wanted, attribute.cast("string")),
+        }
+        return wanted.isNull() | passes[self.comparison]
 
 
 def best_per_query(matches: DataFrame, score: str, limit: int, places: int | None) -> DataFrame:

@@ -40,6 +40,10 @@ class Monitor:
         if self.metric_name not in MEASURES:
             raise ValueError(f"{self.metric_name!r} is not one of {', '.join(MEASURES)}")
 
+    @property
+    def kind(self) -> str:
+        return f"{self.metric_name.removesuffix('_count')}_monitor"
+
     @property
     def name(self) -> str:
         return f"{self.metric_name}({self.table_name}.{self.column_name})"

@@ -1,6 +1,6 @@
 """Proving that two ways of computing a table agree."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,12 @@ def fingerprint(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count("*"), wide_sum(F.expr(f"xxhash64({values})"))).first())
 
 
+def fingerprint_of_all(tables: Sequence[DataFrame]) -> str:
+    """The fingerprints of some tables as one text, to tell later whether any has changed."""
+    prints = side_by_side(tables[0].sparkSession, *[partial(fingerprint, rows) for rows in tables])
+    return " ".join(f"{count}:{total}" for count, total in prints)
+
+
 def differing_tables(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> list[str]:
     """The names of the pairs whose two sides do not hold the same rows, repeats counted."""
     sides = [rows for pair in pairs.values() for rows in pair]

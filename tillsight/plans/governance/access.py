@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.arithmetic import sum_or_zero
 from tillsight.functions.payments import attempt_totals
 from tillsight.operators.joins import union_all
-from tillsight.operators.policies import MaskPolicy, PolicyRegistry, RowPolicy
+from tillsight.sources.policies import MaskPolicy, PolicyRegistry, RowPolicy
 from tillsight.sources.raw import RawTables, open_tables
 from tillsight.sources.warehouse import Warehouse
 
@@ -34,9 +34,8 @@ CONTACT_MASK = MaskPolicy(
 
 def standard_policies(warehouse: Warehouse) -> PolicyRegistry:
     """The policies of a warehouse, with the region policy and the contact mask attached."""
-    registry = PolicyRegistry(warehouse)
-    registry.attach(REGION_POLICY, CONTACT_MASK)
-    return registry
+    warehouse.policies.attach(REGION_POLICY, CONTACT_MASK)
+    return warehouse.policies
 
 
 def region_report(tables: RawTables) -> DataFrame:
@@ -60,8 +59,13 @@ def row_policy_by_role(
     warehouse_dir: str | None = None,
     roles: Sequence[str] = ALL_ROLES,
 ) -> DataFrame:
-    """Run one region report as each role, to show what the row policy lets that role see."""
-    return _as_each_role(spark, data_dir, warehouse_dir, roles, region_report)
+    """Run one region report as each role, to show what the row policy lets that role see.
+
+    Which tables and columns carry which policy is stored as ``policy_references``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.store("policy_references", standard_policies(warehouse).listing())
+    return _as_each_role(spark, data_dir, warehouse.folder.path, roles, region_report)
 
 
 def masked_feedback_contacts(

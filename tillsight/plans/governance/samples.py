@@ -4,7 +4,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators.policies import PolicyRegistry
 from tillsight.operators.ranking import top_per_group
 from tillsight.operators.sampling import fixed_sample
 from tillsight.plans.governance.access import CONTACT_MASK
@@ -20,7 +19,7 @@ def governed_feedback_sample(
     The contact mask is attached to the sample before it holds a row.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    PolicyRegistry(warehouse).attach(replace(CONTACT_MASK, table="feedback_sample"))
+    warehouse.policies.attach(replace(CONTACT_MASK, table="feedback_sample"))
     feedback = open_tables(spark, data_dir)["merchant_feedback"].drop("text_vector")
     return warehouse.store("feedback_sample", fixed_sample(feedback, "feedback_id", size))
 

@@ -10,6 +10,9 @@ from tillsight.plans.metrics.model import PAYMENTS
 from tillsight.sources.raw import RawTables, open_tables
 from tillsight.sources.warehouse import Warehouse
 
+MODEL_REGISTRY = "metric_model"
+_VERIFIED = "verified query "
+
 
 @dataclass(frozen=True)
 class VerifiedQuery:
@@ -62,17 +65,32 @@ STANDING_REQUESTS = (
 )
 
 
-def register_metric_model(warehouse: Warehouse, tables: RawTables) -> None:
-    """Publish the model's vocabulary, and offer verified queries to SQL as ``verified_<name>``."""
+def register_metric_model(warehouse: Warehouse) -> None:
+    """Publish the model's vocabulary and its verified queries."""
     described = {
         **{f"metric {metric.name}": metric for metric in PAYMENTS.metrics},
         **{f"dimension {dimension.name}": dimension for dimension in PAYMENTS.dimensions},
-        **{f"verified query {name}": query for name, query in VERIFIED_QUERIES.items()},
+        **{_VERIFIED + name: query for name, query in VERIFIED_QUERIES.items()},
     }
-    warehouse.registry("metric_model").set_all(
+    warehouse.registry(MODEL_REGISTRY).set_all(
         {name: asdict(part) for name, part in described.items()}
     )
-    for name, query in VERIFIED_QUERIES.items():
+
+
+def registered_queries(warehouse: Warehouse) -> dict[str, VerifiedQuery]:
+    """The verified queries that were published in a warehouse."""
+    entries = warehouse.registry(MODEL_REGISTRY).entries()
+    return {
+        name.removeprefix(_VERIFIED): VerifiedQuery(**entry)
+        for name, entry in entries.items()
+        if name.startswith(_VERIFIED)
+    }
+
+
+def create_verified_views(warehouse: Warehouse) -> None:
+    """Offer them to the session's SQL as ``verified_<name>``, under the caller's policies."""
+    tables = warehouse.visible()
+    for name, query in registered_queries(warehouse).items():
         query.run(tables).createOrReplaceTempView(f"verified_{name}")
 
 

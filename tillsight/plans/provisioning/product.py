@@ -10,16 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import union_all
+from tillsight.operators.joins import row_counts
 from tillsight.operators.monitors import MonitorRegistry
-from tillsight.plans.governance.access import standard_policies
-from tillsight.plans.metrics.requests import register_metric_model
+from tillsight.plans.governance.access import ADMINISTRATORS, standard_policies
+from tillsight.plans.metrics.requests import create_verified_views, register_metric_model
 from tillsight.plans.quality.monitoring import NULL_MONITORS
 from tillsight.plans.search.indexes import rebuild_indexes
-from tillsight.plans.serving.tables import refresh_merchant_summary, write_auth_lookup
+from tillsight.plans.serving.tables import catch_up_merchant_summary, write_auth_lookup
 from tillsight.plans.tiers.refresh import TIER_TABLES, TierPipeline
 from tillsight.session import side_by_side
-from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import RawTables, open_tables
 from tillsight.sources.schemas import SOURCE_TABLES
 from tillsight.sources.stored import FIRST_LOAD
@@ -52,20 +51,21 @@ def build_search(warehouse: Warehouse) -> None:
 
 
 def register_metrics(warehouse: Warehouse) -> None:
-    """Publish the metric model and its verified queries."""
-    register_metric_model(warehouse, warehouse.raw_tables())
+    """Publish the metric model, and its verified queries as views of this session.
+
+    A session that provisions without naming a role does so as the product's owner.
+    """
+    register_metric_model(warehouse)
+    role = warehouse.role or ADMINISTRATORS[0]
+    create_verified_views(Warehouse(warehouse.spark, warehouse.folder.path, role))
 
 
 def build_serving(warehouse: Warehouse) -> None:
-    """Write both serving tables from tier 1, clustered by their lookup keys."""
-    tier_1 = warehouse.table("enriched_authorisations")
-    enriched = tier_1.read()
-    merchants, summary = warehouse.table("merchants").read(), warehouse.table("merchant_summary")
-    covered = [load.ends[0] for load in tier_1.loads_after(None)[-1:] if load.ends]
-    everything = summary.next_load("built from all of tier 1", ends=covered)
+    """Write both serving tables, clustered by their lookup keys."""
+    enriched = warehouse.table("enriched_authorisations").read()
     side_by_side(
         warehouse.spark,
-        partial(refresh_merchant_summary, summary, enriched, merchants, everything),
+        partial(catch_up_merchant_summary, warehouse, warehouse.raw_tables()),
         partial(write_auth_lookup, warehouse.table("auth_lookup"), enriched),
     )
 
@@ -80,7 +80,7 @@ def attach_controls(warehouse: Warehouse) -> None:
 _CHAINS = (
     {"maintained": build_tiers, "serving": build_serving},
     {"search": build_search},
-    {"metrics": register_metrics, "controls": attach_controls},
+    {"controls": attach_controls, "metrics": register_metrics},
 )
 STEPS = ("raw", *(step for chain in _CHAINS for step in chain))
 
@@ -109,15 +109,7 @@ def provision_data_product(
     """Build the data product, or some ``steps`` of it, and list its tables with their sizes."""
     warehouse = Warehouse(spark, warehouse_dir)
     provision(open_tables(spark, data_dir), warehouse, steps)
-    tables = {(layer, name): warehouse.table(name) for layer in LAYERS for name in LAYERS[layer]}
-    written = {place: table.read() for place, table in tables.items() if table.exists}
-    listed = literal_rows(spark, written, "layer string, table_name string")
-    marks = [
-        rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "true AS is_row")
-        for (layer, name), rows in written.items()
-    ]
-    return (
-        union_all([listed, *marks])
-        .groupBy("layer", "table_name")
-        .agg(F.count("is_row").alias("row_count"))
-    )
+    layers = {name: layer for layer, names in LAYERS.items() for name in names}
+    written = {table.name: table.read() for table in map(warehouse.table, layers) if table.exists}
+    layer_of = F.map_from_arrays(F.lit(list(layers)), F.lit(list(layers.values())))
+    return row_counts(spark, written).select(layer_of[F.col("table_name")].alias("layer"), "*")

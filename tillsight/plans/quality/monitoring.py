@@ -15,6 +15,7 @@ from tillsight.sources.raw import RawTables, open_tables
 from tillsight.sources.schemas import LEDGER_TABLES, SOURCE_TABLES
 from tillsight.sources.warehouse import Warehouse
 
+RESULTS_TABLE = "monitor_results"
 NULL_MONITORS = (
     Monitor("authorisations", "auth_amount", "null_count"),
     Monitor("fee_lines", "fee_amount_eur", "null_count"),
@@ -98,6 +99,13 @@ def source_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(spans, "table_name", "left").fillna({"month_count": 0})
 
 
+def run_monitors(warehouse: Warehouse, tables: RawTables, measured_at: datetime) -> DataFrame:
+    """Take the measure of every attached monitor, store the results, and return them."""
+    history = warehouse.table(RESULTS_TABLE)
+    results = measure(tables, MonitorRegistry(warehouse).monitors(), measured_at)
+    return append_once(history, results, history.next_load())
+
+
 def quality_monitor_results(
     spark: SparkSession,
     data_dir: str,
@@ -106,11 +114,9 @@ def quality_monitor_results(
 ) -> DataFrame:
     """Run all attached monitors, add the results to their history, and return the new ones."""
     warehouse = Warehouse(spark, warehouse_dir)
-    monitors = attached_monitors(warehouse)
-    monitors += MonitorRegistry(warehouse).attach(*DELIVERY_MONITORS)
-    history = warehouse.table("monitor_results")
-    results = measure(open_tables(spark, data_dir), monitors, measured_at)
-    return append_once(history, results, history.next_load()).drop("measured_at")
+    attached_monitors(warehouse)
+    MonitorRegistry(warehouse).attach(*DELIVERY_MONITORS)
+    return run_monitors(warehouse, open_tables(spark, data_dir), measured_at).drop("measured_at")
 
 
 def monitor_coverage_gap(

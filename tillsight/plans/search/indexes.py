@@ -4,19 +4,29 @@ Postings are partitioned by document and sorted by term within each file. Writin
 shuffle, no term is hot, and a filter on terms can still skip most pages.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_of
-from tillsight.operators.incremental import append_once, merge_totals
+from tillsight.operators.incremental import add_up, append_once
 from tillsight.operators.joins import lookup_join, union_all
-from tillsight.operators.keyword_search import KeywordIndex, postings_of, with_lengths
+from tillsight.operators.keyword_search import (
+    MAX_RESULTS,
+    KeywordIndex,
+    bm25,
+    postings_of,
+    with_lengths,
+)
+from tillsight.operators.matches import AttributeFilter, best_per_query
 from tillsight.session import side_by_side
 from tillsight.sources.corpora import CASES, CORPORA, FEEDBACK, Corpus
+from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import RawTables, open_tables
-from tillsight.sources.stored import Load
+from tillsight.sources.scratch import materialise
+from tillsight.sources.stored import Load, MissingTable, StoredTable
 from tillsight.sources.warehouse import Warehouse
 
 MERCHANT_CONTEXT = (
@@ -26,11 +36,19 @@ MERCHANT_CONTEXT = (
     "country_code",
     "mcc_description",
 )
-_SHARED_ATTRIBUTES = ("merchant_id", "merchant_segment", "acquiring_region", "month")
-POSTING_ATTRIBUTES = {
-    FEEDBACK: (*_SHARED_ATTRIBUTES, FEEDBACK.date, FEEDBACK.theme, "rating"),
-    CASES: (*_SHARED_ATTRIBUTES, CASES.date, CASES.theme, "priority"),
+# What a search may filter on. The postings repeat all of it, with the id as ``doc_id``.
+ATTRIBUTES = {
+    corpus: (corpus.id, corpus.date, corpus.theme, *own, "merchant_id", *MERCHANT_CONTEXT)
+    for corpus, own in ((FEEDBACK, ["rating"]), (CASES, ["case_category", "priority"]))
 }
+POSTING_ATTRIBUTES = {corpus: (*names[1:], "month") for corpus, names in ATTRIBUTES.items()}
+FOLD_EVERY = 16
+
+_ENTRY = ["doc_id", "indexed_by"]
+
+
+class UnknownAttribute(ValueError):
+    """A filter on something that the documents of a corpus do not have."""
 
 
 def search_documents(corpus: Corpus, tables: RawTables) -> DataFrame:
@@ -45,41 +63,144 @@ def search_documents(corpus: Corpus, tables: RawTables) -> DataFrame:
 
 
 class StoredIndex:
-    """The documents, postings and term statistics of one corpus."""
+    """The documents, postings and term statistics of one corpus.
+
+    Between rebuilds the tables only grow. A document that is withdrawn or changed is listed as
+    retired, and its terms are counted again with a minus. The statistics are committed last.
+    """
 
     def __init__(self, warehouse: Warehouse, corpus: Corpus, prefix: str = ""):
         self.corpus = corpus
-        self.documents = warehouse.table(f"{prefix}{corpus.noun}_documents")
-        self.postings = warehouse.table(f"{prefix}{corpus.noun}_postings")
-        self.terms = warehouse.table(f"{prefix}{corpus.noun}_terms")
+        self._warehouse = warehouse
+        self.documents, self.postings, self.terms, self._retired, self._changes = (
+            warehouse.table(f"{prefix}{corpus.noun}_{part}")
+            for part in ("documents", "postings", "terms", "retired", "changes")
+        )
+
+    @property
+    def exists(self) -> bool:
+        return all(table.exists for table in (self.documents, self.postings, self.terms))
 
     def add(self, tables: RawTables, load: Load) -> None:
         """Index the corpus rows of ``tables``, which must be new unless the load is full."""
-        documents = with_lengths(search_documents(self.corpus, tables))
-        stored = append_once(self.documents, documents, load)
-        postings = postings_of(stored, POSTING_ATTRIBUTES[self.corpus]).sortWithinPartitions("term")
-        totals = (
-            append_once(self.postings, postings, load)
-            .groupBy("term")
-            .agg(
-                F.count("*").alias("doc_frequency"),
-                F.sum("term_count").alias("occurrences"),
-                F.max(self.corpus.date).alias("latest_date"),
-            )
-        )
-        merge_totals(self.terms, totals, ["term"], load, combine={"latest_date": F.max})
+        self._apply(search_documents(self.corpus, tables), None, load)
 
     def rebuild(self, tables: RawTables) -> None:
-        """Create the index from all rows, or replace it."""
-        self.add(tables, self.documents.next_load(full_reason="index rebuilt"))
+        """Create the index from all rows, or replace it and so shed its retired documents."""
+        parts = self.documents, self.postings, self.terms, self._retired, self._changes
+        self.add(tables, Load(1 + max(table.last_load or 0 for table in parts), "index rebuilt"))
+
+    def refresh(self, tables: RawTables) -> None:
+        """Catch up with new, changed and withdrawn documents and merchants, indexing only those.
+
+        A refresh that was stopped is finished first, and one that finds nothing writes nothing.
+        """
+        if not self.exists or self._is_half_rebuilt():
+            self.rebuild(tables)
+            return
+        self._apply_stored_changes()
+        changes = self._changes_to(search_documents(self.corpus, tables))
+        if not changes.isEmpty():
+            self._changes.replace(changes, load=self.terms.next_load())
+            self._apply_stored_changes()
+
+    def drop(self) -> None:
+        """Make the index cease to exist."""
+        for table in (self.terms, self.postings, self.documents):
+            table.drop()
+
+    def statistics(self) -> DataFrame:
+        """Per term: ``doc_frequency``, ``occurrences`` and the ``latest_date`` of a document."""
+        days = _folded(self.terms.read())
+        return days.groupBy("term").agg(
+            F.sum("doc_frequency").alias("doc_frequency"),
+            F.sum("occurrences").alias("occurrences"),
+            F.max("day").alias("latest_date"),
+        )
+
+    def entries(self) -> DataFrame:
+        """All current postings, whoever asks, each with the statistics of its term."""
+        return lookup_join(self._live(self.postings), self.statistics(), "term", spread_by="doc_id")
 
     def read(self) -> KeywordIndex:
-        """The index as of its last complete load, ready to be searched."""
-        complete = Load(self.terms.last_load)
-        return KeywordIndex(
-            self.documents.read_after(complete),
-            POSTING_ATTRIBUTES[self.corpus],
-            self.postings.read_after(complete),
+        """What the caller may see of the index, as of its last complete load."""
+        restrict = self._warehouse.visible().restrict
+        documents, postings = (
+            restrict(table.name, self._live(table)) for table in (self.documents, self.postings)
+        )
+        return KeywordIndex(documents, POSTING_ATTRIBUTES[self.corpus], postings)
+
+    def search(self, text: str, where: Mapping[str, object] | None = None) -> DataFrame:
+        """The best matches among the documents whose attributes equal those in ``where``."""
+        where = where or {}
+        if unknown := sorted(where.keys() - set(ATTRIBUTES[self.corpus])):
+            known = ", ".join(ATTRIBUTES[self.corpus])
+            raise UnknownAttribute(f"{self.corpus.table} has no {unknown[0]}; there are {known}")
+        wanted = {f"wanted_{name}": F.lit([str(value)]) for name, value in where.items()}
+        attributes = ["doc_id" if name == self.corpus.id else name for name in where]
+        filters = [AttributeFilter(*pair, "among") for pair in zip(wanted, attributes)]
+        query = literal_rows(self._warehouse.spark, [(0, text)], "query_id int, query_text string")
+        scores = bm25(self.read(), query.withColumns(wanted), filters, ATTRIBUTES[self.corpus][1:])
+        best = best_per_query(scores, "score", MAX_RESULTS, places=6).drop("query_id")
+        return best.withColumnRenamed("doc_id", self.corpus.id)
+
+    def _is_half_rebuilt(self) -> bool:
+        return any(load.full_reason for load in self.documents.loads_after(self.terms.last_load))
+
+    def _live(self, table: StoredTable) -> DataFrame:
+        complete = self.terms.last_load
+        if complete is None:
+            raise MissingTable(f"there is no index of {self.corpus.table}")
+        rows = table.read_after(Load(complete))
+        if not self._retired.exists:
+            return rows
+        retired = self._retired.read().where(F.col("retired_by") <= complete)
+        return rows.join(retired, _ENTRY, "left_anti").select(*rows.columns)
+
+    def _changes_to(self, current: DataFrame) -> DataFrame:
+        """Per changed document: the entry that it ``replaces``, and its new form if it ``stays``.
+
+        Only ids and digests are compared, so texts that did not change are never shuffled.
+        """
+        digest = F.xxhash64(*current.columns, *map(F.isnull, current.columns))
+        old = self._live(self.documents).select("doc_id", digest.alias("old"), "indexed_by")
+        changed = materialise(
+            old.join(current.select("doc_id", digest.alias("new")), "doc_id", "full")
+            .where("NOT old <=> new")
+            .selectExpr("doc_id", "indexed_by AS replaces", "new IS NOT NULL AS stays")
+        )
+        return union_all([current.join(changed, "doc_id"), changed.where("NOT stays")])
+
+    def _apply_stored_changes(self) -> None:
+        load = self.terms.next_load()
+        if self._changes.last_load == load.number:
+            changes = self._changes.read()
+            stale = changes.selectExpr("doc_id", "replaces AS indexed_by").dropna()
+            self._apply(changes.where("stays").drop("replaces", "stays"), stale, load)
+
+    def _apply(self, documents: DataFrame, stale: DataFrame | None, load: Load) -> None:
+        this_load = F.lit(load.number).cast("long")
+        numbered = with_lengths(documents).withColumn("indexed_by", this_load)
+        stored = append_once(self.documents, numbered, load)
+        postings = postings_of(stored, [*POSTING_ATTRIBUTES[self.corpus], "indexed_by"])
+        postings = append_once(self.postings, postings.sortWithinPartitions("term"), load)
+        counts = self._term_counts(postings, 1)
+        if stale is not None:
+            self._retired.append(stale.withColumn("retired_by", this_load), load)
+            gone = self.documents.read().join(stale, _ENTRY, "left_semi")
+            counts = counts.union(self._term_counts(postings_of(gone, [self.corpus.date]), -1))
+        if load.number % FOLD_EVERY or not self.terms.is_extended_by(load):
+            self.terms.append(_folded(counts), load)
+        elif not self.terms.has_load(load):
+            self.terms.rewrite(None, _folded(counts.union(self.terms.read())), load)
+
+    def _term_counts(self, postings: DataFrame, sign: int) -> DataFrame:
+        # Counts are kept per day, so that a term's latest date survives the removal of documents.
+        return postings.selectExpr(
+            "term",
+            f"{self.corpus.date} AS day",
+            f"{sign}L AS doc_frequency",
+            f"{sign} * term_count AS occurrences",
         )
 
 
@@ -96,7 +217,7 @@ def search_index_build(
     """Build the keyword indexes of feedback and support cases, and return their postings."""
     indexes = rebuild_indexes(open_tables(spark, data_dir), Warehouse(spark, warehouse_dir))
     return union_all(
-        lookup_join(index.postings.read(), index.terms.read(), "term", spread_by="doc_id").select(
+        index.entries().select(
             F.lit(index.corpus.name).alias("corpus"),
             "term",
             "doc_id",
@@ -108,3 +229,7 @@ def search_index_build(
         )
         for index in indexes
     )
+
+
+def _folded(counts: DataFrame) -> DataFrame:
+    return add_up(counts, ["term", "day"]).where("doc_frequency != 0 OR occurrences != 0")

@@ -1,10 +1,12 @@
 """Answering all saved searches at once.
 
 Given a warehouse with a stored index, a job searches that. Otherwise it indexes the raw texts on
-the fly and keeps only the postings of the terms that were asked for.
+the fly and keeps only the postings of the terms that were asked for. Either way it finds only
+what the warehouse's policies show to the caller.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,16 +14,23 @@ from pyspark.sql import functions as F
 from tillsight.functions.arithmetic import percent
 from tillsight.functions.dates import month_of
 from tillsight.functions.vectors import is_usable
-from tillsight.operators.keyword_search import bm25, holding_all_terms, index_on_the_fly
+from tillsight.operators.joins import union_all
+from tillsight.operators.keyword_search import (
+    MAX_RESULTS,
+    bm25,
+    holding_all_terms,
+    index_on_the_fly,
+)
 from tillsight.operators.matches import AttributeFilter, best_per_query, fuse_rankings
+from tillsight.operators.reshape import as_rows
 from tillsight.operators.vector_search import approximate_neighbours, exact_neighbours
 from tillsight.plans.feedback.complaints import low_rated
-from tillsight.plans.search.indexes import StoredIndex, search_documents
-from tillsight.sources.corpora import CASES, FEEDBACK, Corpus
+from tillsight.plans.search.indexes import ATTRIBUTES, StoredIndex, search_documents
+from tillsight.session import side_by_side
+from tillsight.sources.corpora import CASES, CORPORA, FEEDBACK, Corpus
 from tillsight.sources.raw import open_tables
 from tillsight.sources.warehouse import Warehouse
 
-MAX_RESULTS = 15
 FUSION_DEPTH = 100
 FILTERS = {
     FEEDBACK: (
@@ -47,6 +56,8 @@ class SavedSearches:
         carry: Sequence[str] = (),
     ):
         tables = open_tables(spark, data_dir)
+        if warehouse_dir:
+            tables = Warehouse(spark, warehouse_dir).visible(tables)
         self._filters, self._carry = FILTERS[corpus], carry
         self._queries = (
             tables["search_requests"]
@@ -62,7 +73,7 @@ class SavedSearches:
             )
         )
         stored = warehouse_dir and StoredIndex(Warehouse(spark, warehouse_dir), corpus)
-        if stored and stored.terms.exists:
+        if stored and stored.exists:
             self._index = stored.read()
         else:
             attributes = dict.fromkeys([*(rule.attribute for rule in self._filters), *carry])
@@ -134,6 +145,38 @@ def case_search_by_segment(
     )
 
 
+def search_attribute_filters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count the matches of each saved search under every filter value, and give the best of each.
+
+    The answer comes from the stored indexes, which are built first if the warehouse lacks them.
+    """
+    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
+
+    def facets(corpus: Corpus) -> DataFrame:
+        index, names = StoredIndex(warehouse, corpus), ATTRIBUTES[corpus]
+        if not index.exists:
+            index.rebuild(tables)
+        asked = tables["search_requests"].where(F.col("corpus") == corpus.name)
+        asked = asked.selectExpr("request_id AS query_id", "query_text")
+        matches = bm25(index.read(), asked, carry=names[1:]).withColumn(corpus.id, F.col("doc_id"))
+        values = ({"attribute_name": x, "attribute_value": F.col(x).cast("string")} for x in names)
+        return matches.select("query_id", "doc_id", "score", as_rows(values))
+
+    best = F.min(F.struct(-F.rint(F.col("score") * 1e6), "doc_id", "score"))
+    return (
+        union_all(side_by_side(spark, *[partial(facets, corpus) for corpus in CORPORA]))
+        .dropna(subset=["attribute_value"])
+        .groupBy(F.col("query_id").alias("request_id"), "attribute_name", "attribute_value")
+        .agg(
+            F.count("*").alias("match_count"),
+            best.doc_id.alias("best_doc_id"),
+            best.score.alias("best_score"),
+        )
+    )
+
+
 def approx_related_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the support cases closest in meaning to each low-rated comment, without all pairs."""
     tables = open_tables(spark, data_dir)

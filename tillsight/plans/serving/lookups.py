@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from tillsight.operators.changes import point_lookup
 from tillsight.operators.joins import narrowed_to
 from tillsight.operators.sampling import fixed_sample
-from tillsight.plans.serving.tables import LOOKUP_COLUMNS, write_auth_lookup
+from tillsight.plans.serving.tables import write_auth_lookup
 from tillsight.plans.tiers.definitions import enrich_deliveries
 from tillsight.sources.layouts import MIN_BUCKETS
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import open_tables
 from tillsight.sources.scratch import materialise
-from tillsight.sources.sizing import file_count_for, input_bytes
+from tillsight.sources.sizing import collect_counting_bytes, counting_session, file_count_for
 from tillsight.sources.stored import StoredTable
 from tillsight.sources.warehouse import Warehouse
 
 LOOKUP_PATTERN = r"(?i)auth_id = '([^']+)'"
+UNCLUSTERED_COPY = "auth_lookup_unclustered"
 
 
 def batch_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,38 +41,45 @@ def batch_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_unclustered_copy(warehouse: Warehouse) -> StoredTable:
+    """Copy the lookup table into as many files, with its keys scattered over all of them."""
+    rows = warehouse.table("auth_lookup").read()
+    scattered = rows.repartition(file_count_for(rows, MIN_BUCKETS), "auth_timestamp", "auth_id")
+    by_time = scattered.sortWithinPartitions("auth_timestamp")
+    return warehouse.table(UNCLUSTERED_COPY).replace(by_time)
+
+
 def lookup_layout_comparison(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, lookups: int = 5
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, lookups: int = 21
 ) -> DataFrame:
     """Look up the same keys in a clustered and an unclustered table; compare files, bytes and time.
 
-    There is one row per layout. ``files_touched`` and ``bytes_scanned`` add up, over all lookups,
-    the files that a lookup had to open and their sizes.
+    There is one row per layout. ``files_touched`` and ``bytes_read``, which is what the tasks
+    report, add up all lookups. The layouts take turns, so that neither gets the warmer machine.
     """
+    spark = counting_session(spark)
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    rows = enrich_deliveries(tables["authorisations"], tables).select(*LOOKUP_COLUMNS)
-    scattered = rows.repartition(file_count_for(rows, MIN_BUCKETS), "auth_timestamp", "auth_id")
-    plain = warehouse.table("auth_lookup_unclustered").replace(scattered)
-    clustered = write_auth_lookup(warehouse.table("auth_lookup"), plain.read())
-    sample = fixed_sample(plain.read().select("auth_id"), "auth_id", lookups)
-    keys = [row.auth_id for row in sample.collect()]
-    layouts = {"clustered": clustered, "unclustered": plain}
-    # The first lookup of a session compiles code, which must not count against either layout.
-    _time_lookups(clustered, keys[:1])
-    return literal_rows(
-        spark,
-        [(name, *_time_lookups(table, keys)) for name, table in layouts.items()],
-        "layout string, table_files bigint, lookups bigint, rows_found bigint,"
-        " files_touched bigint, bytes_scanned bigint, elapsed_ms bigint",
+    rows = enrich_deliveries(tables["authorisations"], tables)
+    clustered = write_auth_lookup(warehouse.table("auth_lookup"), rows)
+    layouts = {"clustered": clustered, "unclustered": write_unclustered_copy(warehouse)}
+    keys = fixed_sample(clustered.read().select("auth_id"), "auth_id", lookups).collect()
+    trials = [(name, *_measured_lookup(layouts[name], key)) for (key,) in keys for name in layouts]
+    totals = "rows_found", "files_touched", "bytes_read"
+    schema = f"layout string, {', '.join(f'{name} bigint' for name in totals)}, elapsed_ms double"
+    return (
+        literal_rows(spark, trials, schema)
+        .groupBy("layout")
+        .agg(
+            F.count("*").alias("lookups"),
+            *[F.sum(name).alias(name) for name in totals],
+            F.median("elapsed_ms").alias("median_ms"),
+        )
     )
 
 
-def _time_lookups(table: StoredTable, keys: list[str]) -> tuple[int, ...]:
+def _measured_lookup(table: StoredTable, key: str) -> tuple[int, int, int, float]:
     started = time.perf_counter()
-    scans = [point_lookup(table, "auth_id", [key]) for key in keys]
-    rows_found = sum(len(scan.collect()) for scan in scans)
-    elapsed_ms = round(1000 * (time.perf_counter() - started))
-    files_touched = sum(len(scan.inputFiles()) for scan in scans)
-    bytes_scanned = sum(map(input_bytes, scans))
-    table_files = len(table.read().inputFiles())
-    return table_files, len(keys), rows_found, files_touched, bytes_scanned, elapsed_ms
+    scan = point_lookup(table, "auth_id", [key])
+    rows, bytes_read = collect_counting_bytes(scan)
+    elapsed_ms = 1000 * (time.perf_counter() - started)
+    return len(rows), len(scan.inputFiles()), bytes_read, elapsed_ms

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.payments import attempt_totals, auth_date
-from tillsight.operators.arrivals import due_loads
+from tillsight.operators.arrivals import Intake, due_loads
 from tillsight.operators.changes import upsert
 from tillsight.operators.incremental import merge_totals
-from tillsight.plans.tiers.definitions import (
-    approval_columns,
-    attempts_with_products,
-    enrich_deliveries,
-)
-from tillsight.sources.layouts import clustered_by
-from tillsight.sources.raw import open_tables
+from tillsight.plans.tiers.definitions import approval_columns, enrich_deliveries, with_products
+from tillsight.sources.layouts import clustered_by, monthly
+from tillsight.sources.raw import RawTables, open_tables
 from tillsight.sources.stored import Load, StoredTable
 from tillsight.sources.warehouse import Warehouse
 
@@ -89,6 +85,16 @@ def refresh_merchant_summary(
     )
 
 
+def catch_up_merchant_summary(warehouse: Warehouse, tables: RawTables) -> StoredTable:
+    """Apply to the summary all authorisations that have landed in the warehouse since."""
+    summary = warehouse.table("merchant_summary")
+    merchants = tables["merchants"].select(*MERCHANT_PROFILE)
+    joined = [merchants, tables["payment_products"].select("product_id")]
+    for load, attempts in due_loads(warehouse, summary, "authorisations", joined):
+        refresh_merchant_summary(summary, with_products(attempts, tables), merchants, load)
+    return summary
+
+
 def write_auth_lookup(lookup: StoredTable, enriched: DataFrame) -> StoredTable:
     """Replace the lookup table with enriched authorisations, one sorted file per hash bucket."""
     return lookup.replace(enriched.select(*LOOKUP_COLUMNS), clustered_by("auth_id", enriched))
@@ -101,12 +107,9 @@ def merchant_serving_table(
     cut_offs: tuple[date, ...] = (date(2025, 9, 30),),
 ) -> DataFrame:
     """Keep a summary per merchant, clustered by merchant, refreshing it as rows are posted."""
-    tables = open_tables(spark, data_dir)
-    summary = Warehouse(spark, warehouse_dir).table("merchant_summary")
-    for load, (posted,) in due_loads([tables["authorisations"]], "posted_at", [summary], cut_offs):
-        attempts = attempts_with_products(tables.replacing(authorisations=posted))
-        refresh_merchant_summary(summary, attempts, tables["merchants"], load)
-    return summary.read()
+    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
+    Intake(warehouse, "authorisations").take(tables, cut_offs)
+    return catch_up_merchant_summary(warehouse, tables).read()
 
 
 def auth_lookup_table(
@@ -122,16 +125,20 @@ class DisputeLookup:
     """The dispute status of every authorisation, which chargebacks change weeks after the sale.
 
     ``last_action`` tells whether a row was ``kept`` from the first state, ``inserted`` or
-    ``updated``. Both methods accept copies of a row, but not two different rows for one id.
+    ``updated``. Both methods accept copies of a row, but not two different rows for one id, and
+    an authorisation never changes its time.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table("dispute_lookup")
 
     def build(self, authorisations: DataFrame) -> None:
-        """Write the first state, clustered by ``auth_id``."""
+        """Write the first state, clustered by ``auth_id`` within each month.
+
+        A merge then rewrites only months that still see sales or disputes, not all history.
+        """
         rows = authorisations.select(*DISPUTE_COLUMNS).distinct()
-        layout = clustered_by("auth_id", rows)
+        layout = monthly(clustered_by("auth_id", rows), "auth_timestamp")
         self.table.replace(rows.withColumn("last_action", F.lit("kept")), layout)
 
     def merge(self, changes: DataFrame) -> None:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.arrivals import due_loads
+from tillsight.operators.arrivals import Intake
 from tillsight.operators.changes import pair_up
 from tillsight.operators.incremental import merge_totals
 from tillsight.plans.telemetry.events import EVENT_KIND, event_totals, with_mean_latency
@@ -28,7 +28,8 @@ class MaintainedEventSummary:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.reports = warehouse.table("landed_terminal_reports")
+        self.intake = Intake(warehouse, "terminal_telemetry")
+        self.reports = self.intake.logs["terminal_telemetry"]
         self.summary = warehouse.table("terminal_event_summary")
         self.log = warehouse.table("terminal_event_refreshes")
 
@@ -69,10 +70,8 @@ def refresh_history(
 ) -> DataFrame:
     """Land reports in two deliveries, refresh after each and once on schedule; return the log."""
     warehouse = Warehouse(spark, warehouse_dir)
-    reports = open_tables(spark, data_dir)["terminal_telemetry"]
     maintained = MaintainedEventSummary(warehouse)
-    for load, (received,) in due_loads([reports], "received_at", [maintained.reports], [cut_off]):
-        maintained.reports.append(received, load)
+    for _ in maintained.intake.take_stepwise(open_tables(spark, data_dir), [cut_off]):
         maintained.refresh("MANUAL" if maintained.summary.exists else "CREATION")
         # A scheduled run starts afresh, with nothing but what is stored.
         MaintainedEventSummary(warehouse).refresh("SCHEDULED")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.arithmetic import rounded_percent
 from tillsight.functions.payments import attempt_totals, auth_month
-from tillsight.operators.arrivals import due_loads
+from tillsight.operators.arrivals import Intake, due_loads
 from tillsight.operators.incremental import add_up, merge_totals
-from tillsight.plans.tiers.definitions import attempts_with_products
+from tillsight.plans.tiers.definitions import with_products
 from tillsight.sources.raw import RawTables, open_tables
 from tillsight.sources.stored import Load, StoredTable
 from tillsight.sources.warehouse import Warehouse
@@ -19,14 +19,11 @@ _COUNTS = ("auth_attempts", "approved_count", "chargeback_count")
 
 
 def refresh_chargeback_rates(
-    table: StoredTable, deliveries: DataFrame, tables: RawTables, load: Load
+    table: StoredTable, attempts: DataFrame, tables: RawTables, load: Load
 ) -> None:
-    """Merge a period of postings into the chargeback table; late rows correct earlier months.
-
-    Copies share their posting time, so loads that are cut by it never share an authorisation.
-    """
+    """Merge new authorisations, free of copies, into the table; late ones correct their month."""
     per_merchant = (
-        attempts_with_products(tables.replacing(authorisations=deliveries))
+        with_products(attempts, tables)
         .groupBy("merchant_id", auth_month())
         .agg(*attempt_totals())
         .join(tables["merchants"], "merchant_id")
@@ -36,7 +33,7 @@ def refresh_chargeback_rates(
         table,
         add_up(per_merchant.select(*_KEY, *_COUNTS), _KEY),
         _KEY,
-        replace(load, rows_read=deliveries.count()),
+        replace(load, rows_read=attempts.count()),
         finish=lambda totals: totals.withColumn("chargeback_rate_pct", rate),
     )
 
@@ -49,10 +46,15 @@ def chargeback_by_segment_month(
 ) -> DataFrame:
     """Maintain the chargeback rate by merchant segment and month, load by load.
 
-    The table's ``history()`` logs each refresh with its mode and the rows it read.
+    The table's ``history()`` logs each refresh with its mode and the new rows it read.
     """
-    tables = open_tables(spark, data_dir)
-    table = Warehouse(spark, warehouse_dir).table("chargeback_by_segment_month")
-    for load, (posted,) in due_loads([tables["authorisations"]], "posted_at", [table], cut_offs):
-        refresh_chargeback_rates(table, posted, tables, load)
+    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
+    Intake(warehouse, "authorisations").take(tables, cut_offs)
+    table = warehouse.table("chargeback_by_segment_month")
+    joined = [
+        tables["merchants"].select("merchant_id", "merchant_segment"),
+        tables["payment_products"].select("product_id"),
+    ]
+    for load, attempts in due_loads(warehouse, table, "authorisations", joined):
+        refresh_chargeback_rates(table, attempts, tables, load)
     return table.read()

@@ -30,6 +30,17 @@ MERCHANT_ATTRIBUTES = (
 )
 PRODUCT_KEY = ("payment_product_name", "payment_channel")
 
+# What each table is made from, and its target lag: a time, or only when a consumer needs it.
+ON_DEMAND = "DOWNSTREAM"
+_TIER_1 = ["enriched_authorisations", "enriched_fee_lines"]
+LINEAGE = {
+    "enriched_authorisations": (["authorisations", "merchants", "payment_products"], "1 minute"),
+    "enriched_fee_lines": (["authorisations", "fee_lines", "merchants"], "1 minute"),
+    "fact_transactions": (_TIER_1, ON_DEMAND),
+    "daily_merchant_metrics": (_TIER_1, ON_DEMAND),
+    "payment_product_performance": (_TIER_1[:1], ON_DEMAND),
+}
+
 ENRICHED_AUTHORISATION_COLUMNS = (
     "auth_id",
     "merchant_id",
@@ -114,6 +125,19 @@ def with_billed_merchant(fee_lines: DataFrame, tables: RawTables) -> DataFrame:
     return lookup_join(lines, merchants, "merchant_id", spread_by="fee_line_id")
 
 
+def billed_merchant_of_matches(tried: DataFrame, tables: RawTables, lines: DataFrame) -> DataFrame:
+    """Like :func:`with_billed_merchant`, but a line that waits for its authorisation stays."""
+    merchants = tables["merchants"].select("merchant_id", *BILLED_MERCHANT_ATTRIBUTES)
+    return lookup_join(
+        tried,
+        merchants.withColumn("has_merchant", F.lit(True)),
+        "merchant_id",
+        spread_by="fee_line_id",
+        how="left",
+        skew_like=lines,
+    ).where("has_merchant OR has_parent IS NULL")
+
+
 def card_details(attempts: DataFrame) -> DataFrame:
     """What a fee line takes from its authorisation, having no business date of its own."""
     return attempts.select("auth_id", auth_date(), *CARD_DETAILS)
@@ -171,8 +195,12 @@ def daily_fee_totals(enriched_fee_lines: DataFrame) -> DataFrame:
 
 def attempts_with_products(tables: RawTables) -> DataFrame:
     """Enough of tier 1 for tier 3, which can check merchants after it has summed their rows."""
-    attempts = tables.attempts().join(named_products(tables), "payment_product_id")
-    return attempts.select("*", auth_date())
+    return with_products(tables.attempts(), tables)
+
+
+def with_products(attempts: DataFrame, tables: RawTables) -> DataFrame:
+    """Add date and product to authorisations without copies; drop those that lack a product."""
+    return attempts.join(named_products(tables), "payment_product_id").select("*", auth_date())
 
 
 def all_daily_metrics(attempts: DataFrame, fee_lines: DataFrame, merchants: DataFrame) -> DataFrame:

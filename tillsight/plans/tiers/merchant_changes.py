@@ -1,18 +1,150 @@
-"""Carrying changes of merchants into the enriched authorisations that repeat their attributes."""
+"""Carrying changes of merchants into the tables that repeat their attributes."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.changes import pair_up, replace_keys
-from tillsight.operators.joins import lookup_join, narrowed_to
-from tillsight.plans.tiers.definitions import enrich_deliveries
+from tillsight.functions.dates import month_of, on_days
+from tillsight.functions.payments import auth_date
+from tillsight.operators.arrivals import Intake
+from tillsight.operators.changes import (
+    changes_between,
+    merge_changes,
+    pair_up,
+    replace_keys,
+    surviving_rows,
+    with_keys,
+)
+from tillsight.operators.incremental import add_up
+from tillsight.operators.joins import narrowed_to, null_safe_join, union_all
+from tillsight.operators.reconcile import differing_tables
+from tillsight.plans.tiers import definitions
+from tillsight.plans.tiers.definitions import MERCHANT_ATTRIBUTES, PRODUCT_KEY, enrich_deliveries
 from tillsight.session import side_by_side
 from tillsight.sources.layouts import clustered_by
 from tillsight.sources.raw import RawTables
 from tillsight.sources.scratch import materialise
+from tillsight.sources.sizing import broadcast_if_tiny
+from tillsight.sources.stored import Load, distinct_labels
 from tillsight.sources.warehouse import Warehouse
 
 
+class TierMerchants:
+    """The merchants as the tier tables know them, and how those catch up with the real ones.
+
+    The difference is stored before anything else. Every later step replaces the rows of the
+    changed merchants by what they should be, so after a stop all steps can simply run again.
+    """
+
+    def __init__(self, warehouse: Warehouse, tables: RawTables):
+        self._table = warehouse.table
+        self._tables = tables
+        self._arrived = Intake(warehouse, "authorisations", "fee_lines").logs
+        self._known = warehouse.table("tier_merchants")
+        self._changes = warehouse.table("tier_merchant_changes")
+        self._progress = warehouse.registry("tier_merchant_changes")
+
+    def for_load(self, load: Load) -> DataFrame:
+        """The merchants to join a load to. A first or a full load starts from the real ones."""
+        if not self._known.is_extended_by(load) and not self._known.has_load(load):
+            self._known.replace(self._real(), load=load)
+        return self._known.read()
+
+    def differ(self) -> bool:
+        """Whether any merchant was inserted, updated or deleted since."""
+        return bool(differing_tables({"merchants": (self._known.read(), self._real())}))
+
+    def change(self) -> None:
+        """Carry the difference through all five tables, which must have the same loads."""
+        self._changes.replace(changes_between(self._known.read(), self._real(), "merchant_id"))
+        self.finish_change()
+
+    def finish_change(self) -> None:
+        """Apply the stored difference, unless that was done to its end."""
+        if self._progress.entries().get("finished", {}).get("version", 0) < self._changes.version:
+            self._carry(self._changes.read())
+            merge_changes(self._known, self._changes.read(), "merchant_id")
+            self.mark_finished()
+
+    def mark_finished(self) -> None:
+        """Record that the stored difference needs no more work."""
+        self._progress.set_all({"finished": {"version": self._changes.version}})
+
+    def _real(self) -> DataFrame:
+        return self._tables["merchants"].select("merchant_id", *MERCHANT_ATTRIBUTES)
+
+    def _carry(self, changes: DataFrame) -> None:
+        attempts, lines = self._table("enriched_authorisations"), self._table("enriched_fee_lines")
+        ids, covered = changes.select("merchant_id"), Load(attempts.last_load)
+        all_attempts, all_lines = (log.read_after(covered) for log in self._arrived.values())
+        own_attempts = with_keys(all_attempts, ids, "auth_id")
+        own_lines = materialise(with_keys(all_lines, ids, "fee_line_id"))
+        # A line may be billed to one merchant for another's authorisation.
+        auth_ids = own_attempts.select("auth_id").union(own_lines.select("auth_id")).distinct()
+        touched = materialise(all_attempts.join(auth_ids, "auth_id", "left_semi"))
+        days = distinct_labels(touched, auth_date())
+        if not days:
+            return
+
+        changed = self._tables.replacing(
+            merchants=surviving_rows(changes), authorisations=touched, fee_lines=own_lines
+        )
+        new_attempts = materialise(enrich_deliveries(touched, changed))
+        new_lines = definitions.all_enriched_fee_lines(changed)
+        side_by_side(
+            self._tables.spark,
+            partial(replace_keys, attempts, ids, new_attempts, "auth_id", days),
+            partial(replace_keys, lines, ids, new_lines, "fee_line_id", days),
+        )
+        upper_tiers = [partial(self._renew_fact, touched.select("auth_id"), days)]
+        # Tier 3 holds no attribute of a merchant, so only inserts and deletes reach it.
+        if not changes.where("change_type != 'update'").isEmpty():
+            upper_tiers.append(partial(self._renew_days, ids, new_attempts, days))
+            upper_tiers.append(partial(self._renew_products, ids, new_attempts, touched))
+        side_by_side(self._tables.spark, *upper_tiers)
+
+    def _tier_1_on(self, days: list[str]) -> list[DataFrame]:
+        tables = map(self._table, ("enriched_authorisations", "enriched_fee_lines"))
+        return [table.read(labels=days).where(on_days("auth_date", days)) for table in tables]
+
+    def _renew_fact(self, auth_ids: DataFrame, days: list[str]) -> None:
+        attempts, lines = self._tier_1_on(days)
+        concerned = with_keys(lines, auth_ids, "fee_line_id")
+        rows = definitions.transaction_fact(concerned, narrowed_to(attempts, auth_ids), lines)
+        replace_keys(self._table("fact_transactions"), auth_ids, rows, "fee_line_id", days)
+
+    def _renew_days(self, ids: DataFrame, new_attempts: DataFrame, days: list[str]) -> None:
+        counted, totals = self._table("daily_merchants"), self._table("daily_totals")
+        pairs = new_attempts.select("auth_date", "merchant_id").distinct()
+        active = replace_keys(counted, ids, pairs, "auth_date", days).read(labels=days)
+        (attempts, lines), is_renewed = self._tier_1_on(days), on_days("auth_date", days)
+        partials = [
+            attempts.groupBy("auth_date").agg(*definitions.daily_attempt_totals()),
+            active.where(is_renewed).selectExpr("auth_date", "1L AS active_merchants"),
+            definitions.daily_fee_totals(lines),
+        ]
+        renewed = add_up(union_all(partials), ["auth_date"])
+        totals.rewrite(None, union_all([totals.read().where(~is_renewed), renewed]))
+
+        months = sorted({f"{day[:7]}-01" for day in days})
+        published = totals.read().where(on_days(month_of("auth_date"), months))
+        rows = definitions.daily_metrics(published.where("auth_attempts > 0"))
+        self._table("daily_merchant_metrics").rewrite(months, rows)
+
+    def _renew_products(self, ids: DataFrame, new_attempts: DataFrame, touched: DataFrame) -> None:
+        pairs = new_attempts.select(*PRODUCT_KEY, "merchant_id").distinct()
+        counted = replace_keys(self._table("product_merchants"), ids, pairs, "merchant_id")
+        products = definitions.with_products(touched, self._tables).select(*PRODUCT_KEY)
+        products = broadcast_if_tiny(materialise(products.distinct()))
+        attempts = self._table("enriched_authorisations").read()
+        attempts = null_safe_join(attempts, products, PRODUCT_KEY, "left_semi")
+        renewed = definitions.all_product_metrics(attempts, counted.read().select("merchant_id"))
+        table = self._table("payment_product_performance")
+        others = null_safe_join(table.read(), products, PRODUCT_KEY, "left_anti")
+        table.rewrite(None, others.unionByName(renewed))
+
+
 class MerchantEnrichment:
     """Merchants and their enriched authorisations, both clustered by merchant.
 
@@ -44,19 +176,15 @@ class MerchantEnrichment:
         """
         changes = materialise(changes)
         changed_ids = changes.select("merchant_id")
-        staying = changes.where(F.col("change_type") != "delete").drop("change_type")
-
-        def of_changed_merchants(rows: DataFrame) -> DataFrame:
-            return lookup_join(
-                rows, changed_ids, "merchant_id", spread_by="auth_id", how="left_semi"
-            )
+        staying = surviving_rows(changes)
+        of_changed_merchants = partial(with_keys, keys=changed_ids, spread_by="auth_id")
 
         buckets = self.enriched.labels_of(changed_ids)
         before = self.enriched.read(labels=buckets)
         renewed = self._enrich(narrowed_to(self._tables["authorisations"], changed_ids), staying)
         side_by_side(
             self._tables.spark,
-            lambda: replace_keys(self.merchants, changed_ids, staying, spread_by="merchant_id"),
+            lambda: merge_changes(self.merchants, changes, "merchant_id"),
             lambda: replace_keys(self.enriched, changed_ids, renewed, spread_by="auth_id"),
         )
         after = self.enriched.read(labels=buckets)

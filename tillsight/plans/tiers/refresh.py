@@ -1,6 +1,7 @@
 """Keeping the tier tables current, load by load, without rebuilding them."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -8,27 +9,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import sum_or_zero
-from tillsight.functions.dates import month_of
-from tillsight.functions.payments import attempt_totals
-from tillsight.operators.arrivals import due_loads, full_load
-from tillsight.operators.incremental import (
-    LateJoin,
-    add_up,
-    append_once,
-    append_unseen,
-    merge_totals,
-)
+from tillsight.functions.dates import month_of, on_days
+from tillsight.functions.payments import attempt_totals, auth_date
+from tillsight.operators.arrivals import INPUTS_CHANGED, Intake
+from tillsight.operators.incremental import LateJoin, add_up, append_unseen, merge_totals
 from tillsight.operators.joins import union_all
-from tillsight.operators.reconcile import require_equal
+from tillsight.operators.reconcile import fingerprint_of_all, require_equal
 from tillsight.plans.tiers import definitions
 from tillsight.plans.tiers.definitions import PRODUCT_KEY
+from tillsight.plans.tiers.merchant_changes import TierMerchants
 from tillsight.session import side_by_side
 from tillsight.sources.layouts import by_period
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import RawTables, open_tables
-from tillsight.sources.stored import Load, StoredTable
+from tillsight.sources.stored import Load, StoredTable, distinct_labels
 from tillsight.sources.warehouse import Warehouse
 
+DEFINITIONS_REGISTRY = "maintained_tables"
+
 # The five tables in dependency order, each with the column whose sum is its control total.
 TIER_TABLES = {
     "enriched_authorisations": "auth_amount",
@@ -39,36 +37,42 @@ TIER_TABLES = {
 }
 
 
-def log_new_attempts(log: StoredTable, deliveries: DataFrame, load: Load) -> DataFrame:
-    """Store and return the authorisations of a load that no earlier load delivered."""
-    return append_unseen(log, deliveries, ["auth_id"], load, dated_by="posted_at")
-
-
 class TierPipeline:
     """The five tier tables of a warehouse, and the working tables that keep them incremental.
 
-    The working tables hold every authorisation that has arrived, the fee lines still waiting for
-    theirs, which merchants were already counted per day and product, and the daily totals.
+    The working tables hold the rows that have arrived, the merchants as the tiers know them, the
+    fee lines that came before their authorisation, which merchants were already counted per day
+    and product, and the daily totals.
     """
 
     def __init__(self, warehouse: Warehouse, tables: RawTables):
         self._warehouse = warehouse
         self._table = warehouse.table
         self._tables = tables
-        self._fee_lines = LateJoin(warehouse, "enriched_fee_lines", "auth_id", "fee_line_id")
+        self._intake = Intake(warehouse, "authorisations", "fee_lines")
+        self._merchants = TierMerchants(warehouse, tables)
+        attempts = self._intake.logs["authorisations"]
+        self._lines = LateJoin(warehouse, "enriched_fee_lines", attempts, "auth_id", "fee_line_id")
 
     def refresh(self, cut_offs: Sequence[date] = (), through_tier: int = 3) -> None:
-        """Apply whatever was posted since the last refresh, and finish one that was stopped.
+        """Apply all new rows and changed merchants, and finish a refresh that was stopped.
 
-        While tier 1 takes in a load, the upper tiers work through the one before.
+        While one load lands, tier 1 takes in the one before, and the upper tiers the one before
+        that. Only a change to the payment products, which nearly every row repeats, is met with
+        a rebuild.
         """
-        for load, rows in due_loads(self._sources(), "posted_at", self._tier_1_tables(), cut_offs):
-            side_by_side(
-                self._warehouse.spark,
-                partial(self._refresh_tier_1, load, *rows),
-                partial(self.catch_up, through_tier),
-            )
+        self._merchants.finish_change()
+        if self._table("enriched_authorisations").last_inputs not in (None, self._products()):
+            self.rebuild(INPUTS_CHANGED, through_tier)
+            return
+        land = partial(next, self._intake.take_stepwise(self._tables, cut_offs), None)
+        steps = self._refresh_tier_1, partial(self.catch_up, through_tier)
+        while side_by_side(self._warehouse.spark, land, *steps)[0]:
+            continue
         self.catch_up(through_tier)
+        if self._merchants.differ():
+            self.catch_up()
+            self._merchants.change()
 
     def apply(
         self, load: Load, authorisations: DataFrame, fee_lines: DataFrame, through_tier: int = 3
@@ -78,14 +82,17 @@ class TierPipeline:
         Tiers above ``through_tier`` are left behind until a later call asks for them, and then
         catch up from tier 1 on their own.
         """
-        self._refresh_tier_1(load, authorisations, fee_lines)
+        self._merchants.finish_change()
+        self._intake.land(load, {"authorisations": authorisations, "fee_lines": fee_lines})
+        self._refresh_tier_1()
         self.catch_up(through_tier)
 
     def rebuild(self, reason: str, through_tier: int = 3) -> None:
         """Replace the tables from all raw rows, in a way that later loads can build on."""
-        sources = self._sources()
-        load = full_load(sources, "posted_at", self._tier_1_tables(), reason)
-        self.apply(load, *sources, through_tier)
+        self._intake.take_all(self._tables, reason)
+        self._merchants.mark_finished()
+        self._refresh_tier_1()
+        self.catch_up(through_tier)
 
     def catch_up(self, through_tier: int = 3) -> None:
         """Apply to the upper tiers whatever loads tier 1 has and they lack."""
@@ -110,6 +117,26 @@ class TierPipeline:
         """Every refresh of the five tables, with its mode and the reason for any full one."""
         return union_all(self._table(name).history() for name in TIER_TABLES)
 
+    def control_totals(self) -> DataFrame:
+        """Rows, amounts, fees and active merchants in each table, by segment, day or product."""
+        label = (
+            F.when(F.col("table_name") == "daily_merchant_metrics", F.expr("string(auth_date)"))
+            .when(F.col("table_name") == "payment_product_performance", F.col(PRODUCT_KEY[0]))
+            .otherwise(F.col("merchant_segment"))
+        )
+        amount = F.coalesce("auth_amount", "processed_volume_eur")
+        fees = F.coalesce("fee_amount_eur", "total_fees_eur")
+        return (
+            union_all(self._table(x).read().withColumn("table_name", F.lit(x)) for x in TIER_TABLES)
+            .groupBy("table_name", label.alias("group_label"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.sum(amount).cast("decimal(28,2)").alias("amount_eur"),
+                F.sum(fees).cast("decimal(28,4)").alias("fees_eur"),
+                F.sum("active_merchants").alias("active_merchants"),
+            )
+        )
+
     def verify(self) -> None:
         """Raise unless each stored table equals a full rebuild from all raw rows.
 
@@ -128,43 +155,61 @@ class TierPipeline:
         )
         require_equal(dict(zip(TIER_TABLES, zip(stored, rebuilt))))
 
-    def _sources(self) -> list[DataFrame]:
-        return [self._tables["authorisations"], self._tables["fee_lines"]]
-
-    def _tier_1_tables(self) -> list[StoredTable]:
-        names = ("arrived_authorisations", "enriched_authorisations", "enriched_fee_lines")
-        return [self._table(name) for name in names]
+    def _products(self) -> str:
+        return fingerprint_of_all([definitions.named_products(self._tables)])
 
     def _loads_after(self, number: int | None) -> list[Load]:
         authorisations = self._table("enriched_authorisations")
         loads = self._table("enriched_fee_lines").loads_after(number)
         return [load for load in loads if authorisations.has_load(load)]
 
-    def _refresh_tier_1(self, load: Load, authorisations: DataFrame, fee_lines: DataFrame) -> None:
-        arrived = self._table("arrived_authorisations")
-        new_attempts = log_new_attempts(arrived, authorisations, load)
-
-        def enrich_authorisations() -> None:
-            enriched = definitions.enrich_authorisations(new_attempts, self._tables)
-            rows = enriched.select(*definitions.ENRICHED_AUTHORISATION_COLUMNS)
-            append_once(self._table("enriched_authorisations"), rows, load)
-
-        def enrich_fee_lines() -> None:
-            self._fee_lines.apply(
-                definitions.with_billed_merchant(fee_lines, self._tables),
-                definitions.card_details(arrived.read()),
-                definitions.ENRICHED_FEE_COLUMNS,
-                load,
-                made_from=fee_lines,
+    def _refresh_tier_1(self) -> None:
+        tier_1 = self._table("enriched_authorisations"), self._lines.matched
+        for load in self._intake.loads_after(min(table.last_load or 0 for table in tier_1)):
+            tables = self._tables.replacing(merchants=self._merchants.for_load(load))
+            if not self._lines.matched.is_extended_by(load):
+                self._register_definitions()
+            side_by_side(
+                self._warehouse.spark,
+                partial(self._enrich_authorisations, load, tables),
+                partial(self._enrich_fee_lines, load, tables),
             )
 
-        side_by_side(self._warehouse.spark, enrich_authorisations, enrich_fee_lines)
+    def _register_definitions(self) -> None:
+        self._warehouse.registry(DEFINITIONS_REGISTRY).add(
+            {
+                name: {"inputs": inputs, "schedule": schedule}
+                for name, (inputs, schedule) in definitions.LINEAGE.items()
+            }
+        )
+
+    def _enrich_authorisations(self, load: Load, tables: RawTables) -> None:
+        attempts = self._intake.logs["authorisations"].read_load(load)
+        enriched = definitions.enrich_authorisations(attempts, tables)
+        self._table("enriched_authorisations").append(
+            enriched.select(*definitions.ENRICHED_AUTHORISATION_COLUMNS),
+            replace(load, inputs=self._products()),
+            distinct_labels(attempts, auth_date()),
+        )
+
+    def _enrich_fee_lines(self, load: Load, tables: RawTables) -> None:
+        lines = self._intake.logs["fee_lines"].read_load(load)
+        self._lines.apply(
+            lines,
+            load,
+            definitions.card_details,
+            definitions.ENRICHED_FEE_COLUMNS,
+            finish=lambda tried: definitions.billed_merchant_of_matches(tried, tables, lines),
+            dated_by="auth_date",
+        )
 
     def _refresh_fact(self, load: Load) -> None:
-        new_lines = self._table("enriched_fee_lines").read_load(load)
-        authorisations = self._table("enriched_authorisations").read()
-        rows = definitions.transaction_fact(new_lines, authorisations)
-        self._table("fact_transactions").append(rows, load)
+        lines = self._table("enriched_fee_lines")
+        days = lines.labels_of_load(load)
+        authorisations = self._table("enriched_authorisations").read(labels=days)
+        authorisations = authorisations.where(on_days("auth_date", days))
+        rows = definitions.transaction_fact(lines.read_load(load), authorisations)
+        self._table("fact_transactions").append(rows, load, days)
 
     def _refresh_days(self, load: Load) -> None:
         attempts = self._table("enriched_authorisations").read_load(load)
@@ -228,7 +273,7 @@ def tiered_incremental_refresh(
     """Carry rows through all tiers in loads cut by posting time; show each table after each load.
 
     The final tables are checked against a full rebuild. A later run on the same warehouse adds one
-    load with whatever was posted since.
+    load with whatever was delivered since.
     """
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     tiers = TierPipeline(warehouse, tables)

@@ -15,17 +15,25 @@ MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
 class Layout:
     """Rows with the same label share a folder, so reads and rewrites can skip all others.
 
-    ``label_sql`` must never be null and must give values that are safe in a file name.
+    ``label_sql`` must never be null and must give values that are safe in a file name. With a
+    ``period_sql`` each period has its own folders, so a change leaves other periods alone.
     """
 
     label_sql: str
     sort_key: str | None = None
     file_count: int | None = None
+    period_sql: str | None = None
 
     def label(self) -> Column:
         """The label of a row."""
+        if self.period_sql:
+            return F.concat_ws("_", F.expr(self.period_sql), F.expr(self.label_sql))
         return F.expr(self.label_sql)
 
+    def found_under(self, label: str) -> list[str]:
+        """A folder's label, and the one that stands for its like in all periods."""
+        return [label, label.partition("_")[2]] if self.period_sql else [label]
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Label the rows and, if the layout is sorted, bring each label's rows together."""
         labelled = rows.withColumn(LABEL_COLUMN, self.label())
@@ -48,6 +56,11 @@ def clustered_by(key: str, sized_like: DataFrame, unique: bool = True) -> Layout
     return Layout(f"int(pmod(xxhash64({key}), {buckets}))", key, buckets if unique else None)
 
 
+def monthly(clustered: Layout, time_column: str) -> Layout:
+    """The same buckets within each month of a time that never changes for a row."""
+    return Layout(clustered.label_sql, clustered.sort_key, None, f"trunc({time_column}, 'month')")
+
+
 def by_period(date_column: str, period: str) -> Layout:
     """One folder per ``week`` or ``month`` of a date column."""
     return Layout(f"coalesce(string(trunc({date_column}, '{period}')), 'undated')", date_column)

@@ -1,23 +1,28 @@
 """Row and column access policies, applied where a table is read.
 
 Everything derived from :class:`GovernedTables` inherits them, be it a report, a metric, an SQL
-view or an export. They govern what a service hands to its callers; keeping people away from the
-files themselves is the task of storage permissions.
+view or an export, and so does every stored table that repeats a policy's column. They govern what
+a service hands to its callers; keeping people away from the files themselves is the task of
+storage permissions.
 """
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.sources.journal import Registry
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import RawTables
-from tillsight.sources.warehouse import Warehouse
+from tillsight.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+# The role of a caller who names none. No policy grants it anything.
+PUBLIC = "PUBLIC"
+
 
 @dataclass(frozen=True)
 class RowPolicy:
@@ -29,7 +34,7 @@ class RowPolicy:
     exempt_roles: Sequence[str]
     grants: Mapping[str, Sequence[str]]
 
-    kind = "row_access"
+    kind = "row_policy"
 
     def restrict(self, rows: DataFrame, role: str) -> DataFrame:
         granted = list(self.grants.get(role, ()))
@@ -47,7 +52,7 @@ class MaskPolicy:
     pattern: str
     replacement: str
 
-    kind = "masking"
+    kind = "column_mask"
 
     def restrict(self, rows: DataFrame, role: str) -> DataFrame:
         masked = F.regexp_replace(self.column, self.pattern, self.replacement)
@@ -70,9 +75,17 @@ class GovernedTables(RawTables):
         self._policies = sorted(binding, key=lambda policy: isinstance(policy, MaskPolicy))
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = super().__getitem__(name)
+        return self.restrict(name, super().__getitem__(name))
+
+    @property
+    def is_restricted(self) -> bool:
+        """Whether any policy binds the role."""
+        return bool(self._policies)
+
+    def restrict(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows of the named table as the role may see them."""
         for policy in self._policies:
-            if policy.table == name:
+            if policy.table == name or name not in SCHEMAS and policy.column in rows.columns:
                 rows = policy.restrict(rows, self.role)
         return rows
 
@@ -91,9 +104,9 @@ class GovernedTables(RawTables):
 class PolicyRegistry:
     """The policies attached in a warehouse. Attaching one rewrites no data."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._spark = warehouse.spark
-        self._registry = warehouse.registry("policies")
+    def __init__(self, spark: SparkSession, registry: Registry):
+        self._spark = spark
+        self._registry = registry
 
     def attach(self, *policies: Policy) -> list[Policy]:
         """Attach policies and return the new ones. A column holds one policy of each kind."""
@@ -109,7 +122,7 @@ class PolicyRegistry:
         """Detach a policy, and say whether it was attached."""
         return self._registry.discard(_place_of(policy))
 
-    def policies(self) -> list[Policy]:
+    def attached(self) -> list[Policy]:
         entries = self._registry.entries().values()
         return [_POLICY_TYPES[entry.pop("kind")](**entry) for entry in entries]
 
@@ -117,13 +130,24 @@ class PolicyRegistry:
         """Which tables and columns carry which policy."""
         return literal_rows(
             self._spark,
-            [(policy.name, policy.kind, policy.table, policy.column) for policy in self.policies()],
+            [(policy.name, policy.kind, policy.table, policy.column) for policy in self.attached()],
             "policy_name string, policy_kind string, table_name string, column_name string",
         )
 
     def as_role(self, tables: RawTables, role: str) -> GovernedTables:
         """The tables as ``role`` may see them under the policies now attached."""
-        return GovernedTables(tables, self.policies(), role)
+        return GovernedTables(tables, self.attached(), role)
+
+    def stand_ins(self) -> dict[str, str]:
+        """For each role that a policy names, one role that has exactly the same rights."""
+        policies = self.attached()
+        grants = [getattr(policy, "grants", {}) for policy in policies]
+        named = sorted(set().union(*grants, *(policy.exempt_roles for policy in policies)))
+
+        def rights(role: str) -> list:
+            return [role in p.exempt_roles or own.get(role) for p, own in zip(policies, grants)]
+
+        return {role: next(x for x in named if rights(x) == rights(role)) for role in named}
 
 
 def _place_of(policy: Policy) -> str:

@@ -1,5 +1,7 @@
 """The declared schemas of the raw tables. The first column of each is its key."""
 
+from typing import NamedTuple
+
 SCHEMAS = {
     "merchants": """
         merchant_id bigint, dba_name string, mcc string, mcc_description string,
@@ -45,7 +47,29 @@ SCHEMAS = {
         query_text string, start_time timestamp_ntz, execution_time bigint,
         compilation_time bigint, queued_overload_time bigint, total_elapsed_time bigint,
         bytes_scanned bigint""",
+    "glossary": "phrase string, kind string, target string, allowed_values array<string>",
+    "assistant_questions": "question_id bigint, role_name string, question string",
+    "merchant_groups": "membership_id bigint, group_name string, merchant_id bigint",
+    "reviewed_answers": """
+        answer_id bigint, reviewed_date date, question string, expected_answer string,
+        answer_text string, hand_correctness bigint, hand_consistency bigint""",
 }
 
 LEDGER_TABLES = ("merchants", "authorisations", "fee_lines", "payment_products")
 SOURCE_TABLES = (*LEDGER_TABLES, "merchant_feedback", "support_cases")
+
+
+class Feed(NamedTuple):
+    """How a table grows: its key, when a row arrived, and whether one delivery may repeat it."""
+
+    key: str
+    arrival: str
+    has_copies: bool = False
+
+
+FEEDS = {
+    "authorisations": Feed("auth_id", "posted_at", has_copies=True),
+    "fee_lines": Feed("fee_line_id", "posted_at"),
+    "terminal_telemetry": Feed("report_id", "received_at"),
+    "support_cases": Feed("case_id", "opened_date"),
+}

@@ -1,8 +1,9 @@
 """Size checks that jobs make before they choose a join, a layout or a number of tasks."""
 
 import math
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 TARGET_FILE_BYTES = 128 * 2**20
 TINY_BYTES = 2**20
@@ -53,6 +54,29 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A session without Parquet's vectored reads, which tasks do not report as input."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", shuffle_width(spark))
+    session.conf.set("parquet.hadoop.vectored.io.enabled", False)
+    return session
+
+
+def collect_counting_bytes(rows: DataFrame) -> tuple[list[Row], int]:
+    """Collect a small result, and add up the input bytes that its tasks report."""
+    context, tag = rows.sparkSession.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        collected = rows.collect()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = map(core.statusStore().lastStageAttempt, {x for job in jobs for x in job.stageIds})
+    return collected, sum(stage.inputBytes() for stage in stages)
+
+
 def _settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().conf()
 

@@ -22,6 +22,8 @@ from tillsight.sources.sizing import TARGET_FILE_BYTES
 FIRST_LOAD = "first load"
 COMPACT_EVERY = 100
 
+_FRESH_STARTS = ("replace", "drop")
+
 
 class MissingTable(LookupError):
     """A table, or a version of it, that was never written."""
@@ -31,14 +33,14 @@ class MissingTable(LookupError):
 class Load:
     """One delivery of rows. Numbers must rise: a table skips any it has already passed.
 
-    A load with a ``full_reason`` holds all rows, and replaces what is stored. ``ends`` gives, per
-    source, the arrival time that the load reaches up to.
+    A load with a ``full_reason`` holds all rows, and replaces what is stored. ``inputs`` is a
+    fingerprint of the other tables that its rows were joined to.
     """
 
     number: int
     full_reason: str | None = None
     rows_read: int | None = None
-    ends: Sequence[str] = ()
+    inputs: str | None = None
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,8 @@ class StoredTable:
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        base = self._base()
+        return base is not None and base.operation != "drop"
 
     @property
     def layout(self) -> Layout | None:
@@ -84,9 +87,15 @@ class StoredTable:
         base = self._base()
         return base.last_load if base else None
 
-    def next_load(self, full_reason: str | None = None, ends: Sequence[str] = ()) -> Load:
+    @property
+    def last_inputs(self) -> str | None:
+        """The ``inputs`` of the newest load applied."""
+        last = self.last_load
+        return None if last is None else self._state_after(Load(last)).load.inputs
+
+    def next_load(self, full_reason: str | None = None) -> Load:
         """A load numbered after all that the table has."""
-        return Load((self.last_load or 0) + 1, full_reason, ends=ends)
+        return Load((self.last_load or 0) + 1, full_reason)
 
     def has_load(self, load: Load) -> bool:
         """Whether the load was applied already, in which case a retry must skip it."""
@@ -96,7 +105,7 @@ class StoredTable:
     def is_extended_by(self, load: Load | None) -> bool:
         """Whether the load adds to stored rows, as opposed to starting the table afresh."""
         base = self._base()
-        if base is None or (load and load.full_reason):
+        if base is None or base.operation == "drop" or (load and load.full_reason):
             return False
         if load and base.last_load is None:
             raise ValueError(f"{self.name} was written whole, so only a full load can follow")
@@ -110,7 +119,7 @@ class StoredTable:
                 break
             if state.load:
                 loads.insert(0, state.load)
-            if state.operation == "replace":
+            if state.operation in _FRESH_STARTS:
                 break
         return loads
 
@@ -124,10 +133,14 @@ class StoredTable:
         state = self._state_after(load)
         return self._scan(state.added, state)
 
-    def read_after(self, load: Load) -> DataFrame:
-        """The whole table as it stood right after a load."""
+    def read_after(self, load: Load, labels: Collection[str] | None = None) -> DataFrame:
+        """The table as it stood right after a load, from the folders with ``labels``."""
+        return self.read(self._state_after(load).number, labels)
+
+    def labels_of_load(self, load: Load) -> list[str] | None:
+        """The labels of the folders that a load wrote; None if they are unknown."""
         state = self._state_after(load)
-        return self._scan(state.folders, state)
+        return _all_labels(state.folders[path] for path in state.added)
 
     def read_appended(self, after: int, through: int) -> DataFrame | None:
         """The rows appended between two versions; None if the table changed in any other way."""
@@ -159,10 +172,15 @@ class StoredTable:
         return self._add(rows, load, lambda fitted, layout: self._write(fitted, layout, labels))
 
     def adopt(
-        self, source: "StoredTable", label: str, columns: Sequence[str], load: Load | None = None
+        self,
+        source: "StoredTable",
+        label: str,
+        columns: Sequence[str],
+        load: Load | None = None,
+        labels: Sequence[str] | None = None,
     ) -> "StoredTable":
         """Append ``columns`` of the rows that ``source`` holds under a label, without copying."""
-        folders = dict.fromkeys(_matching(source._state().folders, [label]))
+        folders = dict.fromkeys(_matching(source._state().folders, [label]), labels)
         return self._add(source.read(labels=[]).select(*columns), load, lambda *_: folders)
 
     def rewrite(
@@ -171,7 +189,8 @@ class StoredTable:
         """Put ``rows`` in place of those under ``labels``, leaving all other folders alone."""
         base = self._state()
         rows = self._conform(rows, base)
-        kept, added = _without(base.folders, labels), self._write(rows, base.layout)
+        held = _all_labels([labels, *map(base.folders.get, _matching(base.folders, labels))])
+        kept, added = _without(base.folders, labels), self._write(rows, base.layout, held)
         return self._commit(base, "rewrite", rows, base.layout, kept, added, load)
 
     def overwrite_labels(
@@ -185,7 +204,7 @@ class StoredTable:
             raise ValueError(f"{self.name} is laid out as {base.layout}, not as {layout}")
         rows = self._conform(rows, base)
         added = self._write(rows, layout)
-        kept = _without(base.folders, [label for held in added.values() for label in held])
+        kept = _without(base.folders, [held[0] for held in added.values()])
         return self._commit(base, "rewrite", rows, layout, kept, added, load)
 
     def compact(self) -> "StoredTable":
@@ -209,6 +228,11 @@ class StoredTable:
         shape = self._scan([], state)
         return twin._commit(twin._base(), "replace", shape, state.layout, state.folders, {}, None)
 
+    def drop(self) -> None:
+        """Make the table cease to exist. Its earlier versions can still be read."""
+        base = self._state()
+        self._commit(base, "drop", self._scan([], base), None, {}, {}, None)
+
     def folders_in_use(self, versions: int) -> set[str]:
         """The folders, within the warehouse's tables, that the newest ``versions`` read."""
         return {path for state in islice(self._newest_first(), versions) for path in state.folders}
@@ -266,8 +290,8 @@ class StoredTable:
     def _state(self, version: int | None = None) -> _Version:
         newest = self.version
         number = newest if version is None else version
-        if not 1 <= number <= newest:
-            missing = f"has no version {number}" if newest else "does not exist"
+        if not 1 <= number <= newest or self._entry(number).operation == "drop":
+            missing = "does not exist" if version is None else f"has no version {number}"
             raise MissingTable(f"table {self.name} in {self._root.path} {missing}")
         return self._entry(number)
 
@@ -303,7 +327,8 @@ class StoredTable:
             rows.write.parquet(target.path)
             return {folder: labels}
         layout.arrange(rows).write.partitionBy(LABEL_COLUMN).parquet(target.path)
-        return {f"{folder}/{name}": [name.partition("=")[2]] for name in target.entries()}
+        names = {name: name.partition("=")[2] for name in target.entries()}
+        return {f"{folder}/{name}": layout.found_under(label) for name, label in names.items()}
 
     def _commit(
         self,
@@ -315,7 +340,7 @@ class StoredTable:
         added: dict,
         load: Load | None,
     ) -> "StoredTable":
-        carried_load = base.last_load if base and operation != "replace" else None
+        carried_load = base.last_load if base and operation not in _FRESH_STARTS else None
         state = _Version(
             number=base.number + 1 if base else 1,
             operation=operation,
@@ -343,6 +368,11 @@ def _matching(folders: dict, labels: Collection[str] | None) -> list[str]:
     return [path for path, held in folders.items() if held is None or wanted.intersection(held)]
 
 
+def _all_labels(lists: Iterable[Collection[str] | None]) -> list[str] | None:
+    lists = list(lists)
+    return None if None in lists else sorted(set().union(*lists))
+
+
 def _without(folders: dict, labels: Collection[str] | None) -> dict:
     dropped = set(_matching(folders, labels))
     return {path: held for path, held in folders.items() if path not in dropped}

@@ -1,18 +1,25 @@
 """The folder in which jobs keep their tables, exported files and settings."""
 
-import json
+import logging
 from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.sources.folders import Folder
-from tillsight.sources.journal import Journal
+from tillsight.sources.journal import Journal, Registry
 from tillsight.sources.layouts import Layout
+from tillsight.sources.literals import literal_rows
+from tillsight.sources.policies import PUBLIC, GovernedTables, PolicyRegistry
 from tillsight.sources.raw import RawTables
+from tillsight.sources.schemas import SCHEMAS
 from tillsight.sources.scratch import scratch_folder
 from tillsight.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
+ROLE_SETTING = "spark.tillsight.role"
+
 
 class FileSet:
     """Plain files for other systems. A new set supersedes the last one once it is complete."""
@@ -36,50 +43,34 @@ class FileSet:
         return self._folder / self._journal.read(len(self._journal))["folder"]
 
 
-class Registry:
-    """Named settings that outlive a session, such as monitors and access policies."""
-
-    def __init__(self, folder: Folder):
-        self._journal = Journal(folder)
-
-    def entries(self) -> dict[str, dict]:
-        """All entries by name, in the order in which they were added."""
-        return self._current()[1]
-
-    def add(self, entries: dict[str, dict]) -> list[str]:
-        """Add the entries whose names are free, and return those names."""
-        number, stored = self._current()
-        new = {name: entry for name, entry in entries.items() if name not in stored}
-        if new:
-            self._journal.publish(number + 1, stored | new)
-        return list(new)
-
-    def set_all(self, entries: dict[str, dict]) -> None:
-        """Make ``entries`` the only entries. Nothing is written if they are already."""
-        number, stored = self._current()
-        if json.loads(json.dumps(entries)) != stored:
-            self._journal.publish(number + 1, entries)
-
-    def discard(self, name: str) -> bool:
-        """Take an entry out, and say whether there was one."""
-        number, stored = self._current()
-        if stored.pop(name, None) is None:
-            return False
-        self._journal.publish(number + 1, stored)
-        return True
-
-    def _current(self) -> tuple[int, dict[str, dict]]:
-        number = len(self._journal)
-        return number, self._journal.read(number) if number else {}
-
-
 class Warehouse:
-    """A warehouse at ``path``; without one, a new and empty one in the session's shared folder."""
+    """A warehouse at ``path``; without one, a new and empty one in the session's shared folder.
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    Readers go through :meth:`read` and :meth:`visible`, which apply the attached policies to the
+    caller's ``role``: the one given, or else the session's. :meth:`table` and :meth:`raw_tables`
+    are the storage beneath, for the jobs that maintain it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None, role: str | None = None):
         self.spark = spark
+        self.role = role or spark.conf.get(ROLE_SETTING, None)
         self.folder = Folder(spark, str(path)) if path else scratch_folder(spark, "warehouse")
 
+    @property
+    def policies(self) -> PolicyRegistry:
+        return PolicyRegistry(self.spark, self.registry("policies"))
+
+    def visible(self, tables: RawTables | None = None) -> GovernedTables:
+        """The warehouse's tables, or others, as the caller may see them."""
+        governed = self.policies.as_role(tables or self.raw_tables(), self.role or PUBLIC)
+        if governed.is_restricted and not self.role:
+            log.warning("%s is not set, so protected rows and values are hidden", ROLE_SETTING)
+        return governed
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a stored table that the caller may see."""
+        return self.visible()[name]
+
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.folder / "tables", name)
 
@@ -105,6 +96,12 @@ class Warehouse:
         writes = [f"{n}/data/{write}" for n in names for write in (root / n / "data").entries()]
         return [(root / write).path for write in writes if write not in needed]
 
-    def raw_tables(self) -> RawTables:
-        """The raw tables as they were loaded into this warehouse."""
-        return RawTables(self.spark, lambda name: self.table(name).read())
+    def raw_tables(self, missing_ok: bool = False) -> RawTables:
+        """All rows of the stored tables. With ``missing_ok`` a raw one that is absent is empty."""
+
+        def read(name: str) -> DataFrame:
+            if missing_ok and not self.table(name).exists:
+                return literal_rows(self.spark, [], SCHEMAS[name])
+            return self.table(name).read()
+
+        return RawTables(self.spark, read)

@@ -11,7 +11,7 @@ from tillsight.functions.payments import approved_amount, auth_date, is_approved
 from tillsight.operators.incremental import add_up, append_unseen, merge_totals
 from tillsight.operators.joins import union_all
 from tillsight.plans.tiers.definitions import PRODUCT_KEY, enrich_authorisations
-from tillsight.plans.tiers.refresh import log_new_attempts, newly_active_merchants
+from tillsight.plans.tiers.refresh import newly_active_merchants
 from tillsight.sources.raw import RawTables, open_tables
 from tillsight.sources.stored import Load
 from tillsight.sources.warehouse import Warehouse
@@ -73,7 +73,8 @@ def follow_daily_metrics(
     output = warehouse.table(METRICS_TABLE)
 
     def apply(batch: DataFrame, load: Load) -> None:
-        attempts = log_new_attempts(seen, batch, load).select("*", auth_date())
+        attempts = append_unseen(seen, batch, ["auth_id"], load, dated_by="posted_at")
+        attempts = attempts.select("*", auth_date())
         totals = attempts.groupBy(*_METRIC_KEY).agg(
             F.count("*").alias("auth_attempts"),
             F.count_if(is_approved()).alias("approved_count"),

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.operators.incremental import LateJoin
+from tillsight.operators.incremental import LateJoin, append_unseen
 from tillsight.operators.joins import union_all
 from tillsight.plans.tiers.definitions import CARD_DETAILS, card_details
-from tillsight.plans.tiers.refresh import log_new_attempts
 from tillsight.sources.raw import open_tables
 from tillsight.sources.stored import Load
 from tillsight.sources.warehouse import Warehouse
@@ -23,7 +22,8 @@ _ATTEMPT = ("auth_id", "auth_timestamp", *CARD_DETAILS, "posted_at")
 
 def live_fee_matches(warehouse: Warehouse) -> LateJoin:
     """The matched and the waiting lines that :func:`follow_fee_matches` maintains."""
-    return LateJoin(warehouse, MATCHED_TABLE, "auth_id", "fee_line_id")
+    attempts = warehouse.table(f"{MATCHED_TABLE}_attempts")
+    return LateJoin(warehouse, MATCHED_TABLE, attempts, "auth_id", "fee_line_id")
 
 
 def follow_fee_matches(
@@ -37,16 +37,16 @@ def follow_fee_matches(
     Spark's own stream join would, without a time bound, keep every line in its state for ever.
     Here the two streams share their micro-batches, and only unmatched lines are kept.
     """
-    arrived = warehouse.table(f"{MATCHED_TABLE}_attempts")
     matches = live_fee_matches(warehouse)
 
     def apply(batch: DataFrame, load: Load) -> None:
         is_line = F.col("fee_line_id").isNotNull()
-        log_new_attempts(arrived, batch.where(~is_line).select(*_ATTEMPT), load)
-        lines, parents = batch.where(is_line).select(*_LINE), card_details(arrived.read())
-        matches.apply(lines, parents, [*_LINE, "auth_date", *CARD_DETAILS], load)
+        deliveries = batch.where(~is_line).select(*_ATTEMPT)
+        append_unseen(matches.parents, deliveries, ["auth_id"], load, dated_by="posted_at")
+        lines = batch.where(is_line).select(*_LINE, "posted_at")
+        matches.apply(lines, load, card_details, [*_LINE, "auth_date", *CARD_DETAILS])
 
-    both = union_all([fee_lines.select(*_LINE), authorisations.select(*_ATTEMPT)])
+    both = union_all([fee_lines.select(*_LINE, "posted_at"), authorisations.select(*_ATTEMPT)])
     return start_query(matches.matched, both, warehouse, apply, interval)
 
 

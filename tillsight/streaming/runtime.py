@@ -1,5 +1,6 @@
 """Starting queries, and feeding them stored rows as if those were just arriving."""
 
+import re
 from collections.abc import Callable, Sequence
 from functools import partial
 from uuid import uuid4
@@ -10,23 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.dates import day_of
 from tillsight.functions.text import zero_padded
+from tillsight.operators.arrivals import NewFiles
 from tillsight.session import side_by_side
 from tillsight.sources.raw import RawTables
-from tillsight.sources.schemas import SCHEMAS
+from tillsight.sources.schemas import FEEDS, SCHEMAS
+from tillsight.sources.scratch import materialise
 from tillsight.sources.stored import Load, StoredTable
 from tillsight.sources.warehouse import Warehouse
 
-ONE_MINUTE = "1 minute"
+ONE_MINUTE, ONE_HOUR = "1 minute", "1 hour"
 REPLAY_BATCHES = 3
 
-# The column by which the rows of each table arrive.
-ARRIVAL_COLUMNS = {
-    "authorisations": "posted_at",
-    "fee_lines": "posted_at",
-    "terminal_telemetry": "received_at",
-    "support_cases": "opened_date",
-}
-
 
 def start_query(
     output: StoredTable,
@@ -61,6 +56,8 @@ class Inbox:
         self._table = table
         self._folder = warehouse.folder / "inboxes" / consumer / table
         self._delivered = (self._folder / "delivered").create()
+        self._packed = (self._folder / "packed").create()
+        self._ledger = warehouse.table(f"{consumer}_{table}_files")
 
     def stream(self, max_files_per_batch: int = 1000) -> DataFrame:
         """The delivered rows as a stream, under the table's declared schema."""
@@ -77,26 +74,34 @@ class Inbox:
         self._folder.rename(f"packing/{name}", f"delivered/{name}")
 
     def pack(self, rows: DataFrame, batches: int) -> None:
-        """Write the batches of a replay in one pass, unless an earlier run did."""
-        if self._folder.holds("packed"):
+        """Cut the rows that were neither delivered nor packed before into batches, in one pass."""
+        files = NewFiles(self._ledger, rows)
+        if (rows := files.rows()) is None:
             return
+        key, arrival, _ = FEEDS[self._table]
+        if self._delivered.entries() or self._packed.entries():
+            reader = rows.sparkSession.read.schema(SCHEMAS[self._table])
+            sent = reader.parquet(self._delivered.path, self._packed.path, recursiveFileLookup=True)
+            rows = materialise(rows.join(sent, key, "left_anti"))
         name = f"packing/{uuid4().hex}"
         draft = self._folder / name
-        batch = zero_padded(_batch_number(rows, ARRIVAL_COLUMNS[self._table], batches), 6)
+        batch = zero_padded(_batch_number(rows, arrival, batches), 6)
         rows.withColumn("batch", batch).write.partitionBy("batch").parquet(draft.path)
-        if not draft.entries():
+        if not draft.entries() and not self._delivered.entries():
             # Even an empty table needs one delivery, or its consumer would create no output.
             self.deliver(rows)
-        self._folder.rename(name, "packed")
+        self._folder.rename(name, f"packed/{len(self._packed.entries()):06d}")
+        files.mark_read()
 
     def packed_batches(self) -> list[str]:
         """The batches that are still to be delivered, in order."""
-        return (self._folder / "packed").entries()
+        packs = self._packed.entries()
+        return [f"{pack}/{batch}" for pack in packs for batch in (self._packed / pack).entries()]
 
     def deliver_next_batch(self) -> None:
         """Deliver the earliest packed batch, if one is left."""
         for name in self.packed_batches()[:1]:
-            self._folder.rename(f"packed/{name}", f"delivered/{name.replace('=', '-')}")
+            self._folder.rename(f"packed/{name}", f"delivered/{re.sub('[/=]', '-', name)}")
 
 
 def replay(
@@ -109,8 +114,8 @@ def replay(
 ) -> None:
     """Send stored tables through ``follow``, one stream per name, in batches of equal time span.
 
-    The query stops after each batch and resumes from its checkpoint for the next. A replay that
-    was interrupted is finished by calling it again.
+    The query stops after each batch and resumes from its checkpoint for the next. Calling it again
+    finishes a replay that was interrupted, and sends whatever rows the tables have gained.
     """
     inboxes = [Inbox(warehouse, consumer, name) for name in names]
     packing = [partial(inbox.pack, tables[name], batches) for name, inbox in zip(names, inboxes)]

@@ -1,4 +1,4 @@
-"""The support case index, kept current as cases are opened."""
+"""Search indexes that are kept current: from a stream of new cases, or by the clock."""
 
 from functools import partial
 
@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillsight.plans.search.indexes import StoredIndex
 from tillsight.sources.corpora import CASES
 from tillsight.sources.raw import RawTables, open_tables
+from tillsight.sources.scratch import scratch_folder
 from tillsight.sources.stored import Load
 from tillsight.sources.warehouse import Warehouse
-from tillsight.streaming.runtime import REPLAY_BATCHES, replay, start_query
+from tillsight.streaming.runtime import ONE_HOUR, REPLAY_BATCHES, replay, start_query
 
 
 def live_case_index(warehouse: Warehouse) -> StoredIndex:
@@ -30,6 +31,22 @@ def follow_case_index(
     return start_query(index.terms, cases, warehouse, apply, interval)
 
 
+def refresh_on_schedule(
+    index: StoredIndex, tables: RawTables, interval: str = ONE_HOUR
+) -> StreamingQuery:
+    """Refresh an index from live tables now and after every ``interval``, until it is stopped.
+
+    The stream only ticks. The index keeps its own progress, so no checkpoint has to survive.
+    """
+    ticks = tables.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return (
+        ticks.writeStream.foreachBatch(lambda *_: index.refresh(tables))
+        .option("checkpointLocation", scratch_folder(tables.spark, "clock").path)
+        .trigger(processingTime=interval)
+        .start()
+    )
+
+
 def stream_search_index(
     spark: SparkSession,
     data_dir: str,
@@ -40,5 +57,5 @@ def stream_search_index(
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     follow = partial(follow_case_index, tables=tables, warehouse=warehouse)
     replay("live_case_index", tables, warehouse, ["support_cases"], follow, batches)
-    statistics = live_case_index(warehouse).terms.read()
+    statistics = live_case_index(warehouse).statistics()
     return statistics.withColumnRenamed("latest_date", "latest_opened_date")
