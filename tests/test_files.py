@@ -20,7 +20,7 @@ from tillsight.plans.exchange.corpus_files import (
     loaded_records,
     text_csv_export,
 )
-from tillsight.plans.telemetry.events import telemetry_flatten_events
+from tillsight.plans.telemetry.events import firmware_error_rate, telemetry_flatten_events
 from tillsight.plans.telemetry.files import DocumentTable, report_fields
 from tillsight.sources.corpora import CASES, CORPORA, FEEDBACK
 from tillsight.sources.csv_files import read_csv
@@ -105,6 +105,14 @@ def test_a_report_that_repeats_a_key_is_kept_with_the_last_value(spark, tables_o
     assert rows_of(events, "event_type") == [("jam",)]
 
 
+def test_versions_sent_as_numbers_keep_their_digits(spark, tables_of):
+    versions = ["2.1", "2.10", "8", "8.0"]
+    payloads = [f'{{"events": [{{}}], "device": {{"firmware_version": {x}}}}}' for x in versions]
+    data_dir = tables_of(terminal_telemetry=[{"payload": text} for text in payloads])
+    ranked = firmware_error_rate(spark, data_dir, min_events=1)
+    assert rows_of(ranked, "firmware_version") == list(zip(versions))
+
+
 def test_files_are_copied_byte_for_byte(spark, tmp_path):
     contents = [random.Random(0).randbytes(3_000_000), b"no line feed"]
     for folder, content in zip("ab", contents):

@@ -3,15 +3,24 @@
 A missing key, a JSON null or a value of the wrong kind gives null and never an error.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillsight.functions import ColumnOrName
 
 _DIGITS = r"\A[0-9]+\z"
+_FRACTION = r"-?(?:0|[1-9][0-9]*)\.[0-9]+"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def with_numerals_quoted(text: ColumnOrName, keys: Iterable[str]) -> Column:
+    """JSON text in which fractions under these keys are strings, so that 2.10 is not 2.1."""
+    names = "|".join(keys)
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_FRACTION})(?=\s*[,}}])', '$1"$2"')
+
+
 def text_at(document: ColumnOrName, path: str) -> Column:
     """A string unchanged, any other value as compact JSON text."""
     return F.try_variant_get(document, path, "string")

@@ -1,10 +1,11 @@
 """Turning one row into several."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.documents import with_numerals_quoted
 from tillsight.sources.sizing import on_all_cores
 
 _ROWS_PER_BLOCK = 10_000
@@ -38,22 +39,26 @@ def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
 
 
 def with_documents(
-    rows: DataFrame, text: str, shape: str = "variant", keep_rejected: bool = False
+    rows: DataFrame,
+    text: str,
+    shape: str = "variant",
+    keep_rejected: bool = False,
+    label_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Add the column ``document`` to the rows whose ``text`` is exactly one JSON object.
 
     ``shape`` is its type: the whole VARIANT, or more cheaply a struct of the wanted keys, in which
     whatever is missing or does not fit is null. Other rows are dropped, or get a null document
     with ``keep_rejected``. Where an object repeats a key the last value wins; Spark offers that
-    only as a setting of the session, which is switched on here.
+    only as a setting of the session, which is switched on here. A fraction under one of the
+    ``label_keys`` is kept as the text that it was written in.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # Spark stops reading after the first JSON value. Parsing the text as the first half of a
     # pair, and finding the second half where it belongs, proves that nothing trails the object.
     seal = F.crc32(F.col(text).cast("binary"))
-    pair = F.try_parse_json(
-        F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    )
+    own = with_numerals_quoted(text, label_keys) if label_keys else F.col(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), own, F.lit(","), seal.cast("string"), F.lit("]")))
     is_object = F.col(text).rlike(r"\A\s*\{") & (F.try_variant_get("_pair", "$[1]", "long") == seal)
     # A filter would be pushed below the projection and parse every text a second time.
     unpack = F.explode_outer if keep_rejected else F.explode

@@ -12,8 +12,7 @@ from tillsight.functions.payments import auth_date, auth_month, is_approved
 from tillsight.functions.text import mentions
 from tillsight.operators.joins import union_all
 from tillsight.operators.ranking import whole_report
-from tillsight.operators.reshape import with_documents
-from tillsight.plans.telemetry.events import SEVERITIES_SHAPE, error_count
+from tillsight.plans.telemetry.events import SEVERITIES_SHAPE, error_count, with_reports
 from tillsight.sources.raw import RawTables, open_tables
 
 DECLINE_CUES = ("issuer", "declin")
@@ -74,7 +73,7 @@ def terminal_errors_vs_approvals(spark: SparkSession, data_dir: str) -> DataFram
     tables = open_tables(spark, data_dir)
     shape = f"struct<merchant_id: variant, reported_at: variant, events: {SEVERITIES_SHAPE}>"
     terminal_days = (
-        with_documents(tables["terminal_telemetry"], "payload", shape)
+        with_reports(tables["terminal_telemetry"], shape)
         .groupBy(
             integer_at("document.merchant_id").alias("merchant_id"),
             date_at("document.reported_at").alias("auth_date"),

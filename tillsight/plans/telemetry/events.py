@@ -15,6 +15,13 @@ SEVERITIES_SHAPE = "array<struct<severity: string>>"
 EVENT_KIND = ("device_model", "event_type", "severity")
 SUMMARY_COLUMNS = (*EVENT_KIND, "event_count", "avg_latency_ms")
 
+_LABEL_KEYS = ("terminal_id", "model", "firmware_version", "connectivity", "type", "severity")
+
+
+def with_reports(rows: DataFrame, shape: str = "variant", keep_rejected: bool = False) -> DataFrame:
+    """Parse each ``payload`` into a ``document``. Labels sent as numbers keep all their digits."""
+    return with_documents(rows, "payload", shape, keep_rejected, _LABEL_KEYS)
+
 
 def error_count(events: ColumnOrName) -> Column:
     """How many of the events have the severity ``error``, spelt exactly so."""
@@ -25,7 +32,7 @@ def flatten_events(reports: DataFrame) -> DataFrame:
     """One typed row per event, with the fields of its report."""
     shape = f"struct<terminal_id: string, device: struct<model: string>, events: {EVENTS_SHAPE}>"
     return (
-        with_documents(reports, "payload", shape)
+        with_reports(reports, shape)
         .select(
             "report_id",
             "document.terminal_id",
@@ -80,7 +87,7 @@ def firmware_error_rate(spark: SparkSession, data_dir: str, min_events: int = 50
     events = F.col("document.events")
     worst_first = [F.desc("error_rate_pct"), F.asc_nulls_last("firmware_version")]
     return (
-        with_documents(open_tables(spark, data_dir)["terminal_telemetry"], "payload", shape)
+        with_reports(open_tables(spark, data_dir)["terminal_telemetry"], shape)
         .groupBy("document.device.firmware_version")
         .agg(
             F.count_if(F.array_size(events) > 0).alias("report_count"),

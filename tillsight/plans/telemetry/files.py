@@ -11,8 +11,7 @@ from tillsight.functions.dates import day_of
 from tillsight.functions.documents import date_at, elements_at, integer_at, text_at
 from tillsight.operators.ranking import report_position
 from tillsight.operators.reconcile import ReconciliationError
-from tillsight.operators.reshape import with_documents
-from tillsight.plans.telemetry.events import EVENTS_SHAPE
+from tillsight.plans.telemetry.events import EVENTS_SHAPE, with_reports
 from tillsight.session import side_by_side
 from tillsight.sources.folders import Folder
 from tillsight.sources.layouts import Layout
@@ -44,7 +43,7 @@ class DocumentTable:
         """Replace the table from the files of a stage, and return the number of documents."""
         lines = read_lines(stage)
         rejected_line = F.when(F.col("document").isNull(), F.col("line"))
-        parsed = with_documents(lines, "line", keep_rejected=True)
+        parsed = with_reports(lines.toDF("payload"), keep_rejected=True).toDF("line", "document")
         self._table.replace(parsed.withColumn("line", rejected_line), self._LAYOUT)
         offered, loaded, rejected = side_by_side(
             stage.spark, lines.count, self.documents().count, self.rejected_lines().count
@@ -100,7 +99,7 @@ def standard_reports(reports: DataFrame) -> DataFrame:
         F.coalesce(F.transform("document.events", standard_event), F.array()).alias("events"),
     )
     as_json = F.to_json(report, {"ignoreNullFields": "true"})
-    return with_documents(reports, "payload", _STANDARD_SHAPE).select(as_json.alias("document"))
+    return with_reports(reports, _STANDARD_SHAPE).select(as_json.alias("document"))
 
 
 def telemetry_json_load(
