@@ -21,6 +21,7 @@ FIRST, SECOND = ("".join(f"<p>{x}</p>" for x in half) for half in (PARAGRAPHS[:3
 BODY = f"<h1>Title</h1>{FIRST}{SECOND}"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 9)}, more</a>' for n in range(30))
 CHATTER = "".join(f"<div><b>Reader</b><p>{prose(n, 60)}, yes, no, so</p></div>" for n in range(9))
+SIGNED_CHATTER = CHATTER.replace("<b>Reader</b>", "<a href=/reader>Reader</a> wrote")
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>
@@ -34,6 +35,8 @@ LAYOUTS = {
         <div class=c><p>All rights reserved by the site, since 2001.</div>""",
     "siblings": f"""<div><h1>Title</h1><div class=part>{FIRST}</div><div class=x>Buy it</div>
         <div class=part>{SECOND}</div></div><div><ul>{LINKS}</ul></div>""",
+    "unnamed comments": f"<div><div>{BODY}</div><div><h3>Have your say</h3>{CHATTER}</div></div>",
+    "signed comments inside": f"<div>{BODY}<div>{SIGNED_CHATTER}</div></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>",
     "all in a form": f"<form><nav>Menu</nav><div>{BODY}</div><button>Send</button></form>",
     "wrapper named like furniture": f'<div class="sidebar-left"><div>{BODY}</div></div>',

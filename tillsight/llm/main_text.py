@@ -6,6 +6,7 @@ links. The best container is kept, together with the siblings that look like mor
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -40,9 +41,12 @@ _PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "figure", "hgroup", "ol", "table
 _GROUPING_TAGS = frozenset("body center div dl ol section table ul".split())
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SHORT_PARAGRAPH = 25
+_TITLED_POINTS = 4
 _SIBLING_SHARE = 0.2
 _LEAST_SIBLING_POINTS = 10
 _MENU_LINK_DENSITY = 0.6
+_LONGEST_BYLINE = 50
+_THREAD_DISCOUNT = 0.02
 
 
 class Block(NamedTuple):
@@ -93,9 +97,10 @@ class _Page:
         self.chars = self._summed((block.element, len(block.text)) for block in self.blocks)
         self.links = self._summed((block.element, block.links) for block in self.blocks)
         self.link_chars = self._summed((block.element, block.link_chars) for block in self.blocks)
+        self.threads, self.signed_threads = self._threads()
 
     def article(self) -> list[Block]:
-        """The blocks of the best container and its siblings, without the menus among them."""
+        """The blocks of the best container and its siblings, without menus and signed posts."""
         points = self._points()
         if not any(points):
             return []
@@ -108,11 +113,11 @@ class _Page:
             and self._continues(best, element, points[element.number] >= enough)
             for element in self.elements
         )
-        in_menu = self._inherited(
-            kept[element.number] and element is not best and self._is_menu(element)
+        inserted = self._inherited(
+            kept[element.number] and element not in (best, winner) and self._is_insert(element)
             for element in self.elements
         )
-        shown = [is_kept and not is_menu for is_kept, is_menu in zip(kept, in_menu)]
+        shown = [is_kept and not is_insert for is_kept, is_insert in zip(kept, inserted)]
         return [block for block in self.blocks if shown[block.element.number]]
 
     def _furniture(self, runs: list[list[tuple[Element, str]]]) -> Iterable[bool]:
@@ -143,18 +148,54 @@ class _Page:
         by_name = bool(names & _ARTICLE_WORDS) and not names & _FURNITURE_WORDS
         return by_name or element.tag == "article" or self._is_landmark(element)
 
+    def _threads(self) -> list[list[bool]]:
+        """Which elements are mostly a row of posts, and which of posts signed with a link.
+
+        A post is a container that opens with a short line, not a heading, and goes on. That is how
+        reader comments look where no name gives them away.
+        """
+        opening = {}
+        for block in self.blocks:
+            element = block.element
+            while element.parent and element not in opening:
+                opening[element], element = block, element.parent
+        posts = [
+            element
+            for element, (holder, text, *_) in opening.items()
+            if element.tag in ("div", "li", "section") and holder.tag not in HEADINGS
+            if len(text) < min(_LONGEST_BYLINE, self.chars[element.number] / 2)
+            if text[-1] not in ".!?"
+        ]
+
+        def rows_of(chosen: list[Element]) -> list[bool]:
+            count, chars = Counter(post.parent for post in chosen), Counter()
+            for post in chosen:
+                chars[post.parent] += self.chars[post.number]
+            return [count[x] > 1 and chars[x] > 0.7 * self.chars[x.number] for x in self.elements]
+
+        signed = [post for post in posts if opening[post].links and post.tag != "li"]
+        return [rows_of(posts), rows_of(signed)]
+
     def _points(self) -> list[float]:
         points = [0.0] * len(self.elements)
+        titled = zip(self.threads, self.headlines)
+        in_thread = self._inherited(is_thread and not has_title for is_thread, has_title in titled)
         for element, text, _, link_chars in self.blocks:
             earned = 1 + len(_COMMA.findall(text)) + min(len(text) / 100, 3)
             if len(text) < _SHORT_PARAGRAPH or element.tag in HEADINGS:
                 earned = min(len(text) / 100, 1)
+            if in_thread[element.number]:
+                earned *= _THREAD_DISCOUNT
             while element.tag in _PROSE_TAGS:
                 element = element.parent
             for share in _ANCESTOR_SHARES:
                 points[element.number] += share * earned * (1 - link_chars / len(text))
                 if not (element := element.parent):
                     break
+        for title in (element for element in self.elements if element.tag == "h1"):
+            # However short, what follows the headline outweighs a stray notice.
+            if 0 < self.chars[title.number] < self.chars[title.parent.number]:
+                points[title.parent.number] = max(points[title.parent.number], _TITLED_POINTS)
         for element in self.elements[1:]:
             marked = self._is_named(element) or self.in_article[element.number]
             points[element.number] *= (1 + marked) * (1.5 if self.headlines[element.number] else 1)
@@ -180,9 +221,10 @@ class _Page:
         is_part = alike and bool(style or best.tag == "section") or sibling.tag in _PROSE_TAGS
         return has_points or bool(is_title or is_part) and self._link_density(sibling) < 0.5
 
-    def _is_menu(self, element: Element) -> bool:
+    def _is_insert(self, element: Element) -> bool:
         many = element.tag in _GROUPING_TAGS and self.links[element.number] > 1
-        return many and self._link_density(element) > _MENU_LINK_DENSITY
+        is_menu = many and self._link_density(element) > _MENU_LINK_DENSITY
+        return is_menu or self.signed_threads[element.number]
 
     def _link_density(self, element: Element) -> float:
         return self.link_chars[element.number] / max(self.chars[element.number], 1)
