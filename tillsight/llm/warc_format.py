@@ -6,9 +6,6 @@ record is one Zstandard frame, so that any record can be decoded without its nei
 
 import base64
 import hashlib
-from urllib.parse import quote
-
-from pyarrow import fs
 
 SUFFIX = ".warc.zst"
 LINE_END = b"\r\n"
@@ -18,23 +15,7 @@ BLANK_LINE = 2 * LINE_END
 FRAME_MAGIC = (0xFD2FB528).to_bytes(4, "little")
 DICTIONARY_FRAME_MAGIC = (0x184D2A5D).to_bytes(4, "little")
 
-# The stores that tasks can stream from and to: Spark's scheme for each, and Arrow's.
-_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
-
 
 def base32_digest(content: bytes, algorithm: str = "sha1") -> str:
     """A digest as WARC headers spell it, without the name of the algorithm."""
     return base64.b32encode(hashlib.new(algorithm, content).digest()).decode()
-
-
-def can_stream(location: str) -> bool:
-    """Whether tasks can open a path, given with its scheme, without going through Spark."""
-    return location.partition(":")[0] in _ARROW_SCHEMES
-
-
-def open_store(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark spells it, and the path within it."""
-    scheme, _, path = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + path.lstrip("/")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, '/:@')}")

@@ -20,11 +20,10 @@ from tillsight.llm.warc_format import (
     FRAME_MAGIC,
     SUFFIX,
     base32_digest,
-    can_stream,
-    open_store,
 )
 from tillsight.sources.folders import Folder
 from tillsight.sources.scratch import materialise
+from tillsight.sources.stage import can_stream, open_store
 
 RECORD_SCHEMA = """archive string, offset long, frame_bytes long, record_type string,
     record_id string, target_uri string, refers_to string, headers map<string, string>,

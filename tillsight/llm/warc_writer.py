@@ -15,15 +15,10 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.corpus import attach
 from tillsight.llm.tasks import readable_text
-from tillsight.llm.warc_format import (
-    BLANK_LINE,
-    DICTIONARY_FRAME_MAGIC,
-    SUFFIX,
-    base32_digest,
-    open_store,
-)
+from tillsight.llm.warc_format import BLANK_LINE, DICTIONARY_FRAME_MAGIC, SUFFIX, base32_digest
 from tillsight.sources.folders import Folder
 from tillsight.sources.scratch import materialise
+from tillsight.sources.stage import open_store
 
 PAGE_ID_HEADER = "Page-ID"
 
