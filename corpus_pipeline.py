@@ -5,6 +5,8 @@ Columns other than those of the documents table are dropped, whatever their name
 reads whole texts, and turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillsight.llm.jobs import STANDARD_MIX
 from tillsight.llm.language_id import identify_languages, train_language_identifier
 from tillsight.llm.raking import rake_and_sample, with_tokens_and_topic
 from tillsight.llm.secret_scan import redact_secrets
+from tillsight.session import build_session
 from tillsight.sources.scratch import materialise
 
 
@@ -78,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder to write the training mix to")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
