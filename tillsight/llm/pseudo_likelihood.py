@@ -2,7 +2,7 @@
 
 The model is learnt from the corpus itself. Spark counts all tokens to choose the vocabulary.
 Then, in each epoch, every task trains a copy of the network on its own documents, and the copies
-are averaged through a shuffle. Only the model, of about 3 MB, ever reaches the driver.
+are averaged through a shuffle. Only the model, of about 3 MB, is ever collected.
 """
 
 import math

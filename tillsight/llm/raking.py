@@ -114,7 +114,7 @@ def _majority_bits(hashes: Column) -> Column:
 def _rake(
     cells: DataFrame, targets: list[Target], budget: float, tolerance: float, max_sweeps: int
 ) -> DataFrame:
-    """The cells with their fitted ``probability`` and ``miss``. Only scalars reach the driver."""
+    """The cells with their fitted ``probability`` and ``miss``. Only scalars are collected."""
     axes = range(len(targets))
     cells = _with_goals(cells, targets, budget).withColumn("probability", F.lit(float(budget)))
     cells, worst = materialise(cells), float("inf")

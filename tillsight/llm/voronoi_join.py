@@ -73,8 +73,8 @@ def top_inner_products(
     """The ``k`` data rows of highest inner product with each query, for vectors of integers.
 
     Returns ``query_id``, ``rank`` from 1, the data row's id and ``score``. Ties go to the smaller
-    id, and with fewer than ``k`` candidates all are returned. ``max_pivots`` bounds what the
-    driver holds and ``block_rows`` what a task holds; neither changes the result, as crowded
+    id, and with fewer than ``k`` candidates all are returned. ``max_pivots`` bounds what is
+    collected and ``block_rows`` what a task holds; neither changes the result, as crowded
     cells are split among tasks.
 
     Rows with a null id, vector or component take no part, and rows that share an id count once,
