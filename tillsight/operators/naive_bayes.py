@@ -1,7 +1,7 @@
 """Naive Bayes over the terms of texts, for any number of labels.
 
 The model is two tables, with one row per label and one per term that a label was seen with. It
-grows only with the examples, and no part of it passes through the driver.
+grows only with the examples, and no part of it is ever collected.
 """
 
 from dataclasses import dataclass
