@@ -102,11 +102,9 @@ def _slice_number(rows: DataFrame, columns: Sequence[str]) -> Column:
     in_order = F.to_json(F.sort_array(F.collect_list("key")))
     sampled = json.loads(keys.sample(fraction, seed=0).agg(in_order).first()[0])
     chosen = sampled[:: math.ceil(len(sampled) / slices) or 1][1:]
-    if not chosen:
-        return F.lit(0)
     key_type = keys.schema["key"].dataType
     cuts = F.sort_array(F.from_json(F.lit(json.dumps(chosen)), ArrayType(key_type)))
-    strides = [2**power for power in reversed(range(len(chosen).bit_length()))]
+    strides = [2**power for power in reversed(range(len(chosen).bit_length() or 1))]
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)

@@ -32,7 +32,10 @@ ID_PREFIXES = {"FEEDBACK": "FB-", "CASES": "CS-"}
 def text_request_batches(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Write one prompt for each batch of texts that it takes to meet a request's target."""
+    """Write one prompt for each batch of texts that it takes to meet a request's target.
+
+    The batches and texts to expect of each corpus are stored as ``planned_texts``.
+    """
     batches = open_tables(spark, data_dir)["text_batches"]
     requests = batches.groupBy(*REQUEST).agg(F.max("target_count").alias("target_count"))
     batch_count = F.expr(f"(target_count + {BATCH_SIZE - 1}) div {BATCH_SIZE}")
@@ -42,9 +45,10 @@ def text_request_batches(
         .withColumn("angle_no", ((F.col("batch_no") - 1) % len(STYLES)).cast("int"))
         .withColumn("prompt", F.format_string(PROMPT, "corpus", "theme", style))
     )
-    written = Warehouse(spark, warehouse_dir).store("text_requests", prompts)
-    for corpus, count in written.groupBy("corpus").count().collect():
-        log.info("%s: %d batches should yield %d texts", corpus, count, count * BATCH_SIZE)
+    warehouse = Warehouse(spark, warehouse_dir)
+    written = warehouse.store("text_requests", prompts)
+    planned = written.groupBy("corpus").agg(F.count("*").alias("batches"))
+    warehouse.store("planned_texts", planned.withColumn("texts", BATCH_SIZE * planned.batches))
     return written
 
 
