@@ -166,7 +166,7 @@ def test_no_row_is_missed_when_a_source_lags_or_ends_before_a_cut_off(spark, war
             for name, own in days.items()
         }
         tables = open_tables(spark, deliver_files(tmp_path, **rows))
-        loads = intake.take(tables, cut_offs=[date(2025, 7, 20)])
+        loads = list(intake.take(tables, cut_offs=[date(2025, 7, 20)]))
         parts = [[log.read_load(load).collect() for log in intake.logs.values()] for load in loads]
         return [[sorted(row.posted_at.day for row in rows) for rows in part] for part in parts]
 

@@ -44,9 +44,10 @@ def in_period(time: ColumnOrName, start: date | None, end: date | None) -> Colum
     return inside
 
 
-def on_days(time: ColumnOrName, days: Sequence[str]) -> Column:
-    """Whether the date is one of ``days``, which are written as yyyy-MM-dd."""
-    return day_of(time).isin([date.fromisoformat(day) for day in days]) if days else F.lit(False)
+def on_days(time_sql: str, days: Sequence[str]) -> Column:
+    """Whether a time falls on one of ``days``, which are written as yyyy-MM-dd."""
+    listed = ", ".join(f"date'{day}'" for day in days)
+    return F.expr(f"date({time_sql}) IN ({listed})" if days else "false")
 
 
 def periods_between(time: ColumnOrName, *cut_offs: date) -> list[Column]:

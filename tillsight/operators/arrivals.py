@@ -6,7 +6,7 @@ once, whatever time it carries and however often files are delivered again, merg
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -19,6 +19,7 @@ from tillsight.functions.dates import in_period
 from tillsight.operators.incremental import append_unseen
 from tillsight.operators.reconcile import fingerprint_of_all
 from tillsight.session import side_by_side
+from tillsight.sources.journal import Registry
 from tillsight.sources.raw import RawTables
 from tillsight.sources.schemas import FEEDS
 from tillsight.sources.stored import Load, StoredTable
@@ -26,30 +27,25 @@ from tillsight.sources.warehouse import Warehouse
 
 INPUTS_CHANGED = "a table that it joins has changed"
 
-_FILE = ["file_path", "file_size", "file_modification_time"]
-
 
 class NewFiles:
-    """The files behind ``rows`` that the table ``ledger`` does not list as read."""
+    """The files behind ``rows`` that the ``ledger`` does not list as read."""
 
-    def __init__(self, ledger: StoredTable, rows: DataFrame):
+    def __init__(self, ledger: Registry, rows: DataFrame):
         self._ledger, self._rows = ledger, rows
-        self._listing = _listing(rows)
-        self._is_recorded = False
+        self._paths = _paths_by_digest(rows)
 
     def rows(self) -> DataFrame | None:
         """Their rows, or None if there is no such file. A derived frame is new as a whole."""
-        if self._listing is None or not self._ledger.exists:
+        unread = self._paths.keys() - self._ledger.entries().get("read", {}).get("digests", [])
+        if len(unread) == len(self._paths):
             return self._rows
-        unread = self._listing.join(self._ledger.read(), _FILE, "left_anti")
-        paths = [file.file_path for file in unread.collect()]
-        self._is_recorded = not paths
+        paths = [self._paths[digest] for digest in unread]
         return self._rows.where(F.col("_metadata.file_path").isin(paths)) if paths else None
 
     def mark_read(self) -> None:
         """Record the files, once all of their rows are stored."""
-        if self._listing is not None and not self._is_recorded:
-            self._ledger.replace(self._listing)
+        self._ledger.set_all({"read": {"digests": sorted(self._paths)}})
 
 
 class Intake:
@@ -62,16 +58,12 @@ class Intake:
         self._warehouse = warehouse
         self.logs = {name: warehouse.table(f"arrived_{name}") for name in names}
 
-    def take(self, tables: RawTables, cut_offs: Sequence[date] = ()) -> list[Load]:
-        """Land all new rows, and return the loads that this made.
+    def take(self, tables: RawTables, cut_offs: Sequence[date] = ()) -> Iterator[Load]:
+        """Land all new rows, pausing to yield each load when every log has it.
 
         A warehouse's first loads end at the ``cut_offs``, by arrival time, and one more takes the
         rest. A load that only some logs have is completed first.
         """
-        return list(self.take_stepwise(tables, cut_offs))
-
-    def take_stepwise(self, tables: RawTables, cut_offs: Sequence[date] = ()) -> Iterator[Load]:
-        """Like :meth:`take`, but pausing after each load."""
         files = self._new_files(tables)
         unread = {name: new.rows() for name, new in files.items()}
         while load := self._next_load(any(rows is not None for rows in unread.values())):
@@ -85,13 +77,15 @@ class Intake:
                 unread[name] = rows.where(in_period(arrival, cut_off, None)) if cut_off else None
             self.land(load, due)
             yield load
-        side_by_side(tables.spark, *[new.mark_read for new in files.values()])
+        for new in files.values():
+            new.mark_read()
 
     def take_all(self, tables: RawTables, reason: str) -> None:
         """Start the logs afresh from all rows, with a full load."""
         files = self._new_files(tables)
         self.land(Load(max(self._progress()) + 1, reason), {name: tables[name] for name in files})
-        side_by_side(tables.spark, *[new.mark_read for new in files.values()])
+        for new in files.values():
+            new.mark_read()
 
     def land(self, load: Load, deliveries: Mapping[str, DataFrame]) -> None:
         """Add to each named log the delivered rows that it lacks."""
@@ -119,35 +113,49 @@ class Intake:
 
     def _new_files(self, tables: RawTables) -> dict[str, NewFiles]:
         return {
-            name: NewFiles(self._warehouse.table(f"{log.name}_files"), tables[name])
+            name: NewFiles(self._warehouse.registry(f"{log.name}_files"), tables[name])
             for name, log in self.logs.items()
         }
 
 
-def due_loads(
-    warehouse: Warehouse, follower: StoredTable, source: str, joined: Sequence[DataFrame]
-) -> list[tuple[Load, DataFrame]]:
-    """The landed loads of ``source`` that a table of totals lacks, each with its rows.
+def keep_up(
+    warehouse: Warehouse,
+    totals: StoredTable,
+    tables: RawTables,
+    joined: Sequence[DataFrame],
+    merge: Callable[[DataFrame, Load], object],
+    cut_offs: Sequence[date] = (),
+) -> None:
+    """Land new authorisations, and ``merge`` each load into ``totals`` while the next one lands.
 
     Totals cannot be corrected when a ``joined`` table has changed since they were made. In that
     case there is one full load instead, which states this reason.
     """
-    log = Intake(warehouse, source).logs[source]
-    inputs = fingerprint_of_all(joined)
-    if follower.last_inputs in (None, inputs):
-        loads = log.loads_after(follower.last_load)
-        return [(replace(load, inputs=inputs), log.read_load(load)) for load in loads]
-    if log.last_load == follower.last_load:
-        log.append(log.read(labels=[]).limit(0), log.next_load(), labels=[])
-    return [(Load(log.last_load, INPUTS_CHANGED, inputs=inputs), log.read())]
-
-
-def _listing(rows: DataFrame) -> DataFrame | None:
-    """Path, size and age of each file that ``rows`` are read from; None unless they just are."""
+    intake = Intake(warehouse, "authorisations")
+    log = intake.logs["authorisations"]
+    land = partial(next, intake.take(tables, cut_offs), None)
+    _, inputs = side_by_side(tables.spark, land, partial(fingerprint_of_all, joined))
+    is_stale = totals.last_inputs not in (None, inputs)
+
+    def catch_up() -> None:
+        for load in [] if is_stale else log.loads_after(totals.last_load):
+            merge(log.read_load(load), replace(load, inputs=inputs))
+
+    while side_by_side(tables.spark, land, catch_up)[0]:
+        continue
+    if is_stale:
+        if log.last_load == totals.last_load:
+            log.append(log.read().limit(0), log.next_load(), labels=[])
+        merge(log.read(), Load(log.last_load, INPUTS_CHANGED, inputs=inputs))
+
+
+def _paths_by_digest(rows: DataFrame) -> dict[int, str]:
+    """The files of a plain scan, by a digest of path, size and age. None is opened."""
     is_scan = rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
     files = rows.inputFiles() if is_scan else []
     if not files:
-        return None
+        return {}
     literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files]
-    listed = rows.sparkSession.read.format("binaryFile").load(literal)
-    return listed.select(*[f"_metadata.{field}" for field in _FILE])
+    listed = rows.sparkSession.read.format("binaryFile").load(literal).select("_metadata.*")
+    digest = F.xxhash64("file_path", "file_size", "file_modification_time")
+    return dict(listed.select(digest, "file_path").collect())

@@ -7,6 +7,7 @@ in executor memory, so no row is ever dropped for being late.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +51,10 @@ def append_unseen(
     Rows that cannot repeat within a load need no ``has_copies``, which saves a shuffle.
     """
     if not table.has_load(load):
-        days = distinct_labels(rows, day_of(dated_by)) if dated_by else None
+        days = partial(distinct_labels, rows, day_of(dated_by)) if dated_by else None
         fresh = rows.distinct() if has_copies else rows
         if table.is_extended_by(load):
+            days = days and days()
             seen = table.read(labels=days)
             if dated_by:
                 seen = seen.where(on_days(dated_by, days))

@@ -111,7 +111,7 @@ class StoredIndex:
 
     def statistics(self) -> DataFrame:
         """Per term: ``doc_frequency``, ``occurrences`` and the ``latest_date`` of a document."""
-        days = _folded(self.terms.read())
+        days = _folded(self.terms.read().repartition("term"))
         return days.groupBy("term").agg(
             F.sum("doc_frequency").alias("doc_frequency"),
             F.sum("occurrences").alias("occurrences"),

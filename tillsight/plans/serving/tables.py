@@ -1,12 +1,13 @@
 """The serving tables: one row per merchant and one per authorisation, clustered by their keys."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.payments import attempt_totals, auth_date
-from tillsight.operators.arrivals import Intake, due_loads
+from tillsight.operators.arrivals import keep_up
 from tillsight.operators.changes import upsert
 from tillsight.operators.incremental import merge_totals
 from tillsight.plans.tiers.definitions import approval_columns, enrich_deliveries, with_products
@@ -54,9 +55,10 @@ DISPUTE_COLUMNS = (
 
 
 def refresh_merchant_summary(
-    summary: StoredTable, attempts: DataFrame, merchants: DataFrame, load: Load
+    summary: StoredTable, tables: RawTables, attempts: DataFrame, load: Load
 ) -> StoredTable:
     """Add new authorisations, free of copies, to the rows of the merchants that they concern."""
+    merchants, attempts = tables["merchants"], with_products(attempts, tables)
     totals = attempts.groupBy("merchant_id").agg(
         *attempt_totals(),
         F.min(auth_date()).alias("first_auth_date"),
@@ -85,13 +87,17 @@ def refresh_merchant_summary(
     )
 
 
-def catch_up_merchant_summary(warehouse: Warehouse, tables: RawTables) -> StoredTable:
-    """Apply to the summary all authorisations that have landed in the warehouse since."""
+def catch_up_merchant_summary(
+    warehouse: Warehouse, tables: RawTables, cut_offs: tuple[date, ...] = ()
+) -> StoredTable:
+    """Create the summary, or apply to it all authorisations that were delivered since."""
     summary = warehouse.table("merchant_summary")
-    merchants = tables["merchants"].select(*MERCHANT_PROFILE)
-    joined = [merchants, tables["payment_products"].select("product_id")]
-    for load, attempts in due_loads(warehouse, summary, "authorisations", joined):
-        refresh_merchant_summary(summary, with_products(attempts, tables), merchants, load)
+    joined = [
+        tables["merchants"].select(*MERCHANT_PROFILE),
+        tables["payment_products"].select("product_id"),
+    ]
+    merge = partial(refresh_merchant_summary, summary, tables)
+    keep_up(warehouse, summary, tables, joined, merge, cut_offs)
     return summary
 
 
@@ -108,8 +114,7 @@ def merchant_serving_table(
 ) -> DataFrame:
     """Keep a summary per merchant, clustered by merchant, refreshing it as rows are posted."""
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    Intake(warehouse, "authorisations").take(tables, cut_offs)
-    return catch_up_merchant_summary(warehouse, tables).read()
+    return catch_up_merchant_summary(warehouse, tables, cut_offs).read()
 
 
 def auth_lookup_table(

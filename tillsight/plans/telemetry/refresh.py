@@ -71,7 +71,7 @@ def refresh_history(
     """Land reports in two deliveries, refresh after each and once on schedule; return the log."""
     warehouse = Warehouse(spark, warehouse_dir)
     maintained = MaintainedEventSummary(warehouse)
-    for _ in maintained.intake.take_stepwise(open_tables(spark, data_dir), [cut_off]):
+    for _ in maintained.intake.take(open_tables(spark, data_dir), [cut_off]):
         maintained.refresh("MANUAL" if maintained.summary.exists else "CREATION")
         # A scheduled run starts afresh, with nothing but what is stored.
         MaintainedEventSummary(warehouse).refresh("SCHEDULED")

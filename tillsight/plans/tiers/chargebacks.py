@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.arithmetic import rounded_percent
 from tillsight.functions.payments import attempt_totals, auth_month
-from tillsight.operators.arrivals import Intake, due_loads
+from tillsight.operators.arrivals import keep_up
 from tillsight.operators.incremental import add_up, merge_totals
 from tillsight.plans.tiers.definitions import with_products
 from tillsight.sources.raw import RawTables, open_tables
@@ -19,7 +20,7 @@ _COUNTS = ("auth_attempts", "approved_count", "chargeback_count")
 
 
 def refresh_chargeback_rates(
-    table: StoredTable, attempts: DataFrame, tables: RawTables, load: Load
+    table: StoredTable, tables: RawTables, attempts: DataFrame, load: Load
 ) -> None:
     """Merge new authorisations, free of copies, into the table; late ones correct their month."""
     per_merchant = (
@@ -49,12 +50,11 @@ def chargeback_by_segment_month(
     The table's ``history()`` logs each refresh with its mode and the new rows it read.
     """
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    Intake(warehouse, "authorisations").take(tables, cut_offs)
     table = warehouse.table("chargeback_by_segment_month")
     joined = [
         tables["merchants"].select("merchant_id", "merchant_segment"),
         tables["payment_products"].select("product_id"),
     ]
-    for load, attempts in due_loads(warehouse, table, "authorisations", joined):
-        refresh_chargeback_rates(table, attempts, tables, load)
+    merge = partial(refresh_chargeback_rates, table, tables)
+    keep_up(warehouse, table, tables, joined, merge, cut_offs)
     return table.read()

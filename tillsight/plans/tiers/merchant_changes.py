@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import month_of, on_days
+from tillsight.functions.dates import on_days
 from tillsight.functions.payments import auth_date
 from tillsight.operators.arrivals import Intake
 from tillsight.operators.changes import (
@@ -128,7 +128,7 @@ class TierMerchants:
         totals.rewrite(None, union_all([totals.read().where(~is_renewed), renewed]))
 
         months = sorted({f"{day[:7]}-01" for day in days})
-        published = totals.read().where(on_days(month_of("auth_date"), months))
+        published = totals.read().where(on_days("trunc(auth_date, 'month')", months))
         rows = definitions.daily_metrics(published.where("auth_attempts > 0"))
         self._table("daily_merchant_metrics").rewrite(months, rows)
 

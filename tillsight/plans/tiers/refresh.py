@@ -65,7 +65,7 @@ class TierPipeline:
         if self._table("enriched_authorisations").last_inputs not in (None, self._products()):
             self.rebuild(INPUTS_CHANGED, through_tier)
             return
-        land = partial(next, self._intake.take_stepwise(self._tables, cut_offs), None)
+        land = partial(next, self._intake.take(self._tables, cut_offs), None)
         steps = self._refresh_tier_1, partial(self.catch_up, through_tier)
         while side_by_side(self._warehouse.spark, land, *steps)[0]:
             continue
@@ -189,7 +189,7 @@ class TierPipeline:
         self._table("enriched_authorisations").append(
             enriched.select(*definitions.ENRICHED_AUTHORISATION_COLUMNS),
             replace(load, inputs=self._products()),
-            distinct_labels(attempts, auth_date()),
+            partial(distinct_labels, attempts, auth_date()),
         )
 
     def _enrich_fee_lines(self, load: Load, tables: RawTables) -> None:

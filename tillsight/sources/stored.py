@@ -7,12 +7,14 @@ readable, a table can be rewritten from itself, and old versions can still be re
 
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from tillsight.session import side_by_side
 from tillsight.sources.folders import Folder
 from tillsight.sources.journal import Journal
 from tillsight.sources.layouts import LABEL_COLUMN, Layout
@@ -24,6 +26,8 @@ COMPACT_EVERY = 100
 
 _FRESH_STARTS = ("replace", "drop")
 
+Labels = Sequence[str] | Callable[[], Sequence[str]]
+
 
 class MissingTable(LookupError):
     """A table, or a version of it, that was never written."""
@@ -163,11 +167,12 @@ class StoredTable:
         return self._commit(base, "replace", rows, layout, {}, self._write(rows, layout), load)
 
     def append(
-        self, rows: DataFrame, load: Load | None = None, labels: Sequence[str] | None = None
+        self, rows: DataFrame, load: Load | None = None, labels: Labels | None = None
     ) -> "StoredTable":
         """Add rows, unless they are a load that the table has.
 
-        Without a layout, ``labels`` say which later reads can concern these rows.
+        Without a layout, ``labels`` say which later reads can concern these rows. A function that
+        finds them runs beside the write.
         """
         return self._add(rows, load, lambda fitted, layout: self._write(fitted, layout, labels))
 
@@ -318,11 +323,12 @@ class StoredTable:
             raise ValueError(f"{self.name} has the columns {stored}, not {dict(rows.dtypes)}")
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
-    def _write(
-        self, rows: DataFrame, layout: Layout | None, labels: Sequence[str] | None = None
-    ) -> dict:
+    def _write(self, rows: DataFrame, layout: Layout | None, labels: Labels | None = None) -> dict:
         folder = f"{self.name}/data/{uuid4().hex}"
         target = self._root / folder
+        if layout is None and callable(labels):
+            write = partial(rows.write.parquet, target.path)
+            return {folder: side_by_side(self.spark, labels, write)[0]}
         if layout is None:
             rows.write.parquet(target.path)
             return {folder: labels}

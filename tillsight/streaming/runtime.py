@@ -57,7 +57,7 @@ class Inbox:
         self._folder = warehouse.folder / "inboxes" / consumer / table
         self._delivered = (self._folder / "delivered").create()
         self._packed = (self._folder / "packed").create()
-        self._ledger = warehouse.table(f"{consumer}_{table}_files")
+        self._ledger = warehouse.registry(f"{consumer}_{table}_files")
 
     def stream(self, max_files_per_batch: int = 1000) -> DataFrame:
         """The delivered rows as a stream, under the table's declared schema."""
