@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup_join
+from tillsight.sources.scratch import materialise
 from tillsight.sources.sizing import input_bytes
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -11,12 +12,29 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 32 * 2**20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def materialise_and_release(rows: DataFrame) -> DataFrame:
+    """Store rows, and let Spark drop the step's shuffle files at once.
+
+    Otherwise they stay until the next garbage collection, and the shuffles of
+    several large steps can pile up on the executors' disks.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return materialise(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def attach(
     rows: DataFrame, stored: DataFrame, key: str, how: str = "inner", spread_by: str | None = None
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import flat_lists
 from tillsight.llm.components import component_minima
-from tillsight.llm.corpus import attach, one_row_per_id
+from tillsight.llm.corpus import attach, materialise_and_release, one_row_per_id
 from tillsight.llm.signature_tree import SignatureTree, common_bits, shared_bitmaps, similar_pairs
 from tillsight.llm.tasks import readable_text, text_slices
 from tillsight.llm.tokens import code_points, phrase_hashes, split_runs
@@ -73,7 +73,7 @@ def link_documents(
     """
     named = F.col(id_column).cast("long").alias("id"), readable_text(text_column).alias("text")
     texts = one_row_per_id(documents.select(*named), "id")
-    loners = materialise(_loners(on_all_cores(texts), similarity))
+    loners = materialise_and_release(_loners(on_all_cores(texts), similarity))
     others = materialise(texts.select("id").join(loners, "id", "left_anti"))
     sets = materialise(_shingle_sets(on_all_cores(attach(texts, others, "id")), similarity))
 
@@ -83,8 +83,8 @@ def link_documents(
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
     distinct = attach(sets.drop("digest"), classes.drop("digest"), "id")
-    tiles = _tiles(materialise(_anchors(distinct, similarity)), shard_shingles)
-    found = materialise(
+    tiles = _tiles(materialise_and_release(_anchors(distinct, similarity)), shard_shingles)
+    found = materialise_and_release(
         distinct.join(tiles, "id")
         .groupBy("anchor", "left_shard", "right_shard")
         .applyInArrow(lambda tile: _join_tile(tile, similarity), "id long, root long, links long")
@@ -186,7 +186,7 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _anchors(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sorted ``anchors`` of the rarest shingles of each set: enough that no link misses all."""
     held = sets.select("id", "size", F.explode("shingles").alias("shingle"))
-    shared = materialise(
+    shared = materialise_and_release(
         held.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("id").alias("anchor"))
         .where("holders > 1")
