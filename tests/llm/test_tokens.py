@@ -67,3 +67,5 @@ def test_a_lookup_beyond_the_bound_is_not_broadcast(cluster_like, monkeypatch):
 def test_one_row_per_id_keeps_the_greatest(spark):
     rows = literal_rows(spark, [(1, "a"), (1, "b"), (1, None), (2, None), (None, "c")], TEXTS)
     assert rows_of(corpus.one_row_per_id(rows, "doc_id")) == [(1, "b"), (2, None)]
+    with_map = rows.dropna().withColumn("more", F.create_map("text", "text"))
+    assert rows_of(corpus.one_row_per_id(with_map, "doc_id"), "text") == [("b",)]

@@ -58,4 +58,8 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).agg((F.count("*") > 1).alias("repeated")).where("repeated").isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("greatest")).select("greatest.*")
+    whole = F.struct("*")
+    # Maps and variants have no order, so rows that hold them are compared as JSON.
+    is_ordered = not any("map<" in kind or "variant" in kind for _, kind in rows.dtypes)
+    greatest = F.max_by(whole, whole if is_ordered else F.to_json(whole))
+    return rows.groupBy(key).agg(greatest.alias("greatest")).select("greatest.*")

@@ -26,7 +26,7 @@ def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document whether it holds benchmark items, and give the closest copy."""
+    """Tell for every document which benchmark items it holds, and single out the closest copy."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = find_benchmark_items(documents, read_table(spark, data_dir, "benchmark"))
     closest = F.array_min(F.transform("leaks", lambda x: F.struct(x.edits, x.alias("leak")))).leak
@@ -38,6 +38,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         closest.edits.alias("word_edits"),
         closest.start.alias("span_start"),
         closest.end.alias("span_end"),
+        F.to_json("leaks").alias("leaks"),
     )
 
 
