@@ -7,7 +7,7 @@ from tillsight.operators.ranking import running_totals
 from tillsight.sources.csv_files import csv_record
 from tillsight.sources.folders import Folder
 from tillsight.sources.scratch import materialise
-from tillsight.sources.stage import write_lines
+from tillsight.sources.stage import rename_files, write_lines
 from tillsight.sources.warehouse import FileSet
 
 MAX_FILE_BYTES = 100 * 2**20
@@ -40,9 +40,8 @@ def export_csv(
     def write(folder: Folder) -> None:
         lines = headers.unionByName(placed.drop(key)).repartitionById(file_count, F.col("file_no"))
         write_lines(lines.sortWithinPartitions("position").select("csv_record"), folder)
-        for name in folder.entries():
-            task_no = int(name.split("-")[1])
-            folder.rename(name, f"part-{task_no + 1:08d}.csv")
+        task_no = F.regexp_extract("path", r"/part-(\d+)-[^/]*$", 1).cast("int")
+        rename_files(folder, F.format_string("part-%08d.csv", task_no + 1))
 
     target.replace(write)
     return placed.drop("file_no")

@@ -34,7 +34,8 @@ _CATALOGUE_SCHEMA = """
 def audit_product(warehouse: Warehouse) -> DataFrame:
     """Check that each object of the product exists and each tier table is whole; failures first.
 
-    Whatever is missing fails its checks and does not stop the others.
+    Whatever is missing fails its checks and does not stop the others. The unclustered copy of the
+    lookup table is not provisioned; ``write_unclustered_copy`` adds it.
     """
     stored = _stored_counts(warehouse, TIER_TABLES).withColumnRenamed("row_count", "actual")
     defined = row_counts(warehouse.spark, _by_definition(warehouse.raw_tables(missing_ok=True)))

@@ -2,13 +2,13 @@
 
 import shutil
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.sources.folders import Folder
@@ -61,17 +61,37 @@ def copy_files(paths: Sequence[str], landing: Folder) -> None:
 
     A copy is named after a digest of its source path, so a retried task writes the same file.
     """
-    target = landing.create().uri
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def copy(origin: str, target: str) -> None:
+        (source, old), (sink, new) = open_store(origin), open_store(target)
+        with source.open_input_stream(old, None) as reader:
+            with sink.open_output_stream(new, None) as writer:
+                shutil.copyfileobj(reader, writer)
+
+    _for_each_file(paths, landing.create(), F.md5("path"), copy)
+
+
+def rename_files(stage: Folder, new_name: Column) -> None:
+    """Rename the files that a job just wrote, in tasks; ``new_name`` is made from ``path``."""
+
+    def rename(origin: str, target: str) -> None:
+        (store, old), (_, new) = open_store(origin), open_store(target)
+        # A retried task finds some of its files renamed already.
+        if not store.get_file_info(new).is_file or store.get_file_info(old).is_file:
+            store.move(old, new)
+
+    _for_each_file([stage.path], stage, new_name, rename)
+
+
+def _for_each_file(
+    paths: Sequence[str], folder: Folder, name: Column, act: Callable[[str, str], None]
+) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                (source, old), (sink, new) = open_store(file["path"]), open_store(file["copy"])
-                with source.open_input_stream(old, None) as reader:
-                    with sink.open_output_stream(new, None) as writer:
-                        shutil.copyfileobj(reader, writer)
+                act(file["path"], file["target"])
             yield batch
 
-    files = landing.spark.read.load(list(paths), format="binaryFile")
-    planned = files.select("path", F.concat(F.lit(f"{target}/"), F.md5("path")).alias("copy"))
-    planned.mapInArrow(copy, planned.schema).write.format("noop").mode("append").save()
+    files = folder.spark.read.load(list(paths), format="binaryFile")
+    planned = files.select("path", F.concat(F.lit(f"{folder.uri}/"), name).alias("target"))
+    planned.mapInArrow(run, planned.schema).write.format("noop").mode("append").save()
