@@ -3,6 +3,7 @@
 Each word is a nondeterministic automaton whose states are bit vectors, one per number of edits:
 bit ``i`` says that the letters read so far are that close to the word's first ``i`` letters. All
 words walk the trie together, level by level, and leave a branch as soon as no state is alive.
+A word does not even enter a branch whose terms differ from it too much in length or in letters.
 """
 
 from collections.abc import Sequence
@@ -37,16 +38,22 @@ class LexiconTrie:
         self._children = np.bincount(parents, minlength=len(nodes))
         self._first_child = offsets_of(self._children) + 1
 
-        # Per node: its own term, and over all terms below it the edits and word lengths allowed.
+        # Per node: its own term, and over all terms below it the edits and word lengths allowed,
+        # the letters that some have and the letters that all have.
         self._term = np.full(len(nodes), NO_TERM)
-        self._edits = np.zeros(len(nodes), np.int64)
+        self._edits = np.zeros(len(nodes), np.uint8)
         self._lengths = np.zeros(len(nodes), np.uint64)
+        self._some_letters = np.zeros(len(nodes), np.uint64)
+        self._all_letters = ~self._some_letters
         self._term_edits = np.array([allowed_edits(term) for term in terms], np.int64)
         for number, term in enumerate(terms):
             path, edits = [nodes[term[:end]] for end in range(len(term) + 1)], allowed_edits(term)
             self._term[path[-1]] = number
             self._edits[path] = np.maximum(self._edits[path], edits)
             self._lengths[path] |= np.uint64((2 ** (2 * edits + 1) - 1) << (len(term) - edits))
+            letters = np.bitwise_or.reduce(_letter_bits(self._letter[path[1:]]))
+            self._some_letters[path] |= letters
+            self._all_letters[path] &= letters
 
     def closest(
         self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, max_edits: int = MAX_EDITS
@@ -62,22 +69,23 @@ class LexiconTrie:
         step = max(1, _MASKS_AT_ONCE // len(self._alphabet))
         for at in range(0, len(fitting), step):
             part = fitting[at : at + step]
-            masks = self._letter_masks(codes, starts[part], lengths[part])
-            for word, term, edits in self._walk(masks, lengths[part], max_edits):
+            masks, letters = self._letter_masks(codes, starts[part], lengths[part])
+            for word, term, edits in self._walk(masks, letters, lengths[part], max_edits):
                 np.minimum.at(best, part[word], edits * scale + term)
         return np.where(best < unmatched, best % scale, NO_TERM), best // scale
 
     def _letter_masks(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-        """Per word and letter of the alphabet: bit ``i + 1`` if the word has it at ``i``."""
+        """Per word and letter, bit ``i + 1`` if it stands at ``i``; and each word's letters."""
         letters = codes[ranges(starts, lengths)]
         column = np.searchsorted(self._alphabet, letters, side="right") - 1
-        known = (self._alphabet[column] == letters).astype(np.uint64)
+        # Letters that no term has take the root's column, which no branch asks for.
+        column *= self._alphabet[column] == letters
         masks = np.zeros(len(starts) * len(self._alphabet), np.uint64)
-        bits = known << ranges(np.ones_like(starts), lengths).astype(np.uint64)
+        bits = np.uint64(1) << ranges(np.ones_like(starts), lengths).astype(np.uint64)
         np.add.at(masks, owners_of(lengths) * len(self._alphabet) + column, bits)
-        return masks
+        return masks, np.bitwise_or.reduceat(_letter_bits(column), offsets_of(lengths)[:-1])
 
-    def _walk(self, masks: np.ndarray, lengths: np.ndarray, max_edits: int):
+    def _walk(self, masks: np.ndarray, letters: np.ndarray, lengths: np.ndarray, max_edits: int):
         """The accepted (word, term, edits) at each depth of the trie."""
         final = np.uint64(1) << lengths.astype(np.uint64)
         word, node = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
@@ -85,7 +93,11 @@ class LexiconTrie:
         while len(word):
             source = owners_of(self._children[node])
             node = ranges(self._first_child[node], self._children[node])
-            fits = np.flatnonzero(self._lengths[node] & final[word[source]])
+            own, length = letters[word][source], final[word][source]
+            foreign = np.bitwise_count(own & ~self._some_letters[node])
+            missing = np.bitwise_count(self._all_letters[node] & ~own)
+            fits = np.maximum(foreign, missing) <= self._edits[node]
+            fits = np.flatnonzero(fits & (self._lengths[node] & length != 0))
             source, node = source[fits], node[fits]
             word, before = word[source], [state[source] for state in states]
 
@@ -102,3 +114,8 @@ class LexiconTrie:
 
             alive = np.flatnonzero(np.choose(self._edits[node], states, mode="clip"))
             word, node, states = word[alive], node[alive], [state[alive] for state in states]
+
+
+def _letter_bits(columns: np.ndarray) -> np.ndarray:
+    """One of 64 bits for each letter. Letters that share a bit only make the filter laxer."""
+    return np.uint64(1) << (columns & 63).astype(np.uint64)
