@@ -5,6 +5,7 @@ drawn. Iterative proportional fitting scales these probabilities one attribute a
 until the expected tokens of every source, language and topic meet their targets together.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -114,40 +115,41 @@ def _majority_bits(hashes: Column) -> Column:
 def _rake(
     cells: DataFrame, targets: list[Target], budget: float, tolerance: float, max_sweeps: int
 ) -> DataFrame:
-    """The cells with their fitted ``probability`` and ``miss``. Only scalars are collected."""
+    """The cells with their fitted ``probability`` and ``miss``. Only scalars are collected.
+
+    Each step joins the cells to one of their own margins, so it is stored before the next one
+    doubles the plan again.
+    """
     axes = range(len(targets))
-    cells = _with_goals(cells, targets, budget).withColumn("probability", F.lit(float(budget)))
-    cells, worst = materialise(cells), float("inf")
+    cells = cells.withColumn("probability", F.lit(float(budget)))
+    for axis in axes:
+        cells = materialise(_with_goal(cells, axis, targets[axis], budget))
+    worst = math.inf
     for _ in range(max_sweeps):
         cells = cells.withColumn("miss", F.lit(0.0))
         for axis in axes:
-            scaled = F.col("probability") * F.coalesce(
-                F.try_divide(f"goal_{axis}", "reached"), F.lit(0.0)
-            )
-            cells = _measured(cells, cells, axis)
-            cells = cells.withColumn("probability", F.least(scaled, F.lit(1.0)))
-        cells = materialise(cells)
+            factor = F.coalesce(F.try_divide(f"goal_{axis}", "reached"), F.lit(0.0))
+            scaled = F.least(F.col("probability") * factor, F.lit(1.0))
+            cells = materialise(_measured(cells, axis).withColumn("probability", scaled))
         before, worst = worst, cells.agg(F.max("miss")).first()[0] or 0.0
         if worst * len(targets) <= tolerance or abs(before - worst) < _LEAST_PROGRESS * worst:
             break
-    final = cells.withColumn("miss", F.lit(0.0))
+    cells = cells.withColumn("miss", F.lit(0.0))
     for axis in axes:
-        final = _measured(final, cells, axis)
-    return materialise(final)
+        cells = materialise(_measured(cells, axis))
+    return cells
 
 
-def _with_goals(cells: DataFrame, targets: list[Target], budget: float) -> DataFrame:
-    """Give each cell its value on every axis, and the tokens wanted of that value."""
+def _with_goal(cells: DataFrame, axis: int, target: Target, budget: float) -> DataFrame:
+    """Give each cell its value on an axis, and the tokens wanted of that value."""
     # A value is kept inside an array, where null equals null in joins.
-    values = {f"value_{axis}": F.slice("cell", axis + 1, 1) for axis in range(len(targets))}
-    result = cells = cells.withColumns(values)
-    for axis, (value, target) in enumerate(zip(values, targets)):
-        margin = cells.groupBy(value).agg(F.sum("tokens").alias("tokens"))
-        margin = margin.withColumn("weight", _weight(target, margin, F.col(value)[0]))
-        tokens, weights = margin.agg(F.sum("tokens"), F.sum("weight")).first()
-        goal = F.col("weight") * (budget * tokens / weights if weights else 0.0)
-        result = result.join(margin.select(value, goal.alias(f"goal_{axis}")), value)
-    return result
+    value = f"value_{axis}"
+    cells = cells.withColumn(value, F.slice("cell", axis + 1, 1))
+    margin = cells.groupBy(value).agg(F.sum("tokens").alias("tokens"))
+    margin = margin.withColumn("weight", _weight(target, margin, F.col(value)[0]))
+    tokens, weights = margin.agg(F.sum("tokens"), F.sum("weight")).first()
+    goal = F.col("weight") * (budget * tokens / weights if weights else 0.0)
+    return cells.join(margin.select(value, goal.alias(f"goal_{axis}")), value)
 
 
 def _weight(target: Target, margin: DataFrame, value: Column) -> Column:
@@ -163,10 +165,10 @@ def _weight(target: Target, margin: DataFrame, value: Column) -> Column:
     return F.when(value.isNull(), float(target.get(None, 0))).otherwise(F.nvl(found, F.lit(0.0)))
 
 
-def _measured(cells: DataFrame, state: DataFrame, axis: int) -> DataFrame:
-    """Add the tokens ``reached`` under ``state`` by each cell's value, and widen its ``miss``."""
+def _measured(cells: DataFrame, axis: int) -> DataFrame:
+    """Add the expected tokens ``reached`` by each cell's value, and widen its ``miss``."""
     value, goal = f"value_{axis}", F.col(f"goal_{axis}")
     expected = F.sum(F.col("tokens") * F.col("probability")).alias("reached")
     miss = F.try_divide(F.abs(F.col("reached") - goal), F.greatest("reached", goal))
-    joined = cells.drop("reached").join(state.groupBy(value).agg(expected), value)
+    joined = cells.drop("reached").join(cells.groupBy(value).agg(expected), value)
     return joined.withColumn("miss", F.greatest("miss", miss))
