@@ -1,6 +1,6 @@
 """Reports on a few rows whose results were worked out by hand."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tests.support import assert_same_rows, attempt, fee_line, rows_of
@@ -8,6 +8,10 @@ from tillsight.plans.fees.schedule import fee_billing_audit
 from tillsight.plans.marts.missing_money import null_group_trace
 from tillsight.plans.reports.declines import approval_dip_investigation
 from tillsight.plans.reports.weekly import weekly_decline_alert
+from tillsight.plans.workload.comparison import (
+    latency_by_concurrency,
+    warehouse_workload_comparison,
+)
 
 JULY, AUGUST = date(2025, 7, 1), date(2025, 8, 1)
 
@@ -87,3 +91,34 @@ def test_a_null_breaks_its_group_only_if_no_other_row_has_an_amount(spark, table
         ("authorisations", "beside", 1, JULY, 2, 1, False),
         ("fee_lines", "kept", 1, JULY, 1, 1, True),
     ]
+
+
+def statement(query_id: str, start_ms: int, took: int, warehouse="etl_main", **others) -> dict:
+    return {
+        "query_id": query_id,
+        "session_id": 1,
+        "warehouse_name": warehouse,
+        "query_text": f" SELECT\n'{query_id}',  {took}",
+        "start_time": datetime(2025, 7, 1) + timedelta(milliseconds=start_ms),
+        "execution_time": took,
+        "total_elapsed_time": took,
+        **others,
+    }
+
+
+def test_warm_up_runs_are_left_out_of_the_comparison(spark, tables_of):
+    log = [statement("a", 0, 900), statement("b", 0, 30), *[statement("c", 5, 50)] * 2]
+    log += [statement("d", 0, 700, "etl_next"), statement("e", 1, 10, "etl_next")]
+    log += [statement("f", 9, 800, session_id=2), statement("g", 9, 1, "elsewhere")]
+    compared = warehouse_workload_comparison(spark, tables_of(query_history=log))
+    assert rows_of(compared) == [(date(2025, 6, 30), "select ?, ?", 2, 1, 40, 10, 4)]
+
+
+def test_a_statement_is_in_flight_from_its_start_until_just_before_its_end(spark, tables_of):
+    log = [statement("a", 0, 10, queued_overload_time=4), statement("b", 0, 2**62)]
+    log += [statement("c", 9, 1), statement("d", 10, 20), statement("e", 5, 3, None)]
+    assert rows_of(latency_by_concurrency(spark, tables_of(query_history=log))) == [
+        ("etl_main", 2, 3, 20, 4, 4),
+        ("etl_main", 3, 1, 1, None, None),
+        (None, 1, 1, 3, None, None),
+    ]
