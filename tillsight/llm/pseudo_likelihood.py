@@ -102,7 +102,8 @@ def score_pseudo_likelihood(
 
     Tokens are lower-cased words and runs of punctuation. The likelihood sums the natural
     log-probability of every token given its neighbours; the perplexity is the exponential of
-    minus its mean, so lower is more like the corpus.
+    minus its mean. Garbled or foreign text scores high, and repetitive text, such as rows of
+    separators, unusually low, so a filter should cut both tails.
 
     Every row is kept and judged by its whole text alone, repeated rows alike. A null or blank
     text has no tokens, likelihood 0 and a null perplexity. An empty table gives an empty one, and
