@@ -10,7 +10,7 @@ from tillsight.llm.language_id import identify_languages, train_language_identif
 from tillsight.llm.main_text import extract_main_text
 from tillsight.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
 from tillsight.llm.raking import Tempered, rake_and_sample, with_tokens_and_topic
-from tillsight.llm.secret_scan import RULES, find_secrets
+from tillsight.llm.secret_scan import KINDS, RULES, find_secrets
 from tillsight.llm.toxicity import score_toxicity
 from tillsight.llm.toxicity_training import train_toxicity_model
 from tillsight.llm.voronoi_join import quantised, top_inner_products
@@ -49,22 +49,30 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the spans of secrets in every document; count and fingerprint those in plain text."""
+    """List the secrets of every document, and count and fingerprint those in plain text.
+
+    ``spans`` are whole matches; ``secret_spans`` leave out the names that values are assigned to.
+    """
     found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     found = found.withColumn("plain", F.filter("secrets", lambda x: F.size(x.encodings) == 0))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("plain", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    def listed(spans: str) -> Column:
-        each = F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end))
-        return F.array_join(each, ",")
+    def listed(spans: str, start: str = "match_start") -> Column:
+        def sortable(span: Column) -> Column:
+            rank = F.array_position(F.lit(list(KINDS)), span.kind)
+            label = F.concat_ws(":", span.kind, span[start], span.end)
+            return F.struct(span[start], rank, span.end, label.alias("label"))
+
+        return F.array_join(F.sort_array(F.transform(spans, sortable)).label, ",")
 
     return found.select(
         "doc_id",
         *(count(rule.kind) for rule in RULES),
         F.sha2(listed("plain"), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
+        listed("secrets", "start").alias("secret_spans"),
         (F.size("secrets") - F.size("plain")).cast("long").alias("n_encoded"),
     )
 

@@ -24,7 +24,8 @@ from tillsight.llm.decoders import (
 )
 from tillsight.llm.tasks import with_text_columns
 
-SECRETS_TYPE = "array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
+SECRETS_TYPE = """array<struct<
+    kind: string, start: long, end: long, encodings: array<string>, match_start: long>>"""
 OPAQUE = "opaque"
 
 # What the layers of one text may add up to: a fixed allowance and a multiple of its own size.
@@ -52,12 +53,16 @@ KINDS = (*(rule.kind for rule in RULES), OPAQUE)
 
 
 class Secret(NamedTuple):
-    """A span of the original text, and the encodings around the secret, outermost first."""
+    """A span of the original text, and the encodings around the secret, outermost first.
+
+    The whole match begins at ``match_start``: for an assignment, at the name before the secret.
+    """
 
     kind: str
     start: int
     end: int
     encodings: list[str]
+    match_start: int
 
 
 def find_secrets(
@@ -69,6 +74,7 @@ def find_secrets(
     overlap. A span found in several layers is given once, with the fewest encodings, and one in
     the plain text has none. Content that would take a text's layers beyond ``decoded_bytes`` plus
     eight times its size, such as a compression bomb, is reported whole with the kind ``opaque``.
+    A span covers what must be hidden, and ``match_start`` is where its whole match begins.
 
     Every row is kept and judged by its whole text alone, repeated rows alike. A null or empty
     text has no spans, an empty table gives an empty one, and a column ``secrets`` is replaced.
@@ -108,16 +114,23 @@ def secrets_in(text: str, decoded_bytes: int = DECODED_BYTES) -> list[Secret]:
     found = {}
     for layers, readable in _unwrap(content, decoded_bytes + _DECODED_FACTOR * len(content)):
         innermost = layers[-1].content if layers else content
-        for kind, start, end in _scan(innermost) if readable else [(OPAQUE, 0, len(innermost))]:
+        matches = _scan(innermost) if readable else [(OPAQUE, 0, 0, len(innermost))]
+        for kind, match_start, start, end in matches:
+            match_start, _ = _trace_back(layers, match_start, end)
             start, end = _trace_back(layers, start, end)
-            found.setdefault((start, KINDS.index(kind), end), [one.encoding for one in layers])
+            path = [one.encoding for one in layers]
+            found.setdefault((start, KINDS.index(kind), end), (path, match_start))
     if not found:
         return []
     # Spans are in bytes so far. A character begins at each byte that does not continue another.
     firsts = np.flatnonzero(np.frombuffer(content, np.uint8) & 0xC0 != 0x80)
+
+    def position(offset: int) -> int:
+        return int(firsts.searchsorted(offset))
+
     return [
-        Secret(KINDS[kind], int(firsts.searchsorted(start)), int(firsts.searchsorted(end)), path)
-        for (start, kind, end), path in sorted(found.items())
+        Secret(KINDS[kind], position(start), position(end), path, position(match_start))
+        for (start, kind, end), (path, match_start) in sorted(found.items())
     ]
 
 
@@ -150,12 +163,13 @@ def _unwrap(text: bytes, allowance: int) -> Iterator[tuple[tuple[Decoded, ...],
                     yield deeper, False
 
 
-def _scan(content: bytes) -> Iterator[tuple[str, int, int]]:
+def _scan(content: bytes) -> Iterator[tuple[str, int, int, int]]:
+    """The kind of each match, where it begins, and the span of its secret."""
     for rule in RULES:
         for match in rule.pattern.finditer(content):
             start, end = match.span(rule.group)
             if end - start >= rule.min_length:
-                yield rule.kind, start, end
+                yield rule.kind, match.start(), start, end
 
 
 def _trace_back(layers: tuple[Decoded, ...], start: int, end: int) -> tuple[int, int]:
