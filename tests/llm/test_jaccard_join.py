@@ -18,7 +18,7 @@ from tests.llm.corpora import (
     with_clashes,
 )
 from tests.support import rows_of
-from tillsight.llm import corpus, signature_tree
+from tillsight.llm import corpus, jaccard_join, signature_tree
 from tillsight.llm.components import component_minima
 from tillsight.llm.jaccard_join import Similarity, drop_near_duplicates, link_documents
 from tillsight.llm.jobs import near_duplicate_groups
@@ -102,6 +102,27 @@ def test_families_split_over_many_shards_equal_brute_force(cluster_like, monkeyp
     assert rows_of(found) == by_brute_force(texts, similarity)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, corpus.BROADCAST_ROWS])
+def test_pages_of_one_template_are_compared_once(cluster_like, monkeypatch, broadcast_rows):
+    entered, tiles = [], jaccard_join._tiles
+
+    def counting(sets, shard_shingles):
+        entered.append(sets.count())
+        return tiles(sets, shard_shingles)
+
+    def pages(name, count, own_words):
+        endings = ([f"{name}{page}x{word}" for word in range(own_words)] for page in range(count))
+        return [" ".join([prose(name, 44), *ending]) for ending in endings]
+
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    clique, star, apart = pages("clique", 300, 2), pages("star", 50, 10), pages("apart", 50, 10)
+    texts = [*clique, *clique[:7], *star, *star[:3], prose("star", 44), *apart, *apart[:2]]
+    random.Random(0).shuffle(texts)
+    assert rows_of(link_documents(numbered(cluster_like, texts))) == by_brute_force(texts)
+    assert entered == [4]
+
+
 def test_odd_texts_and_the_threshold_itself(spark):
     long = prose("long", 200_000)
     texts = [None, "", " \t\n", None, "One two", "one\vTWO ", "one two three", "É", "é", "a b"]

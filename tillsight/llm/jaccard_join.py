@@ -7,7 +7,9 @@ upper bitmaps fill up, so Spark first deals the documents into blocks that lose
 2. Of documents with equal sets, one stands for all.
 3. Two similar sets share one of their rarest shingles. Each shingle names the first set that
    holds it as its anchor, and a set enters the block of each anchor among its rarest shingles.
-4. Large blocks are cut into shards, and each task joins the trees of two shards.
+4. Twins are sets of one size that differ only in shingles which no other set holds, as the pages
+   of one template do. They overlap alike with everything else, so again one stands for all.
+5. Large blocks are cut into shards, and each task joins the trees of two shards.
 
 Tasks report a count of links and one edge per document, never the pairs. Shingles are compared
 by 64-bit hashes.
@@ -83,20 +85,22 @@ def link_documents(
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
     distinct = attach(sets.drop("digest"), classes.drop("digest"), "id")
-    tiles = _tiles(materialise_and_release(_anchors(distinct, similarity)), shard_shingles)
+    anchored = materialise_and_release(_anchors(distinct, similarity))
+    twins = materialise(_twins(anchored.join(classes, "id")))
     found = materialise_and_release(
-        distinct.join(tiles, "id")
+        distinct.drop("copies")
+        .join(_tiles(twins, shard_shingles), "id")
         .groupBy("anchor", "left_shard", "right_shard")
         .applyInArrow(lambda tile: _join_tile(tile, similarity), "id long, root long, links long")
     )
 
+    outcomes = materialise(_outcomes(twins, found, similarity))
+    decided = attach(anchored.select("id", "likeness"), outcomes, "likeness", spread_by="id")
     linked_classes = materialise(
-        classes.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        .join(component_minima(found.select("id", "root")), "id", "left")
-        .select(
+        classes.join(decided, "id", "left").select(
             "digest",
             F.coalesce("component_id", "id").alias("component_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+            (F.coalesce("links", F.lit(0)) + F.coalesce("clique", "copies") - 1).alias("links"),
         )
     )
     members = attach(sets.drop("shingles"), linked_classes, "digest", "left", spread_by="id")
@@ -184,7 +188,10 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _anchors(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sorted ``anchors`` of the rarest shingles of each set: enough that no link misses all."""
+    """The sorted ``anchors`` of the rarest shingles of each set: enough that no link misses all.
+
+    ``likeness`` is equal for twins: the size, and the number and a digest of the shared shingles.
+    """
     held = sets.select("id", "size", F.explode("shingles").alias("shingle"))
     shared = materialise_and_release(
         held.groupBy("shingle")
@@ -192,14 +199,46 @@ def _anchors(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .where("holders > 1")
     )
     commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("anchor"))
+    is_rare = 100 * F.col("no_rarer") >= similarity.percent * F.col("size")
+    likeness = F.struct("size", F.sum("shingles").alias("shared"), F.bit_xor("bits").alias("bits"))
     return (
         held.join(shared, "shingle")
         .groupBy("id", "size", "holders", "anchor")
-        .agg(F.count("*").alias("shingles"))
+        .agg(F.count("*").alias("shingles"), F.bit_xor(F.xxhash64("shingle")).alias("bits"))
         .withColumn("no_rarer", F.sum("shingles").over(commonest_first))
-        .where(100 * F.col("no_rarer") >= similarity.percent * F.col("size"))
         .groupBy("id", "size")
-        .agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
+        .agg(
+            F.sort_array(F.collect_set(F.when(is_rare, F.col("anchor")))).alias("anchors"),
+            likeness.alias("likeness"),
+        )
+        .where(F.size("anchors") > 0)
+    )
+
+
+def _twins(anchored: DataFrame) -> DataFrame:
+    """The first set of each likeness, and the number of documents that it stands for."""
+    return anchored.groupBy("likeness", "size", "anchors").agg(
+        F.min("id").alias("id"), F.sum("copies").alias("copies")
+    )
+
+
+def _outcomes(twins: DataFrame, found: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each likeness with any link, its ``component_id`` and its ``links`` to other sets.
+
+    Where twins share enough to link with each other, ``clique`` is the number of their documents.
+    """
+    shared = F.col("likeness.shared")
+    is_clique = 100 * shared >= similarity.percent * (2 * F.col("size") - shared)
+    return (
+        twins.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        .join(component_minima(found.select("id", "root")), "id", "left")
+        .where(is_clique | F.col("links").isNotNull())
+        .select(
+            "likeness",
+            F.coalesce("component_id", "id").alias("component_id"),
+            "links",
+            F.when(is_clique, F.col("copies")).alias("clique"),
+        )
     )
 
 
@@ -219,6 +258,7 @@ def _tiles(anchored: DataFrame, shard_shingles: int) -> DataFrame:
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         .select(
             "id",
+            "copies",
             "anchor",
             F.least("shard", "partner").alias("left_shard"),
             F.greatest("shard", "partner").alias("right_shard"),
