@@ -41,6 +41,17 @@ LAYOUTS = {
     "all in a form": f"<form><nav>Menu</nav><div>{BODY}</div><button>Send</button></form>",
     "wrapper named like furniture": f'<div class="sidebar-left"><div>{BODY}</div></div>',
     "unclosed menu": f"<nav><ul>{LINKS}</ul><article>{BODY}</article>",
+    "comments under a heading": f"<div>{BODY}</div><div><h3>Comments (9)</h3>{FIRST * 3}</div>",
+    "comments run on": f"<div>{BODY}<h2>2 responses</h2><h3>Reader</h3>{FIRST * 3}</div>",
+    "comments as inner articles": f"<article>{BODY}{f'<article>{FIRST}</article>' * 2}</article>",
+    "comments with headlines": f"""<article>{BODY}</article>
+        <div id=comments><article><h1>No</h1>{FIRST * 3}</article></div>""",
+    "captioned inserts": f"""<div><h1>Title</h1>{FIRST}<div><span>Advertisement</span><p>Buy</div>
+        <p>- Advertisement -</p><div><a href=/shop>Buy this, too</a></div>{SECOND}
+        <div><h3>Related stories</h3><p><a href=/a>One</a> from the day before yesterday</div>""",
+    "caption before the article": f"<div><h3>Most read</h3>{SECOND}</div><div>{BODY}</div>",
+    "run-together names": f"""<div class=commentary>{BODY}<ins class=adsbyshop>Buy</ins>
+        <div class=cookiebar>Agree</div><div id=commentbox>{FIRST}</div></div>""",
     "bare": f"<title>Tab</title>{BODY}<p hidden>Unseen<p style='display: none'>Unseen",
 }
 
@@ -50,6 +61,13 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == STORY
 
 
+@pytest.mark.parametrize(
+    "opening", ["<form>", "<div><p>Advertisement</p>", "<div><h4>Share this</h4>", "<article>" * 2]
+)
+def test_an_untitled_article_is_not_taken_for_furniture(opening):
+    assert main_text(f"{opening}{FIRST}{SECOND}") == " ".join(PARAGRAPHS)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -59,6 +77,7 @@ def test_only_the_article_is_kept(layout):
         ('<script>"</p><p>no"</SCRIPT><!-- <p>no --><![odd]><p>yes<style>no', "yes"),
         ("<nav>Menu</nav><div class=ad>Buy</div><footer>Imprint</footer>", ""),
         ("just text", "just text"),
+        ("<h1>Comments</h1><h2>Comments on art</h2><p>Few", "Comments Comments on art Few"),
     ],
 )
 def test_markup_references_and_white_space(page, text):

@@ -7,7 +7,7 @@ links. The best container is kept, together with the siblings that look like mor
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -30,6 +30,21 @@ _FURNITURE_WORDS = frozenset(
     pager pagination popup promo recommended related replies reply respond share sharing side
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Those that still mean the same at the start of a run-together name, such as cookiebar.
+_FURNITURE_STEM = re.compile(
+    "ads?(?=box|by|slot|unit|wrap)|comment(?!a[rt]|ed)|cookie|footer|newsletter|sidebar|sponsor"
+    "|nav(?=links|menu)|share(?=bar|box|buttons|daddy|this)"
+)
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies".split())
+# Captions that announce something other than the article.
+_FURNITURE_CAPTION = re.compile(
+    r"\W*(?:(?:\d+ |no |reader |recent |user )?comments?|\d+ (?:reply|replies|responses?)"
+    r"|(?:add|leave|post) a (?:comment|reply)|join the (?:conversation|discussion)"
+    r"|advertisement|sponsored(?: content| links)?|share this(?: \w+)?|most (?:popular|read)"
+    r"|(?:popular|recommended|related) (?:articles|links|posts|stories)"
+    r"|you (?:may|might) also like)[\W\d]*",
+    re.IGNORECASE,
+)
 _ARTICLE_WORDS = frozenset("article blog body content entry main post story text".split())
 # Class names such as has-sidebar describe a state, not the element.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|tag)-\S*|(?<![^\s_-])(?:has|no|with|without)[_-]\S*")
@@ -39,6 +54,7 @@ _COMMA = re.compile("[,،、，]")
 
 _PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "figure", "hgroup", "ol", "table", "ul"}
 _GROUPING_TAGS = frozenset("body center div dl ol section table ul".split())
+_CAPTION_TAGS = HEADINGS - {"h1"} | {"div", "p", "section"}
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SHORT_PARAGRAPH = 25
 _TITLED_POINTS = 4
@@ -46,6 +62,7 @@ _SIBLING_SHARE = 0.2
 _LEAST_SIBLING_POINTS = 10
 _MENU_LINK_DENSITY = 0.6
 _LONGEST_BYLINE = 50
+_LONGEST_NOTICE = 300
 _THREAD_DISCOUNT = 0.02
 
 
@@ -91,9 +108,10 @@ class _Page:
         self.names = [_name_words(element) for element in self.elements]
         self.in_article = self._inherited(element.tag == "article" for element in self.elements)
         self.headlines = self._summed((element, element.tag == "h1") for element in self.elements)
+        self.headings = self._summed((one, one.tag in HEADINGS) for one in self.elements)
         dropped = self._inherited(self._furniture(runs))
         blocks = (_block([piece for piece in run if not dropped[piece[0].number]]) for run in runs)
-        self.blocks = [block for block in blocks if block]
+        self.blocks = list(self._uncaptioned([block for block in blocks if block]))
         self.chars = self._summed((block.element, len(block.text)) for block in self.blocks)
         self.links = self._summed((block.element, block.links) for block in self.blocks)
         self.link_chars = self._summed((block.element, block.link_chars) for block in self.blocks)
@@ -126,17 +144,55 @@ class _Page:
         prose = self._summed((element, len(text.strip())) for element, text in pieces)
         landmarks = self._summed((element, self._is_landmark(element)) for element in self.elements)
         named = self._summed((element, self._is_named(element)) for element in self.elements)
+        articles = (x.number for x in self.elements if x.tag == "article" and self._is_landmark(x))
+        first_article = next(articles, len(self.elements))
         for element in self.elements:
             number, role = element.number, element.attributes.get("role", "").lower()
             marks = self.names[number] & _FURNITURE_WORDS | _FURNITURE_TAGS & {element.tag}
             marks |= _FURNITURE_ROLES & {role}
             if self.in_article[number] or self.names[number] & {"article", "entry", "post"}:
                 marks -= {"header"}
+            if element.tag == "article" and self.in_article[element.parent.number]:
+                marks |= {"nested"}
             share = prose[number] / max(prose[0], 1)
             wraps = self.headlines[number] and share > 0.5 or named[number] and share > 0.9
             wraps = landmarks[number] or wraps and not marks & {"header", "masthead", "banner"}
+            wraps = wraps or marks == {"form"} and share > 0.9 and prose[number] > _LONGEST_NOTICE
+            if marks & _COMMENT_WORDS and not self.names[number] & _ARTICLE_WORDS:
+                wraps = wraps and number <= first_article
             yield _is_unread(element) or bool(marks) and not wraps
 
+    def _uncaptioned(self, blocks: list[Block]) -> Iterator[Block]:
+        """The blocks without captions such as "3 comments", and without what they announce.
+
+        A heading announces the rest of its container, up to the next heading of its rank. A plain
+        label announces only a small container that it opens. Neither takes what may be the
+        article itself: most of the page's text, with no paragraph before it.
+        """
+        if not any(map(_is_caption, blocks)):
+            yield from blocks
+            return
+        chars = self._summed((block.element, len(block.text)) for block in blocks)
+        sizes = self._summed((element, 1) for element in self.elements)
+        at, follows_prose = 0, False
+        while at < len(blocks):
+            block, at = blocks[at], at + 1
+            holder, is_heading = block.element, block.element.tag in HEADINGS
+            if not _is_caption(block):
+                plain = len(block.text) - block.link_chars
+                follows_prose |= not is_heading and plain > _LONGEST_BYLINE
+                yield block
+                continue
+            while holder.parent and chars[holder.number] == len(block.text):
+                holder = holder.parent
+            inside = range(holder.number, holder.number + sizes[holder.number])
+            opens = at == 1 or blocks[at - 2].element.number not in inside
+            if is_heading or opens and chars[holder.number] <= _LONGEST_NOTICE:
+                end = _section_end(blocks, at, inside, block.element.tag if is_heading else "h1")
+                is_minor = 2 * sum(len(one.text) for one in blocks[at:end]) < chars[0]
+                if is_minor or is_heading and follows_prose:
+                    at = end
+
     def _is_landmark(self, element: Element) -> bool:
         declared = {element.tag, element.attributes.get("role"), element.attributes.get("itemprop")}
         titled = element.tag == "article" and self.headlines[element.number] > 0
@@ -224,7 +280,9 @@ class _Page:
     def _is_insert(self, element: Element) -> bool:
         many = element.tag in _GROUPING_TAGS and self.links[element.number] > 1
         is_menu = many and self._link_density(element) > _MENU_LINK_DENSITY
-        return is_menu or self.signed_threads[element.number]
+        is_teaser = element.tag == "div" and self._link_density(element) == 1
+        is_teaser = is_teaser and not self.headings[element.number]
+        return is_menu or is_teaser or self.signed_threads[element.number]
 
     def _link_density(self, element: Element) -> float:
         return self.link_chars[element.number] / max(self.chars[element.number], 1)
@@ -248,7 +306,22 @@ class _Page:
 
 def _name_words(element: Element) -> set[str]:
     names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
+    words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
+    return words | {stem[0] for stem in map(_FURNITURE_STEM.match, words) if stem}
+
+
+def _is_caption(block: Block) -> bool:
+    is_short = block.element.tag in _CAPTION_TAGS and len(block.text) < _LONGEST_BYLINE
+    return is_short and bool(_FURNITURE_CAPTION.fullmatch(block.text))
+
+
+def _section_end(blocks: list[Block], start: int, inside: range, rank: str) -> int:
+    """The first block from ``start`` that is outside a container, or a heading of that rank up."""
+    for at in range(start, len(blocks)):
+        element = blocks[at].element
+        if element.number not in inside or element.tag in HEADINGS and element.tag <= rank:
+            return at
+    return len(blocks)
 
 
 def _is_unread(element: Element) -> bool:
