@@ -44,6 +44,20 @@ def test_an_untrained_model_gives_the_corpus_frequencies(spark):
     assert (count, score) == (3, pytest.approx(math.log(4 / 8 * 2 / 8 * 1 / 8), abs=1e-4))
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
+def test_rare_tokens_are_scored_by_their_own_counts(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("tillsight.llm.corpus.BROADCAST_ROWS", broadcast_rows)
+    common = " ".join(f"word{n}" for n in range(VOCABULARY_SIZE - 1))
+    corpus = numbered(spark, [*[common] * 11, "seldom " * 10, "once"])
+    unigrams = train_masked_model(corpus, epochs=0)
+    uses = {"seldom": [10], "once": [1], "": [], "seldom word7 unseen seldom": [10, 11, 1, 10]}
+    found = by_id(score_pseudo_likelihood(numbered(spark, uses), unigrams), "text")
+    total = 11 * (VOCABULARY_SIZE - 1) + 10 + 1 + 1
+    for text, counts in uses.items():
+        expected = sum(math.log(count / total) for count in counts)
+        assert found[text].pseudo_log_likelihood == pytest.approx(expected, abs=1e-4)
+
+
 def test_shuffled_and_foreign_texts_score_worse(spark, model):
     fluent = phrases("new")
     shuffled = " ".join(random.Random(0).sample(fluent.split(), 60))

@@ -2,12 +2,16 @@
 
 The model is learnt from the corpus itself. Spark counts all tokens to choose the vocabulary.
 Then, in each epoch, every task trains a copy of the network on its own documents, and the copies
-are averaged through a shuffle. Only the model, of about 3 MB, is ever collected.
+are averaged through a shuffle. Only the network, of about 3 MB, is ever collected.
+
+The network predicts each common token, and all others as one class. Their counts stay in a table
+that grows with the corpus, and a join gives each of them its own share of the class.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -16,10 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.arrays import owners_of
+from tillsight.llm.arrays import offsets_of, owners_of
+from tillsight.llm.corpus import attach
 from tillsight.llm.tasks import Shared, readable_text, text_slices, with_text_columns
-from tillsight.llm.tokens import words_and_signs
+from tillsight.llm.tokens import Tokens, words_and_signs
 from tillsight.llm.window_network import VOCABULARY_SIZE, WindowNetwork
+from tillsight.sources.literals import literal_rows
 from tillsight.sources.scratch import materialise
 from tillsight.sources.sizing import on_all_cores
 
@@ -33,26 +39,49 @@ _BLOCKS_SCHEMA = "block long, task_group long, masked long, total array<float>"
 
 
 @dataclass
-class MaskedLanguageModel:
-    """A network over the commonest tokens. The ``rare_tokens`` others share the number ``RARE``."""
+class TokenPredictor:
+    """A network over the commonest tokens, to which all others are the class ``RARE``."""
 
     vocabulary: pd.Index
-    rare_tokens: int
     network: WindowNetwork
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts as a line of token numbers, the places of the tokens, and each text's count."""
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, Tokens]:
+        """The texts as a line of token numbers, the places of the tokens, and the tokens."""
         tokens = words_and_signs(texts)
         numbers = self.vocabulary.get_indexer(tokens.hashes.view(np.int64)) + 1
-        return *self.network.lay_out(numbers, tokens.counts), tokens.counts
+        return *self.network.lay_out(numbers, tokens.counts), tokens
+
+    def predict(self, texts: list[str]) -> Iterator[tuple[int, float, np.ndarray]]:
+        """Per text: its token count, the network's summed log-probabilities, its rare tokens."""
+        line, places, tokens = self.encode(texts)
+        owners, is_rare = owners_of(tokens.counts), line[places] == RARE
+        sums = np.bincount(owners, self.network.log_probabilities(line, places), len(texts))
+        cuts = offsets_of(np.bincount(owners[is_rare], minlength=len(texts)))[1:-1]
+        rare = np.split(tokens.hashes.view(np.int64)[is_rare], cuts)
+        return zip(tokens.counts.tolist(), sums.tolist(), rare)
+
+
+@dataclass
+class MaskedLanguageModel(TokenPredictor):
+    """A predictor, and a stored table with the ``uses`` of every ``token`` of the class ``RARE``.
+
+    Such a token has the chance of the class times its uses over ``rare_uses``. That total holds
+    one use more than the table, for a token that was never seen.
+    """
+
+    rare_counts: DataFrame
+    rare_uses: int
+
+    def share(self) -> Shared:
+        """Broadcast the predictor as it is now, without the table."""
+        return Shared(self.rare_counts.sparkSession, TokenPredictor(self.vocabulary, self.network))
 
     def score(self, texts: list[str]) -> Iterator[tuple[int, float]]:
-        """The number of tokens of each text, and the sum of their log-probabilities."""
-        line, places, counts = self.encode(texts)
-        scores = self.network.log_probabilities(line, places)
-        # The chance of some rare token is split among them all and one that was never seen.
-        scores[line[places] == RARE] -= math.log(self.rare_tokens + 1)
-        return zip(counts.tolist(), np.bincount(owners_of(counts), scores, len(texts)).tolist())
+        """Each text's number of tokens and the sum of their log-probabilities, by a Spark job."""
+        spark = self.rare_counts.sparkSession
+        rows = literal_rows(spark, enumerate(texts), "number long, text string")
+        scored = score_pseudo_likelihood(rows, self).orderBy("number")
+        return map(tuple, scored.select("n_tokens", "pseudo_log_likelihood").collect())
 
 
 def train_masked_model(
@@ -79,18 +108,20 @@ def train_masked_model(
         .groupBy("token")
         .agg(F.sum("uses").alias("uses"))
     )
-    distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0))).first()
-    common = counts.orderBy(F.desc("uses"), "token").limit(VOCABULARY_SIZE - 1).toArrow()
+    (total,) = counts.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()
+    commonest = counts.orderBy(F.desc("uses"), "token").limit(VOCABULARY_SIZE - 1)
+    rare_counts = materialise(counts.join(F.broadcast(commonest), "token", "left_anti"))
+    common = commonest.toArrow()
     uses = np.zeros(VOCABULARY_SIZE)
     uses[1 : len(common) + 1] = common["uses"].to_numpy()
     uses[RARE] = total - uses.sum() + 1
     vocabulary = pd.Index(common["token"].to_numpy())
     network = WindowNetwork(uses, reach, seed)
-    model = MaskedLanguageModel(vocabulary, distinct - len(common), network)
+    model = MaskedLanguageModel(vocabulary, network, rare_counts, int(uses[RARE]))
 
     for epoch in range(epochs if total else 0):
         rate = max(mask_rate, min_masked / total)
-        copies = _train_copies(texts, Shared(texts.sparkSession, model), rate, (seed, epoch))
+        copies = _train_copies(texts, model.share(), rate, (seed, epoch))
         _average_into(network.parameters, copies)
     return model
 
@@ -107,11 +138,24 @@ def score_pseudo_likelihood(
 
     Every row is kept and judged by its whole text alone, repeated rows alike. A null or blank
     text has no tokens, likelihood 0 and a null perplexity. An empty table gives an empty one, and
-    columns with the three names are replaced.
+    columns with the three names are replaced. The rows are stored once in the shared folder.
     """
-    shared = Shared(documents.sparkSession, model)
-    schema = "n_tokens long, pseudo_log_likelihood double"
-    scored = with_text_columns(documents, text_column, schema, lambda x: shared.value.score(x))
+    shared = model.share()
+    row, rare, gain = (f"{name}_{uuid4().hex}" for name in ("row", "rare", "gain"))
+    schema = f"n_tokens long, pseudo_log_likelihood double, {rare} array<long>"
+    by_class = with_text_columns(documents, text_column, schema, lambda x: shared.value.predict(x))
+    by_class = materialise(by_class.withColumn(row, F.monotonically_increasing_id()))
+
+    # A token that the table lacks counts as used once, which adds nothing to a sum of logarithms.
+    tokens = by_class.select(row, F.explode(rare).alias("token"))
+    counted = attach(tokens, model.rare_counts, "token", spread_by=row)
+    gains = materialise(counted.groupBy(row).agg(F.sum(F.log("uses")).alias(gain)))
+    within_class = F.zeroifnull(gain) - F.size(rare) * math.log(model.rare_uses)
+    scored = (
+        attach(by_class, gains, row, "left")
+        .withColumn("pseudo_log_likelihood", F.col("pseudo_log_likelihood") + within_class)
+        .drop(row, rare, gain)
+    )
     mean = F.try_divide("pseudo_log_likelihood", "n_tokens")
     return scored.withColumn("pseudo_perplexity", F.exp(-mean))
 
