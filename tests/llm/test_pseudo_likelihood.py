@@ -58,6 +58,17 @@ def test_rare_tokens_are_scored_by_their_own_counts(spark, monkeypatch, broadcas
         assert found[text].pseudo_log_likelihood == pytest.approx(expected, abs=1e-4)
 
 
+def test_every_token_of_a_large_corpus_is_a_target_in_every_epoch(spark, monkeypatch):
+    targets = []
+
+    def count_targets(_, copies):
+        targets.append(sum(row.masked for row in copies.where("block = 0").collect()))
+
+    monkeypatch.setattr("tillsight.llm.pseudo_likelihood._average_into", count_targets)
+    train_masked_model(numbered(spark, [phrases(seed, 500) for seed in range(600)]), epochs=2)
+    assert targets == [600_000] * 2
+
+
 def test_shuffled_and_foreign_texts_score_worse(spark, model):
     fluent = phrases("new")
     shuffled = " ".join(random.Random(0).sample(fluent.split(), 60))

@@ -90,17 +90,14 @@ def train_masked_model(
     text_column: str = "text",
     reach: int = 2,
     epochs: int = 3,
-    mask_rate: float = 0.05,
-    min_masked: int = 500_000,
     seed: int = 0,
 ) -> MaskedLanguageModel:
     """Learn to predict a token from ``reach`` tokens on each side, from all whole texts.
 
-    Every epoch passes over every document and masks a fresh ``mask_rate`` of its tokens, or more
-    if that would be fewer than ``min_masked`` in all. Masks follow from ``seed``, so a retried
-    task repeats its work; another partitioning gives a slightly different model. Null and empty
-    texts add nothing, repeated rows count each time, and equally common tokens are ranked by
-    hash. A model of an empty table knows no token.
+    Every token is masked and predicted once in every epoch, whatever the size of the corpus. The
+    order follows from ``seed``, so a retried task repeats its work; another partitioning gives a
+    slightly different model. Null and empty texts add nothing, repeated rows count each time, and
+    equally common tokens are ranked by hash. A model of an empty table knows no token.
     """
     texts = on_all_cores(documents.select(readable_text(text_column).alias("text")))
     counts = materialise(
@@ -120,8 +117,7 @@ def train_masked_model(
     model = MaskedLanguageModel(vocabulary, network, rare_counts, int(uses[RARE]))
 
     for epoch in range(epochs if total else 0):
-        rate = max(mask_rate, min_masked / total)
-        copies = _train_copies(texts, model.share(), rate, (seed, epoch))
+        copies = _train_copies(texts, model.share(), (seed, epoch))
         _average_into(network.parameters, copies)
     return model
 
@@ -167,7 +163,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"token": tokens.view(np.int64), "uses": uses})
 
 
-def _train_copies(texts: DataFrame, shared: Shared, rate: float, seed: tuple) -> DataFrame:
+def _train_copies(texts: DataFrame, shared: Shared, seed: tuple) -> DataFrame:
     """The parameters that each task learnt, in blocks, times the number of tokens it masked."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +174,7 @@ def _train_copies(texts: DataFrame, shared: Shared, rate: float, seed: tuple) ->
         for batch in batches:
             for _, part in text_slices(batch["text"], _SHUFFLED_BYTES):
                 line, places, _ = model.encode(part)
-                places = random.permutation(places[random.random(len(places)) < rate])
+                places = random.permutation(places)
                 for at in range(0, len(places), _BATCH_TOKENS):
                     model.network.learn(line, places[at : at + _BATCH_TOKENS], history)
                 masked += len(places)
