@@ -72,6 +72,17 @@ def test_the_lexicon_is_learnt_and_spares_the_other_words_of_a_much_copied_rant(
     assert score_of(prose("copied", 200), model) < 0.1
 
 
+def test_innocent_candidates_never_push_a_term_out_of_the_lexicon(spark):
+    crowd = " ".join(f"plain{one}{other}" for one in "abcdefghij" for other in "abcdefghij")
+    toxic = [f"{crowd} {'x' * n}" for n in range(12)]
+    toxic += [f"{insult} {'y' * n}" for insult in INSULTS[:2] for n in range(8)]
+    documents = numbered(spark, [*toxic, *(prose(seed, 20) for seed in range(200))])
+    labels = numbered(spark, [1] * len(toxic) + [0] * 200, LABELS)
+    assert train_toxicity_model(documents, labels, max_terms=2).terms == INSULTS[:2]
+    with pytest.raises(ValueError, match="has 2 terms"):
+        train_toxicity_model(documents, labels, max_terms=1)
+
+
 def test_odd_rows_labels_and_columns(spark):
     long = f"{prose(0, 300_000)} moron"
     rows = [(1, None), (2, ""), (3, long), *[(4, "moron idiot")] * 2, (None, "'idiiot'")]

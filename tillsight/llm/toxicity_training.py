@@ -2,17 +2,16 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import replace
-from itertools import compress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillsight.llm.arrays import flat_lists, owners_of
+from tillsight.llm.arrays import flat_lists, offsets_of, owners_of
 from tillsight.llm.corpus import attach, one_row_per_id
 from tillsight.llm.lexicon_trie import LONGEST_TERM
 from tillsight.llm.tasks import Shared, readable_text, text_slices
@@ -51,9 +50,9 @@ def train_toxicity_model(
 
     The lexicon comes from counts over all labelled texts. A word enters it if the texts that
     hold it are mostly toxic, with a log-likelihood ratio of ``min_evidence`` against chance, and
-    unless other such words explain those texts as well. The ``max_terms`` best supported are
-    considered, which bounds the model; ``known_terms`` are added with their weights. Tolerances
-    and coefficients are fitted on at most ``max_rows`` labelled texts, chosen by hash.
+    unless other such words explain those texts as well. If more than ``max_terms`` words enter,
+    a ``ValueError`` is raised; ``known_terms`` are added with their weights. Tolerances and
+    coefficients are fitted on at most ``max_rows`` labelled texts, chosen by hash.
 
     Rows without an id or a label teach nothing, and null texts are empty. Copies of a text count
     once, as toxic if half of their labels say so. Without texts of both kinds there is nothing to
@@ -73,8 +72,8 @@ def train_toxicity_model(
         return ToxicityModel.from_terms(known_terms or {})
 
     labelled = on_all_cores(attach(texts, distinct, "id").select("text", "toxic"))
-    candidates = _telling_words(labelled, toxic / total, min_evidence, max_terms)
-    learnt = _blamed_words(materialise(labelled.where("toxic")), candidates)
+    candidates = materialise(_telling_words(labelled, toxic / total, min_evidence))
+    learnt = _blamed_words(labelled.where("toxic"), candidates, max_terms)
     model = ToxicityModel.from_terms({**learnt, **(known_terms or {})})
 
     chosen = materialise(distinct.orderBy("digest").limit(max_rows))
@@ -103,10 +102,8 @@ def _distinct_pairs(texts: np.ndarray, things: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & (2**32 - 1)
 
 
-def _telling_words(
-    labelled: DataFrame, base_rate: float, min_evidence: float, max_terms: int
-) -> dict[str, float]:
-    """Words whose texts are mostly toxic, best supported first, each with that share."""
+def _telling_words(labelled: DataFrame, base_rate: float, min_evidence: float) -> DataFrame:
+    """Words whose texts are mostly toxic, with their evidence and that share as their weight."""
 
     def count(texts: list[str], tokens: Tokens, toxic: np.ndarray) -> tuple:
         spelling, example = distinct_words(tokens)
@@ -118,50 +115,61 @@ def _telling_words(
         return F.when(seen > 0, seen * F.log(seen / (rate * F.col("texts")))).otherwise(0)
 
     toxic, texts = F.col("toxic"), F.col("texts")
-    found = (
+    return (
         _map_labelled(labelled, "word string, texts long, toxic long", count)
         .where(F.length("word") <= LONGEST_TERM)
         .groupBy("word")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .withColumn("evidence", surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate))
         .where((toxic / texts >= (1 + base_rate) / 2) & (F.col("evidence") >= min_evidence))
-        .orderBy(F.desc("evidence"), "word")
-        .select("word", toxic / (texts + 1))
+        .select("word", "evidence", (toxic / (texts + 1)).alias("weight"))
     )
-    return dict(found.take(max_terms))
 
 
-def _blamed_words(toxic_texts: DataFrame, candidates: dict[str, float]) -> dict[str, float]:
-    """The candidates that bear a fair part of the blame for the texts that hold them.
+def _blamed_words(
+    toxic_texts: DataFrame, candidates: DataFrame, max_terms: int
+) -> dict[str, float]:
+    """The candidates that bear a fair part of the blame for their texts, best supported first.
 
     The innocent words of a text that was copied many times with small changes always stand in a
     crowd, and so get little. A second pass, weighted by the first, widens that gap.
     """
-    if not candidates:
+    if candidates.isEmpty():
         return {}
-    model = ToxicityModel.from_terms(candidates)
+    held, blamed = _words_by_text(toxic_texts), candidates.withColumn("mean", F.col("weight"))
     for _ in range(_BLAME_PASSES):
-        means, sums = _blame(toxic_texts, model)
-        model = replace(model, weights=means)
-    fair = means >= _LEAST_BLAME * np.average(means, weights=sums)
-    return {term: candidates[term] for term in compress(model.terms, fair)}
-
-
-def _blame(toxic_texts: DataFrame, model: ToxicityModel) -> np.ndarray:
-    """Each term's mean and total share, if a text shares one unit among its terms by weight."""
-    shared = Shared(toxic_texts.sparkSession, model)
-
-    def share_out(texts: list[str], tokens: Tokens, _: np.ndarray) -> tuple:
-        hits = shared.value.hits(texts, tokens, max_edits=0)
-        text, term = _distinct_pairs(hits.text, hits.term)
-        weights = shared.value.weights[term]
-        return term, weights / np.bincount(text, weights)[text]
-
-    shares = _map_labelled(toxic_texts, "term long, share double", share_out)
-    blame = np.zeros((2, len(model.terms)))
-    for term, *figures in shares.groupBy("term").agg(F.avg("share"), F.sum("share")).collect():
-        blame[:, term] = figures
-    return blame
+        blamed = materialise(_blame(held, blamed))
+    (typical,) = blamed.agg(F.sum(F.col("mean") * F.col("total")) / F.sum("total")).first()
+    fair = blamed.where(F.col("mean") >= _LEAST_BLAME * typical)
+    if (found := fair.count()) > max_terms:
+        raise ValueError(f"the lexicon has {found} terms, but max_terms is {max_terms}")
+    return dict(fair.orderBy(F.desc("evidence"), "word").select("word", "weight").collect())
+
+
+def _words_by_text(labelled: DataFrame) -> DataFrame:
+    """A row for each distinct ``word`` of each text, with a number that stands for the ``text``."""
+
+    def list_words(texts: list[str], tokens: Tokens, _: np.ndarray) -> tuple:
+        spelling, example = distinct_words(tokens)
+        text, word = _distinct_pairs(owners_of(tokens.counts), spelling)
+        offsets = offsets_of(np.bincount(text, minlength=len(texts)))
+        words = pa.array(spellings(tokens, example), pa.string()).take(word)
+        return (pa.ListArray.from_arrays(offsets, words),)
+
+    listed = _map_labelled(labelled, "words array<string>", list_words)
+    numbered = materialise(listed.withColumn("text", F.monotonically_increasing_id()))
+    return numbered.select("text", F.explode("words").alias("word"))
+
+
+def _blame(held: DataFrame, blamed: DataFrame) -> DataFrame:
+    """Each word's mean and total share, if a text shares one unit by its words' last means."""
+    share = F.col("mean") / F.sum("mean").over(Window.partitionBy("text"))
+    return (
+        attach(held, blamed, "word", spread_by="text")
+        .withColumn("share", share)
+        .groupBy("word", "evidence", "weight")
+        .agg(F.avg("share").alias("mean"), F.sum("share").alias("total"))
+    )
 
 
 def _tolerances(sample: DataFrame, model: ToxicityModel, base_odds: float) -> np.ndarray:
