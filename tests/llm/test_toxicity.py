@@ -54,6 +54,24 @@ def test_quotation_weighs_less_than_abuse():
     assert score_of('a "thing" then idiot "more"') > 0.5 > score_of("> you idiot\nplease stop")
 
 
+@pytest.mark.parametrize("marks", ['""', "“”", "„“", "«»", "‘’", "''"])
+def test_quotations_have_any_length_and_may_span_lines(marks):
+    def mentioned(text):
+        return next(LISTED.score([text]))[3]
+
+    (left, right), filler = marks, "and so on " * 100
+    assert mentioned(f"{left}{filler}idiot{right}") == 1
+    assert mentioned(f"{left}it's, it’s\nan idiot{right}") == 1
+    assert mentioned(f"{left}{filler}end{right} idiot {left}more{right}") == 0
+    assert mentioned(f"{left}never closed\n\nidiot {left}more{right}") == 0
+    assert mentioned(f"{left}open idiot {filler}") == 0
+
+
+def test_stray_marks_quote_nothing():
+    texts = ['a 5" nail, idiot, "more"', "the '90s, idiot, the boys' turn", "« " * 10**5 + "idiot"]
+    assert [row[3] for row in LISTED.score(texts)] == [0, 0, 0]
+
+
 def test_context_does_not_reach_into_the_next_text():
     together = [row[0] for row in LISTED.score(['she said "', "idiot", '" you'])]
     assert together[1] == score_of("idiot")

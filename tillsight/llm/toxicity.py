@@ -8,6 +8,7 @@ addresses the reader. A logistic function of the summed hits and their density g
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -36,10 +37,21 @@ DEFAULT_TOLERANCE = 0.9
 DEFAULT_COEFFICIENTS = (-3.0, 2.0, 2.0)
 SLICE_BYTES = 2**22
 
-_QUOTATION = re.compile(
-    r"""(?m)"[^"\n]{1,400}"|[“„][^“”\n]{1,400}[”“]|«[^»\n]{1,400}»|‘[^’\n]{1,400}’|^>.*"""
-    r"""|(?<!\w)'[^'\n]{1,80}'(?!\w)"""
+_BLANK_LINE = re.compile(r"\n[^\S\n]*\n")
+# Inches (5") and elisions ('90s, 'tis) open nothing.
+_OPENING = re.compile(
+    r"""(?mi)[“„«‘]|^>|(?<!\d)"|(?<!\w)'(?!(?:\d0s|tis|twas|em|til|cause)\b)"""
 )
+# The mark that closes each opening one. If the group ``again`` comes first, it was left open.
+_CLOSING = {
+    '"': re.compile('"'),
+    "“": re.compile(r"(?P<again>(?<!\w)“\w)|[”“]"),
+    "„": re.compile("[”“]"),
+    "«": re.compile("»"),
+    "‘": re.compile("’(?![A-Za-zÀ-ɏ])"),
+    "'": re.compile(r"'(?!\w)|(?P<again>(?<!\w)')"),
+    ">": re.compile("(?m)$"),
+}
 _QUOTE_MARK = re.compile("[\"“„«‘>']")
 # Digits and signs that are typed in place of letters.
 _LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
@@ -165,6 +177,23 @@ def logistic(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
+def _quotations(text: str) -> Iterator[tuple[int, int]]:
+    """The spans of quoted lines, and of quotations of any length that close in their paragraph.
+
+    A closing mark that a paragraph lacks is sought only once, which keeps the pass linear.
+    """
+    breaks = (blank.start() for blank in _BLANK_LINE.finditer(text))
+    for at, end in pairwise((0, *breaks, len(text))):
+        unclosed = set()
+        while opening := _OPENING.search(text, at, end):
+            mark, at = opening[0], opening.end()
+            if mark in unclosed or not (closing := _CLOSING[mark].search(text, at, end)):
+                unclosed.add(mark)
+            elif closing.lastgroup != "again":
+                at = closing.end()
+                yield opening.start(), at
+
+
 def _context(texts: list[str], tokens: Tokens, text: np.ndarray, token: np.ndarray) -> np.ndarray:
     """The factor by which the surroundings of each hit scale it."""
     window = token[:, None] + np.arange(-WINDOW_WORDS, WINDOW_WORDS + 1)
@@ -177,8 +206,8 @@ def _context(texts: list[str], tokens: Tokens, text: np.ndarray, token: np.ndarr
         tokens.origins[number] + edge
         for number in np.unique(text).tolist()
         if _QUOTE_MARK.search(texts[number])
-        for quotation in _QUOTATION.finditer(texts[number])
-        for edge in quotation.span()
+        for quotation in _quotations(texts[number])
+        for edge in quotation
     ]
     quoted = np.searchsorted(edges, tokens.starts[token], side="right") % 2 == 1
     mentioned = np.where(quoted, QUOTED_FACTOR, 1) * np.where(reported, REPORTED_FACTOR, 1)
