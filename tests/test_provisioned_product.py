@@ -13,7 +13,11 @@ from tillsight.plans.provisioning.inventory import audit_product, list_product
 from tillsight.plans.provisioning.product import provision_data_product
 from tillsight.plans.search.indexes import ATTRIBUTES, StoredIndex, UnknownAttribute
 from tillsight.plans.search.saved_searches import feedback_keyword_search
-from tillsight.plans.serving.lookups import lookup_layout_comparison, write_unclustered_copy
+from tillsight.plans.serving.lookups import (
+    batch_point_lookup,
+    lookup_layout_comparison,
+    write_unclustered_copy,
+)
 from tillsight.plans.tiers.rebuild import payment_product_performance
 from tillsight.sources.corpora import CASES
 from tillsight.sources.warehouse import ROLE_SETTING, Warehouse
@@ -95,6 +99,18 @@ def test_audit_and_catalogue_notice_what_is_missing_or_changed(
     assert listed["payment_product_performance"].refresh_mode_reason == "written whole"
 
 
+def test_layouts_are_compared_on_every_logged_lookup(spark, small_dir, warehouse_dir):
+    asked = batch_point_lookup(spark, small_dir).collect()
+    total = sum(row.lookup_count for row in asked)
+    known = sum(row.lookup_count for row in asked if row.found)
+    compared = lookup_layout_comparison(spark, small_dir, warehouse_dir, lookups=1)
+    clustered, plain = sorted(compared.collect())
+    assert clustered.logged_lookups == plain.logged_lookups == total > len(asked)
+    assert known <= clustered.logged_files_touched <= total
+    assert 4 * known < plain.logged_files_touched <= 8 * total
+    assert 0 < 4 * clustered.logged_bytes_touched < plain.logged_bytes_touched
+
+
 def test_a_clustered_lookup_reads_far_fewer_bytes(spark, sample_dir, warehouse, warehouse_dir):
     compared = lookup_layout_comparison(spark, sample_dir, warehouse_dir, lookups=4)
     clustered, plain = sorted(compared.collect())

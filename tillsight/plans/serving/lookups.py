@@ -1,7 +1,10 @@
 """Point lookups of authorisations: all logged ones in a batch, and what the layout saves."""
 
 import time
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +28,7 @@ UNCLUSTERED_COPY = "auth_lookup_unclustered"
 def batch_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged lookup of an authorisation in one job; show hot and unknown keys."""
     tables = open_tables(spark, data_dir)
-    asked = materialise(
-        tables["query_history"]
-        .select("query_id", F.regexp_extract("query_text", LOOKUP_PATTERN, 1).alias("auth_id"))
-        .where(F.col("auth_id") != "")
-        .groupBy("auth_id")
-        .agg(F.count_distinct("query_id").alias("lookup_count"))
-    )
+    asked = _logged_keys(tables["query_history"])
     deliveries = narrowed_to(tables["authorisations"], asked.select("auth_id"))
     known = deliveries.dropDuplicates(["auth_id"]).withColumn("found", F.lit(True))
     return (
@@ -54,14 +51,20 @@ def lookup_layout_comparison(
 ) -> DataFrame:
     """Look up the same keys in a clustered and an unclustered table; compare files, bytes and time.
 
-    There is one row per layout. ``files_touched`` and ``bytes_read``, which is what the tasks
-    report, add up all lookups. The layouts take turns, so that neither gets the warmer machine.
+    There is one row per layout. The ``logged_`` columns cover every lookup in the query history,
+    hot and unknown keys included: they add up the files whose bucket and key range admit the key,
+    and the sizes of those files.
+
+    The other columns are from ``lookups`` timed trials, with ``bytes_read`` as their tasks report
+    it. The layouts take turns, so that neither gets the warmer machine.
     """
     spark = counting_session(spark)
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     rows = enrich_deliveries(tables["authorisations"], tables)
     clustered = write_auth_lookup(warehouse.table("auth_lookup"), rows)
     layouts = {"clustered": clustered, "unclustered": write_unclustered_copy(warehouse)}
+    asked = _logged_keys(tables["query_history"])
+    one, other = (_logged_cost(name, table, asked) for name, table in layouts.items())
     keys = fixed_sample(clustered.read().select("auth_id"), "auth_id", lookups).collect()
     trials = [(name, *_measured_lookup(layouts[name], key)) for (key,) in keys for name in layouts]
     totals = "rows_found", "files_touched", "bytes_read"
@@ -74,6 +77,46 @@ def lookup_layout_comparison(
             *[F.sum(name).alias(name) for name in totals],
             F.median("elapsed_ms").alias("median_ms"),
         )
+        .join(one.unionByName(other), "layout")
+    )
+
+
+def _logged_keys(history: DataFrame) -> DataFrame:
+    return materialise(
+        history.select(
+            "query_id", F.regexp_extract("query_text", LOOKUP_PATTERN, 1).alias("auth_id")
+        )
+        .where(F.col("auth_id") != "")
+        .groupBy("auth_id")
+        .agg(F.count_distinct("query_id").alias("lookup_count"))
+    )
+
+
+def _logged_cost(name: str, table: StoredTable, asked: DataFrame) -> DataFrame:
+    """One row with the number of logged lookups, and the files and bytes that they cannot skip."""
+    rows, key = table.read(), "auth_id"
+    bucket = (table.layout.label() if table.layout else F.lit(0)).alias("bucket")
+    no_file = F.struct(F.lit("").alias("file_path"), F.lit(0).alias("file_size"))
+    file = F.col("_metadata") if rows.inputFiles() else no_file
+    files = rows.groupBy(bucket, file.file_path.alias("path"), file.file_size.alias("size")).agg(
+        F.min(key).alias("first"), F.max(key).alias("last")
+    )
+    listing = files.drop("path").toPandas()
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Two searches count a file's lookups; a join would make a row for each key and file.
+        for batch in batches:
+            for label, keys in batch.sort_values(key).groupby("bucket"):
+                own, ordered = listing[listing["bucket"] == label], keys[key].to_numpy()
+                before = np.append(0, keys["lookup_count"].cumsum())
+                hits = before[ordered.searchsorted(own["last"].to_numpy(), "right")]
+                hits -= before[ordered.searchsorted(own["first"].to_numpy())]
+                yield pd.DataFrame([(before[-1], hits.sum(), int(hits @ own["size"].to_numpy()))])
+
+    totals = "logged_lookups", "logged_files_touched", "logged_bytes_touched"
+    parts = asked.select("*", bucket).mapInPandas(add_up, ", ".join(f"{x} long" for x in totals))
+    return parts.agg(
+        F.lit(name).alias("layout"), *[F.zeroifnull(F.sum(x)).alias(x) for x in totals]
     )
 
 
