@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import TEXTS, by_id, numbered, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, watching_writes
 from tillsight.llm.corpus import read_table
 from tillsight.llm.jobs import pseudo_likelihood_scores
 from tillsight.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
-from tillsight.llm.window_network import VOCABULARY_SIZE
+from tillsight.llm.window_network import VOCABULARY_SIZE, WindowNetwork
 from tillsight.sources.literals import literal_rows
 
 
@@ -99,3 +99,29 @@ def test_the_job_scores_every_document(spark, small_dir):
     found = by_id(pseudo_likelihood_scores(spark, small_dir))
     assert len(found) == read_table(spark, small_dir, "documents").count()
     assert all(1 < row.pseudo_perplexity < math.inf for row in found.values())
+
+
+def test_the_job_stores_no_copy_of_the_texts(spark, tmp_path):
+    numbered(spark, ["a b", "b c"]).write.parquet(str(tmp_path / "documents.parquet"))
+    written = set()
+    with watching_writes(lambda frame: written.update(frame.columns)):
+        assert rows_of(pseudo_likelihood_scores(spark, str(tmp_path)), "n_tokens") == [(2,), (2,)]
+    assert "n_tokens" in written and "text" not in written
+
+
+def test_a_step_follows_the_slope_of_the_likelihood():
+    network = WindowNetwork(np.ones(VOCABULARY_SIZE), reach=2, seed=0)
+    line, places = network.lay_out(np.array([5, 1061, 5, 5, 37, 1061, 9]), np.array([4, 3]))
+    start = np.random.default_rng(0).normal(0, 0.2, len(network.parameters)).astype(np.float32)
+    network.parameters[:], history = start, np.zeros_like(start)
+    network.learn(line, places, history)
+    slopes = np.sign(network.parameters - start) * np.sqrt(history)
+
+    def likelihood(at, shift):
+        network.parameters[:] = start
+        network.parameters[at] += shift
+        return network.log_probabilities(line, places).sum()
+
+    for at in np.flatnonzero(history)[::23]:
+        slope = (likelihood(at, 0.01) - likelihood(at, -0.01)) / 0.02
+        assert slopes[at] == pytest.approx(slope, abs=2e-3)

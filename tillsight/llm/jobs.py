@@ -22,7 +22,7 @@ STANDARD_MIX = {"source": Tempered(0.5), "lang": Tempered(0.5), "topic": Tempere
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a masked language model learnt from all of them."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return score_pseudo_likelihood(documents, train_masked_model(documents)).drop("text")
+    return score_pseudo_likelihood(documents, train_masked_model(documents), keep_text=False)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import offsets_of, owners_of
-from tillsight.llm.corpus import attach
+from tillsight.llm.corpus import attach, materialise_and_release
 from tillsight.llm.tasks import Shared, readable_text, text_slices, with_text_columns
 from tillsight.llm.tokens import Tokens, words_and_signs
 from tillsight.llm.window_network import VOCABULARY_SIZE, WindowNetwork
@@ -100,7 +100,7 @@ def train_masked_model(
     equally common tokens are ranked by hash. A model of an empty table knows no token.
     """
     texts = on_all_cores(documents.select(readable_text(text_column).alias("text")))
-    counts = materialise(
+    counts = materialise_and_release(
         texts.mapInArrow(_count_tokens, "token long, uses long")
         .groupBy("token")
         .agg(F.sum("uses").alias("uses"))
@@ -123,7 +123,11 @@ def train_masked_model(
 
 
 def score_pseudo_likelihood(
-    documents: DataFrame, model: MaskedLanguageModel, *, text_column: str = "text"
+    documents: DataFrame,
+    model: MaskedLanguageModel,
+    *,
+    text_column: str = "text",
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
@@ -134,18 +138,20 @@ def score_pseudo_likelihood(
 
     Every row is kept and judged by its whole text alone, repeated rows alike. A null or blank
     text has no tokens, likelihood 0 and a null perplexity. An empty table gives an empty one, and
-    columns with the three names are replaced. The rows are stored once in the shared folder.
+    columns with the three names are replaced. The rows are stored once in the shared folder;
+    without ``keep_text`` the text column is neither stored nor returned.
     """
     shared = model.share()
     row, rare, gain = (f"{name}_{uuid4().hex}" for name in ("row", "rare", "gain"))
     schema = f"n_tokens long, pseudo_log_likelihood double, {rare} array<long>"
     by_class = with_text_columns(documents, text_column, schema, lambda x: shared.value.predict(x))
+    by_class = by_class if keep_text else by_class.drop(text_column)
     by_class = materialise(by_class.withColumn(row, F.monotonically_increasing_id()))
 
     # A token that the table lacks counts as used once, which adds nothing to a sum of logarithms.
     tokens = by_class.select(row, F.explode(rare).alias("token"))
     counted = attach(tokens, model.rare_counts, "token", spread_by=row)
-    gains = materialise(counted.groupBy(row).agg(F.sum(F.log("uses")).alias(gain)))
+    gains = materialise_and_release(counted.groupBy(row).agg(F.sum(F.log("uses")).alias(gain)))
     within_class = F.zeroifnull(gain) - F.size(rare) * math.log(model.rare_uses)
     scored = (
         attach(by_class, gains, row, "left")
@@ -190,7 +196,7 @@ def _average_into(parameters: np.ndarray, copies: DataFrame) -> None:
     """Sum each block within groups of tasks and then across them, and store the means."""
     for keys in (["block", "task_group"], ["block"]):
         copies = copies.repartition(*keys).mapInArrow(_sum_blocks, _BLOCKS_SCHEMA)
-    for block, masked, total in _blocks_in(copies.toArrow()):
+    for block, masked, total in _blocks_in(materialise_and_release(copies).toArrow()):
         start = block * _BLOCK_PARAMETERS
         parameters[start : start + len(total)] = total / masked
 

@@ -7,10 +7,8 @@ the corpus frequencies, so an untrained network is the unigram model.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 
 from tillsight.llm.arrays import offsets_of, owners_of
 
@@ -20,7 +18,9 @@ EDGE = VOCABULARY_SIZE
 
 _EMBEDDING_SIZE, _HIDDEN_SIZE = 16, 32
 _FIRST_NODES = offsets_of([BASE**digit for digit in range(DIGITS)])
-_TOKENS_AT_ONCE = 2048
+_PLACE_VALUES = BASE ** np.arange(DIGITS)[:, None]
+_ONES = np.ones(BASE, np.float32)
+_TOKENS_AT_ONCE = 512
 _LEARNING_RATE = 0.1
 _LOGIT_RANGE = 60
 
@@ -55,32 +55,30 @@ class WindowNetwork:
 
     def log_probabilities(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The log-probability of the token at each place, given only its neighbours."""
-        scores = np.zeros(len(places))
+        scores, tables = np.zeros(len(places)), self._tables(self.parameters)
         for at in range(0, len(places), _TOKENS_AT_ONCE):
             part = places[at : at + _TOKENS_AT_ONCE]
-            rows = np.arange(len(part))
-            _, inputs = self._inputs(line, part)
-            for _, digit, _, odds, total in self._forward(inputs, line[part]):
-                scores[at : at + len(part)] += np.log(odds[rows, digit]) - np.log(total)
+            neighbours, nodes, truths = self._windows(line, part)
+            _, _, odds, totals = self._forward(tables, neighbours, nodes)
+            by_digit = np.log(odds.take(truths)) - np.log(totals)
+            scores[at : at + len(part)] = by_digit.sum(axis=0, dtype=np.float64)
         return scores
 
     def learn(self, line: np.ndarray, places: np.ndarray, history: np.ndarray) -> None:
         """One AdaGrad step towards the tokens at ``places``; ``history`` sums squared gradients."""
-        embeddings, mixing, states, outputs = self._tables(self.parameters)
+        embeddings, mixing, states, outputs = tables = self._tables(self.parameters)
         seen_embeddings, seen_mixing, seen_states, seen_outputs = self._tables(history)
-        neighbours, inputs = self._inputs(line, places)
-        mixed_error = np.zeros((len(places), _HIDDEN_SIZE), np.float32)
-        steps = self._forward(inputs, line[places])
-        for level, (node, digit, hidden, odds, total) in enumerate(steps):
-            error = odds / total[:, None]
-            error[np.arange(len(places)), digit] -= 1
-            hidden_error = (error @ outputs[level].T) * (1 - hidden * hidden)
-            _descend(outputs, seen_outputs, level, hidden.T @ error)
-            _descend(states, seen_states, *_sum_rows(node, hidden_error))
-            mixed_error += hidden_error
-        input_error = (mixed_error @ mixing.T).reshape(-1, _EMBEDDING_SIZE)
-        _descend(mixing, seen_mixing, slice(None), inputs.T @ mixed_error)
-        _descend(embeddings, seen_embeddings, *_sum_rows(neighbours.ravel(), input_error))
+        neighbours, nodes, truths = self._windows(line, places)
+        inputs, hidden, error, totals = self._forward(tables, neighbours, nodes)
+        error /= totals[:, :, None]
+        error.reshape(-1)[truths] -= 1
+        hidden_error = error @ outputs.mT
+        _descend(outputs, seen_outputs, hidden.mT @ error)
+        hidden_error *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        _descend_rows(states, seen_states, nodes, hidden_error)
+        mixed_error = sum(hidden_error[1:], hidden_error[0])
+        _descend_rows(embeddings, seen_embeddings, neighbours, mixed_error @ mixing.T)
+        _descend(mixing, seen_mixing, inputs.T @ mixed_error)
 
     def _tables(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of the embeddings, the hidden layer, the states of digit prefixes, the outputs."""
@@ -89,25 +87,25 @@ class WindowNetwork:
             tables.append(flat[at : (at := at + math.prod(shape))].reshape(shape))
         return tables
 
-    def _inputs(self, line: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sides = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
-        neighbours = line[places[:, None] + sides]
-        embeddings = self._tables(self.parameters)[0]
-        return neighbours, embeddings.take(neighbours, axis=0).reshape(len(places), -1)
-
-    def _forward(self, inputs: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
-        """Per digit: its prefix node, its true value, the hidden layer, the odds and their sum."""
-        _, mixing, states, outputs = self._tables(self.parameters)
-        mixed = inputs @ mixing
-        for level in range(DIGITS):
-            rest = targets // BASE**level
-            node = _FIRST_NODES[level] + targets - rest * BASE**level
-            hidden = states.take(node, axis=0)
-            hidden += mixed
-            odds = np.tanh(hidden, out=hidden) @ outputs[level]
-            odds += self._priors.take(node, axis=0)
-            np.exp(odds.clip(-_LOGIT_RANGE, _LOGIT_RANGE, out=odds), out=odds)
-            yield node, rest & (BASE - 1), hidden, odds, odds @ np.ones(BASE, np.float32)
+    def _windows(self, line: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The neighbours, and per digit its prefix node and where its true value is in the odds."""
+        sides = np.array([side for side in range(-self.reach, self.reach + 1) if side])
+        targets = line.take(places)
+        nodes = _FIRST_NODES[:DIGITS, None] + (targets & (_PLACE_VALUES - 1))
+        truths = (targets // _PLACE_VALUES) & (BASE - 1)
+        truths += np.arange(0, truths.size * BASE, BASE).reshape(truths.shape)
+        return line.take((sides[:, None] + places).T), nodes, truths
+
+    def _forward(self, tables: list, neighbours: np.ndarray, nodes: np.ndarray) -> tuple:
+        """The inputs, and for all digits at once the hidden layer, the odds and their sums."""
+        embeddings, mixing, states, outputs = tables
+        inputs = embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
+        hidden = states.take(nodes, axis=0)
+        hidden += inputs @ mixing
+        odds = np.tanh(hidden, out=hidden) @ outputs
+        odds += self._priors.take(nodes, axis=0)
+        np.exp(odds.clip(-_LOGIT_RANGE, _LOGIT_RANGE, out=odds), out=odds)
+        return inputs, hidden, odds, odds @ _ONES
 
 
 def _digit_priors(counts: np.ndarray, digit: int) -> np.ndarray:
@@ -116,14 +114,35 @@ def _digit_priors(counts: np.ndarray, digit: int) -> np.ndarray:
     return np.log(joint / joint.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows, and the sum of the values meant for each."""
-    slots, distinct = pd.factorize(rows)
-    width = values.shape[1]
-    sums = np.bincount((slots[:, None] * width + np.arange(width)).ravel(), values.ravel())
-    return distinct, sums.reshape(-1, width).astype(np.float32)
-
-
-def _descend(table: np.ndarray, history: np.ndarray, rows, gradient: np.ndarray) -> None:
-    history[rows] = squares = history[rows] + gradient * gradient
-    table[rows] -= _LEARNING_RATE * gradient / np.sqrt(squares + 1)
+def _sum_rows(rows: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, which lie below ``size``, and the sum of the values meant for each."""
+    places, holders = np.arange(len(rows)), np.empty(size, np.intp)
+    holders[rows] = places
+    holders = holders.take(rows)
+    kept, repeats = np.flatnonzero(holders == places), np.flatnonzero(holders != places)
+    places[kept] = np.arange(len(kept))
+    # Read as complex numbers, two sums are scattered for the price of one.
+    sums, rest = (values.take(x, axis=0).astype(float).view(complex) for x in (kept, repeats))
+    cells = np.arange(sums.size).reshape(sums.shape).take(places[holders[repeats]], axis=0)
+    np.add.at(sums.reshape(-1), cells.ravel(), rest.ravel())
+    return rows.take(kept), sums.view(float).astype(np.float32)
+
+
+def _descend_rows(
+    table: np.ndarray, history: np.ndarray, rows: np.ndarray, gradients: np.ndarray
+) -> None:
+    rows, gradient = _sum_rows(rows.ravel(), gradients.reshape(rows.size, -1), len(table))
+    parts = table.take(rows, axis=0), history.take(rows, axis=0)
+    _descend(*parts, gradient)
+    # A row that counts as one element is copied back much faster than one indexed as a slice.
+    whole_row = np.dtype((np.void, table.strides[0]))
+    for whole, part in zip((table, history), parts):
+        whole.view(whole_row).put(rows, part.view(whole_row))
+
+
+def _descend(table: np.ndarray, history: np.ndarray, gradient: np.ndarray) -> None:
+    scale = np.square(gradient)
+    history += scale
+    gradient *= _LEARNING_RATE
+    gradient /= np.sqrt(np.add(history, 1, out=scale), out=scale)
+    table -= gradient
