@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.operators.joins import lookup_join, null_safe_join
+from tillsight.operators.joins import filter_by_keys, null_safe_join
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.scratch import materialise
 from tillsight.sources.stored import StoredTable
@@ -39,15 +39,19 @@ def replace_keys(
 
     ``labels`` say where those rows lie, if the table's layout cannot tell from the keys.
     """
-    (key,) = keys.columns
     labels = table.labels_of(keys) if labels is None else labels
-    others = lookup_join(table.read(labels=labels), keys, key, spread_by=spread_by, how="left_anti")
+    others = without_keys(table.read(labels=labels), keys, spread_by)
     return table.rewrite(labels, others.unionByName(rows))
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
     """The rows whose key is in the one-column ``keys``."""
-    return lookup_join(rows, keys, *keys.columns, spread_by=spread_by, how="left_semi")
+    return filter_by_keys(rows, keys, spread_by, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+    """The rows whose key is not in the one-column ``keys``."""
+    return filter_by_keys(rows, keys, spread_by, "left_anti")
 
 
 def changes_between(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

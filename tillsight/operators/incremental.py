@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import day_of, on_days
-from tillsight.operators.joins import lookup_join, narrowed_to, null_safe_join
+from tillsight.operators.joins import lookup_join, null_safe_join, sifted_by, union_all
 from tillsight.sources.layouts import Layout
 from tillsight.sources.scratch import materialise
-from tillsight.sources.stored import Load, StoredTable, distinct_labels
+from tillsight.sources.stored import Load, MissingTable, StoredTable, distinct_labels
 from tillsight.sources.warehouse import Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -128,6 +128,7 @@ class LateJoin:
         self.matched = warehouse.table(name)
         self.parents = parents
         self._held = warehouse.table(f"{name}_held")
+        self.paired = warehouse.table(f"{name}_last_paired")
         self._tried = warehouse.table(f"{name}_last_tried")
         self._key, self._child_id = key, child_id
 
@@ -135,6 +136,14 @@ class LateJoin:
         """The children whose parent has not arrived."""
         return self._held.read().join(self.parents.read(), self._key, "left_anti")
 
+    def unpaired_matches(self, load: Load) -> DataFrame | None:
+        """The matches of a load that are not in ``paired``; None if it had no ``pair``."""
+        try:
+            self.paired.labels_of_load(load)
+        except MissingTable:
+            return None
+        return self._tried.read_after(load, ["matched"])
+
     def apply(
         self,
         children: DataFrame,
@@ -143,28 +152,43 @@ class LateJoin:
         columns: Sequence[str],
         finish: Transform = unchanged,
         dated_by: str | None = None,
+        pair: Transform | None = None,
     ) -> None:
         """Append ``columns`` of the matches that a load makes, once the log has that load.
 
         ``details`` picks what a child takes from its parent. ``finish`` may add columns, and may
         drop rows whose ``has_parent`` is true. Matches are labelled with their ``dated_by`` days.
+
+        ``pair`` may match new children first, by a join that the caller needs anyway. It returns
+        every child, with ``has_parent`` true and all ``columns`` filled where it succeeded. Those
+        rows stay in ``paired``, with any further columns, under the label ``matched``.
         """
         if self.matched.has_load(load):
             return
         if not self._tried.has_load(load):
+            if pair:
+                if not self.paired.has_load(load):
+                    self.paired.replace(pair(children), self._OUTCOMES, load)
+                children = self.paired.read(labels=["waiting"]).select(*children.columns)
             open_rows = children.where(F.col(self._key).isNotNull())
             parents = self.parents.read_load(load)
             if self._held.is_extended_by(load):
-                woken = self._held.read().join(parents, self._key, "left_semi")
+                held = self._held.read()
+                awaited = sifted_by(parents, held.select(self._key))
+                woken = materialise(held.join(awaited, self._key, "left_semi"))
                 open_rows = open_rows.unionByName(woken)
                 parents = self._parents_of(open_rows, load)
+            else:
+                parents = sifted_by(parents, open_rows.select(self._key))
             known = details(parents).withColumn("has_parent", F.lit(True))
             spread = {"spread_by": self._child_id, "skew_like": children}
             tried = lookup_join(open_rows, known, self._key, how="left", **spread)
             self._tried.replace(finish(tried), self._OUTCOMES, load)
-        self._held.adopt(self._tried, "waiting", children.columns, load)
-        days = dated_by and distinct_labels(self._tried.read(labels=["matched"]), day_of(dated_by))
-        self.matched.adopt(self._tried, "matched", columns, load, days)
+        self._held.adopt([self._tried], "waiting", children.columns, load)
+        sources = [table for table in (self._tried, self.paired) if table.has_load(load)]
+        matches = union_all(table.read(labels=["matched"]).select(*columns) for table in sources)
+        days = dated_by and distinct_labels(matches, day_of(dated_by))
+        self.matched.adopt(sources, "matched", columns, load, days)
 
     def _parents_of(self, children: DataFrame, load: Load) -> DataFrame:
         day = day_of("posted_at")
@@ -172,9 +196,10 @@ class LateJoin:
         days = distinct_labels(arrivals, F.explode(F.sequence(day - USUAL_DELAY_DAYS, day)))
         days = sorted({*days, *self.parents.labels_of_load(load)})
         recent = self.parents.read_after(load, days).where(on_days("posted_at", days))
-        keys = children.select(self._key).distinct()
-        stragglers = materialise(keys.join(recent, self._key, "left_anti"))
+        keys = children.select(self._key)
+        recent = sifted_by(recent, keys)
+        stragglers = materialise(keys.distinct().join(recent, self._key, "left_anti"))
         if stragglers.isEmpty():
             return recent
         older = self.parents.read_after(load).where(~on_days("posted_at", days))
-        return recent.unionByName(narrowed_to(older, stragglers))
+        return recent.unionByName(sifted_by(older, stragglers))

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.sources.literals import literal_rows
-from tillsight.sources.sizing import fits_broadcast, input_bytes, shuffle_width
+from tillsight.sources.sizing import fits_broadcast, input_bytes, shuffle_width, task_count_for
+
+# Bare keys are broadcast up to both of these bounds. Beyond them, joins shuffle.
+BROADCAST_KEYS = 2_000_000
+BROADCAST_KEY_BYTES = 32 * 2**20
 
 _SAMPLE_BYTES_PER_PARTITION = 2**19
 _MIN_SIGHTINGS = 16
@@ -59,6 +63,7 @@ def lookup_join(
     spread_by: str,
     how: str = "inner",
     skew_like: DataFrame | None = None,
+    sized: bool = False,
 ) -> DataFrame:
     """Join many fact rows to a dimension with one row per key.
 
@@ -69,24 +74,54 @@ def lookup_join(
     row, so a recomputed task repeats it, and the result never depends on which keys were found.
 
     ``skew_like`` names a cheaper frame with the same spread of keys, to sample instead of
-    ``facts``.
+    ``facts``. With ``sized``, two stored sides meet in as many tasks as their sizes call for, so
+    that wide rows are neither sorted nor spilled.
     """
     if how not in _FACT_PRESERVING_JOINS:
         raise ValueError(f"a lookup join is one of {_FACT_PRESERVING_JOINS}, not {how!r}")
     sampled = facts if skew_like is None else skew_like
-    hot = [] if fits_broadcast(dimension) or fits_broadcast(sampled) else hot_keys(sampled, key)
-    if not hot:
+    if fits_broadcast(dimension) or fits_broadcast(sampled):
         return facts.join(dimension, key, how)
 
-    salts = 4 * shuffle_width(facts.sparkSession)
-    is_hot = F.xxhash64(key).isin(hot)
-    one_salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        facts.withColumn("_salt", one_salt.cast("int"))
-        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    keys = [key]
+    if hot := hot_keys(sampled, key):
+        salts = 4 * shuffle_width(facts.sparkSession)
+        is_hot = F.xxhash64(key).isin(hot)
+        one_salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        facts = facts.withColumn("_salt", one_salt.cast("int"))
+        dimension = dimension.withColumn("_salt", every_salt)
+        keys.append("_salt")
+    if sized and (tasks := task_count_for(facts, dimension)) > 1:
+        facts = facts.repartition(tasks, *keys)
+        dimension = dimension.repartition(tasks, *keys).hint("shuffle_hash")
+    return facts.join(dimension, keys, how).drop(*keys[1:])
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, spread_by: str, how: str) -> DataFrame:
+    """A semi or an anti join on the one-column ``keys``, which moves no row if they are few."""
+    (key,) = keys.columns
+    if not fits_broadcast(keys):
+        length = F.zeroifnull(F.sum(F.octet_length(F.col(key).cast("string"))))
+        count, size = keys.agg(F.count("*"), length).first()
+        if count <= BROADCAST_KEYS and size <= BROADCAST_KEY_BYTES:
+            return rows.join(F.broadcast(keys), key, how)
+    return lookup_join(rows, keys, key, spread_by=spread_by, how=how)
+
+
+def sifted_by(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows that a later join on the one-column ``keys`` would.
+
+    Only hashes are broadcast, so the keys may be long and may repeat. They are read twice. With
+    too many of them the rows come back as they are.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    hashes = keys.select(key_hash.alias("_key_hash"))
+    if not fits_broadcast(keys):
+        if hashes.agg(F.approx_count_distinct("_key_hash")).first()[0] > BROADCAST_KEYS:
+            return rows
+        hashes = hashes.distinct()
+    return rows.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi")
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:

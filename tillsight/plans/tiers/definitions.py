@@ -85,6 +85,10 @@ _FACT_AUTH_DETAILS = (
     *MERCHANT_ATTRIBUTES,
     *PRODUCT_KEY,
 )
+_LINE_KEYS = ("fee_line_id", "auth_id", "merchant_id")
+FACT_LINE_COLUMNS = (*_LINE_KEYS, *_FACT_FEE_DETAILS)
+FACT_AUTH_COLUMNS = ("auth_id", "auth_date", *_FACT_AUTH_DETAILS)
+FACT_COLUMNS = (*_LINE_KEYS, "auth_date", *_FACT_FEE_DETAILS, *_FACT_AUTH_DETAILS)
 
 
 def named_products(tables: RawTables) -> DataFrame:
@@ -143,6 +147,20 @@ def card_details(attempts: DataFrame) -> DataFrame:
     return attempts.select("auth_id", auth_date(), *CARD_DETAILS)
 
 
+def with_own_authorisation(fee_lines: DataFrame, authorisations: DataFrame) -> DataFrame:
+    """Every line, with what both tiers take from an enriched authorisation of the same merchant.
+
+    Such a line needs no other join, and has ``has_parent`` true.
+    """
+    details = dict.fromkeys((*FACT_AUTH_COLUMNS, *CARD_DETAILS))
+    parents = authorisations.select(*details, F.col("merchant_id").alias("seller_id"))
+    return (
+        lookup_join(fee_lines, parents, "auth_id", spread_by="fee_line_id", how="left", sized=True)
+        .withColumn("has_parent", F.col("merchant_id") == F.col("seller_id"))
+        .drop("seller_id")
+    )
+
+
 def all_enriched_fee_lines(tables: RawTables) -> DataFrame:
     """Tier 1: every fee line whose authorisation and own merchant exist."""
     fee_lines = tables["fee_lines"]
@@ -159,14 +177,13 @@ def transaction_fact(
     fee_lines: DataFrame, authorisations: DataFrame, skew_like: DataFrame | None = None
 ) -> DataFrame:
     """Tier 2, at fee line grain. Never sum ``auth_amount`` here: it repeats on every line."""
-    line_keys = ("fee_line_id", "auth_id", "merchant_id")
     return lookup_join(
-        fee_lines.select(*line_keys, *_FACT_FEE_DETAILS),
-        authorisations.select("auth_id", "auth_date", *_FACT_AUTH_DETAILS),
+        fee_lines.select(*FACT_LINE_COLUMNS),
+        authorisations.select(*FACT_AUTH_COLUMNS),
         "auth_id",
         spread_by="fee_line_id",
         skew_like=skew_like,
-    ).select(*line_keys, "auth_date", *_FACT_FEE_DETAILS, *_FACT_AUTH_DETAILS)
+    ).select(*FACT_COLUMNS)
 
 
 def all_transactions(tables: RawTables) -> DataFrame:

@@ -15,9 +15,10 @@ from tillsight.operators.changes import (
     replace_keys,
     surviving_rows,
     with_keys,
+    without_keys,
 )
 from tillsight.operators.incremental import add_up
-from tillsight.operators.joins import narrowed_to, null_safe_join, union_all
+from tillsight.operators.joins import narrowed_to, null_safe_join, sifted_by, union_all
 from tillsight.operators.reconcile import differing_tables
 from tillsight.plans.tiers import definitions
 from tillsight.plans.tiers.definitions import MERCHANT_ATTRIBUTES, PRODUCT_KEY, enrich_deliveries
@@ -78,11 +79,16 @@ class TierMerchants:
         attempts, lines = self._table("enriched_authorisations"), self._table("enriched_fee_lines")
         ids, covered = changes.select("merchant_id"), Load(attempts.last_load)
         all_attempts, all_lines = (log.read_after(covered) for log in self._arrived.values())
-        own_attempts = with_keys(all_attempts, ids, "auth_id")
-        own_lines = materialise(with_keys(all_lines, ids, "fee_line_id"))
+        own_attempts, own_lines = side_by_side(
+            self._tables.spark,
+            lambda: materialise(with_keys(all_attempts, ids, "auth_id")),
+            lambda: materialise(with_keys(all_lines, ids, "fee_line_id")),
+        )
         # A line may be billed to one merchant for another's authorisation.
-        auth_ids = own_attempts.select("auth_id").union(own_lines.select("auth_id")).distinct()
-        touched = materialise(all_attempts.join(auth_ids, "auth_id", "left_semi"))
+        own = own_attempts.select("auth_id")
+        billed = own_lines.select("auth_id").distinct()
+        foreign = materialise(billed.join(own, "auth_id", "left_anti"))
+        touched = own_attempts.unionByName(materialise(with_keys(all_attempts, foreign, "auth_id")))
         days = distinct_labels(touched, auth_date())
         if not days:
             return
@@ -91,13 +97,13 @@ class TierMerchants:
             merchants=surviving_rows(changes), authorisations=touched, fee_lines=own_lines
         )
         new_attempts = materialise(enrich_deliveries(touched, changed))
-        new_lines = definitions.all_enriched_fee_lines(changed)
+        new_lines = materialise(definitions.all_enriched_fee_lines(changed))
         side_by_side(
             self._tables.spark,
             partial(replace_keys, attempts, ids, new_attempts, "auth_id", days),
             partial(replace_keys, lines, ids, new_lines, "fee_line_id", days),
         )
-        upper_tiers = [partial(self._renew_fact, touched.select("auth_id"), days)]
+        upper_tiers = [partial(self._renew_fact, ids, own, foreign, new_attempts, new_lines, days)]
         # Tier 3 holds no attribute of a merchant, so only inserts and deletes reach it.
         if not changes.where("change_type != 'update'").isEmpty():
             upper_tiers.append(partial(self._renew_days, ids, new_attempts, days))
@@ -108,11 +114,30 @@ class TierMerchants:
         tables = map(self._table, ("enriched_authorisations", "enriched_fee_lines"))
         return [table.read(labels=days).where(on_days("auth_date", days)) for table in tables]
 
-    def _renew_fact(self, auth_ids: DataFrame, days: list[str]) -> None:
-        attempts, lines = self._tier_1_on(days)
-        concerned = with_keys(lines, auth_ids, "fee_line_id")
-        rows = definitions.transaction_fact(concerned, narrowed_to(attempts, auth_ids), lines)
-        replace_keys(self._table("fact_transactions"), auth_ids, rows, "fee_line_id", days)
+    def _renew_fact(
+        self,
+        ids: DataFrame,
+        own: DataFrame,
+        foreign: DataFrame,
+        new_attempts: DataFrame,
+        new_lines: DataFrame,
+        days: list[str],
+    ) -> None:
+        """Renew the lines billed to ``ids``, and those billed to others for their authorisations.
+
+        ``own`` lists those authorisations, and ``foreign`` the others that ``ids`` are billed for.
+        """
+        fact, (attempts, lines) = self._table("fact_transactions"), self._tier_1_on(days)
+        others = without_keys(lines, ids, "fee_line_id")
+        crossed = sifted_by(others.select("auth_id"), own).distinct()
+        crossed = materialise(crossed.join(own, "auth_id", "left_semi"))
+        rows = definitions.transaction_fact(
+            new_lines.unionByName(with_keys(others, crossed, "fee_line_id")),
+            new_attempts.unionByName(with_keys(attempts, foreign, "auth_id")),
+            lines,
+        )
+        kept = without_keys(fact.read(labels=days), ids, "fee_line_id")
+        fact.rewrite(days, without_keys(kept, crossed, "fee_line_id").unionByName(rows))
 
     def _renew_days(self, ids: DataFrame, new_attempts: DataFrame, days: list[str]) -> None:
         counted, totals = self._table("daily_merchants"), self._table("daily_totals")

@@ -13,7 +13,7 @@ from tillsight.functions.dates import month_of, on_days
 from tillsight.functions.payments import attempt_totals, auth_date
 from tillsight.operators.arrivals import INPUTS_CHANGED, Intake
 from tillsight.operators.incremental import LateJoin, add_up, append_unseen, merge_totals
-from tillsight.operators.joins import union_all
+from tillsight.operators.joins import sifted_by, union_all
 from tillsight.operators.reconcile import fingerprint_of_all, require_equal
 from tillsight.plans.tiers import definitions
 from tillsight.plans.tiers.definitions import PRODUCT_KEY
@@ -169,11 +169,8 @@ class TierPipeline:
             tables = self._tables.replacing(merchants=self._merchants.for_load(load))
             if not self._lines.matched.is_extended_by(load):
                 self._register_definitions()
-            side_by_side(
-                self._warehouse.spark,
-                partial(self._enrich_authorisations, load, tables),
-                partial(self._enrich_fee_lines, load, tables),
-            )
+            self._enrich_authorisations(load, tables)
+            self._enrich_fee_lines(load, tables)
 
     def _register_definitions(self) -> None:
         self._warehouse.registry(DEFINITIONS_REGISTRY).add(
@@ -194,6 +191,7 @@ class TierPipeline:
 
     def _enrich_fee_lines(self, load: Load, tables: RawTables) -> None:
         lines = self._intake.logs["fee_lines"].read_load(load)
+        enriched = self._table("enriched_authorisations").read_load(load)
         self._lines.apply(
             lines,
             load,
@@ -201,15 +199,23 @@ class TierPipeline:
             definitions.ENRICHED_FEE_COLUMNS,
             finish=lambda tried: definitions.billed_merchant_of_matches(tried, tables, lines),
             dated_by="auth_date",
+            pair=lambda new: definitions.with_own_authorisation(new, enriched),
         )
 
     def _refresh_fact(self, load: Load) -> None:
-        lines = self._table("enriched_fee_lines")
-        days = lines.labels_of_load(load)
+        """Paired lines were stored with all columns of the fact, so only the others are joined."""
+        fact, days = self._table("fact_transactions"), self._lines.matched.labels_of_load(load)
+        unpaired = self._lines.unpaired_matches(load)
+        lines = self._lines.matched.read_load(load) if unpaired is None else unpaired
         authorisations = self._table("enriched_authorisations").read(labels=days)
         authorisations = authorisations.where(on_days("auth_date", days))
-        rows = definitions.transaction_fact(lines.read_load(load), authorisations)
-        self._table("fact_transactions").append(rows, load, days)
+        authorisations = sifted_by(authorisations, lines.select("auth_id"))
+        rows = definitions.transaction_fact(lines, authorisations)
+        if unpaired is None:
+            fact.append(rows, load, days)
+        else:
+            joined = self._table("fact_transactions_last_joined").replace(rows, load=load)
+            fact.adopt([joined, self._lines.paired], "matched", rows.columns, load, days)
 
     def _refresh_days(self, load: Load) -> None:
         attempts = self._table("enriched_authorisations").read_load(load)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 TARGET_FILE_BYTES = 128 * 2**20
 TINY_BYTES = 2**20
+# In a task's memory, rows take some twenty times their stored size.
+TASK_INPUT_BYTES = 8 * 2**20
 _WORTH_A_SHUFFLE_BYTES = 128 * 2**10
 _FILLS_A_CORE_BYTES = 4 * 2**20
 
@@ -43,6 +45,13 @@ def file_count_for(rows: DataFrame, at_least: int) -> int:
     return max(at_least, math.ceil(input_bytes(rows) / TARGET_FILE_BYTES))
 
 
+def task_count_for(*inputs: DataFrame) -> int:
+    """How many tasks can each hold their share of the inputs in memory; 1 for tiny inputs."""
+    size = sum(map(input_bytes, inputs))
+    cores = inputs[0].sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, math.ceil(size / TINY_BYTES)), math.ceil(size / TASK_INPUT_BYTES))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows ahead of costly work per row, if their files are too few to keep all cores busy.
 

@@ -178,15 +178,17 @@ class StoredTable:
 
     def adopt(
         self,
-        source: "StoredTable",
+        sources: Sequence["StoredTable"],
         label: str,
         columns: Sequence[str],
-        load: Load | None = None,
+        load: Load,
         labels: Sequence[str] | None = None,
     ) -> "StoredTable":
-        """Append ``columns`` of the rows that ``source`` holds under a label, without copying."""
-        folders = dict.fromkeys(_matching(source._state().folders, [label]), labels)
-        return self._add(source.read(labels=[]).select(*columns), load, lambda *_: folders)
+        """Append, without copying, ``columns`` of what ``sources`` held under a label at a load."""
+        states = [source._state_after(load) for source in sources]
+        paths = [path for state in states for path in _matching(state.folders, [label])]
+        shape = sources[0].read(labels=[]).select(*columns)
+        return self._add(shape, load, lambda *_: dict.fromkeys(paths, labels))
 
     def rewrite(
         self, labels: Collection[str] | None, rows: DataFrame, load: Load | None = None
