@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import wide_sum
@@ -14,13 +14,15 @@ class ReconciliationError(RuntimeError):
     """Stored rows disagree with what they were made from."""
 
 
-def fingerprint(rows: DataFrame) -> tuple:
-    """The row count and the sum of 64-bit row hashes: order plays no role and nothing is shuffled.
+def digest(*columns: str) -> Column:
+    """A 64-bit hash of columns and their null flags, since a hash alone skips what is null."""
+    values = ", ".join(f"`{column}`, isnull(`{column}`)" for column in sorted(columns))
+    return F.expr(f"xxhash64({values})")
+
 
-    Null flags are hashed too, since the hash alone cannot tell which column is null.
-    """
-    values = ", ".join(f"`{column}`, isnull(`{column}`)" for column in sorted(rows.columns))
-    return tuple(rows.agg(F.count("*"), wide_sum(F.expr(f"xxhash64({values})"))).first())
+def fingerprint(rows: DataFrame) -> tuple:
+    """The row count and the sum of row digests: order plays no role and nothing is shuffled."""
+    return tuple(rows.agg(F.count("*"), wide_sum(digest(*rows.columns))).first())
 
 
 def fingerprint_of_all(tables: Sequence[DataFrame]) -> str:

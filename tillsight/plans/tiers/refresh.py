@@ -18,6 +18,7 @@ from tillsight.operators.reconcile import fingerprint_of_all, require_equal
 from tillsight.plans.tiers import definitions
 from tillsight.plans.tiers.definitions import PRODUCT_KEY
 from tillsight.plans.tiers.merchant_changes import TierMerchants
+from tillsight.plans.tiers.verification import stored_and_rebuilt
 from tillsight.session import side_by_side
 from tillsight.sources.layouts import by_period
 from tillsight.sources.literals import literal_rows
@@ -143,17 +144,8 @@ class TierPipeline:
         Tier 1 is rebuilt from the raw tables. Once that holds, the tiers above need only equal
         what follows from the stored tier 1.
         """
-        tables, merchants = self._tables, self._tables["merchants"]
         stored = [self._table(name).read() for name in TIER_TABLES]
-        attempts, fee_lines = stored[:2]
-        rebuilt = (
-            definitions.enrich_deliveries(tables["authorisations"], tables),
-            definitions.all_enriched_fee_lines(tables),
-            definitions.transaction_fact(fee_lines, attempts),
-            definitions.all_daily_metrics(attempts, fee_lines, merchants),
-            definitions.all_product_metrics(attempts, merchants),
-        )
-        require_equal(dict(zip(TIER_TABLES, zip(stored, rebuilt))))
+        require_equal(dict(zip(TIER_TABLES, stored_and_rebuilt(self._tables, *stored))))
 
     def _products(self) -> str:
         return fingerprint_of_all([definitions.named_products(self._tables)])
