@@ -38,7 +38,7 @@ def audit_product(warehouse: Warehouse) -> DataFrame:
     lookup table is not provisioned; ``write_unclustered_copy`` adds it.
     """
     stored = _stored_counts(warehouse, TIER_TABLES).withColumnRenamed("row_count", "actual")
-    defined = row_counts(warehouse.spark, _by_definition(warehouse.raw_tables(missing_ok=True)))
+    defined = _defined_counts(warehouse.raw_tables(missing_ok=True))
     sizes = stored.join(defined, "table_name").selectExpr(
         "table_name || '_rows' AS check_name", "actual", "row_count AS expected"
     )
@@ -97,17 +97,18 @@ def _object_counts(warehouse: Warehouse) -> list[tuple[str, int, int]]:
     ]
 
 
-def _by_definition(tables: RawTables) -> dict[str, DataFrame]:
-    attempts, merchants = definitions.attempts_with_products(tables), tables["merchants"]
+def _defined_counts(tables: RawTables) -> DataFrame:
+    deliveries, merchants = tables["authorisations"], tables["merchants"]
+    # Copies are removed by key, so that only keys are shuffled. They add no day and no product.
+    enriched = definitions.enrich_authorisations(tables.attempts(), tables, deliveries)
+    attempts = definitions.with_products(deliveries, tables)
     lines = definitions.all_enriched_fee_lines(tables)
-    built = (
-        definitions.enrich_deliveries(tables["authorisations"], tables),
-        lines,
-        definitions.all_transactions(tables),
-        definitions.all_daily_metrics(attempts, lines, merchants),
-        definitions.all_product_metrics(attempts, merchants),
-    )
-    return dict(zip(TIER_TABLES, built))
+    built = {
+        "enriched_authorisations": enriched,
+        "daily_merchant_metrics": definitions.all_daily_metrics(attempts, lines, merchants),
+        "payment_product_performance": definitions.all_product_metrics(attempts, merchants),
+    }
+    return row_counts(tables.spark, built).unionByName(definitions.fee_line_counts(tables))
 
 
 def _stored_counts(warehouse: Warehouse, names) -> DataFrame:

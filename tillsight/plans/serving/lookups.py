@@ -17,7 +17,13 @@ from tillsight.sources.layouts import MIN_BUCKETS
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import open_tables
 from tillsight.sources.scratch import materialise
-from tillsight.sources.sizing import collect_counting_bytes, counting_session, file_count_for
+from tillsight.sources.sizing import (
+    TINY_BYTES,
+    collect_counting_bytes,
+    counting_session,
+    file_count_for,
+    input_bytes,
+)
 from tillsight.sources.stored import StoredTable
 from tillsight.sources.warehouse import Warehouse
 
@@ -39,10 +45,15 @@ def batch_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_unclustered_copy(warehouse: Warehouse) -> StoredTable:
-    """Copy the lookup table into as many files, with its keys scattered over all of them."""
+    """Copy the lookup table into files in time order, each with keys from the whole range.
+
+    Hash buckets already scatter the keys, so rows are shuffled only to fill enough files.
+    """
     rows = warehouse.table("auth_lookup").read()
-    scattered = rows.repartition(file_count_for(rows, MIN_BUCKETS), "auth_timestamp", "auth_id")
-    by_time = scattered.sortWithinPartitions("auth_timestamp")
+    files = file_count_for(rows, MIN_BUCKETS)
+    if input_bytes(rows) <= TINY_BYTES or rows.rdd.getNumPartitions() < files:
+        rows = rows.repartition(files, "auth_timestamp", "auth_id")
+    by_time = rows.sortWithinPartitions("auth_timestamp")
     return warehouse.table(UNCLUSTERED_COPY).replace(by_time)
 
 

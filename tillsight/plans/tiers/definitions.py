@@ -193,6 +193,30 @@ def all_transactions(tables: RawTables) -> DataFrame:
     return transaction_fact(with_billed_merchant(fee_lines, tables), authorisations, fee_lines)
 
 
+def fee_line_counts(tables: RawTables) -> DataFrame:
+    """The ``row_count`` of :func:`all_enriched_fee_lines` and of :func:`all_transactions`.
+
+    One join on ``auth_id`` serves both, and lines are counted before they meet the merchants.
+    """
+    merchants = tables["merchants"].select("merchant_id")
+    products = named_products(tables).withColumn("has_product", F.lit(True))
+    sellers = (
+        tables.attempts()
+        .join(products, "payment_product_id", "left")
+        .selectExpr("auth_id", "if(has_product, merchant_id, NULL) AS seller_id")
+    )
+    return (
+        lookup_join(tables["fee_lines"], sellers, "auth_id", spread_by="fee_line_id")
+        .groupBy("merchant_id", "seller_id")
+        .agg(F.count("*").alias("lines"))
+        .join(merchants, "merchant_id")
+        .join(merchants.selectExpr("merchant_id AS seller_id", "1 AS known"), "seller_id", "left")
+        .selectExpr("zeroifnull(sum(lines)) AS lines", "zeroifnull(sum(lines * known)) AS facts")
+        .toDF("enriched_fee_lines", "fact_transactions")
+        .unpivot([], None, "table_name", "row_count")
+    )
+
+
 def daily_attempt_totals() -> list[Column]:
     """The additive aggregates of the daily table that come from authorisations."""
     return [
