@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import ratio
-from tillsight.operators.joins import union_all
+from tillsight.operators.joins import lookup_join, sifted_by, union_all
 from tillsight.operators.reshape import as_rows
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.raw import RawTables
+from tillsight.sources.sizing import broadcast_if_tiny
+
+_SPREAD_VALUES = 2**14
 
 Filters = Mapping[str, Callable[[Column], Column]]
 
@@ -143,8 +146,19 @@ class MetricModel:
         metrics: Sequence[str],
         dimensions: Sequence[str] = (),
         where: Filters | None = None,
+        *,
+        subsets: Sequence[Sequence[str]] = (),
+        needed_keys: Mapping[str, DataFrame] | None = None,
     ) -> DataFrame:
-        """Like :meth:`query`, but with the totals of the facts, which can be rolled up further."""
+        """Like :meth:`query`, but with the totals of the facts, which can be rolled up further.
+
+        Totals by many dimensions at once are hardly fewer than the rows. Given distinct
+        ``subsets`` of the dimensions' names, one pass sums by each of them instead, and the column
+        ``subset`` tells by which, counted from 0.
+
+        ``needed_keys`` gives, for a parent table, the only keys whose totals the caller will use.
+        Rows of other keys may then be dropped before any shuffle.
+        """
         groups = _once_each(map(self.dimension, dimensions))
         filters = {self.dimension(word): keep for word, keep in (where or {}).items()}
         asked = [self.metric(word) for word in metrics]
@@ -152,9 +166,19 @@ class MetricModel:
             for dimension in (*groups, *filters):
                 self._require_grain(metric, dimension)
         facts = _once_each(fact for metric in asked for fact in metric.facts)
-        carried = [self._carry(tables, chain, groups, filters) for chain in self._chains(facts)]
-        names = [dimension.name for dimension in groups]
-        return union_all(carried).groupBy(*names).agg(*[fact.total() for fact in facts])
+        names, sums = [dimension.name for dimension in groups], [fact.total() for fact in facts]
+        carried = union_all(
+            self._carry(tables, chain, groups, filters, needed_keys or {}, len(subsets) < 2)
+            for chain in self._chains(facts)
+        )
+        if len(subsets) < 2:
+            totals = carried.groupBy(*(subsets[0] if subsets else names)).agg(*sums)
+            return totals.withColumn("subset", F.lit(0)) if subsets else totals
+        bits = {name: 2**place for place, name in enumerate(reversed(names))}
+        ids = [sum(bits[name] for name in names if name not in subset) for subset in subsets]
+        number = F.array_position(F.lit(ids).cast("array<long>"), F.col("subset")) - 1
+        totals = carried.groupingSets(subsets, *names).agg(*sums, F.grouping_id().alias("subset"))
+        return totals.withColumn("subset", number.cast("int"))
 
     def answer(self, tables: RawTables, requests: Sequence[tuple[str, str]]) -> DataFrame:
         """Answer (metric, dimension) requests, numbered from 1; a refusal is one row of its own.
@@ -229,11 +253,14 @@ class MetricModel:
         facts: Sequence[Fact],
         groups: Sequence[Dimension],
         filters: Mapping[Dimension, Callable[[Column], Column]],
+        needed_keys: Mapping[str, DataFrame],
+        sum_early: bool,
     ) -> DataFrame:
         """Walk up from the finest table, picking up facts and dimensions on the way.
 
         Rows that lead to a parent which the reader may not see are left out, so that not even
-        a grand total gives hidden rows away.
+        a grand total gives hidden rows away. Unless ``sum_early`` is set, rows meet a parent that
+        adds no facts as they are, and hot keys are spread instead of summed.
         """
         dimensions = _once_each([*groups, *filters])
         reached = self._reach(facts[0].table)
@@ -249,23 +276,33 @@ class MetricModel:
                 *[f"{column} AS _key_{other}" for other, column in links.items() if other in path],
                 *[f"{p.sql} AS {p.name}" for p in (*dimensions, *facts) if p.table == table],
             )
+            for other in needed_keys.keys() & links.keys() & set(path):
+                own = sifted_by(own, needed_keys[other].toDF(f"_key_{other}"))
             conditions = [keep(F.col(d.name)) for d, keep in filters.items() if d.table == table]
             if carried is None:
                 own = _where_all(own, conditions)
             if entity.has_copies:
                 own = own.dropDuplicates([key])
             if carried is None:
-                carried = own.drop(key)
+                spread = F.pmod(F.xxhash64(key), F.lit(_SPREAD_VALUES))
+                carried = (own if sum_early else own.withColumn("_spread", spread)).drop(key)
                 continue
             so_far = [fact for fact in facts if fact.name in carried.columns]
-            grain = carried.drop(*[fact.name for fact in so_far]).columns
+            grain = carried.drop("_spread", *[fact.name for fact in so_far]).columns
             how = _join_type(
                 keep_children=not guarded.intersection(self._reach(table)),
                 keep_parents=any(fact.table == table for fact in facts),
             )
-            summed = carried.groupBy(*grain).agg(*[fact.total() for fact in so_far])
-            carried = _where_all(summed.join(own, key, how).drop(key), conditions)
-        return carried
+            if "_spread" in carried.columns and how in ("left", "inner"):
+                (child,) = (one for one in map(self.entities.get, path) if table in one.parents)
+                like = tables[child.table].select(F.col(child.parents[table]).alias(key))
+                spread = {"spread_by": "_spread", "skew_like": like}
+                joined = lookup_join(carried, broadcast_if_tiny(own), key, how=how, **spread)
+            else:
+                summed = carried.groupBy(*grain).agg(*[fact.total() for fact in so_far])
+                joined = summed.join(own, key, how)
+            carried = _where_all(joined.drop(key), conditions)
+        return carried.drop("_spread")
 
 
 def _join_type(keep_children: bool, keep_parents: bool) -> str:

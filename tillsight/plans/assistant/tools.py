@@ -7,7 +7,7 @@ Each tool takes all its requests at once, so the passes over a table do not grow
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup_join
@@ -25,6 +25,9 @@ ANSWER_SCHEMA = """
     request string, tool_name string, subject string, period string, label string,
     answer_value double, answer_text string, is_blank boolean, merit double"""
 
+# Shapes of request share their totals while these have no more dimensions than this.
+_SHARED_DIMENSIONS = 4
+
 
 def tool_calls(
     requests: DataFrame, tables: RawTables, members: DataFrame
@@ -56,21 +59,27 @@ def tool_calls(
 
 
 def _figures(requests: DataFrame, tables: RawTables, members: DataFrame, kinds: list) -> DataFrame:
-    """Sum one table once by all dimensions in use, and roll that up to each shape of request."""
+    """Sum one table once by a few sets of dimensions, and roll those up to each request shape."""
     metrics = [PAYMENTS.metric(name) for name in sorted({kind.metric for kind in kinds})]
     facts = list(dict.fromkeys(fact for metric in metrics for fact in metric.facts))
     sums, of_group = [fact.total() for fact in facts], kinds[0].of_group
     shapes = {kind.shape: kind for kind in kinds}
-    used = sorted({x for k in kinds for x in (*k.pinned, *k.breakdown, *[MONTH] * k.compared)})
+    needs = [_dimensions_of(kind) for kind in shapes.values()]
+    used = sorted(set().union(*needs))
+    subsets = [used] if of_group else _covering(needs)
 
     names = [metric.name for metric in metrics]
     if of_group:
-        cells = PAYMENTS.totals(tables, names, [*used, "merchant_id"])
+        needed = {"merchants": members.select("merchant_id")}
+        cells = PAYMENTS.totals(tables, names, [*used, "merchant_id"], needed_keys=needed)
         cells = cells.join(members, "merchant_id").groupBy("scope", *used).agg(*sums)
+        cells = cells.withColumn("subset", F.lit(0))
     else:
-        cells = PAYMENTS.totals(tables, names, used).withColumn("scope", F.lit(EVERY_SCOPE))
+        cells = PAYMENTS.totals(tables, names, used, subsets=subsets)
+        cells = cells.withColumn("scope", F.lit(EVERY_SCOPE))
     rolled_up = materialise(
-        cells.select("scope", *[fact.name for fact in facts], _per_shape(shapes))
+        cells.select("scope", "subset", *[fact.name for fact in facts], _per_shape(shapes, subsets))
+        .where("subset = from_subset")
         .groupBy("scope", "shape", "pinned_values", "labels", "month")
         .agg(*sums)
     )
@@ -99,15 +108,34 @@ def _figures(requests: DataFrame, tables: RawTables, members: DataFrame, kinds:
     )
 
 
-def _per_shape(shapes: dict) -> Column:
+def _dimensions_of(kind: Row) -> set[str]:
+    return {*kind.pinned, *kind.breakdown, *[MONTH] * kind.compared}
+
+
+def _covering(needs: list[set[str]]) -> list[list[str]]:
+    """A few small sets of dimensions, such that each needed set lies within one of them."""
+    subsets: list[set[str]] = []
+    for need in sorted(needs, key=lambda need: (-len(need), sorted(need))):
+        roomy = [one for one in subsets if need <= one or len(one | need) <= _SHARED_DIMENSIONS]
+        if roomy:
+            min(roomy, key=lambda one: len(need - one)).update(need)
+        else:
+            subsets.append(set(need))
+    return [sorted(one) for one in subsets]
+
+
+def _per_shape(shapes: dict, subsets: list[list[str]]) -> Column:
     """A row per shape, with a cell's values of the dimensions that it filters on and groups by."""
 
+    def source(kind: Row) -> int:
+        return next(no for no, one in enumerate(subsets) if _dimensions_of(kind) <= set(one))
+
     def texts(names: list[str]) -> str:
         return f"cast(array({', '.join(f'string({name})' for name in names)}) AS array<string>)"
 
     structs = [
         f"struct('{shape}' AS shape, {texts(kind.pinned)} AS pinned_values,"
-        f" {texts(kind.breakdown)} AS labels,"
+        f" {texts(kind.breakdown)} AS labels, {source(kind)} AS from_subset,"
         f" string({MONTH if kind.compared else 'NULL'}) AS month)"
         for shape, kind in shapes.items()
     ]
