@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
+from tillsight.operators.assertions import unique
 from tillsight.operators.changes import point_lookup
 from tillsight.operators.joins import hot_keys, lookup_join
 from tillsight.operators.percentiles import values_at_ranks
@@ -120,3 +121,13 @@ def test_one_huge_count_is_expanded_by_many_tasks(unassisted):
     assert rows_of(summary) == [(2,) * 4, (200_001,) * 4]
     if unassisted.sparkContext.defaultParallelism > 1:
         assert largest_task_share(repeated) < 0.8
+
+
+@pytest.mark.parametrize("size, tasks", [(15_000, 12), (30_000, 24)])
+def test_more_keys_are_checked_for_repeats_by_more_tasks(unassisted, monkeypatch, size, tasks):
+    monkeypatch.setattr("tillsight.sources.sizing.TASK_INPUT_BYTES", 10_000)
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id = 1 THEN 2 WHEN id % 7 > 0 THEN id END AS key"
+    test = unique(unassisted.range(size).selectExpr(key), "key")
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(test.findings)
+    assert test.findings.count() == 2
+    assert rows_of(test.offending_rows.groupBy("key").count()) == [(0, size // 3), (2, 2)]

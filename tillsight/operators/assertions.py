@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import union_all
+from tillsight.operators.joins import hot_keys, union_all
 from tillsight.sources.literals import literal_rows
+from tillsight.sources.sizing import task_count_for
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ def not_null(rows: DataFrame, column: str) -> Assertion:
 
 def unique(rows: DataFrame, column: str) -> Assertion:
     """Fails once for each value that stands in several rows."""
-    repeated = _value_counts(rows, column).where(F.col("rows") > 1)
+    repeated = _key_counts(rows, column).where(F.col("rows") > 1)
     return Assertion(rows.join(repeated, column, "left_semi"), _one_each(repeated))
 
 
@@ -82,5 +83,20 @@ def _value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("rows"))
 
 
+def _key_counts(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``_value_counts``, for values that seldom repeat, in tasks of bounded size.
+
+    Counting such values before the shuffle would hold a whole split in memory and save nothing.
+    Only hot values are counted that way, so that no task receives all their rows.
+    """
+    tasks = task_count_for(rows)
+    if tasks == 1:
+        return _value_counts(rows, column)
+    values = rows.select(column).where(F.col(column).isNotNull())
+    is_hot = F.xxhash64(column).isin(hot_keys(values, column))
+    parts = values.where(~is_hot).repartition(tasks, column), values.where(is_hot)
+    return union_all(_value_counts(part, column) for part in parts)
+
+
 def _one_each(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("1L AS failures")
