@@ -23,6 +23,8 @@ from tillsight.sources.sizing import TARGET_FILE_BYTES
 
 FIRST_LOAD = "first load"
 COMPACT_EVERY = 100
+# Ids in text form make up most of a table, and Snappy hardly shortens them.
+COMPRESSION = "zstd"
 
 _FRESH_STARTS = ("replace", "drop")
 
@@ -329,12 +331,13 @@ class StoredTable:
         folder = f"{self.name}/data/{uuid4().hex}"
         target = self._root / folder
         if layout is None and callable(labels):
-            write = partial(rows.write.parquet, target.path)
+            write = partial(rows.write.parquet, target.path, compression=COMPRESSION)
             return {folder: side_by_side(self.spark, labels, write)[0]}
         if layout is None:
-            rows.write.parquet(target.path)
+            rows.write.parquet(target.path, compression=COMPRESSION)
             return {folder: labels}
-        layout.arrange(rows).write.partitionBy(LABEL_COLUMN).parquet(target.path)
+        writer = layout.arrange(rows).write.partitionBy(LABEL_COLUMN)
+        writer.parquet(target.path, compression=COMPRESSION)
         names = {name: name.partition("=")[2] for name in target.entries()}
         return {f"{folder}/{name}": layout.found_under(label) for name, label in names.items()}
 
