@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import day_of, on_days
+from tillsight.operators.copies import without_copies
 from tillsight.operators.joins import lookup_join, null_safe_join, sifted_by, union_all
 from tillsight.sources.layouts import Layout
 from tillsight.sources.scratch import materialise
@@ -52,7 +53,7 @@ def append_unseen(
     """
     if not table.has_load(load):
         days = partial(distinct_labels, rows, day_of(dated_by)) if dated_by else None
-        fresh = rows.distinct() if has_copies else rows
+        fresh = without_copies(rows, *keys) if has_copies else rows
         if table.is_extended_by(load):
             days = days and days()
             seen = table.read(labels=days)
