@@ -2,12 +2,13 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import TEXTS, by_id, numbered, with_clashes
-from tests.support import rows_of, watching_writes
+from tests.support import plan_of, rows_of, watching_writes
 from tillsight.llm.corpus import read_table
 from tillsight.llm.jobs import pseudo_likelihood_scores
 from tillsight.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
@@ -58,6 +59,31 @@ def test_rare_tokens_are_scored_by_their_own_counts(spark, monkeypatch, broadcas
         assert found[text].pseudo_log_likelihood == pytest.approx(expected, abs=1e-4)
 
 
+@pytest.mark.parametrize("broadcast_rows, left", [(0, 17), (1, 7), (2, 7), (3, 1)])
+def test_only_rare_tokens_beyond_the_broadcast_are_stored(spark, monkeypatch, broadcast_rows, left):
+    monkeypatch.setattr("tillsight.llm.corpus.BROADCAST_ROWS", broadcast_rows)
+    common = " ".join(f"word{n}" for n in range(VOCABULARY_SIZE - 1))
+    uses = {"seldom": 10, "hardly": 3, "barely": 3, "once": 1}
+    text = "".join(f"{word} " * count for word, count in uses.items())
+    unigrams = train_masked_model(numbered(spark, [*[common] * 11, text]), epochs=0)
+    stored = []
+
+    def count_tokens(frame):
+        lists = [name for name, kind in frame.dtypes if kind == "array<bigint>"]
+        stored.extend(len(frame.first()[name]) for name in lists)
+
+    with watching_writes(count_tokens):
+        ((_, score),) = unigrams.score([text])
+    total = 11 * (VOCABULARY_SIZE - 1) + 17 + 1
+    assert score == pytest.approx(sum(n * math.log(n / total) for n in uses.values()), abs=1e-4)
+    assert stored == [left]
+
+
+def test_lists_of_rare_tokens_are_not_shuffled_with_the_rows(spark, monkeypatch, model):
+    monkeypatch.setattr("tillsight.llm.corpus.BROADCAST_BYTES", -1)
+    assert "rare_" not in plan_of(score_pseudo_likelihood(numbered(spark, ["odd"]), model))
+
+
 def test_every_token_of_a_large_corpus_is_a_target_in_every_epoch(spark, monkeypatch):
     targets = []
 
@@ -125,3 +151,26 @@ def test_a_step_follows_the_slope_of_the_likelihood():
     for at in np.flatnonzero(history)[::23]:
         slope = (likelihood(at, 0.01) - likelihood(at, -0.01)) / 0.02
         assert slopes[at] == pytest.approx(slope, abs=2e-3)
+
+
+def test_many_places_are_learnt_as_one_batch_after_another():
+    at_once, stepwise = (WindowNetwork(np.ones(VOCABULARY_SIZE), reach=2, seed=0) for _ in range(2))
+    tokens = np.random.default_rng(0).zipf(1.2, 9000) % VOCABULARY_SIZE
+    line, places = at_once.lay_out(tokens, np.array([5000, 4000]))
+    at_once.learn(line, places, np.zeros_like(at_once.parameters))
+    history = np.zeros_like(stepwise.parameters)
+    for at in range(0, len(places), 512):
+        stepwise.learn(line, places[at : at + 512], history)
+    assert np.array_equal(at_once.parameters, stepwise.parameters)
+
+
+def test_a_prediction_copies_no_table_of_the_network():
+    network = WindowNetwork(np.ones(VOCABULARY_SIZE), reach=2, seed=0)
+    line, places = network.lay_out(np.array([5, 1061]), np.array([2]))
+    tracemalloc.start()
+    try:
+        network.log_probabilities(line, places)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 2**15

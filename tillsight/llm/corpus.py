@@ -50,6 +50,20 @@ def attach(
     return lookup_join(rows, stored, key, spread_by=spread_by, how=how)
 
 
+def split_off_commonest(counts: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with the highest counts, no more than may be broadcast, and all other rows.
+
+    Equal counts stay together. Only the distinct counts are collected, and there are fewer of
+    them than the square root of twice their total.
+    """
+    ties = counts.groupBy(column).agg(F.count("*")).collect()
+    room = BROADCAST_ROWS
+    for count, rows in sorted(ties, reverse=True):
+        if (room := room - rows) < 0:
+            return counts.where(F.col(column) > count), counts.where(F.col(column) <= count)
+    return counts, counts.limit(0)
+
+
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep the greatest.
 

@@ -2,13 +2,13 @@
 
 The model is learnt from the corpus itself. Spark counts all tokens to choose the vocabulary.
 Then, in each epoch, every task trains a copy of the network on its own documents, and the copies
-are averaged through a shuffle. Only the network, of about 3 MB, is ever collected.
+are averaged through a shuffle into one network of about 3 MB.
 
 The network predicts each common token, and all others as one class. Their counts stay in a table
-that grows with the corpus, and a join gives each of them its own share of the class.
+that grows with the corpus and gives each of them its own share of the class. Tasks look up the
+commonest of them, up to a fixed number, in a broadcast; a join finds the shares of all the rest.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from uuid import uuid4
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import offsets_of, owners_of
-from tillsight.llm.corpus import attach, materialise_and_release
+from tillsight.llm.corpus import attach, materialise_and_release, split_off_commonest
 from tillsight.llm.tasks import Shared, readable_text, text_slices, with_text_columns
 from tillsight.llm.tokens import Tokens, words_and_signs
 from tillsight.llm.window_network import VOCABULARY_SIZE, WindowNetwork
@@ -31,13 +31,20 @@ from tillsight.sources.sizing import on_all_cores
 
 RARE = 0
 
-_BATCH_TOKENS = 512
 _SHUFFLED_BYTES = 2**21
 _BLOCK_PARAMETERS = 512
 _TASKS_PER_GROUP = 256
 _BLOCKS_SCHEMA = "block long, task_group long, masked long, total array<float>"
 
 
+@dataclass
+class RareShares:
+    """Some ``tokens`` of the class ``RARE``; their ``log_shares`` of it, then that of one use."""
+
+    tokens: pd.Index
+    log_shares: np.ndarray
+
+
 @dataclass
 class TokenPredictor:
     """A network over the commonest tokens, to which all others are the class ``RARE``."""
@@ -51,14 +58,22 @@ class TokenPredictor:
         numbers = self.vocabulary.get_indexer(tokens.hashes.view(np.int64)) + 1
         return *self.network.lay_out(numbers, tokens.counts), tokens
 
-    def predict(self, texts: list[str]) -> Iterator[tuple[int, float, np.ndarray]]:
-        """Per text: its token count, the network's summed log-probabilities, its rare tokens."""
+    def predict(
+        self, texts: list[str], shares: RareShares
+    ) -> Iterator[tuple[int, float, np.ndarray]]:
+        """Per text: its token count, summed log-probabilities, and rare tokens not in ``shares``.
+
+        In the sum, each of the latter counts as a token that the corpus used once.
+        """
         line, places, tokens = self.encode(texts)
-        owners, is_rare = owners_of(tokens.counts), line[places] == RARE
-        sums = np.bincount(owners, self.network.log_probabilities(line, places), len(texts))
-        cuts = offsets_of(np.bincount(owners[is_rare], minlength=len(texts)))[1:-1]
-        rare = np.split(tokens.hashes.view(np.int64)[is_rare], cuts)
-        return zip(tokens.counts.tolist(), sums.tolist(), rare)
+        owners, hashes = owners_of(tokens.counts), tokens.hashes.view(np.int64)
+        scores = self.network.log_probabilities(line, places)
+        rare = np.flatnonzero(line[places] == RARE)
+        found = shares.tokens.get_indexer(hashes[rare])
+        scores[rare] += shares.log_shares[found]
+        sums, left = np.bincount(owners, scores, len(texts)), rare[found < 0]
+        cuts = offsets_of(np.bincount(owners[left], minlength=len(texts)))[1:-1]
+        return zip(tokens.counts.tolist(), sums.tolist(), np.split(hashes[left], cuts))
 
 
 @dataclass
@@ -141,27 +156,35 @@ def score_pseudo_likelihood(
     columns with the three names are replaced. The rows are stored once in the shared folder;
     without ``keep_text`` the text column is neither stored nor returned.
     """
-    shared = model.share()
+    # A token that no table holds counts as used once, so those used once need not be looked up.
+    commonest, others = split_off_commonest(model.rare_counts.where("uses > 1"), "uses")
+    shared, shares = model.share(), _share_counts(commonest, model.rare_uses)
     row, rare, gain = (f"{name}_{uuid4().hex}" for name in ("row", "rare", "gain"))
     schema = f"n_tokens long, pseudo_log_likelihood double, {rare} array<long>"
-    by_class = with_text_columns(documents, text_column, schema, lambda x: shared.value.predict(x))
-    by_class = by_class if keep_text else by_class.drop(text_column)
-    by_class = materialise(by_class.withColumn(row, F.monotonically_increasing_id()))
+    predicted = with_text_columns(
+        documents, text_column, schema, lambda texts: shared.value.predict(texts, shares.value)
+    )
+    predicted = predicted if keep_text else predicted.drop(text_column)
+    predicted = materialise(predicted.withColumn(row, F.monotonically_increasing_id()))
 
-    # A token that the table lacks counts as used once, which adds nothing to a sum of logarithms.
-    tokens = by_class.select(row, F.explode(rare).alias("token"))
-    counted = attach(tokens, model.rare_counts, "token", spread_by=row)
+    tokens = predicted.select(row, F.explode(rare).alias("token"))
+    counted = attach(tokens, materialise(others), "token", spread_by=row)
     gains = materialise_and_release(counted.groupBy(row).agg(F.sum(F.log("uses")).alias(gain)))
-    within_class = F.zeroifnull(gain) - F.size(rare) * math.log(model.rare_uses)
     scored = (
-        attach(by_class, gains, row, "left")
-        .withColumn("pseudo_log_likelihood", F.col("pseudo_log_likelihood") + within_class)
-        .drop(row, rare, gain)
+        attach(predicted.drop(rare), gains, row, "left")
+        .withColumn("pseudo_log_likelihood", F.col("pseudo_log_likelihood") + F.zeroifnull(gain))
+        .drop(row, gain)
     )
     mean = F.try_divide("pseudo_log_likelihood", "n_tokens")
     return scored.withColumn("pseudo_perplexity", F.exp(-mean))
 
 
+def _share_counts(counts: DataFrame, rare_uses: int) -> Shared:
+    rows = counts.toArrow()
+    log_shares = np.log(np.append(rows["uses"].to_numpy(), 1) / rare_uses)
+    return Shared(counts.sparkSession, RareShares(pd.Index(rows["token"].to_numpy()), log_shares))
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, texts in text_slices(batch["text"], _SHUFFLED_BYTES):
@@ -180,9 +203,7 @@ def _train_copies(texts: DataFrame, shared: Shared, seed: tuple) -> DataFrame:
         for batch in batches:
             for _, part in text_slices(batch["text"], _SHUFFLED_BYTES):
                 line, places, _ = model.encode(part)
-                places = random.permutation(places)
-                for at in range(0, len(places), _BATCH_TOKENS):
-                    model.network.learn(line, places[at : at + _BATCH_TOKENS], history)
+                model.network.learn(line, random.permutation(places), history)
                 masked += len(places)
         if masked:
             cuts = range(_BLOCK_PARAMETERS, len(parameters), _BLOCK_PARAMETERS)

@@ -7,6 +7,7 @@ the corpus frequencies, so an untrained network is the unigram model.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -20,7 +21,8 @@ _EMBEDDING_SIZE, _HIDDEN_SIZE = 16, 32
 _FIRST_NODES = offsets_of([BASE**digit for digit in range(DIGITS)])
 _PLACE_VALUES = BASE ** np.arange(DIGITS)[:, None]
 _ONES = np.ones(BASE, np.float32)
-_TOKENS_AT_ONCE = 512
+_BATCH_TOKENS = 512
+_LOOKED_UP_TOKENS = 16 * _BATCH_TOKENS
 _LEARNING_RATE = 0.1
 _LOGIT_RANGE = 60
 
@@ -44,7 +46,9 @@ class WindowNetwork:
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
         mixing[:] = random.normal(0, len(mixing) ** -0.5, mixing.shape)
-        self._priors = np.concatenate([_digit_priors(counts, digit) for digit in range(DIGITS)])
+        priors = np.concatenate([_digit_priors(counts, digit) for digit in range(DIGITS)])
+        # In any other order than by rows, the whole table would be copied for every lookup.
+        self._priors = np.ascontiguousarray(priors)
 
     def lay_out(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Texts in one line with ``EDGE`` around each, and the place of every token in it."""
@@ -55,30 +59,37 @@ class WindowNetwork:
 
     def log_probabilities(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The log-probability of the token at each place, given only its neighbours."""
-        scores, tables = np.zeros(len(places)), self._tables(self.parameters)
-        for at in range(0, len(places), _TOKENS_AT_ONCE):
-            part = places[at : at + _TOKENS_AT_ONCE]
-            neighbours, nodes, truths = self._windows(line, part)
+        scores, tables = [np.zeros(0)], self._tables(self.parameters)
+        for neighbours, nodes, truths in self._batches(line, places):
             _, _, odds, totals = self._forward(tables, neighbours, nodes)
             by_digit = np.log(odds.take(truths)) - np.log(totals)
-            scores[at : at + len(part)] = by_digit.sum(axis=0, dtype=np.float64)
-        return scores
+            scores.append(by_digit.sum(axis=0, dtype=np.float64))
+        return np.concatenate(scores)
 
     def learn(self, line: np.ndarray, places: np.ndarray, history: np.ndarray) -> None:
-        """One AdaGrad step towards the tokens at ``places``; ``history`` sums squared gradients."""
+        """An AdaGrad step towards each batch of ``places``; ``history`` sums squared gradients."""
         embeddings, mixing, states, outputs = tables = self._tables(self.parameters)
         seen_embeddings, seen_mixing, seen_states, seen_outputs = self._tables(history)
-        neighbours, nodes, truths = self._windows(line, places)
-        inputs, hidden, error, totals = self._forward(tables, neighbours, nodes)
-        error /= totals[:, :, None]
-        error.reshape(-1)[truths] -= 1
-        hidden_error = error @ outputs.mT
-        _descend(outputs, seen_outputs, hidden.mT @ error)
-        hidden_error *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
-        _descend_rows(states, seen_states, nodes, hidden_error)
-        mixed_error = sum(hidden_error[1:], hidden_error[0])
-        _descend_rows(embeddings, seen_embeddings, neighbours, mixed_error @ mixing.T)
-        _descend(mixing, seen_mixing, inputs.T @ mixed_error)
+        embedding_rows = _SparseRows(embeddings, seen_embeddings, 2 * self.reach * _BATCH_TOKENS)
+        state_rows = _SparseRows(states, seen_states, DIGITS * _BATCH_TOKENS)
+        for neighbours, nodes, truths in self._batches(line, places):
+            inputs, hidden, error, totals = self._forward(tables, neighbours, nodes)
+            error /= totals[:, :, None]
+            error.reshape(-1)[truths] -= 1
+            hidden_error = error @ outputs.mT
+            _descend(outputs, seen_outputs, hidden.mT @ error)
+            hidden_error *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+            del hidden, error  # Their memory is used again while it is still in the cache.
+            # The first digit has the same, empty prefix in every token.
+            at_root = hidden_error[0].sum(axis=0, dtype=np.float64)
+            _descend(states[0], seen_states[0], at_root.astype(np.float32))
+            state_rows.descend(nodes[1:], hidden_error[1:])
+            mixed_error = hidden_error[0]
+            for later in hidden_error[1:]:
+                mixed_error += later
+            mixing_slope = inputs.T @ mixed_error
+            embedding_rows.descend(neighbours, np.matmul(mixed_error, mixing.T, out=inputs))
+            _descend(mixing, seen_mixing, mixing_slope)
 
     def _tables(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of the embeddings, the hidden layer, the states of digit prefixes, the outputs."""
@@ -87,14 +98,20 @@ class WindowNetwork:
             tables.append(flat[at : (at := at + math.prod(shape))].reshape(shape))
         return tables
 
-    def _windows(self, line: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _batches(self, line: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The neighbours, and per digit its prefix node and where its true value is in the odds."""
-        sides = np.array([side for side in range(-self.reach, self.reach + 1) if side])
-        targets = line.take(places)
-        nodes = _FIRST_NODES[:DIGITS, None] + (targets & (_PLACE_VALUES - 1))
-        truths = (targets // _PLACE_VALUES) & (BASE - 1)
-        truths += np.arange(0, truths.size * BASE, BASE).reshape(truths.shape)
-        return line.take((sides[:, None] + places).T), nodes, truths
+        sides = [side for side in range(-self.reach, self.reach + 1) if side]
+        for first in range(0, len(places), _LOOKED_UP_TOKENS):
+            part = places[first : first + _LOOKED_UP_TOKENS]
+            targets = line.take(part)
+            neighbours = np.stack([line.take(part + side) for side in sides], axis=1)
+            nodes = _FIRST_NODES[:DIGITS, None] + (targets & (_PLACE_VALUES - 1))
+            digits = (targets // _PLACE_VALUES) & (BASE - 1)
+            for at in range(0, len(part), _BATCH_TOKENS):
+                batch = slice(at, at + _BATCH_TOKENS)
+                values = digits[:, batch]
+                truths = values + np.arange(0, values.size * BASE, BASE).reshape(values.shape)
+                yield neighbours[batch], nodes[:, batch].copy(), truths
 
     def _forward(self, tables: list, neighbours: np.ndarray, nodes: np.ndarray) -> tuple:
         """The inputs, and for all digits at once the hidden layer, the odds and their sums."""
@@ -114,30 +131,37 @@ def _digit_priors(counts: np.ndarray, digit: int) -> np.ndarray:
     return np.log(joint / joint.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _sum_rows(rows: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows, which lie below ``size``, and the sum of the values meant for each."""
-    places, holders = np.arange(len(rows)), np.empty(size, np.intp)
-    holders[rows] = places
-    holders = holders.take(rows)
-    kept, repeats = np.flatnonzero(holders == places), np.flatnonzero(holders != places)
-    places[kept] = np.arange(len(kept))
-    # Read as complex numbers, two sums are scattered for the price of one.
-    sums, rest = (values.take(x, axis=0).astype(float).view(complex) for x in (kept, repeats))
-    cells = np.arange(sums.size).reshape(sums.shape).take(places[holders[repeats]], axis=0)
-    np.add.at(sums.reshape(-1), cells.ravel(), rest.ravel())
-    return rows.take(kept), sums.view(float).astype(np.float32)
-
-
-def _descend_rows(
-    table: np.ndarray, history: np.ndarray, rows: np.ndarray, gradients: np.ndarray
-) -> None:
-    rows, gradient = _sum_rows(rows.ravel(), gradients.reshape(rows.size, -1), len(table))
-    parts = table.take(rows, axis=0), history.take(rows, axis=0)
-    _descend(*parts, gradient)
-    # A row that counts as one element is copied back much faster than one indexed as a slice.
-    whole_row = np.dtype((np.void, table.strides[0]))
-    for whole, part in zip((table, history), parts):
-        whole.view(whole_row).put(rows, part.view(whole_row))
+class _SparseRows:
+    """A table in which a step changes few rows, with at most ``most`` gradients among them."""
+
+    def __init__(self, table: np.ndarray, history: np.ndarray, most: int):
+        self._tables = table, history
+        # A row that counts as one element is copied back much faster than one indexed as a slice.
+        self._whole_row = np.dtype((np.void, table.strides[0]))
+        self._holders = np.empty(len(table), np.int32)
+        self._places = np.arange(most, dtype=np.int32)
+        self._cells = np.arange(most * table.shape[1] // 2).reshape(most, -1)
+
+    def descend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        """One step in each distinct row, by the sum of the gradients meant for it."""
+        rows, gradient = self._sum_by_row(rows.ravel(), gradients.reshape(rows.size, -1))
+        parts = [whole.take(rows, axis=0) for whole in self._tables]
+        _descend(*parts, gradient)
+        for whole, part in zip(self._tables, parts):
+            whole.view(self._whole_row).put(rows, part.view(self._whole_row))
+
+    def _sum_by_row(self, rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places, holders = self._places[: len(rows)], self._holders
+        holders[rows] = places
+        is_kept = holders.take(rows) == places
+        (kept,), (repeats,) = is_kept.nonzero(), (~is_kept).nonzero()
+        distinct = rows.take(kept)
+        holders[distinct] = places[: len(kept)]
+        cells = self._cells.take(holders.take(rows.take(repeats)), axis=0)
+        # Read as complex numbers, two sums are scattered for the price of one.
+        sums, rest = [values.take(x, axis=0).astype(float).view(complex) for x in (kept, repeats)]
+        np.add.at(sums.reshape(-1), cells.ravel(), rest.ravel())
+        return distinct, sums.view(float).astype(np.float32)
 
 
 def _descend(table: np.ndarray, history: np.ndarray, gradient: np.ndarray) -> None:
