@@ -3,16 +3,23 @@
 import math
 import random
 import tracemalloc
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import TEXTS, by_id, numbered, with_clashes
 from tests.support import plan_of, rows_of, watching_writes
 from tillsight.llm.corpus import read_table
 from tillsight.llm.jobs import pseudo_likelihood_scores
-from tillsight.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
-from tillsight.llm.window_network import VOCABULARY_SIZE, WindowNetwork
+from tillsight.llm.pseudo_likelihood import (
+    _count_tokens,
+    score_pseudo_likelihood,
+    train_masked_model,
+)
+from tillsight.llm.tokens import words_and_signs
+from tillsight.llm.window_network import EDGE, VOCABULARY_SIZE, WindowNetwork
 from tillsight.sources.literals import literal_rows
 
 
@@ -174,3 +181,23 @@ def test_a_prediction_copies_no_table_of_the_network():
     finally:
         tracemalloc.stop()
     assert peak_bytes < 2**15
+
+
+def test_a_line_holds_every_token_number_in_two_bytes():
+    network = WindowNetwork(np.ones(VOCABULARY_SIZE), reach=1, seed=0)
+    line, _ = network.lay_out(np.array([0, VOCABULARY_SIZE - 1]), np.array([2]))
+    assert line.tolist() == [EDGE, 0, VOCABULARY_SIZE - 1, EDGE] and line.itemsize == 2
+
+
+def test_many_texts_are_counted_exactly_with_little_memory():
+    texts = ["", *(phrases(seed, 100) for seed in range(1001)), " "]
+    batch = pa.record_batch({"text": texts})
+    tracemalloc.start()
+    try:
+        (counted,) = _count_tokens([batch])
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = Counter(words_and_signs(texts).hashes.view(np.int64).tolist())
+    assert dict(zip(*counted.to_pydict().values())) == expected
+    assert peak_bytes < 10 * batch.nbytes

@@ -9,6 +9,7 @@ that grows with the corpus and gives each of them its own share of the class. Ta
 commonest of them, up to a fixed number, in a broadcast; a join finds the shares of all the rest.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from uuid import uuid4
@@ -32,6 +33,7 @@ from tillsight.sources.sizing import on_all_cores
 RARE = 0
 
 _SHUFFLED_BYTES = 2**21
+_PIECES_PER_SLICE = 16
 _BLOCK_PARAMETERS = 512
 _TASKS_PER_GROUP = 256
 _BLOCKS_SCHEMA = "block long, task_group long, masked long, total array<float>"
@@ -55,8 +57,11 @@ class TokenPredictor:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, Tokens]:
         """The texts as a line of token numbers, the places of the tokens, and the tokens."""
         tokens = words_and_signs(texts)
-        numbers = self.vocabulary.get_indexer(tokens.hashes.view(np.int64)) + 1
-        return *self.network.lay_out(numbers, tokens.counts), tokens
+        return *self.lay_out(tokens.hashes.view(np.int64), tokens.counts), tokens
+
+    def lay_out(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The line and the places for texts given as token hashes, ``counts`` of them per text."""
+        return self.network.lay_out(self.vocabulary.get_indexer(hashes) + 1, counts)
 
     def predict(
         self, texts: list[str], shares: RareShares
@@ -185,11 +190,25 @@ def _share_counts(counts: DataFrame, rare_uses: int) -> Shared:
     return Shared(counts.sparkSession, RareShares(pd.Index(rows["token"].to_numpy()), log_shares))
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per slice of the texts: the hashes of all its tokens, and how many each text has.
+
+    A slice is tokenised in pieces, whose arrays of characters fit the processor's cache.
+    """
     for batch in batches:
         for _, texts in text_slices(batch["text"], _SHUFFLED_BYTES):
-            tokens, uses = np.unique(words_and_signs(texts).hashes, return_counts=True)
-            yield pa.record_batch({"token": tokens.view(np.int64), "uses": uses})
+            step, hashes, counts = math.ceil(len(texts) / _PIECES_PER_SLICE), [], []
+            for at in range(0, len(texts), step):
+                tokens = words_and_signs(texts[at : at + step])
+                hashes.append(tokens.hashes)
+                counts.append(tokens.counts)
+            yield np.concatenate(hashes).view(np.int64), np.concatenate(counts)
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for hashes, _ in _hashed_slices(batches):
+        tokens, uses = np.unique(hashes, return_counts=True)
+        yield pa.record_batch({"token": tokens, "uses": uses})
 
 
 def _train_copies(texts: DataFrame, shared: Shared, seed: tuple) -> DataFrame:
@@ -200,11 +219,10 @@ def _train_copies(texts: DataFrame, shared: Shared, seed: tuple) -> DataFrame:
         random = np.random.default_rng((*seed, task))
         parameters, masked = model.network.parameters, 0
         history = np.zeros_like(parameters)
-        for batch in batches:
-            for _, part in text_slices(batch["text"], _SHUFFLED_BYTES):
-                line, places, _ = model.encode(part)
-                model.network.learn(line, random.permutation(places), history)
-                masked += len(places)
+        for hashes, counts in _hashed_slices(batches):
+            line, places = model.lay_out(hashes, counts)
+            model.network.learn(line, random.permutation(places), history)
+            masked += len(places)
         if masked:
             cuts = range(_BLOCK_PARAMETERS, len(parameters), _BLOCK_PARAMETERS)
             blocks = enumerate(np.split(parameters * masked, cuts))

@@ -17,12 +17,14 @@ BASE, DIGITS = 32, 3
 VOCABULARY_SIZE = BASE**DIGITS
 EDGE = VOCABULARY_SIZE
 
+_TOKEN_TYPE = np.min_scalar_type(EDGE)
 _EMBEDDING_SIZE, _HIDDEN_SIZE = 16, 32
 _FIRST_NODES = offsets_of([BASE**digit for digit in range(DIGITS)])
 _PLACE_VALUES = BASE ** np.arange(DIGITS)[:, None]
 _ONES = np.ones(BASE, np.float32)
 _BATCH_TOKENS = 512
 _LOOKED_UP_TOKENS = 16 * _BATCH_TOKENS
+_FIRST_ODDS = np.arange(DIGITS * _BATCH_TOKENS) * BASE
 _LEARNING_RATE = 0.1
 _LOGIT_RANGE = 60
 
@@ -53,7 +55,7 @@ class WindowNetwork:
     def lay_out(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Texts in one line with ``EDGE`` around each, and the place of every token in it."""
         places = np.arange(len(tokens)) + self.reach * (owners_of(lengths) + 1)
-        line = np.full(len(tokens) + self.reach * (len(lengths) + 1), EDGE)
+        line = np.full(len(tokens) + self.reach * (len(lengths) + 1), EDGE, _TOKEN_TYPE)
         line[places] = tokens
         return line, places
 
@@ -75,13 +77,13 @@ class WindowNetwork:
         for neighbours, nodes, truths in self._batches(line, places):
             inputs, hidden, error, totals = self._forward(tables, neighbours, nodes)
             error /= totals[:, :, None]
-            error.reshape(-1)[truths] -= 1
+            np.subtract.at(error.reshape(-1), truths.ravel(), np.float32(1))
             hidden_error = error @ outputs.mT
             _descend(outputs, seen_outputs, hidden.mT @ error)
             hidden_error *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
             del hidden, error  # Their memory is used again while it is still in the cache.
             # The first digit has the same, empty prefix in every token.
-            at_root = hidden_error[0].sum(axis=0, dtype=np.float64)
+            at_root = np.ones(len(inputs)) @ hidden_error[0].astype(float)
             _descend(states[0], seen_states[0], at_root.astype(np.float32))
             state_rows.descend(nodes[1:], hidden_error[1:])
             mixed_error = hidden_error[0]
@@ -103,24 +105,24 @@ class WindowNetwork:
         sides = [side for side in range(-self.reach, self.reach + 1) if side]
         for first in range(0, len(places), _LOOKED_UP_TOKENS):
             part = places[first : first + _LOOKED_UP_TOKENS]
-            targets = line.take(part)
-            neighbours = np.stack([line.take(part + side) for side in sides], axis=1)
+            targets = line.take(part).astype(np.intp)
+            neighbours = np.stack([line.take(part + side) for side in sides], axis=1, dtype=np.intp)
             nodes = _FIRST_NODES[:DIGITS, None] + (targets & (_PLACE_VALUES - 1))
             digits = (targets // _PLACE_VALUES) & (BASE - 1)
             for at in range(0, len(part), _BATCH_TOKENS):
                 batch = slice(at, at + _BATCH_TOKENS)
                 values = digits[:, batch]
-                truths = values + np.arange(0, values.size * BASE, BASE).reshape(values.shape)
+                truths = values + _FIRST_ODDS[: values.size].reshape(values.shape)
                 yield neighbours[batch], nodes[:, batch].copy(), truths
 
     def _forward(self, tables: list, neighbours: np.ndarray, nodes: np.ndarray) -> tuple:
         """The inputs, and for all digits at once the hidden layer, the odds and their sums."""
         embeddings, mixing, states, outputs = tables
-        inputs = embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
-        hidden = states.take(nodes, axis=0)
+        inputs = _rows_at(embeddings, neighbours).reshape(len(neighbours), -1)
+        hidden = _rows_at(states, nodes)
         hidden += inputs @ mixing
         odds = np.tanh(hidden, out=hidden) @ outputs
-        odds += self._priors.take(nodes, axis=0)
+        odds += _rows_at(self._priors, nodes)
         np.exp(odds.clip(-_LOGIT_RANGE, _LOGIT_RANGE, out=odds), out=odds)
         return inputs, hidden, odds, odds @ _ONES
 
@@ -131,6 +133,11 @@ def _digit_priors(counts: np.ndarray, digit: int) -> np.ndarray:
     return np.log(joint / joint.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
+def _rows_at(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Copies of rows that are known to exist; clipping is cheaper than checking the bounds."""
+    return table.take(rows, axis=0, mode="clip")
+
+
 class _SparseRows:
     """A table in which a step changes few rows, with at most ``most`` gradients among them."""
 
@@ -138,14 +145,14 @@ class _SparseRows:
         self._tables = table, history
         # A row that counts as one element is copied back much faster than one indexed as a slice.
         self._whole_row = np.dtype((np.void, table.strides[0]))
-        self._holders = np.empty(len(table), np.int32)
-        self._places = np.arange(most, dtype=np.int32)
+        self._places = np.arange(most, dtype=np.min_scalar_type(most))
+        self._holders = np.empty(len(table), self._places.dtype)
         self._cells = np.arange(most * table.shape[1] // 2).reshape(most, -1)
 
     def descend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
         """One step in each distinct row, by the sum of the gradients meant for it."""
         rows, gradient = self._sum_by_row(rows.ravel(), gradients.reshape(rows.size, -1))
-        parts = [whole.take(rows, axis=0) for whole in self._tables]
+        parts = [_rows_at(whole, rows) for whole in self._tables]
         _descend(*parts, gradient)
         for whole, part in zip(self._tables, parts):
             whole.view(self._whole_row).put(rows, part.view(self._whole_row))
@@ -153,13 +160,13 @@ class _SparseRows:
     def _sum_by_row(self, rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places, holders = self._places[: len(rows)], self._holders
         holders[rows] = places
-        is_kept = holders.take(rows) == places
+        is_kept = _rows_at(holders, rows) == places
         (kept,), (repeats,) = is_kept.nonzero(), (~is_kept).nonzero()
-        distinct = rows.take(kept)
+        distinct = _rows_at(rows, kept)
         holders[distinct] = places[: len(kept)]
-        cells = self._cells.take(holders.take(rows.take(repeats)), axis=0)
+        cells = _rows_at(self._cells, _rows_at(holders, _rows_at(rows, repeats)))
         # Read as complex numbers, two sums are scattered for the price of one.
-        sums, rest = [values.take(x, axis=0).astype(float).view(complex) for x in (kept, repeats)]
+        sums, rest = [_rows_at(values, x).astype(float).view(complex) for x in (kept, repeats)]
         np.add.at(sums.reshape(-1), cells.ravel(), rest.ravel())
         return distinct, sums.view(float).astype(np.float32)
 
