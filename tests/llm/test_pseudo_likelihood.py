@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import TEXTS, by_id, numbered, with_clashes
 from tests.support import plan_of, rows_of, watching_writes
@@ -201,3 +202,52 @@ def test_many_texts_are_counted_exactly_with_little_memory():
     expected = Counter(words_and_signs(texts).hashes.view(np.int64).tolist())
     assert dict(zip(*counted.to_pydict().values())) == expected
     assert peak_bytes < 10 * batch.nbytes
+
+
+def test_further_epochs_do_not_read_the_texts_again(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    train_masked_model(numbered(spark, map(phrases, range(10))).withColumn("text", counted("text")))
+    assert reads.value == 2 * 10
+
+
+def test_training_leaves_nothing_cached(spark):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    train_masked_model(numbered(spark, ["a b", "b c"]), epochs=1)
+    assert set(cached()) <= before
+
+
+def test_cached_token_numbers_teach_the_same_as_the_texts(spark):
+    texts = ["", *map(phrases, range(20)), " ", "alone"]
+    documents = numbered(spark, texts).coalesce(1)
+    by_hand = train_masked_model(documents, epochs=0)
+    network, (line, places, _) = by_hand.network, by_hand.encode(texts)
+    for epoch in range(2):
+        order = np.random.default_rng((0, epoch, 0)).permutation(places)
+        network.learn(line, order, np.zeros_like(network.parameters))
+    trained = train_masked_model(documents, epochs=2).network
+    np.testing.assert_allclose(trained.parameters, network.parameters, atol=1e-5)
+
+
+@pytest.mark.parametrize("reach, spread", [(1, 0.01), (2, 0.3), (3, 0.7)])
+def test_predictions_are_those_of_a_plain_tanh_layer(reach, spread):
+    network, draw = WindowNetwork(np.ones(VOCABULARY_SIZE), reach, seed=0), np.random.default_rng(0)
+    network.parameters[:] = draw.normal(0, spread, len(network.parameters))
+    line, places = network.lay_out(draw.integers(VOCABULARY_SIZE, size=600), np.array([599, 1]))
+    cuts = np.cumsum([(EDGE + 1) * 16, 2 * reach * 16 * 32, 1057 * 32])
+    embeddings, mixing, states, outputs = np.split(network.parameters.astype(float), cuts)
+    expected = np.zeros(len(places))
+    for number, place in enumerate(places):
+        token, neighbours = int(line[place]), np.delete(line[place - reach :], reach)[: 2 * reach]
+        mixed = embeddings.reshape(-1, 16)[neighbours].ravel() @ mixing.reshape(-1, 32)
+        for digit, node in enumerate([0, 1 + token % 32, 33 + token % 1024]):
+            hidden = np.tanh(mixed + states.reshape(-1, 32)[node])
+            odds = np.exp(hidden @ outputs.reshape(3, 32, 32)[digit])
+            expected[number] += math.log(odds[token // 32**digit % 32] / odds.sum())
+    np.testing.assert_allclose(network.log_probabilities(line, places), expected, atol=1e-4)

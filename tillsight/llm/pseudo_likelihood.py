@@ -2,7 +2,8 @@
 
 The model is learnt from the corpus itself. Spark counts all tokens to choose the vocabulary.
 Then, in each epoch, every task trains a copy of the network on its own documents, and the copies
-are averaged through a shuffle into one network of about 3 MB.
+are averaged through a shuffle into one network of about 3 MB. The first epoch leaves the token
+numbers on the executors' disks for the later ones, at two bytes a token.
 
 The network predicts each common token, and all others as one class. Their counts stay in a table
 that grows with the corpus and gives each of them its own share of the class. Tasks look up the
@@ -17,7 +18,7 @@ from uuid import uuid4
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from tillsight.llm.arrays import offsets_of, owners_of
 from tillsight.llm.corpus import attach, materialise_and_release, split_off_commonest
 from tillsight.llm.tasks import Shared, readable_text, text_slices, with_text_columns
 from tillsight.llm.tokens import Tokens, words_and_signs
-from tillsight.llm.window_network import VOCABULARY_SIZE, WindowNetwork
+from tillsight.llm.window_network import VOCABULARY_SIZE, WindowNetwork, read_line
 from tillsight.sources.literals import literal_rows
 from tillsight.sources.scratch import materialise
 from tillsight.sources.sizing import on_all_cores
@@ -136,9 +137,14 @@ def train_masked_model(
     network = WindowNetwork(uses, reach, seed)
     model = MaskedLanguageModel(vocabulary, network, rare_counts, int(uses[RARE]))
 
-    for epoch in range(epochs if total else 0):
-        copies = _train_copies(texts, model.share(), (seed, epoch))
-        _average_into(network.parameters, copies)
+    # Unlike stored files, a cache keeps the partitions and their order, on which the model depends.
+    lines = _encode_lines(texts, model.share()).persist(StorageLevel.DISK_ONLY)
+    try:
+        for epoch in range(epochs if total else 0):
+            copies = _train_copies(lines, model.share(), (seed, epoch))
+            _average_into(network.parameters, copies)
+    finally:
+        lines.unpersist()
     return model
 
 
@@ -211,7 +217,18 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": tokens, "uses": uses})
 
 
-def _train_copies(texts: DataFrame, shared: Shared, seed: tuple) -> DataFrame:
+def _encode_lines(texts: DataFrame, shared: Shared) -> DataFrame:
+    """Per slice of the texts: the bytes of its line of token numbers."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, counts in _hashed_slices(batches):
+            line, _ = shared.value.lay_out(hashes, counts)
+            yield pa.record_batch({"line": [line.tobytes()]})
+
+    return texts.mapInArrow(encode, "line binary")
+
+
+def _train_copies(lines: DataFrame, shared: Shared, seed: tuple) -> DataFrame:
     """The parameters that each task learnt, in blocks, times the number of tokens it masked."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,8 +236,8 @@ def _train_copies(texts: DataFrame, shared: Shared, seed: tuple) -> DataFrame:
         random = np.random.default_rng((*seed, task))
         parameters, masked = model.network.parameters, 0
         history = np.zeros_like(parameters)
-        for hashes, counts in _hashed_slices(batches):
-            line, places = model.lay_out(hashes, counts)
+        for stored in (stored for batch in batches for stored in batch["line"]):
+            line, places = read_line(stored.as_py())
             model.network.learn(line, random.permutation(places), history)
             masked += len(places)
         if masked:
@@ -228,7 +245,7 @@ def _train_copies(texts: DataFrame, shared: Shared, seed: tuple) -> DataFrame:
             blocks = enumerate(np.split(parameters * masked, cuts))
             yield _as_batch({n: (masked, total) for n, total in blocks}, task // _TASKS_PER_GROUP)
 
-    return texts.mapInArrow(train, _BLOCKS_SCHEMA)
+    return lines.mapInArrow(train, _BLOCKS_SCHEMA)
 
 
 def _average_into(parameters: np.ndarray, copies: DataFrame) -> None:

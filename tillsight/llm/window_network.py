@@ -7,7 +7,8 @@ the corpus frequencies, so an untrained network is the unigram model.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 
@@ -18,7 +19,8 @@ VOCABULARY_SIZE = BASE**DIGITS
 EDGE = VOCABULARY_SIZE
 
 _TOKEN_TYPE = np.min_scalar_type(EDGE)
-_EMBEDDING_SIZE, _HIDDEN_SIZE = 16, 32
+# The hidden layer is as wide as the odds, so that the two can take turns in one array.
+_EMBEDDING_SIZE, _HIDDEN_SIZE = 16, BASE
 _FIRST_NODES = offsets_of([BASE**digit for digit in range(DIGITS)])
 _PLACE_VALUES = BASE ** np.arange(DIGITS)[:, None]
 _ONES = np.ones(BASE, np.float32)
@@ -27,6 +29,13 @@ _LOOKED_UP_TOKENS = 16 * _BATCH_TOKENS
 _FIRST_ODDS = np.arange(DIGITS * _BATCH_TOKENS) * BASE
 _LEARNING_RATE = 0.1
 _LOGIT_RANGE = 60
+_CACHE_LINE_BYTES = 64
+# A row that counts as one element is copied back much faster than one indexed as a slice.
+_WHOLE_ROW = np.dtype((np.void, _EMBEDDING_SIZE * _ONES.itemsize))
+# NumPy would convert a plain number anew in every call.
+_ONE, _RATE, _LOWEST, _HIGHEST = (
+    np.array(number, np.float32) for number in (1, _LEARNING_RATE, -_LOGIT_RANGE, _LOGIT_RANGE)
+)
 
 
 class WindowNetwork:
@@ -37,6 +46,7 @@ class WindowNetwork:
 
     def __init__(self, counts: np.ndarray, reach: int, seed: int):
         self.reach = reach
+        # The embeddings, the hidden layer, the states of digit prefixes, the outputs.
         self._shapes = (
             (VOCABULARY_SIZE + 1, _EMBEDDING_SIZE),
             (2 * reach * _EMBEDDING_SIZE, _HIDDEN_SIZE),
@@ -44,7 +54,7 @@ class WindowNetwork:
             (DIGITS, _HIDDEN_SIZE, BASE),
         )
         self.parameters = np.zeros(sum(map(math.prod, self._shapes)), np.float32)
-        embeddings, mixing, _, _ = self._tables(self.parameters)
+        embeddings, mixing, _, _ = _split(self.parameters, self._shapes)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
         mixing[:] = random.normal(0, len(mixing) ** -0.5, mixing.shape)
@@ -61,44 +71,20 @@ class WindowNetwork:
 
     def log_probabilities(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The log-probability of the token at each place, given only its neighbours."""
-        scores, tables = [np.zeros(0)], self._tables(self.parameters)
+        scores, tables = [np.zeros(0)], _split(self.parameters, self._shapes)
+        layers = cache(lambda size: _Layers(size, tables, self._priors))
         for neighbours, nodes, truths in self._batches(line, places):
-            _, _, odds, totals = self._forward(tables, neighbours, nodes)
+            odds, totals = layers(len(neighbours)).forward(neighbours, nodes)
             by_digit = np.log(odds.take(truths)) - np.log(totals)
             scores.append(by_digit.sum(axis=0, dtype=np.float64))
         return np.concatenate(scores)
 
     def learn(self, line: np.ndarray, places: np.ndarray, history: np.ndarray) -> None:
         """An AdaGrad step towards each batch of ``places``; ``history`` sums squared gradients."""
-        embeddings, mixing, states, outputs = tables = self._tables(self.parameters)
-        seen_embeddings, seen_mixing, seen_states, seen_outputs = self._tables(history)
-        embedding_rows = _SparseRows(embeddings, seen_embeddings, 2 * self.reach * _BATCH_TOKENS)
-        state_rows = _SparseRows(states, seen_states, DIGITS * _BATCH_TOKENS)
+        shared = _split(self.parameters, self._shapes), self._priors, self.parameters, history
+        learners = cache(lambda size: _Learner(size, *shared))
         for neighbours, nodes, truths in self._batches(line, places):
-            inputs, hidden, error, totals = self._forward(tables, neighbours, nodes)
-            error /= totals[:, :, None]
-            np.subtract.at(error.reshape(-1), truths.ravel(), np.float32(1))
-            hidden_error = error @ outputs.mT
-            _descend(outputs, seen_outputs, hidden.mT @ error)
-            hidden_error *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
-            del hidden, error  # Their memory is used again while it is still in the cache.
-            # The first digit has the same, empty prefix in every token.
-            at_root = np.ones(len(inputs)) @ hidden_error[0].astype(float)
-            _descend(states[0], seen_states[0], at_root.astype(np.float32))
-            state_rows.descend(nodes[1:], hidden_error[1:])
-            mixed_error = hidden_error[0]
-            for later in hidden_error[1:]:
-                mixed_error += later
-            mixing_slope = inputs.T @ mixed_error
-            embedding_rows.descend(neighbours, np.matmul(mixed_error, mixing.T, out=inputs))
-            _descend(mixing, seen_mixing, mixing_slope)
-
-    def _tables(self, flat: np.ndarray) -> list[np.ndarray]:
-        """Views of the embeddings, the hidden layer, the states of digit prefixes, the outputs."""
-        tables, at = [], 0
-        for shape in self._shapes:
-            tables.append(flat[at : (at := at + math.prod(shape))].reshape(shape))
-        return tables
+            learners(len(neighbours)).step(neighbours, nodes, truths)
 
     def _batches(self, line: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The neighbours, and per digit its prefix node and where its true value is in the odds."""
@@ -115,16 +101,126 @@ class WindowNetwork:
                 truths = values + _FIRST_ODDS[: values.size].reshape(values.shape)
                 yield neighbours[batch], nodes[:, batch].copy(), truths
 
-    def _forward(self, tables: list, neighbours: np.ndarray, nodes: np.ndarray) -> tuple:
-        """The inputs, and for all digits at once the hidden layer, the odds and their sums."""
-        embeddings, mixing, states, outputs = tables
-        inputs = _rows_at(embeddings, neighbours).reshape(len(neighbours), -1)
-        hidden = _rows_at(states, nodes)
-        hidden += inputs @ mixing
-        odds = np.tanh(hidden, out=hidden) @ outputs
-        odds += _rows_at(self._priors, nodes)
-        np.exp(odds.clip(-_LOGIT_RANGE, _LOGIT_RANGE, out=odds), out=odds)
-        return inputs, hidden, odds, odds @ _ONES
+
+def read_line(stored: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """What ``lay_out`` gave, from the bytes of its line."""
+    line = np.frombuffer(stored, _TOKEN_TYPE)
+    return line, np.flatnonzero(line != EDGE)
+
+
+class _Layers:
+    """The arrays through which one batch of ``size`` tokens after another passes."""
+
+    def __init__(self, size: int, tables: list, priors: np.ndarray):
+        self._embeddings, self._mixing, self._states, self._outputs = tables
+        self._priors = priors
+        self._inputs, self._mixed = _aligned(size, len(self._mixing)), _aligned(size, _HIDDEN_SIZE)
+        self._hidden, self._odds, self._spare = _aligned(3, DIGITS, size, _HIDDEN_SIZE)
+
+    def forward(self, neighbours: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For all digits at once: the odds, which last until the next call, and their sums."""
+        inputs, hidden, odds = self._inputs, self._hidden, self._odds
+        _rows_at(self._embeddings, neighbours, inputs.reshape(*neighbours.shape, -1))
+        _rows_at(self._states, nodes, hidden)
+        hidden += np.matmul(inputs, self._mixing, out=self._mixed)
+        np.matmul(np.tanh(hidden, out=hidden), self._outputs, out=odds)
+        odds += _rows_at(self._priors, nodes, self._spare)
+        np.exp(odds.clip(_LOWEST, _HIGHEST, out=odds), out=odds)
+        return odds, odds @ _ONES
+
+
+class _Learner(_Layers):
+    """Layers that also pass errors back, and then change all four tables in one descent.
+
+    The parameters are seen as rows as wide as an embedding. The slopes of a batch lie in one array
+    of such rows, and a second array names the row of the parameters that each is meant for.
+    """
+
+    def __init__(
+        self,
+        size: int,
+        tables: list,
+        priors: np.ndarray,
+        parameters: np.ndarray,
+        history: np.ndarray,
+    ):
+        super().__init__(size, tables, priors)
+        parts = self._spare, self._states[0], self._mixing, self._outputs, self._inputs
+        slopes, shapes = _aligned(sum(x.size for x in parts)), [x.shape for x in parts]
+        self._spare, *self._dense_slopes, self._inputs = _split(slopes, shapes)
+        rows = np.empty(len(slopes) // _EMBEDDING_SIZE, np.intp)
+        by_digit, root, mixing, outputs, self._neighbours = _split_rows(rows, parts)
+        numbers = _split_rows(np.arange(len(parameters) // _EMBEDDING_SIZE), tables)
+        _, mixing[:], self._state_rows, outputs[:] = numbers
+        # The first digit has the same, empty prefix in every token, so only its sum is a slope.
+        root[:], self._later_states, first = self._state_rows[0], by_digit[1:], by_digit[0].size
+        self._descent = _Descent(parameters, history, rows[first:], _as_rows(slopes)[first:])
+        self._ones = np.ones(size)
+
+    def step(self, neighbours: np.ndarray, nodes: np.ndarray, truths: np.ndarray) -> None:
+        """One step towards the true digits of a batch."""
+        inputs, hidden, hidden_error = self._inputs, self._hidden, self._spare
+        root_slope, mixing_slope, output_slope = self._dense_slopes
+        error, totals = self.forward(neighbours, nodes)
+        error /= totals[:, :, None]
+        np.subtract.at(error.ravel(), truths.ravel(), _ONE)
+        np.matmul(hidden.mT, error, out=output_slope)
+        np.subtract(_ONE, np.square(hidden, out=hidden), out=hidden)
+        np.matmul(error, self._outputs.mT, out=hidden_error)
+        hidden_error *= hidden
+        mixed_error = hidden_error[0]
+        root_slope[:] = self._ones @ mixed_error.astype(float)
+        for digit in range(1, DIGITS):
+            mixed_error += hidden_error[digit]
+        np.matmul(inputs.T, mixed_error, out=mixing_slope)
+        np.matmul(mixed_error, self._mixing.T, out=inputs)
+
+        self._neighbours[:] = neighbours
+        _rows_at(self._state_rows, nodes[1:], self._later_states)
+        self._descent.step()
+
+
+class _Descent:
+    """AdaGrad by whatever ``slopes`` holds at each step, in the ``rows`` named at that time."""
+
+    def __init__(
+        self, parameters: np.ndarray, history: np.ndarray, rows: np.ndarray, slopes: np.ndarray
+    ):
+        self._parameters, self._history = _as_rows(parameters), _as_rows(history)
+        self._rows, self._slopes = rows, slopes
+        self._places = np.arange(len(rows), dtype=np.min_scalar_type(len(rows)))
+        self._holders = np.empty(len(self._parameters), self._places.dtype)
+        self._slots = np.empty(len(rows), np.intp)
+        self._cells = np.arange(slopes.size // 2).reshape(len(rows), -1)
+
+    def step(self) -> None:
+        """One step in each distinct row, by the sum of the slopes meant for it."""
+        kept = self._gather_repeats()
+        rows, gradient = _rows_at(self._rows, kept), _rows_at(self._slopes, kept)
+        seen = _rows_at(self._history, rows)
+        seen += np.square(gradient)
+        _put_rows(self._history, rows, seen)
+        gradient *= _RATE
+        gradient /= np.sqrt(np.add(seen, _ONE, out=seen), out=seen)
+        values = _rows_at(self._parameters, rows, seen)
+        values -= gradient
+        _put_rows(self._parameters, rows, values)
+
+    def _gather_repeats(self) -> np.ndarray:
+        """Add all slopes that are meant for one row to one of them, and tell where those lie."""
+        self._holders[self._rows] = self._places
+        holders = _rows_at(self._holders, self._rows)
+        is_kept = holders == self._places
+        (kept,), (repeats,) = is_kept.nonzero(), (~is_kept).nonzero()
+        owners = _rows_at(holders, repeats).astype(np.intp)
+        (shared,) = (np.bincount(owners) > 0).nonzero()
+        self._slots[shared] = np.arange(len(shared))
+        cells = _rows_at(self._cells, _rows_at(self._slots, owners))
+        sums, rest = [_rows_at(self._slopes, x).astype(float) for x in (shared, repeats)]
+        # Read as complex numbers, two sums are scattered for the price of one.
+        np.add.at(sums.view(complex).ravel(), cells.ravel(), rest.view(complex).ravel())
+        _put_rows(self._slopes, shared, sums.astype(np.float32))
+        return kept
 
 
 def _digit_priors(counts: np.ndarray, digit: int) -> np.ndarray:
@@ -133,47 +229,34 @@ def _digit_priors(counts: np.ndarray, digit: int) -> np.ndarray:
     return np.log(joint / joint.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _rows_at(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _aligned(*shape: int) -> np.ndarray:
+    """An empty array that begins with a cache line, so that no row straddles two of them."""
+    room = np.empty(math.prod(shape) + _CACHE_LINE_BYTES, np.float32)
+    first = -room.ctypes.data % _CACHE_LINE_BYTES // room.itemsize
+    return room[first : first + math.prod(shape)].reshape(shape)
+
+
+def _split(flat: np.ndarray, shapes: Sequence[tuple]) -> list[np.ndarray]:
+    """Views with these shapes, one after another."""
+    tables, at = [], 0
+    for shape in shapes:
+        tables.append(flat[at : (at := at + math.prod(shape))].reshape(shape))
+    return tables
+
+
+def _split_rows(flat: np.ndarray, tables: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Views shaped like the tables, but with one element for each row as wide as an embedding."""
+    return _split(flat, [(*x.shape[:-1], x.shape[-1] // _EMBEDDING_SIZE) for x in tables])
+
+
+def _as_rows(flat: np.ndarray) -> np.ndarray:
+    return flat.reshape(-1, _EMBEDDING_SIZE)
+
+
+def _rows_at(table: np.ndarray, rows: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """Copies of rows that are known to exist; clipping is cheaper than checking the bounds."""
-    return table.take(rows, axis=0, mode="clip")
-
-
-class _SparseRows:
-    """A table in which a step changes few rows, with at most ``most`` gradients among them."""
-
-    def __init__(self, table: np.ndarray, history: np.ndarray, most: int):
-        self._tables = table, history
-        # A row that counts as one element is copied back much faster than one indexed as a slice.
-        self._whole_row = np.dtype((np.void, table.strides[0]))
-        self._places = np.arange(most, dtype=np.min_scalar_type(most))
-        self._holders = np.empty(len(table), self._places.dtype)
-        self._cells = np.arange(most * table.shape[1] // 2).reshape(most, -1)
-
-    def descend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        """One step in each distinct row, by the sum of the gradients meant for it."""
-        rows, gradient = self._sum_by_row(rows.ravel(), gradients.reshape(rows.size, -1))
-        parts = [_rows_at(whole, rows) for whole in self._tables]
-        _descend(*parts, gradient)
-        for whole, part in zip(self._tables, parts):
-            whole.view(self._whole_row).put(rows, part.view(self._whole_row))
-
-    def _sum_by_row(self, rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places, holders = self._places[: len(rows)], self._holders
-        holders[rows] = places
-        is_kept = _rows_at(holders, rows) == places
-        (kept,), (repeats,) = is_kept.nonzero(), (~is_kept).nonzero()
-        distinct = _rows_at(rows, kept)
-        holders[distinct] = places[: len(kept)]
-        cells = _rows_at(self._cells, _rows_at(holders, _rows_at(rows, repeats)))
-        # Read as complex numbers, two sums are scattered for the price of one.
-        sums, rest = [_rows_at(values, x).astype(float).view(complex) for x in (kept, repeats)]
-        np.add.at(sums.reshape(-1), cells.ravel(), rest.ravel())
-        return distinct, sums.view(float).astype(np.float32)
+    return table.take(rows, 0, out, "clip")
 
 
-def _descend(table: np.ndarray, history: np.ndarray, gradient: np.ndarray) -> None:
-    scale = np.square(gradient)
-    history += scale
-    gradient *= _LEARNING_RATE
-    gradient /= np.sqrt(np.add(history, 1, out=scale), out=scale)
-    table -= gradient
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    table.view(_WHOLE_ROW).put(rows, values.view(_WHOLE_ROW), "clip")
